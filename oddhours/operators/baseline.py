@@ -44,8 +44,8 @@ def with_measures(daily: DataFrame) -> DataFrame:
     return daily.withColumns({name: F.expr(value) for name, value in MEASURES.items()})
 
 
-def with_history(daily: DataFrame, lookback: int, calendar_days: bool = False) -> DataFrame:
-    """Add exact statistics of the `lookback` rows, or calendar days, before each row.
+def history_statistics(lookback: int, calendar_days: bool = False) -> list[str]:
+    """Exact statistics of the `lookback` rows, or calendar days, before each row, as SQL text.
 
     Every measure `x` gets `x_count` and `x_sum` of its non-null values. Volume and login hour also get
     `x_spread`, which is the sample variance times n(n - 1). `earlier_rows` counts the whole past.
@@ -68,7 +68,12 @@ def with_history(daily: DataFrame, lookback: int, calendar_days: bool = False) -
         if x in _MEASURES_WITH_SPREAD:
             squares = recent(f"sum({wide(x)} * {x})")
             statistics.append(f"double({count} * {squares} - {wide(total)} * {total}) AS {x}_spread")
-    return with_measures(daily).selectExpr("*", *statistics)
+    return statistics
+
+
+def with_history(daily: DataFrame, lookback: int, calendar_days: bool = False) -> DataFrame:
+    """Add the measures and their `history_statistics`."""
+    return with_measures(daily).selectExpr("*", *history_statistics(lookback, calendar_days))
 
 
 def baseline_columns() -> list[str]:

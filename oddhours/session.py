@@ -1,13 +1,12 @@
 """A Spark session for the command line, and a way to keep a session's cluster busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on these settings.
@@ -26,8 +25,8 @@ def session_builder(name: str = "oddhours") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run a few independent Spark actions at once. All of them end before a failure is raised."""
-    with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]
