@@ -27,7 +27,7 @@ def calendar_columns(time: str) -> dict[str, Column]:
     return {
         "date": day,
         "hour_of_day": hour,
-        "day_of_week": F.lit(list(DAY_NAMES))[F.weekday(day)],
+        "day_of_week": F.get(F.lit(list(DAY_NAMES)), F.weekday(day)),
         "week_number": F.weekofyear(day),
         "is_off_hours": is_off_hours(hour),
         "is_weekend": is_weekend(day),

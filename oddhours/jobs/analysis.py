@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from oddhours.config import DEFAULT_CONFIG, ScoringConfig
 from oddhours.jobs.csv_load import ORIGIN, load_lines, traced_event_table
-from oddhours.jobs.event_log import event_table
+from oddhours.jobs.event_log import event_table, score_table
 from oddhours.jobs.publish import export_scores, verify
 from oddhours.operators.csv_rules import is_skipped
 from oddhours.operators.scoring import score_events
-from oddhours.schemas import SCORES
 from oddhours.sources.table import Table
 
 
@@ -37,7 +36,7 @@ def run_analysis(lines: DataFrame, folder: str, config: ScoringConfig = DEFAULT_
     rejected = load_lines(lines, folder)
     check_load(lines, traced_event_table(spark, folder).read(), rejected.read())
 
-    log, scores = event_table(spark, folder), Table(spark, f"{folder}/analysis_scores", SCORES)
+    log, scores = event_table(spark, folder), score_table(spark, folder)
     events, source = log.read(), [repr(config), *log.folders()]
     if scores.mark("source") != source:
         scores.replace(score_events(events, config), source=source)

@@ -31,5 +31,6 @@ def with_clusters(points: DataFrame, count: int, max_steps: int, seed: int = 1)
     """Add each row's k-means `cluster`, from 0 to `count` - 1, by its `features`."""
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
-    model = KMeans(k=count, seed=seed, maxIter=max_steps, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=count, seed=seed, maxIter=max_steps, tol=0.01, solver="row", predictionCol="cluster")
+    return learner.fit(points).transform(points)

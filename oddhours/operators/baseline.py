@@ -106,4 +106,4 @@ def calendar_baseline(daily: DataFrame, days: int = DEFAULT_CONFIG.lookback) ->
     `history_rows` counts the rows behind it. An undated row has no history and is part of none.
     """
     history = with_history(daily, days, calendar_days=True)
-    return history.selectExpr(*daily.columns, "volume_count AS history_rows", *baseline_columns())
+    return history.selectExpr(*daily.columns, "bigint(volume_count) AS history_rows", *baseline_columns())

@@ -15,7 +15,7 @@ from oddhours.config import (
     UNITS_PER_POINT,
     ScoringConfig,
 )
-from oddhours.functions.exact import hundredths, wide
+from oddhours.functions.exact import hundredths, tenths, wide
 from oddhours.functions.labels import is_labelled, user_group
 from oddhours.operators.activity import dated
 from oddhours.operators.baseline import history_statistics, with_history, with_measures
@@ -69,10 +69,12 @@ def correlate_signals(scores: DataFrame) -> DataFrame:
 
 def peak_gap(scores: DataFrame) -> DataFrame:
     """The lowest labelled peak less the highest normal peak, in points and in deviations of all peaks."""
+    peak = wide(tenths("peak"))
+    spread = f"double(count(*) * sum({peak} * {peak}) - sum({peak}) * sum({peak}))"
     extremes = user_peaks(scores).selectExpr(
         "min(peak) FILTER (WHERE labelled) AS min_insider_peak",
         "max(peak) FILTER (WHERE NOT labelled) AS max_normal_peak",
-        "stddev_samp(peak) * int(min(peak) < max(peak)) AS peak_stddev",
+        f"sqrt(try_divide({spread}, 1D * count(*) * (count(*) - 1))) / 10 AS peak_stddev",
     )
     return extremes.selectExpr(
         "min_insider_peak",

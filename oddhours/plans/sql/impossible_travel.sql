@@ -2,7 +2,7 @@ WITH placed AS (
     SELECT log_id, user_id, timestamp, location, latitude, longitude,
            row_number() OVER (PARTITION BY user_id ORDER BY timestamp, log_id) AS position
     FROM access_logs JOIN site_locations USING (location)
-    WHERE timestamp IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    WHERE timestamp IS NOT NULL AND isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
 ), journeys AS (
     SELECT
         b.log_id, b.user_id, b.timestamp, b.location,

@@ -1,13 +1,18 @@
 WITH maxima(signal, maximum) AS (
-    VALUES ('access_spike_score', 5), ('off_hours_score', 5), ('exfil_score', 5), ('time_shift_score', 5),
-           ('multi_location_score', 1.5), ('failed_login_score', 2)
-), means AS (
+    VALUES ('access_spike_score', 500), ('off_hours_score', 500), ('exfil_score', 500),
+           ('time_shift_score', 500), ('multi_location_score', 150), ('failed_login_score', 200)
+), totals AS (
     SELECT
-        signal,
-        avg(value) FILTER (labelled) / 100 AS avg_insider,
-        avg(value) FILTER (NOT labelled) / 100 AS avg_normal,
-        (avg_insider - avg_normal) / maximum AS gap
+        signal, maximum,
+        sum(value) FILTER (labelled) AS insider_sum, count(*) FILTER (labelled) AS insider_days,
+        sum(value) FILTER (NOT labelled) AS normal_sum, count(*) FILTER (NOT labelled) AS normal_days
     FROM maxima LEFT JOIN signal_values USING (signal)
     GROUP BY signal, maximum
 )
-SELECT *, row_number() OVER (ORDER BY round(gap, 12) DESC NULLS LAST, signal)::INT AS place FROM means
+SELECT
+    signal,
+    insider_sum / (100 * insider_days) AS avg_insider,
+    normal_sum / (100 * normal_days) AS avg_normal,
+    (insider_sum * normal_days - normal_sum * insider_days) / (maximum * insider_days * normal_days) AS gap,
+    row_number() OVER (ORDER BY gap DESC NULLS LAST, signal)::INT AS place
+FROM totals

@@ -1,8 +1,8 @@
 """Streams from a landing folder, and replays of stored rows through a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -20,19 +20,25 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 2) -> None:
-    """Feed stored rows to a streaming job in the order of a column, for a backfill or a rehearsal.
-
-    The rows land in instalments of about equal size. The job is stopped after each and resumes from its
-    checkpoint, so it never sees a later row before an earlier one, whatever the storage's file times.
-    """
+def land_in_order(rows: DataFrame, order: str, instalments: int) -> Iterator[DataFrame]:
+    """Land stored rows in instalments of about equal size, and yield the landing stream after each."""
     spark, landing = rows.sparkSession, scratch_folder(rows.sparkSession, "landing")
     shares = [share / instalments for share in range(1, instalments + 1)]
     # Fetched as text, which neither the session's nor Python's time zone can shift.
     ends = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0] or []
-    delivered: Column = F.lit(False)
+    delivered = F.lit(False)
     for end in [*ends[:-1], None]:
         due = F.lit(True) if end is None else F.col(order) <= F.lit(end).cast(rows.schema[order].dataType)
         rows.where(due & ~delivered).write.mode("append").parquet(landing)
-        catch_up(job(read_landing_folder(spark, landing, rows.schema)))
         delivered = due
+        yield read_landing_folder(spark, landing, rows.schema)
+
+
+def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 2) -> None:
+    """Feed stored rows to a streaming job in the order of a column, for a backfill or a rehearsal.
+
+    The job is stopped after each instalment and resumes from its checkpoint, so it never sees a later
+    row before an earlier one, whatever times the storage gives to the files.
+    """
+    for stream in land_in_order(rows, order, instalments):
+        catch_up(job(stream))

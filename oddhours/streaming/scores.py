@@ -107,7 +107,7 @@ def track_user_status(
         since = [day for day in history.daily.dates() if day >= min(dates)]
         scores = history.scores(min(since), max(since)).select(*DAY_KEYS, "threat_score", "threat_tier")
         current = join_with_nulls(latest_rows(history.daily.read(since), 1), scores, DAY_KEYS, "left")
-        earlier = status.read().where(F.col("date") < min(dates)).drop("provisional")
+        earlier = status.read().drop("provisional").join(history.daily.read(since), "user_id", "left_anti")
         open_from = max(first_open_date(last_event).isoformat(), status.mark("open_from", ""))
         everyone = earlier.union(current.select(earlier.columns))
         status.replace(everyone.selectExpr("*", f"date >= DATE '{open_from}' AS provisional"), open_from=open_from)
