@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddhours.config import HIGH, SIGNALS
 from oddhours.functions.labels import is_labelled
-from oddhours.models.fitting import feature_vector, fit_classifier
+from oddhours.models.fitting import fit_classifier
 from oddhours.operators.baseline import user_history
 from oddhours.session import side_by_side
 from oddhours.sources.scratch import materialize
@@ -47,10 +47,10 @@ def rate_users(scores: DataFrame, folds: int = 5, penalty: float = 0.01) -> Data
             *(F.expr(value).alias(name) for name, value in features.items()),
         )
         .withColumn("fold", F.expr(f"int(pmod(xxhash64(user_id), {folds}))"))
-    ).withColumn("features", feature_vector(list(features)))
+    )
 
     def rate(fold: int) -> DataFrame:
-        predict = fit_classifier(users.where(f"fold != {fold}"), penalty)
+        predict = fit_classifier(users.where(f"fold != {fold}"), list(features), penalty)
         held_out = predict(users.where(f"fold = {fold}"))
         return held_out.select("user_id", "label", "peak_threat_score", "fold", "probability")
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +15,28 @@ def feature_vector(values: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'coalesce(double({v}), 0)' for v in values)})"))
 
 
-def fit_classifier(examples: DataFrame, penalty: float) -> Callable[[DataFrame], DataFrame]:
-    """Fit a logistic model of `label` on `features`; return a function that adds its `probability`.
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], penalty: float, rising: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a logistic model of `label`, and return a function that adds its `probability` to other rows.
 
-    Without examples of both labels, everyone gets the smoothed base rate.
+    With `rising`, more of a feature never lowers the probability. Without examples of both labels,
+    everyone gets the smoothed base rate.
     """
     count, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, count):
         return lambda rows: rows.withColumn("probability", F.lit((positives + 1) / (count + 2)))
-    model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4, probabilityCol="chances").fit(examples)
-    # Rounding hides the last digits, which vary with the order in which tasks finish.
-    return lambda rows: model.transform(rows).withColumn("probability", F.round(vector_to_array("chances")[1], 8))
+    learner = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4, probabilityCol="chances")
+    if rising:
+        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0] * len(features)))
+    model = learner.fit(examples.withColumn("features", feature_vector(features)))
+
+    def predict(rows: DataFrame) -> DataFrame:
+        rated = model.transform(rows.withColumn("features", feature_vector(features)))
+        # Rounding hides the last digits, which vary with the order in which tasks finish.
+        return rated.withColumn("probability", F.round(vector_to_array("chances")[1], 8))
+
+    return predict
 
 
 def with_clusters(points: DataFrame, count: int, max_steps: int, seed: int = 1) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddhours.config import CRITICAL, MEDIUM
 from oddhours.models.classifier import DAY_LEVELS
-from oddhours.models.fitting import feature_vector, fit_classifier
+from oddhours.models.fitting import fit_classifier
 from oddhours.operators.activity import dated
 from oddhours.session import side_by_side
 from oddhours.sources.scratch import materialize
@@ -62,13 +62,14 @@ def forecast_escalation(scores: DataFrame, horizon_weeks: int = 2, penalty: floa
 
     There are two cut-offs. The latest date gives the forecast itself. The date one horizon earlier gives
     a backtest, with `reached_critical` as it turned out. Each model is trained only on examples whose
-    outcome was known on its cut-off.
+    outcome was known on its cut-off. Escalations are rare, so the model is told that drift never lowers
+    the risk; even so it needs dozens of them, and the backtest shows whether it had enough.
     """
     examples = materialize(_weekly_examples(scores, 7 * horizon_weeks))
-    examples = examples.withColumn("features", feature_vector(list(_drift_features())))
 
     def forecast(weeks_ago: int) -> DataFrame:
-        predict = fit_classifier(examples.where(f"weeks_ago >= {weeks_ago + horizon_weeks}"), penalty)
+        settled = examples.where(f"weeks_ago >= {weeks_ago + horizon_weeks}")
+        predict = fit_classifier(settled, list(_drift_features()), penalty, rising=True)
         return predict(examples.where(f"weeks_ago = {weeks_ago}")).selectExpr(
             "user_id",
             "as_of",

@@ -71,6 +71,10 @@ def _feed(rng: random.Random, stored: list[dict]) -> list[dict]:
         row["received_at"] = rng.choice([time] * 5 + [time + timedelta(hours=1), time - tick, closing, closing - tick])
         row["user_id"] = rng.choice([row["user_id"]] * 30 + [None, "newcomer"])
         rows += [row] * rng.choice([1, 1, 1, 2, 3])
+    for day in range(STORED_DAYS, STORED_DAYS + 5):
+        rows += [event(at(day, 3, n), "guesser", action_type="FAILED_LOGIN") for n in (0, 0, 4, 5, 9, 10)]
+    rows += [event(at(STORED_DAYS + 2, 2, n), "returner", action_type="EXPORT") for n in range(9)]
+    rows += [event(at(STORED_DAYS + 3, 2, n), "returner", action_type="EXPORT") for n in range(30)]
     rows.append(event(at(STORED_DAYS + 4, 12), "first seen today"))
     return [*rows, event(at(0), received_at=datetime(1970, 1, 1))]
 

@@ -65,9 +65,16 @@ def test_models_give_everyone_a_probability_on_awkward_rows(spark, awkward_dir):
         assert rows and all(0 <= row.probability <= 1 for row in rows)
 
 
-def test_the_forecast_is_accurate_on_held_out_weeks_and_blind_to_them(sample_scores):
+def test_the_forecast_is_accurate_on_held_out_weeks(spark, large_sample_dir):
+    # The smaller samples have too few escalations to measure accuracy on.
+    forecast = learning.escalation_forecast(spark, large_sample_dir)
+    backtest = records(forecast.where("reached_critical IS NOT NULL").fillna(0))
+    area = area_under_curve(backtest, "probability", "reached_critical")
+    assert area > 0.75 and area > area_under_curve(backtest, "recent_peak_score", "reached_critical")
+
+
+def test_the_backtest_is_blind_to_the_weeks_that_it_predicts(sample_scores):
     backtest = records(forecast_escalation(sample_scores).where("reached_critical IS NOT NULL"))
-    assert area_under_curve(backtest, "probability", "reached_critical") > 0.75
     [as_of] = {row["as_of"] for row in backtest}
     known_then = forecast_escalation(sample_scores.where(F.col("date") <= as_of)).where(F.col("as_of") == as_of)
     assert {row.user_id: row.probability for row in known_then.collect()} == pytest.approx(

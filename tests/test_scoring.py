@@ -15,7 +15,8 @@ from tests.support import assert_same, at, event, frame, records
 
 def days(user_id: str = "ada", **series: list) -> list[dict]:
     """Consecutive quiet days of one user, with the given columns taken from lists."""
-    quiet = dict.fromkeys(("off_hours_events", "downloads", "exports", "failed_logins"), 0)
+    quiet = dict.fromkeys(DAILY.names)
+    quiet |= dict.fromkeys(("off_hours_events", "downloads", "exports", "failed_logins"), 0)
     quiet |= {"user_id": user_id, "daily_events": 5, "avg_login_hour": 10.0, "unique_locations": 1}
     return [quiet | dict(zip(series, day), date=at(n).date()) for n, day in enumerate(zip(*series.values()))]
 

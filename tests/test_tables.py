@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -69,7 +70,7 @@ def test_values_survive_csv(spark, values):
     schema = layout(first=STRING, number=DOUBLE, time=TIMESTAMP, last=STRING)
     written = frame(spark, [dict(zip(schema.names, row)) for row in values], schema)
     read = store(written, scratch_folder(spark, "csv"), format="csv").read().toArrow().to_pylist()
-    assert sorted(repr(tuple(row.values())) for row in read) == sorted(map(repr, values))
+    assert Counter(tuple(row.values()) for row in read) == Counter(values)
 
 
 def test_csv_lines_are_numbered_through_blocks_and_files(spark, tmp_path: Path):
