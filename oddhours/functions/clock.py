@@ -1,5 +1,7 @@
 """Expressions on wall-clock times. None depends on the session's time zone or locale."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def calendar_columns(time: str) -> dict[str, Column]:
     }
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. Unlike `F.lit`, it does not pass through the JVM's calendar and zone."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def minutes(count: int | str) -> Column:
     """An interval of a fixed number of minutes, or of as many as a column holds."""
     return F.expr(f"make_dt_interval(0, 0, {count})")

@@ -29,7 +29,7 @@ def archive_evidence(events: DataFrame, flagged: DataFrame, folder: str) -> Data
     seal = Table(spark, f"{folder}/manifest", manifest(events).schema.toNullable())
     if not seal.exists():
         evidence = events.join(materialize(flagged), "user_id", "left_semi").select(events.columns)
-        store(evidence.hint("rebalance", "user_id"), f"{folder}/archive")
+        store(evidence, f"{folder}/archive")
         seal.replace(manifest(evidence))
     check_archive(spark, folder)
     return seal.read()

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddhours.config import DEFAULT_CONFIG, ScoringConfig
+from oddhours.functions.clock import date_literal
 from oddhours.jobs.event_log import daily_table, score_table
 from oddhours.operators.activity import daily_activity, dated
-from oddhours.operators.baseline import latest_rows
+from oddhours.operators.baseline import MEASURED_COLUMNS, latest_rows
 from oddhours.operators.scoring import score_days
-from oddhours.schemas import DAILY, DATE, layout
+from oddhours.schemas import DAILY, DATE, DAY_KEYS, layout, only
 from oddhours.sources.table import Table
 
+SNAPSHOT = layout(*only(DAILY, [*DAY_KEYS, *MEASURED_COLUMNS]), as_of=DATE)
+
 
 def latest_date(rows: DataFrame) -> date | None:
     """The greatest `date`, if there is one."""
@@ -30,7 +33,7 @@ class History:
         self.config = config
         self.depth = max(config.lookback, config.min_history)
         self.daily = daily_table(spark, folder)
-        self.snapshots = Table(spark, f"{folder}/history_snapshots", layout(*DAILY, as_of=DATE), "as_of")
+        self.snapshots = Table(spark, f"{folder}/history_snapshots", SNAPSHOT, "as_of")
         if self.snapshots.mark("depth", self.depth) < self.depth:
             raise ValueError(f"the history in {folder} was started for a shorter lookback")
 
@@ -61,7 +64,8 @@ class History:
         return score_days(self._rows(first, last), self.config).where(F.col("date") >= first)
 
     def _snapshot(self, daily: DataFrame, as_of: date) -> DataFrame:
-        return latest_rows(daily, self.depth).withColumn("as_of", F.expr(f"DATE '{as_of.isoformat()}'"))
+        rows = latest_rows(daily.select(*DAY_KEYS, *MEASURED_COLUMNS), self.depth)
+        return rows.withColumn("as_of", date_literal(as_of))
 
     def _snapshot_before(self, day: date) -> date:
         return max((as_of for as_of in self.snapshots.dates() if as_of < day), default=date.min)
@@ -73,7 +77,8 @@ class History:
     def _rows(self, first: date, last: date) -> DataFrame:
         """Enough rows to score `first`, and all rows from there to `last`."""
         snapshot = self.snapshots.read([self._snapshot_before(first)]).drop("as_of")
-        return snapshot.union(self.daily.read(self._dates_since_snapshot(first, last)))
+        since = self.daily.read(self._dates_since_snapshot(first, last))
+        return since.unionByName(snapshot, allowMissingColumns=True)
 
 
 def score_date(events: DataFrame, run_date: date, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> Table:

@@ -42,10 +42,10 @@ def unusual_days(daily: DataFrame, threshold: float = OUTLIER_DISTANCE, ridge: f
             F.expr(f"array({covariance}) AS covariance"),
         )
         .withColumn("inverse", F.pandas_udf(_invert, "array<double>")("covariance"))
-        .drop("covariance")
+        .selectExpr("* EXCEPT (covariance, inverse)", *(f"inverse[{k}] AS w{k}" for k in range(len(_TRIANGLE))))
     )
     distance = " + ".join(
-        f"{1 if i == j else 2} * inverse[{k}] * (x{i} - mean{i}) * (x{j} - mean{j})"
+        f"{1 if i == j else 2} * w{k} * (x{i} - mean{i}) * (x{j} - mean{j})"
         for k, (i, j) in enumerate(_TRIANGLE)
     )
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddhours.models.fitting import with_clusters
+from oddhours.operators.joins import join_totals
 from oddhours.sources.scratch import materialize
 
 _DIMENSIONS = 128
@@ -50,30 +51,28 @@ def rank_first_accesses(
         .join(uses, pair, "left_anti")
     )
 
-    def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return rows.groupBy(keys).agg(F.count("*").alias(name))
+    known = first_accesses.join(members, "user_id", "left")
+    for name, rows, keys in (
+        ("group_users", members, ["peer_group"]),
+        ("peers_with_access", uses.join(members, "user_id"), ["peer_group", "resource_accessed"]),
+        ("resource_users", uses, ["resource_accessed"]),
+    ):
+        counts = rows.groupBy(keys).agg(F.count("*").alias(name))
+        known = join_totals(known, counts, keys, "left").fillna(0, [name])
 
-    in_group = ["peer_group", "resource_accessed"]
     workforce_share = f"(resource_users + 0.5D) / {members.count() + 1}"
     chance = f"(peers_with_access + {prior_users} * {workforce_share}) / (peer_users + {prior_users})"
     judged = materialize(
-        first_accesses.join(members, "user_id", "left")
-        .join(counted(members, ["peer_group"], "peer_users"), "peer_group", "left")
-        .join(counted(uses.join(members, "user_id"), in_group, "peers_with_access"), in_group, "left")
-        .join(counted(uses, ["resource_accessed"], "resource_users"), "resource_accessed", "left")
-        .withColumn("peer_users", F.col("peer_users") - 1)
-        .fillna(0, ["peer_users", "peers_with_access", "resource_users"])
-        .selectExpr(
+        known.selectExpr(
             *first_accesses.columns,
-            "peer_users",
+            "greatest(group_users - 1, 0) AS peer_users",
             "peers_with_access",
             "resource_users",
             f"round(-log2({chance}), 3) AS surprise_bits",
         )
     )
     # Places are worked out on the distinct values of the surprise, of which even a busy user has few.
-    most_surprising_first = Window.partitionBy("user_id").orderBy(F.desc("surprise_bits"))
-    places = counted(judged, ["user_id", "surprise_bits"], "ties").withColumn(
-        "place", F.sum("ties").over(most_surprising_first) - F.col("ties") + 1
-    )
-    return judged.join(places, ["user_id", "surprise_bits"]).select(*judged.columns, "place")
+    tie = ["user_id", "surprise_bits"]
+    reached = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("surprise_bits")))
+    places = judged.groupBy(tie).count().select(*tie, (reached - F.col("count") + 1).alias("place"))
+    return judged.join(places, tie).select(*judged.columns, "place")

@@ -48,6 +48,25 @@ def daily_activity(events: DataFrame) -> DataFrame:
     return as_daily_rows(totals)
 
 
+def scoring_totals() -> list[Column]:
+    """`event_totals` with stand-ins for the distinct counts that need neither a shuffle nor a set.
+
+    No signal reads `unique_resources`, which is left null. `unique_locations` stops counting at two: a day
+    has a second location if its locations have more than one 64-bit hash.
+    """
+    place = "IF(location IS NULL, NULL, xxhash64(octet_length(location), location))"
+    return [
+        *event_totals(),
+        F.expr("bigint(NULL) AS unique_resources"),
+        F.expr(f"coalesce(1L + int(min({place}) < max({place})), 0) AS unique_locations"),
+    ]
+
+
+def scorable_days(events: DataFrame) -> DataFrame:
+    """Daily rows in a single shuffle, for results that show scores but not the two distinct counts."""
+    return as_daily_rows(events.groupBy(*DAY_KEYS).agg(*scoring_totals()))
+
+
 def with_calendar(feed: DataFrame, *extra: str) -> DataFrame:
     """Give feed rows the layout of the stored log, less the label, by deriving the calendar columns."""
     return feed.withColumns(calendar_columns("timestamp")).selectExpr(*UNLABELLED_EVENTS.names, *extra)

@@ -20,7 +20,13 @@ MEASURES = {
     "exfil": "downloads + exports",
     "login_hour": hundredths("avg_login_hour"),
 }
-_MEASURES_WITH_SPREAD = ("volume", "login_hour")
+MEASURED_COLUMNS = ("daily_events", "off_hours_events", "avg_login_hour", "downloads", "exports")
+
+_TOTALS = {
+    **{f"{x}_count": f"count({x})" for x in MEASURES},
+    **{f"{x}_sum": f"sum({x})" for x in MEASURES},
+    **{f"{x}_squares": f"sum({wide(x)} * {x})" for x in ("volume", "login_hour")},
+}
 
 
 def history_order() -> list[Column]:
@@ -44,36 +50,40 @@ def with_measures(daily: DataFrame) -> DataFrame:
     return daily.withColumns({name: F.expr(value) for name, value in MEASURES.items()})
 
 
-def history_statistics(lookback: int, calendar_days: bool = False) -> list[str]:
-    """Exact statistics of the `lookback` rows, or calendar days, before each row, as SQL text.
+def with_history(daily: DataFrame, *lookbacks: int, calendar_days: bool = False) -> DataFrame:
+    """Add the measures, and their exact statistics over the `lookback` rows or days before each row.
 
     Every measure `x` gets `x_count` and `x_sum` of its non-null values. Volume and login hour also get
     `x_spread`, which is the sample variance times n(n - 1). `earlier_rows` counts the whole past.
+    Several lookbacks share one sort and give one row each.
     """
     rows = ", ".join(f"{column} NULLS LAST" for column in HISTORY_ORDER)
-    frame = "unix_date(date) RANGE" if calendar_days else f"{rows} ROWS"
+    order = "unix_date(date) RANGE" if calendar_days else f"{rows} ROWS"
 
-    def running(aggregate: str, lag: int) -> str:
-        window = f"PARTITION BY user_id ORDER BY {frame} BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING"
-        return f"coalesce({aggregate} OVER ({window}), 0)"
+    def running_totals(prefix: str, skipped: int) -> list[str]:
+        frame = f"ORDER BY {order} BETWEEN UNBOUNDED PRECEDING AND {skipped + 1} PRECEDING"
+        return [f"{total} OVER (PARTITION BY user_id {frame}) AS {prefix}_{name}" for name, total in _TOTALS.items()]
 
-    def recent(aggregate: str) -> str:
+    def recent(name: str) -> str:
         # Spark adds up a sliding frame afresh for every row; two running totals cost one step each.
-        return f"({running(aggregate, 1)} - {running(aggregate, lookback + 1)})"
+        return f"(all_{name} - coalesce(old_{name}, 0))"
 
-    statistics = [f"{running('count(volume)', 1)} AS earlier_rows"]
+    statistics = ["lookback", "all_volume_count AS earlier_rows"]
     for x in MEASURES:
-        count, total = recent(f"count({x})"), recent(f"sum({x})")
+        count, total = recent(f"{x}_count"), recent(f"{x}_sum")
         statistics += [f"double({count}) AS {x}_count", f"double({total}) AS {x}_sum"]
-        if x in _MEASURES_WITH_SPREAD:
-            squares = recent(f"sum({wide(x)} * {x})")
-            statistics.append(f"double({count} * {squares} - {wide(total)} * {total}) AS {x}_spread")
-    return statistics
-
-
-def with_history(daily: DataFrame, lookback: int, calendar_days: bool = False) -> DataFrame:
-    """Add the measures and their `history_statistics`."""
-    return with_measures(daily).selectExpr("*", *history_statistics(lookback, calendar_days))
+        if f"{x}_squares" in _TOTALS:
+            spread = f"{count} * {recent(f'{x}_squares')} - {wide(total)} * {total}"
+            statistics.append(f"double({spread}) AS {x}_spread")
+
+    expired = [[f"{lookback} AS lookback", *running_totals("old", lookback)] for lookback in lookbacks]
+    measured, everything = with_measures(daily), running_totals("all", 0)
+    if len(lookbacks) == 1:
+        totals = measured.selectExpr("*", *everything, *expired[0])
+    else:
+        choices = ", ".join(f"struct({', '.join(columns)})" for columns in expired)
+        totals = measured.selectExpr("*", *everything, f"array({choices}) AS old").selectExpr("*", "inline(old)")
+    return totals.selectExpr(*measured.columns, *statistics)
 
 
 def baseline_columns() -> list[str]:

@@ -103,7 +103,7 @@ def final_multi_location_days(scores: DataFrame, final_days: int = 14) -> DataFr
     own_final_days = F.datediff(F.max("date").over(Window.partitionBy("user_id")), "date") < final_days
     # The final period ends no earlier than a user's last date, so at most `final_days` dates can count.
     users = materialize(
-        scores.withColumn("candidate", F.when(own_final_days & F.expr("unique_locations > 1"), F.col("date")))
+        scores.withColumn("candidate", F.when(own_final_days & F.expr("multi_location_score > 0"), F.col("date")))
         .groupBy("user_id")
         .agg(
             F.bool_or(is_labelled()).alias("labelled"),

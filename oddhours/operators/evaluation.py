@@ -18,7 +18,7 @@ from oddhours.config import (
 from oddhours.functions.exact import hundredths, tenths, wide
 from oddhours.functions.labels import is_labelled, user_group
 from oddhours.operators.activity import dated
-from oddhours.operators.baseline import history_statistics, with_history, with_measures
+from oddhours.operators.baseline import history_statistics, with_history
 from oddhours.operators.ranking import best_first, top
 from oddhours.operators.scoring import user_peaks, with_scores
 from oddhours.sources.scratch import materialize
@@ -118,18 +118,9 @@ def backtest_lookbacks(
 ) -> DataFrame:
     """Detection at the CRITICAL threshold, and the area under the ROC curve of peaks, for each lookback.
 
-    All lookbacks share one sort. The area comes from a histogram of peaks, which has a bar per tenth of
-    a point, and not from pairs of users.
+    The area comes from a histogram of peaks, with a bar per tenth of a point, and not from pairs of users.
     """
-    histories = ", ".join(
-        f"struct({lookback} AS lookback, {', '.join(history_statistics(lookback))})" for lookback in lookbacks
-    )
-    history = (
-        with_measures(daily)
-        .selectExpr("*", f"array({histories}) AS histories")
-        .selectExpr("*", "inline(histories)")
-        .where(f"earlier_rows >= {config.min_history}")
-    )
+    history = with_history(daily, *lookbacks).where(f"earlier_rows >= {config.min_history}")
     users = (
         with_scores(history, config)
         .groupBy("lookback", "user_id")

@@ -3,25 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.functions.exact import wide
 from oddhours.schemas import EVENTS
 
-_HEX_DIGITS_PER_LANE = 16
-
 
 def manifest(events: DataFrame) -> DataFrame:
     """Per user: the number and range of the events, and a `digest` of every value in them.
 
-    Each row's SHA-256 is cut into four numbers that are added up without overflow. Sums need no sorting
-    and no single task per user, and unlike XOR they notice a row that is added twice.
+    Four numbers are drawn from each row's SHA-256 and added up without overflow. Sums need no sorting and
+    no single task per user, and unlike XOR they notice a row that is added twice.
     """
-    # JSON keeps null apart from empty text; the cast keeps the microseconds.
-    fields = (F.col(name).cast("string").alias(name) for name in EVENTS.names)
-    hashed = events.withColumn("row_hash", F.sha2(F.to_json(F.struct(*fields)), 256))
-    lanes = (
-        F.sum(F.expr(wide(f"conv(substring(row_hash, {start + 1}, {_HEX_DIGITS_PER_LANE}), 16, 10)")))
-        for start in range(0, 64, _HEX_DIGITS_PER_LANE)
-    )
+    # Lengths keep neighbouring values apart, and null apart from empty text.
+    values = (f"coalesce(octet_length(string({name})) || ':' || string({name}), '-')" for name in EVENTS.names)
+    hashed = events.withColumn("row_hash", F.expr(f"sha2(concat({', '.join(values)}), 256)"))
+    lanes = (F.sum(F.xxhash64(F.lit(lane), "row_hash").cast("decimal(19, 0)")) for lane in range(4))
     return hashed.groupBy("user_id").agg(
         F.count("*").alias("events"),
         F.min("log_id").alias("min_log_id"),

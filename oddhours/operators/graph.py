@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddhours.functions.labels import is_exfil
+from oddhours.operators.joins import join_totals
 from oddhours.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 5
@@ -57,9 +58,9 @@ def linked_groups(events: DataFrame, flagged: DataFrame, max_resource_users: int
         .agg(F.count("*").alias("users"), F.expr("min(user_id) FILTER (WHERE took) AS anchor"))
         .where(f"users <= {max_resource_users}")
     )
-    links = uses.where("took").join(little_used, "resource_accessed").selectExpr("anchor AS a", "user_id AS b")
+    takers = join_totals(uses.where("took"), little_used, ["resource_accessed"])
     members = materialize(
-        connected_components(links)
+        connected_components(takers.selectExpr("anchor AS a", "user_id AS b"))
         .withColumnRenamed("node", "user_id")
         .join(flagged.withColumn("is_flagged", F.lit(True)), "user_id", "left")
     )
@@ -68,7 +69,7 @@ def linked_groups(events: DataFrame, flagged: DataFrame, max_resource_users: int
         F.count("*").alias("group_users"),
         F.count("is_flagged").alias("critical_users"),
     )
-    return members.join(groups, "component").select("user_id", "group_id", "group_users", "critical_users")
+    return join_totals(members, groups, ["component"]).drop("component", "is_flagged")
 
 
 def spread_risk(
@@ -103,7 +104,7 @@ def spread_risk(
     )
 
     def flow(risks: DataFrame, origin: str, target: str) -> DataFrame:
-        return weighted.join(risks, origin).selectExpr(target, f"risk * from_{origin} AS risk")
+        return join_totals(weighted, risks, [origin]).selectExpr(target, f"risk * from_{origin} AS risk")
 
     def total(risks: DataFrame) -> DataFrame:
         return risks.groupBy(risks.columns[0]).agg(F.sum("risk").alias("risk"))

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null or hot."""
 
 from collections.abc import Sequence
 
@@ -17,3 +17,13 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on the aggregate's own keys, in a way that lets Spark split a hot key.
+
+    A plain join would reuse the aggregate's partitioning, and adaptive execution splits skewed partitions
+    only if both sides are shuffled for the join. Null-safe keys hash differently, which brings that about
+    at the price of one more shuffle of the smaller side.
+    """
+    return join_with_nulls(rows, totals, keys, how)

@@ -7,7 +7,7 @@ from oddhours.functions.clock import minutes
 from oddhours.functions.geo import great_circle_km
 from oddhours.sources.scratch import materialize
 
-ROWS_PER_PIECE = 1_000_000
+ROWS_PER_PIECE = 200_000
 
 PAIR_COLUMNS = (
     "log_id",

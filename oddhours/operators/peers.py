@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddhours.operators.joins import join_totals
 from oddhours.operators.ranking import best_first, top_per_group
 from oddhours.sources.scratch import materialize
 
@@ -37,7 +38,8 @@ def _profiles(events: DataFrame) -> DataFrame:
         .where("users > 1")
     )
     sizes = uses.groupBy("user_id").agg(F.count("*").alias("size"))
-    return uses.join(shared, "resource_accessed").join(sizes, "user_id").select("user_id", "size", "resource")
+    numbered = join_totals(uses, shared, ["resource_accessed"])
+    return join_totals(numbered, sizes, ["user_id"]).select("user_id", "size", "resource")
 
 
 def _buckets(profiles: DataFrame, users: DataFrame, trials: range, bucket_users: int) -> DataFrame:
@@ -63,9 +65,8 @@ def _buckets(profiles: DataFrame, users: DataFrame, trials: range, bucket_users:
         )
         .where(f"members <= {bucket_users} OR depth = {_MAX_DEPTH}")
     )
-    chosen = top_per_group(
-        choices.drop("signature").join(fitting, ["trial", "depth", "bucket"]), ["user_id", "trial"], ["depth"], 1
-    )
+    possible = join_totals(choices.drop("signature"), fitting, ["trial", "depth", "bucket"])
+    chosen = top_per_group(possible, ["user_id", "trial"], [F.col("depth")], 1)
     # Users who agree on every hash are near-copies. Any random part of them holds peers for its members.
     return chosen.withColumn("parts", F.expr(f"ceil(members / {bucket_users})")).withColumn(
         "part", F.expr("pmod(xxhash64(trial, user_id), parts)")

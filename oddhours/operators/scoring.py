@@ -7,7 +7,7 @@ from oddhours.config import CRITICAL, DEFAULT_CONFIG, SIGNALS, UNITS_PER_POINT,
 from oddhours.functions.exact import hundredths
 from oddhours.functions.labels import is_labelled
 from oddhours.functions.signals import composite, signals, tier
-from oddhours.operators.activity import daily_activity
+from oddhours.operators.activity import daily_activity, scorable_days
 from oddhours.operators.baseline import baseline_columns, with_history
 from oddhours.schemas import DAILY
 
@@ -42,6 +42,11 @@ def score_events(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> D
     return score_days(daily_activity(events), config)
 
 
+def report_scores(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, *extra: str) -> DataFrame:
+    """`score_events` without the two distinct counts, which saves a shuffle. Most reports need no more."""
+    return score_days(scorable_days(events), config, *extra).drop("unique_resources", "unique_locations")
+
+
 def with_signal_points(scores: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the unrounded points that each signal gave the composite, such as `exfil_points`."""
     return scores.withColumns(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.operators.activity import daily_activity
-from oddhours.operators.scoring import score_events
+from oddhours.operators.scoring import report_scores
 from oddhours.sources.inputs import read_input
 
 
@@ -18,5 +18,5 @@ def daily_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log's scored days."""
-    return score_events(events_of(spark, data_dir))
+    """The stored log's scored days, without their distinct counts."""
+    return report_scores(events_of(spark, data_dir))

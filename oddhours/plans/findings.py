@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.operators import drift, evaluation
-from oddhours.plans.common import daily_of, scores_of
+from oddhours.operators.activity import scorable_days
+from oddhours.plans.common import daily_of, events_of, scores_of
 
 
 def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def exfil_off_hours_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baselines of 7, 14 and 28 active days, tried against the labels."""
-    return evaluation.backtest_lookbacks(daily_of(spark, data_dir))
+    return evaluation.backtest_lookbacks(scorable_days(events_of(spark, data_dir)))
 
 
 def population_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddhours.jobs.archive import archive_evidence
 from oddhours.operators import access, graph, movement, sessions
 from oddhours.operators.peers import similar_peers
-from oddhours.operators.scoring import critical_users, score_events
+from oddhours.operators.scoring import critical_users, report_scores
 from oddhours.plans.common import events_of
 from oddhours.sources.inputs import read_input
 from oddhours.sources.scratch import scratch_folder
@@ -64,16 +64,16 @@ def similar_access_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_resource_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users linked by taking the same little-used resources in off-hours."""
     events = events_of(spark, data_dir)
-    return graph.linked_groups(events, critical_users(score_events(events)))
+    return graph.linked_groups(events, critical_users(report_scores(events)))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blast radius of CRITICAL users, over the resources they took and who else takes them."""
     events = events_of(spark, data_dir)
-    return graph.spread_risk(events, critical_users(score_events(events)))
+    return graph.spread_risk(events, critical_users(report_scores(events)))
 
 
 def evidence_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preserve all events of CRITICAL users, and return the manifest that shows any later change."""
     events = events_of(spark, data_dir)
-    return archive_evidence(events, critical_users(score_events(events)), scratch_folder(spark, "evidence"))
+    return archive_evidence(events, critical_users(report_scores(events)), scratch_folder(spark, "evidence"))

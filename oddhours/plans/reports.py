@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.jobs import publish
 from oddhours.operators import dashboard, estimates, verification
-from oddhours.operators.scoring import score_events
+from oddhours.operators.scoring import report_scores, score_events
 from oddhours.plans.common import events_of, scores_of
 from oddhours.session import side_by_side
 from oddhours.sources.scratch import scratch_folder
@@ -39,12 +39,13 @@ def weekly_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
 def verification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the load, ranking, separation and escalation reports, and give a verdict on each."""
     events = events_of(spark, data_dir)
-    return publish.verify(events, score_events(events), scratch_folder(spark, "verification"))
+    return publish.verify(events, report_scores(events), scratch_folder(spark, "verification"))
 
 
 def score_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted CSV score extract for the dashboard, and read it back with its types."""
-    return publish.export_scores(scores_of(spark, data_dir), scratch_folder(spark, "export")).read()
+    scores = score_events(events_of(spark, data_dir))
+    return publish.export_scores(scores, scratch_folder(spark, "export")).read()
 
 
 def score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

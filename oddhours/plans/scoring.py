@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.config import SIGNALS, ScoringConfig
 from oddhours.operators import views
-from oddhours.operators.activity import feed_events
+from oddhours.operators.activity import feed_events, scorable_days
 from oddhours.operators.alerts import OBSERVATION_DAYS
 from oddhours.operators.baseline import active_day_baseline, calendar_baseline
-from oddhours.operators.scoring import score_days, with_signal_points
+from oddhours.operators.scoring import report_scores, score_events, with_signal_points
 from oddhours.operators.trusted_baseline import score_against_trusted_days
 from oddhours.plans.common import daily_of, events_of, scores_of
 from oddhours.schemas import BASELINES, DAY_KEYS
@@ -36,19 +36,19 @@ def calendar_day_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every user-day but the first, with six signals, a 0-100 score and a tier."""
-    return scores_of(spark, data_dir)
+    return score_events(events_of(spark, data_dir))
 
 
 def min_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores only from a user's fifteenth active day on, which spares newcomers false alarms."""
     config = ScoringConfig(min_history=OBSERVATION_DAYS)
-    scores = score_days(daily_of(spark, data_dir), config, "earlier_rows AS history_rows")
+    scores = report_scores(events_of(spark, data_dir), config, "earlier_rows AS history_rows")
     return scores.select(*DAY_KEYS, "history_rows", *SIGNALS, "threat_score", "threat_tier")
 
 
 def clean_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores against days below HIGH only, so that a lasting surge keeps standing out."""
-    return score_against_trusted_days(daily_of(spark, data_dir))
+    return score_against_trusted_days(scorable_days(events_of(spark, data_dir)))
 
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def time_shift_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_location_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location signal with its input: whether the day had more than one location."""
-    return scores_of(spark, data_dir).select(*DAY_KEYS, "unique_locations", "multi_location_score")
+    return threat_scores(spark, data_dir).select(*DAY_KEYS, "unique_locations", "multi_location_score")
 
 
 def failed_login_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.config import ScoringConfig
 from oddhours.operators import alerts
-from oddhours.operators.scoring import score_events
+from oddhours.operators.scoring import report_scores
 from oddhours.plans.common import events_of, scores_of
 from oddhours.schemas import DAY_KEYS
 from oddhours.sources.inputs import read_input
@@ -28,7 +28,7 @@ def observation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One case per run of rolling alerts, leaving out newcomers and busy periods."""
-    scores = score_events(events_of(spark, data_dir), ScoringConfig(min_history=alerts.OBSERVATION_DAYS))
+    scores = report_scores(events_of(spark, data_dir), ScoringConfig(min_history=alerts.OBSERVATION_DAYS))
     kept = alerts.outside_busy_periods(scores, read_input(spark, data_dir, "business_calendar"))
     return alerts.episodes(alerts.with_rolling_alerts(kept))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddhours.jobs.event_log import daily_table
-from oddhours.operators.activity import TOTALS, as_daily_rows, event_totals, unlabelled
+from oddhours.operators.activity import TOTALS, as_daily_rows, event_totals, scoring_totals, unlabelled
 from oddhours.schemas import DAY_KEYS
 from oddhours.streaming.feed import open_day_events
 from oddhours.streaming.sinks import append_once, batch_writer
@@ -33,22 +33,9 @@ def closed_days(feed: DataFrame) -> DataFrame:
 
 
 def running_days(feed: DataFrame) -> DataFrame:
-    """An update stream of daily rows as they stand, with their `last_event`; enough to score them.
-
-    State is one small row per user and day: `unique_locations` stops counting at two, which is all that
-    its signal asks, and `unique_resources` is left out.
-    """
-    totals = (
-        unlabelled(open_day_events(feed))
-        .groupBy("day", *DAY_KEYS)
-        .agg(
-            *event_totals(),
-            F.expr("bigint(NULL) AS unique_resources"),
-            F.expr("coalesce(1L + int(min(location) < max(location)), 0) AS unique_locations"),
-            F.max("timestamp").alias("last_event"),
-        )
-    )
-    return as_daily_rows(totals, "last_event")
+    """An update stream of scorable days as they stand, with their `last_event`. State is one row per day."""
+    days = unlabelled(open_day_events(feed)).groupBy("day", *DAY_KEYS)
+    return as_daily_rows(days.agg(*scoring_totals(), F.max("timestamp").alias("last_event")), "last_event")
 
 
 def record_closed_days(feed: DataFrame, folder: str) -> DataStreamWriter:

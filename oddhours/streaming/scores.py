@@ -11,20 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddhours.config import DEFAULT_CONFIG, ScoringConfig
+from oddhours.functions.clock import date_literal
 from oddhours.jobs.daily_scoring import History
 from oddhours.jobs.event_log import score_table
 from oddhours.operators.activity import dated
 from oddhours.operators.alerts import ALERT_DAYS, with_rolling_alerts
 from oddhours.operators.baseline import latest_rows
 from oddhours.operators.joins import join_with_nulls
-from oddhours.operators.scoring import score_events
+from oddhours.operators.scoring import report_scores
 from oddhours.schemas import BOOLEAN, DAILY, DAY_KEYS, DOUBLE, SCORES, layout, only
 from oddhours.sources.table import Table, dates_in
 from oddhours.streaming.activity import closed_days, running_days
 from oddhours.streaming.feed import first_open_date
 from oddhours.streaming.sinks import append_once, batch_writer
 
-ROLLING_SCORES = layout(*only(SCORES, [*DAY_KEYS, "threat_score"]), rolling_score=DOUBLE, alert=BOOLEAN)
+_SCORE_COLUMNS = [*DAY_KEYS, "threat_score"]
+
+ROLLING_SCORES = layout(*only(SCORES, _SCORE_COLUMNS), rolling_score=DOUBLE, alert=BOOLEAN)
 USER_STATUS = layout(
     *only(SCORES, ["user_id", "date", "daily_events", "threat_score", "threat_tier"]), provisional=BOOLEAN
 )
@@ -52,7 +55,7 @@ def _start_history(stored_events: DataFrame, folder: str, config: ScoringConfig)
 
 
 def _after(rows: DataFrame, day: date, days: int = 0) -> DataFrame:
-    return rows.where(f"datediff(date, DATE '{day.isoformat()}') > {days}")
+    return rows.where(F.datediff("date", date_literal(day)) > days)
 
 
 def _score_batch(days: DataFrame, batch_id: int, folder: str, config: ScoringConfig) -> list[date]:
@@ -75,18 +78,19 @@ def raise_alerts(
 ) -> DataStreamWriter:
     """Score days as they close, keep their rolling means and append each alert once to the alert table.
 
-    The score table begins with the stored log's last days, which the first rolling means reach back to.
+    The first rolling means reach back into the stored log, so its last days are scored beforehand.
     """
+    stored_scores = Table(feed.sparkSession, f"{folder}/stored_scores", only(SCORES, _SCORE_COLUMNS))
     start = _start_history(stored_events, folder, config)
-    if not score_table(feed.sparkSession, folder).exists():
-        last_stored = _after(score_events(dated(stored_events), config), start, 1 - ALERT_DAYS)
-        score_table(feed.sparkSession, folder).replace(last_stored)
+    if not stored_scores.exists():
+        stored_scores.replace(_after(report_scores(dated(stored_events), config), start, 1 - ALERT_DAYS))
 
     def alert(days: DataFrame, batch_id: int) -> None:
         spark, dates = days.sparkSession, _score_batch(days, batch_id, folder, config)
         scores, rolling = score_table(spark, folder), rolling_score_table(spark, folder)
         in_reach = scores.read(day for day in scores.dates() if min(dates) - day < timedelta(ALERT_DAYS))
-        append_once(rolling, with_rolling_alerts(in_reach).where(F.col("date") >= min(dates)), batch_id)
+        means = with_rolling_alerts(in_reach.select(_SCORE_COLUMNS).union(stored_scores.read()))
+        append_once(rolling, means.where(F.col("date") >= min(dates)), batch_id)
         append_once(alert_table(spark, folder), rolling.read(dates).where("alert"), batch_id)
 
     return batch_writer(_after(closed_days(feed), start), alert, folder)

@@ -11,17 +11,19 @@ from oddhours.jobs.archive import ArchiveAltered, archive_evidence, check_archiv
 from oddhours.operators.evidence import manifest
 from oddhours.operators.verification import weekly_means
 from oddhours.operators.views import publish_views
-from oddhours.plans.common import events_of, scores_of
+from oddhours.plans.catalog import expected_sql
+from oddhours.plans.common import events_of
 from oddhours.plans.investigations import evidence_archive
+from oddhours.plans.scoring import threat_scores
 from oddhours.schemas import EVENTS, SCORE_EXTRACT
 from oddhours.sources.table import Table
-from tests.support import Stopped, assert_same, at, event, expected, expected_sql, frame, run_sql
+from tests.support import Stopped, assert_same, at, event, expected, frame, run_sql
 
 
 def test_extract_files_are_ordered_have_headers_and_replace_earlier_ones(spark, awkward_dir, folder):
     several_files = spark.newSession()
     several_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    scores = scores_of(several_files, awkward_dir)
+    scores = threat_scores(several_files, awkward_dir)
     publish.export_scores(scores.limit(3), folder)
     [extract] = publish.export_scores(scores, folder).folders()
     paths, order = sorted(Path(extract).glob("*.csv")), []
@@ -35,7 +37,7 @@ def test_extract_files_are_ordered_have_headers_and_replace_earlier_ones(spark,
 
 def test_dashboard_datasets_hold_the_same_rows_after_a_trip_through_csv(spark, awkward_dir, folder):
     log_extract = publish.export_events(events_of(spark, awkward_dir), folder)
-    score_extract = publish.export_scores(scores_of(spark, awkward_dir), folder)
+    score_extract = publish.export_scores(threat_scores(spark, awkward_dir), folder)
     assert_same(log_extract.read(), events_of(spark, awkward_dir))
     for _ in range(2):
         publish.refresh_dashboard(log_extract, score_extract, folder)
@@ -44,14 +46,14 @@ def test_dashboard_datasets_hold_the_same_rows_after_a_trip_through_csv(spark, a
 
 
 def test_all_reports_are_written_even_when_checks_fail(spark, awkward_dir, folder):
-    verdicts = publish.verify(events_of(spark, awkward_dir), scores_of(spark, awkward_dir), folder)
+    verdicts = publish.verify(events_of(spark, awkward_dir), threat_scores(spark, awkward_dir), folder)
     assert {row.passed for row in verdicts.collect()} == {True, False}
     for name in ("log_profile", "top_peak_users", "population_separation", "weekly_escalation"):
         assert_same(Table.open(spark, f"{folder}/reports/{name}").read(), expected(awkward_dir, name))
 
 
 def test_weeks_are_presented_in_order_with_null_last(spark, awkward_dir):
-    *weeks, last = [row.week_number for row in weekly_means(scores_of(spark, awkward_dir)).collect()]
+    *weeks, last = [row.week_number for row in weekly_means(threat_scores(spark, awkward_dir)).collect()]
     assert weeks == sorted(weeks) and last is None
 
 

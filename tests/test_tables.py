@@ -1,18 +1,17 @@
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 
 from oddhours.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, layout
 from oddhours.sources.csv_files import read_csv_lines
 from oddhours.sources.scratch import scratch_folder
 from oddhours.sources.table import Table, store
 from tests.awkward_inputs import ODD_TEXT
-from tests.support import Stopped, frame
+from tests.support import Stopped, frame, records
 
 SCHEMA = layout(id=BIGINT, date=DATE)
 FIRST, SECOND = date(2026, 3, 1), date(2026, 3, 2)
@@ -60,16 +59,13 @@ def test_opening_a_missing_table_fails(spark, folder):
         Table.open(spark, folder)
 
 
-TEXT = st.none() | st.text(st.sampled_from('a ,"\\\n\r\t#\0﻿ é'), max_size=6)
-
-
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(TEXT, st.floats(allow_nan=False), st.datetimes(), TEXT), min_size=60, max_size=60))
-@example([(text, 1 / 3, datetime(2026, 3, 8, 2, 30, 0, 1), text) for text in [None, *ODD_TEXT]])
-def test_values_survive_csv(spark, values):
+def test_every_short_text_of_troublesome_characters_survives_csv(spark, folder):
+    texts = ["".join(letters) for size in range(5) for letters in product('a ,"\\\n\r\0', repeat=size)]
+    time = datetime(2026, 3, 8, 2, 30, 0, 1)
+    values = [(text, n / 3, time, text) for n, text in enumerate([None, "\ufeff", *ODD_TEXT, *texts])]
     schema = layout(first=STRING, number=DOUBLE, time=TIMESTAMP, last=STRING)
     written = frame(spark, [dict(zip(schema.names, row)) for row in values], schema)
-    read = store(written, scratch_folder(spark, "csv"), format="csv").read().toArrow().to_pylist()
+    read = records(store(written, folder, format="csv").read())
     assert Counter(tuple(row.values()) for row in read) == Counter(values)
 
 
