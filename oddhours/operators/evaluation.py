@@ -18,7 +18,7 @@ from oddhours.config import (
 from oddhours.functions.exact import hundredths, tenths, wide
 from oddhours.functions.labels import is_labelled, user_group
 from oddhours.operators.activity import dated
-from oddhours.operators.baseline import history_statistics, with_history
+from oddhours.operators.baseline import with_history
 from oddhours.operators.ranking import best_first, top
 from oddhours.operators.scoring import user_peaks, with_scores
 from oddhours.sources.scratch import materialize
