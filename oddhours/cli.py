@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from oddhours import schemas
 from oddhours.jobs import csv_load, daily_scoring, event_log, publish, rescore
 from oddhours.jobs.analysis import run_analysis
 from oddhours.jobs.archive import archive_evidence
+from oddhours.operators.activity import daily_activity
 from oddhours.operators.scoring import critical_users
 from oddhours.plans.catalog import named_queries
 from oddhours.session import session_builder
@@ -80,12 +80,12 @@ def _create(options: argparse.Namespace) -> None:
 
 
 def _score_day(options: argparse.Namespace) -> None:
-    """Score one date. In a new store, all earlier events make the history."""
-    events = read_input(_session(), options.data, "access_logs")
-    history = daily_scoring.History(_session(), options.store)
+    """Score one date of a store's log. If the store has no daily rows yet, earlier events make the history."""
+    log, history = event_log.event_table(_session(), options.store), daily_scoring.History(_session(), options.store)
     if not history.daily.exists():
-        history.start(events.where(F.col("date") < options.date))
-    _deliver(daily_scoring.score_date(events, options.date, options.store).read([options.date]), options)
+        history.start(daily_activity(log.read(day for day in log.dates() if day and day < options.date)))
+    scored = daily_scoring.score_date(log.read([options.date]), options.date, options.store)
+    _deliver(scored.read([options.date]), options)
 
 
 def _merge_feed(options: argparse.Namespace) -> None:
@@ -151,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         "analyse": (_analyse, "csv store"),
         "import": (_import, "csv store --output --rows"),
         "create": (_create, "data store"),
-        "score-day": (_score_day, "date data store --output --rows"),
+        "score-day": (_score_day, "date store --output --rows"),
         "merge-feed": (_merge_feed, "data store --output --rows"),
         "correct": (_correct, "data store --output --rows"),
         "dashboard": (_dashboard, "store --output --rows"),

@@ -10,7 +10,7 @@ _NUDGE = 1 + 2**-51
 def nearest(value: str) -> str:
     """A quotient of whole numbers, or its root, to the nearest whole number with halves away from zero.
 
-    `rint` alone sends halves to the even neighbour, and `round` goes through a decimal for every row.
+    `rint` alone sends halves to the even neighbour, and `round()` goes through a decimal for every row.
     Stretching the value by its last two bits moves exact halves outward; any other quotient of numbers
     below 10^14 is too far from a half to be affected.
     """

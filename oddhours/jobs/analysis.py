@@ -37,7 +37,7 @@ def run_analysis(lines: DataFrame, folder: str, config: ScoringConfig = DEFAULT_
     check_load(lines, traced_event_table(spark, folder).read(), rejected.read())
 
     log, scores = event_table(spark, folder), score_table(spark, folder)
-    events, source = log.read(), [repr(config), *log.folders()]
+    events, source = log.read(), [log.fingerprint(), repr(config)]
     if scores.mark("source") != source:
         scores.replace(score_events(events, config), source=source)
 

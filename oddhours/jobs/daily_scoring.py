@@ -11,10 +11,10 @@ from oddhours.jobs.event_log import daily_table, score_table
 from oddhours.operators.activity import daily_activity, dated
 from oddhours.operators.baseline import MEASURED_COLUMNS, latest_rows
 from oddhours.operators.scoring import score_days
-from oddhours.schemas import DAILY, DATE, DAY_KEYS, layout, only
+from oddhours.schemas import DAILY, DAY_KEYS, only
 from oddhours.sources.table import Table
 
-SNAPSHOT = layout(*only(DAILY, [*DAY_KEYS, *MEASURED_COLUMNS]), as_of=DATE)
+_PAST_DAYS = only(DAILY, [*DAY_KEYS, *MEASURED_COLUMNS])
 
 
 def latest_date(rows: DataFrame) -> date | None:
@@ -22,63 +22,66 @@ def latest_date(rows: DataFrame) -> date | None:
     return rows.agg(F.max("date")).first()[0]
 
 
+def _as_of(table: Table) -> date:
+    return date.fromisoformat(table.mark("as_of", date.min.isoformat()))
+
+
 class History:
     """Every user's dated daily rows, kept so that a baseline costs the same however old the log grows.
 
-    Besides the `daily` table there are `snapshots`: each user's last rows as of some date, however long
-    ago they were. A baseline needs only the latest snapshot and the few days since.
+    `daily` holds the days by date. `snapshot` holds each user's last rows as of a recent date, however
+    long ago they were, so scoring reads only that and the few days since. It is renewed every `depth`
+    days, and passed over once a day behind it has been rewritten. `opening` is a snapshot that stands in
+    for everything before the history began.
     """
 
     def __init__(self, spark: SparkSession, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> None:
         self.config = config
         self.depth = max(config.lookback, config.min_history)
         self.daily = daily_table(spark, folder)
-        self.snapshots = Table(spark, f"{folder}/history_snapshots", SNAPSHOT, "as_of")
-        if self.snapshots.mark("depth", self.depth) < self.depth:
+        self.opening = Table(spark, f"{folder}/history/opening", _PAST_DAYS)
+        self.snapshot = Table(spark, f"{folder}/history/last_{self.depth}_days", _PAST_DAYS)
+        if self.opening.mark("depth", self.depth) < self.depth:
             raise ValueError(f"the history in {folder} was started for a shorter lookback")
 
-    def start(self, events: DataFrame) -> None:
-        """Begin with the last days of each user in a stored log. Does nothing the second time."""
-        if not self.snapshots.exists():
-            as_of = latest_date(events) or date.min
-            rows = self._snapshot(daily_activity(dated(events)), as_of)
-            self.snapshots.replace(rows, started=as_of.isoformat(), depth=self.depth)
-
-    def start_date(self) -> date:
-        """The last date of the log that the history began with. Only later days can be added."""
-        return date.fromisoformat(self.snapshots.mark("started", date.min.isoformat()))
+    def start(self, daily: DataFrame) -> date:
+        """Begin with earlier daily rows, unless that was done. Only days after the returned date can be added."""
+        if not self.opening.exists():
+            as_of = latest_date(daily) or date.min
+            self.opening.replace(latest_rows(dated(daily), self.depth), as_of=as_of.isoformat(), depth=self.depth)
+        return _as_of(self.opening)
 
     def record(self, daily: DataFrame, dates: list[date]) -> None:
         """Make these the daily rows of the given dates."""
-        first = min(dates)
-        if first <= self.start_date():
-            raise ValueError(f"{first} is not after the history's start date, {self.start_date()}")
-        outdated = [as_of for as_of in self.snapshots.dates() if as_of >= first]
-        if outdated or len(self._dates_since_snapshot(first)) >= self.depth:
-            fresh = self._snapshot(self._rows(first, first - timedelta(1)), first - timedelta(1))
-            self.snapshots.replace_dates(fresh, [*outdated, first - timedelta(1)], depth=self.depth)
+        first, start_date = min(dates), _as_of(self.opening)
+        if first <= start_date:
+            raise ValueError(f"{first} is not after the history's start date, {start_date}")
+        eve = first - timedelta(1)
+        if len(self._dates(_as_of(self._base(first)), eve)) >= self.depth:
+            last_rows = latest_rows(self._rows(first, eve), self.depth)
+            self.snapshot.replace(last_rows, as_of=eve.isoformat(), source=self._source(eve))
         self.daily.replace_dates(daily, dates)
 
     def scores(self, first: date, last: date) -> DataFrame:
         """The scores of the recorded days from `first` to `last`."""
-        return score_days(self._rows(first, last), self.config).where(F.col("date") >= first)
+        return score_days(self._rows(first, last), self.config).where(F.col("date") >= date_literal(first))
 
-    def _snapshot(self, daily: DataFrame, as_of: date) -> DataFrame:
-        rows = latest_rows(daily.select(*DAY_KEYS, *MEASURED_COLUMNS), self.depth)
-        return rows.withColumn("as_of", date_literal(as_of))
+    def _dates(self, after: date, last: date) -> list[date]:
+        return [day for day in self.daily.dates() if day and after < day <= last]
 
-    def _snapshot_before(self, day: date) -> date:
-        return max((as_of for as_of in self.snapshots.dates() if as_of < day), default=date.min)
+    def _source(self, last: date) -> str:
+        return self.daily.fingerprint(self._dates(date.min, last))
 
-    def _dates_since_snapshot(self, first: date, last: date | None = None) -> list[date]:
-        as_of, last = self._snapshot_before(first), last or first - timedelta(1)
-        return [day for day in self.daily.dates() if day and as_of < day <= last]
+    def _base(self, day: date) -> Table:
+        as_of = _as_of(self.snapshot)
+        usable = as_of < day and self.snapshot.mark("source") == self._source(as_of)
+        return self.snapshot if usable else self.opening
 
     def _rows(self, first: date, last: date) -> DataFrame:
         """Enough rows to score `first`, and all rows from there to `last`."""
-        snapshot = self.snapshots.read([self._snapshot_before(first)]).drop("as_of")
-        since = self.daily.read(self._dates_since_snapshot(first, last))
-        return since.unionByName(snapshot, allowMissingColumns=True)
+        base = self._base(first)
+        since = self.daily.read(self._dates(_as_of(base), last))
+        return since.unionByName(base.read(), allowMissingColumns=True)
 
 
 def score_date(events: DataFrame, run_date: date, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> Table:
@@ -88,6 +91,6 @@ def score_date(events: DataFrame, run_date: date, folder: str, config: ScoringCo
     If a date's events have changed since its first run, run the later dates again as well.
     """
     history, scores = History(events.sparkSession, folder, config), score_table(events.sparkSession, folder)
-    history.record(daily_activity(events.where(F.col("date") == run_date)), [run_date])
+    history.record(daily_activity(events.where(F.col("date") == date_literal(run_date))), [run_date])
     scores.replace_dates(history.scores(run_date, run_date), [run_date])
     return scores

@@ -6,7 +6,8 @@ The lookup tables carry no broadcast hints: Spark broadcasts them only while the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.functions.labels import is_labelled, user_group
+from oddhours.functions.labels import is_exfil, is_labelled, user_group
+from oddhours.sources.scratch import materialize
 
 
 def on_sensitive_resources(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,6 +54,33 @@ def grant_usage(events: DataFrame, catalog: DataFrame, grants: DataFrame) -> Dat
     )
 
 
+def categories_to_restrict(events: DataFrame, flagged: DataFrame, catalog: DataFrame, grants: DataFrame) -> DataFrame:
+    """The sensitive categories that each `flagged` user has reached, or that any of their roles grants.
+
+    Access without a grant shows a way in that withdrawing the user's roles would not close.
+    """
+    sensitive = resource_categories(catalog.where("is_sensitive"))
+    uses = materialize(
+        events.join(materialize(flagged), "user_id", "left_semi")
+        .groupBy("user_id", "role", "resource_accessed")
+        .agg(F.count("*").alias("events"), F.count_if(is_exfil()).alias("exfil"), F.max("date").alias("last_used"))
+    )
+    sensitive_grants = granted_categories(grants).join(sensitive, "category", "left_semi")
+    granted = uses.select("user_id", "role").distinct().join(sensitive_grants, "role")
+    # Rows that stand for a grant have no events.
+    return (
+        uses.join(sensitive, "resource_accessed")
+        .unionByName(granted, allowMissingColumns=True)
+        .groupBy("user_id", "category")
+        .agg(
+            F.expr("bool_or(events IS NULL) AS granted"),
+            F.expr("coalesce(sum(events), 0) AS events"),
+            F.expr("coalesce(sum(exfil), 0) AS exfil_actions"),
+            F.max("last_used").alias("last_used"),
+        )
+    )
+
+
 def watched_access(events: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Events on sensitive resources while their user was under watch, with the lowest covering case.
 

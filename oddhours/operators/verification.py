@@ -73,7 +73,7 @@ def weekly_means(scores: DataFrame) -> DataFrame:
 
 
 def verdicts(profile: DataFrame, peaks: DataFrame, separation: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Judge the four reports above. A check that lacks what it needs observes null and fails.
+    """A verdict on each of the four reports above. A check that lacks what it needs observes null and fails.
 
     load: there are events. ranking: labelled users hold the top places. separation: no normal day is
     CRITICAL. escalation: labelled days score higher in the last week than in the first.

@@ -56,6 +56,14 @@ def quarterly_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.grant_usage(events_of(spark, data_dir), catalog, grants)
 
 
+def access_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensitive categories to withdraw from each CRITICAL user while their case is looked into."""
+    events = events_of(spark, data_dir)
+    catalog = read_input(spark, data_dir, "resource_catalog")
+    grants = read_input(spark, data_dir, "role_grants")
+    return access.categories_to_restrict(events, critical_users(report_scores(events)), catalog, grants)
+
+
 def similar_access_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user a colleague with much the same resources, as a yardstick for least privilege."""
     return similar_peers(events_of(spark, data_dir))

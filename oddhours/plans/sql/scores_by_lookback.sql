@@ -15,13 +15,15 @@ WITH distances AS (
         END AS spike,
         CASE WHEN off_hours_events IS NULL THEN 500
              WHEN 5 * off_sum > off_n
-             THEN least(sign(off_hours_events) * ((200 * abs(off_hours_events) * off_n + off_sum) // (2 * off_sum)), 500)
+             THEN least(sign(off_hours_events)
+                        * ((200 * abs(off_hours_events) * off_n + off_sum) // (2 * off_sum)), 500)
              ELSE least(80 * off_hours_events, 500)
         END AS night,
         least(if(10 * exfil_sum > 3 * n, (200 * taken * n + exfil_sum) // (2 * exfil_sum), 60 * taken), 500) AS exfil,
         CASE WHEN coalesce(hour_spread, 0) = 0 THEN 0
              WHEN hour IS NULL THEN 500
-             ELSE (floor(sqrt(least(40000 * (hour_n - 1) * drift * drift // (hour_n * hour_spread), 1000000)))::INT + 1) // 2
+             ELSE (floor(sqrt(least(40000 * (hour_n - 1) * drift * drift // (hour_n * hour_spread),
+                                    1000000)))::INT + 1) // 2
         END AS shift,
         150 * (unique_locations > 1)::INT AS places,
         [0, 80, 80, 150, 150, 200][1 + least(failed_logins, 5)] AS failures

@@ -15,6 +15,11 @@ def rolling_score_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.with_rolling_alerts(scores_of(spark, data_dir))
 
 
+def alert_warning_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before their first CRITICAL day the rolling alert would have surfaced each user."""
+    return alerts.warning_times(rolling_score_alert(spark, data_dir))
+
+
 def calendar_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored days outside their department's known busy periods, such as a quarter-end close."""
     scores = scores_of(spark, data_dir).select(*DAY_KEYS, "threat_score", "threat_tier")

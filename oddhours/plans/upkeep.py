@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddhours.functions.clock import date_literal
 from oddhours.jobs import csv_load, daily_scoring, event_log, rescore
 from oddhours.jobs.analysis import run_analysis
 from oddhours.operators.activity import daily_activity
@@ -52,7 +53,8 @@ def incremental_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     last_date = daily_scoring.latest_date(events)
     if last_date:
         run_dates = [last_date - timedelta(days_ago) for days_ago in (2, 1, 0)]
-        daily_scoring.History(spark, folder).start(events.where(F.col("date") < run_dates[0]))
+        earlier = events.where(F.col("date") < date_literal(run_dates[0]))
+        daily_scoring.History(spark, folder).start(daily_activity(earlier))
         for run_date in run_dates:
             daily_scoring.score_date(events, run_date, folder)
     return event_log.score_table(spark, folder).read()

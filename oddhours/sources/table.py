@@ -7,6 +7,7 @@ reading, and a stopped job leaves the table as it was. Old files are never delet
 them for a retention policy. A table has one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable
@@ -84,9 +85,17 @@ class Table:
         """The dates that have rows."""
         return {_date_of(folder) for folder in self._manifest()["folders"]}
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [f"{self.path}/{folder}" for folder in self._manifest()["folders"]]
+    def folders(self, dates: Iterable[Day] | None = None) -> list[str]:
+        """The folders that hold the current rows, or those of some dates."""
+        folders = self._manifest()["folders"]
+        if dates is not None:
+            wanted = set(dates)
+            folders = [folder for folder in folders if _date_of(folder) in wanted]
+        return [f"{self.path}/{folder}" for folder in folders]
+
+    def fingerprint(self, dates: Iterable[Day] | None = None) -> str:
+        """A text that changes whenever the table, or one of the given dates, is written to."""
+        return hashlib.sha256("\n".join(sorted(self.folders(dates))).encode()).hexdigest()
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes that hold no current rows."""
@@ -97,10 +106,7 @@ class Table:
 
     def read(self, dates: Iterable[Day] | None = None) -> DataFrame:
         """The current rows, or those of some dates. Later writes do not change the result."""
-        folders = self.folders()
-        if dates is not None:
-            wanted = set(dates)
-            folders = [folder for folder in folders if _date_of(folder) in wanted]
+        folders = self.folders(dates)
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.format(self.format).schema(self.schema)

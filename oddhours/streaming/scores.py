@@ -5,6 +5,7 @@ Each job starts that history from the stored log and ignores feed days that the
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from oddhours.config import DEFAULT_CONFIG, ScoringConfig
 from oddhours.functions.clock import date_literal
 from oddhours.jobs.daily_scoring import History
 from oddhours.jobs.event_log import score_table
-from oddhours.operators.activity import dated
+from oddhours.operators.activity import dated, scorable_days
 from oddhours.operators.alerts import ALERT_DAYS, with_rolling_alerts
 from oddhours.operators.baseline import latest_rows
 from oddhours.operators.joins import join_with_nulls
-from oddhours.operators.scoring import report_scores
+from oddhours.operators.scoring import score_days
 from oddhours.schemas import BOOLEAN, DAILY, DAY_KEYS, DOUBLE, SCORES, layout, only
 from oddhours.sources.table import Table, dates_in
 from oddhours.streaming.activity import closed_days, running_days
@@ -48,17 +49,12 @@ def status_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/user_status", USER_STATUS)
 
 
-def _start_history(stored_events: DataFrame, folder: str, config: ScoringConfig) -> date:
-    history = History(stored_events.sparkSession, folder, config)
-    history.start(stored_events)
-    return history.start_date()
-
-
 def _after(rows: DataFrame, day: date, days: int = 0) -> DataFrame:
     return rows.where(F.datediff("date", date_literal(day)) > days)
 
 
-def _score_batch(days: DataFrame, batch_id: int, folder: str, config: ScoringConfig) -> list[date]:
+def _score_batch(folder: str, config: ScoringConfig, days: DataFrame, batch_id: int) -> list[date]:
+    """Add closed days to the history and their scores to the score table; return their dates."""
     history, dates = History(days.sparkSession, folder, config), dates_in(days)
     history.record(days, dates)
     append_once(score_table(days.sparkSession, folder), history.scores(min(dates), max(dates)), batch_id)
@@ -69,8 +65,8 @@ def score_closed_days(
     feed: DataFrame, stored_events: DataFrame, folder: str, config: ScoringConfig = DEFAULT_CONFIG
 ) -> DataStreamWriter:
     """Append each day's scores to the folder's score table when the day closes."""
-    new_days = _after(closed_days(feed), _start_history(stored_events, folder, config))
-    return batch_writer(new_days, lambda days, batch_id: _score_batch(days, batch_id, folder, config), folder)
+    start = History(feed.sparkSession, folder, config).start(scorable_days(stored_events))
+    return batch_writer(_after(closed_days(feed), start), partial(_score_batch, folder, config), folder)
 
 
 def raise_alerts(
@@ -81,12 +77,13 @@ def raise_alerts(
     The first rolling means reach back into the stored log, so its last days are scored beforehand.
     """
     stored_scores = Table(feed.sparkSession, f"{folder}/stored_scores", only(SCORES, _SCORE_COLUMNS))
-    start = _start_history(stored_events, folder, config)
-    if not stored_scores.exists():
-        stored_scores.replace(_after(report_scores(dated(stored_events), config), start, 1 - ALERT_DAYS))
+    with cached(scorable_days(dated(stored_events))) as stored_days:
+        start = History(feed.sparkSession, folder, config).start(stored_days)
+        if not stored_scores.exists():
+            stored_scores.replace(_after(score_days(stored_days, config), start, 1 - ALERT_DAYS))
 
     def alert(days: DataFrame, batch_id: int) -> None:
-        spark, dates = days.sparkSession, _score_batch(days, batch_id, folder, config)
+        spark, dates = days.sparkSession, _score_batch(folder, config, days, batch_id)
         scores, rolling = score_table(spark, folder), rolling_score_table(spark, folder)
         in_reach = scores.read(day for day in scores.dates() if min(dates) - day < timedelta(ALERT_DAYS))
         means = with_rolling_alerts(in_reach.select(_SCORE_COLUMNS).union(stored_scores.read()))
@@ -116,5 +113,5 @@ def track_user_status(
         everyone = earlier.union(current.select(earlier.columns))
         status.replace(everyone.selectExpr("*", f"date >= DATE '{open_from}' AS provisional"), open_from=open_from)
 
-    new_days = _after(running_days(feed), _start_history(stored_events, folder, config))
-    return batch_writer(new_days, update, folder, output_mode="update")
+    start = History(feed.sparkSession, folder, config).start(scorable_days(stored_events))
+    return batch_writer(_after(running_days(feed), start), update, folder, output_mode="update")

@@ -37,12 +37,11 @@ def test_a_store_is_created_extended_and_corrected(spark, tmp_path, folder):
 
     stored = [event(at(0)), event(at(1)), event(at(1))]
     deletion = {"change_id": 1, "changed_at": at(5), "change_type": "DELETE", "log_id": stored[1]["log_id"]}
-    main(["create", write_inputs(tmp_path, access_logs=stored), folder])
+    data = write_inputs(tmp_path, access_logs=stored, siem_feed=[event(at(2))], log_corrections=[deletion])
+    main(["create", data, folder])
     assert scored_days() == {3: 2}
-    arrived = event(at(2))
-    data = write_inputs(tmp_path, access_logs=[*stored, arrived], siem_feed=[arrived], log_corrections=[deletion])
     main(["merge-feed", data, folder])
-    main(["score-day", "2026-03-04", data, folder])
+    main(["score-day", "2026-03-04", folder])
     main(["correct", data, folder])
     assert scored_days() == {3: 1, 4: 1}
 

@@ -81,7 +81,8 @@ def test_csv_lines_are_numbered_through_blocks_and_files(spark, tmp_path: Path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:/shared/"}), "x").startswith("hdfs:/shared/oddhours/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ from oddhours import ScoringConfig, daily_activity, score_events
 from oddhours.jobs import event_log, rescore
 from oddhours.jobs.daily_scoring import History, score_date
 from oddhours.plans.common import events_of
-from oddhours.schemas import EVENTS
+from oddhours.schemas import EVENTS, FEED
 from oddhours.sources.inputs import read_input
 from oddhours.sources.table import Table
 from tests.support import Stopped, assert_same, at, event, expected, frame
@@ -62,10 +62,10 @@ def test_the_daily_job_equals_a_full_run_across_snapshots_and_reruns(spark, fold
     rows = [event(at(day, 3 * n), action_type="EXPORT") for day in (0, 1, 2, 3, 5, 6) for n in range(1 + day % 4)]
     rows += [event(at(day, 9), "returner") for day in (-90, -80, 6)] + [event(at(day), "joiner") for day in (3, 6)]
     events, history = frame(spark, rows, EVENTS), History(spark, folder, config)
-    history.start(events.where(F.col("date") < at(2).date()))
+    history.start(daily_activity(events.where(F.col("date") < at(2).date())))
     for day in (2, 3, 4, 5, 6):
         score_date(events, at(day).date(), folder, config)
-    assert len(history.snapshots.dates()) > 1
+    assert history.snapshot.exists()
 
     events = events.union(frame(spark, [event(at(3, 22), action_type="DOWNLOAD")], EVENTS))
     stop_before("scores")
@@ -79,3 +79,14 @@ def test_the_daily_job_equals_a_full_run_across_snapshots_and_reruns(spark, fold
         score_date(events, at(1).date(), folder, config)
     with pytest.raises(ValueError, match="shorter lookback"):
         History(spark, folder)
+
+
+def test_the_daily_job_sees_late_events_that_were_merged_behind_its_snapshot(spark, folder):
+    config = ScoringConfig(lookback=2)
+    log = event_log.create_event_log(frame(spark, [event(at(day)) for day in range(5)], EVENTS), folder)
+    rescore.store_scores(log.read(), folder, config)
+    score_date(log.read(), at(3).date(), folder, config)
+    assert History(spark, folder, config).snapshot.exists()
+    event_log.merge_feed(frame(spark, [event(at(2, 12))], FEED), folder)
+    [day] = score_date(log.read(), at(4).date(), folder, config).read([at(4).date()]).collect()
+    assert day.baseline_avg_events == 1.5
