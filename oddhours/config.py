@@ -7,7 +7,8 @@ on a tier boundary always falls on the same side.
 import math
 from dataclasses import dataclass
 
-# Lowest score of each tier. Anything below MEDIUM is LOW.
+# The tiers, and the lowest score of each above the first.
+TIERS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
 MEDIUM, HIGH, CRITICAL = 20, 40, 70
 MAX_SCORE = 100
 

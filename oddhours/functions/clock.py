@@ -9,8 +9,8 @@ from oddhours.config import WORKING_HOURS
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+# 2,000 years before the Unix epoch: earlier than any date, and on the same day of the calendar's cycle.
+_ORIGIN = "TIMESTAMP_NTZ '-0030-01-01 00:00:00'"
 
 
 def is_off_hours(hour: Column) -> Column:
@@ -48,14 +48,18 @@ def minutes(count: int | str) -> Column:
 
 def time_slot(time: str, slot_minutes: int) -> Column:
     """The number of the slot that a time lies in, when the calendar is cut into slots of equal length."""
-    return F.expr(f"CAST({time} - {_YEAR_ONE} AS BIGINT) div {60 * slot_minutes}")
+    return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT) div {60 * slot_minutes}")
 
 
 def as_instant(time: str) -> Column:
-    """A wall-clock time read as UTC. Watermarks accept only instants, and UTC has no clock changes."""
-    return F.expr(f"timestamp_seconds(CAST({time} - {_EPOCH} AS DECIMAL(20, 6)))")
+    """A wall-clock time as an instant that can carry a watermark: the same time in UTC, 2,000 years later.
+
+    UTC has no clock changes. The shift is there because watermarks start at 1970-01-01, and would drop
+    the events of a collector whose clock was never set.
+    """
+    return F.expr(f"timestamp_seconds(CAST({time} - {_ORIGIN} AS DECIMAL(18, 6)))")
 
 
 def as_wall_clock(instant: str) -> Column:
     """The inverse of `as_instant`, for whole seconds."""
-    return F.expr(f"{_EPOCH} + INTERVAL '1' SECOND * unix_seconds({instant})")
+    return F.expr(f"{_ORIGIN} + INTERVAL '1' SECOND * unix_seconds({instant})")

@@ -15,6 +15,7 @@ from oddhours.config import (
     MEDIUM,
     SIGNAL_CAP,
     SIGNAL_MAXIMA,
+    TIERS,
     UNITS_PER_POINT,
     RatioRule,
     ScoringConfig,
@@ -67,6 +68,6 @@ def composite(config: ScoringConfig) -> str:
 
 def tier(score: str) -> str:
     """The name of the tier that a score falls in."""
-    floors = {"CRITICAL": CRITICAL, "HIGH": HIGH, "MEDIUM": MEDIUM}
-    steps = " ".join(f"WHEN {score} >= {floor} THEN '{name}'" for name, floor in floors.items())
-    return f"CASE {steps} ELSE 'LOW' END"
+    ceilings = zip(TIERS, (MEDIUM, HIGH, CRITICAL))
+    steps = " ".join(f"WHEN {score} < {ceiling} THEN '{name}'" for name, ceiling in ceilings)
+    return f"CASE {steps} ELSE '{TIERS[-1]}' END"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.config import CRITICAL
+from oddhours.config import CRITICAL, TIERS
 from oddhours.functions.exact import rounded_mean_score
 from oddhours.functions.labels import NORMAL_GROUP, is_labelled, user_group
 from oddhours.functions.signals import tier
@@ -37,10 +37,13 @@ def peak_scores(scores: DataFrame) -> DataFrame:
     `peak_tier_lexical` is what a plain MAX over tier names gives, kept for comparison with reports that
     do so. It ranks MEDIUM above CRITICAL, so use `peak_tier` for decisions.
     """
+    # The greatest text would need a sort; the greatest position in the alphabet does not.
+    names = F.lit(sorted(TIERS))
+    last_name = F.element_at(names, F.max(F.array_position(names, F.col("threat_tier"))).cast("int"))
     return scores.groupBy(*_PERSON_KEYS).agg(
         F.max("threat_score").alias("peak_threat_score"),
         F.expr(tier("max(threat_score)")).alias("peak_tier"),
-        F.max("threat_tier").alias("peak_tier_lexical"),
+        last_name.alias("peak_tier_lexical"),
         F.max("is_insider_threat").alias("is_insider_threat"),
     )
 

@@ -40,9 +40,7 @@ def once_each(deliveries: DataFrame, memory: str = "1 hour") -> DataFrame:
 
     A repeat has its original's `received_at`. So it is either still remembered or behind the watermark.
     """
-    # Watermarks start at the epoch, which is also what a collector without a clock reports.
-    receipt = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
-    remembered = deliveries.withColumn("receipt", receipt).withWatermark("receipt", memory)
+    remembered = deliveries.withColumn("receipt", as_instant("received_at")).withWatermark("receipt", memory)
     return remembered.dropDuplicates(["log_id", "receipt"]).drop("receipt")
 
 

@@ -76,7 +76,7 @@ def _feed(rng: random.Random, stored: list[dict]) -> list[dict]:
     rows += [event(at(STORED_DAYS + 2, 2, n), "returner", action_type="EXPORT") for n in range(9)]
     rows += [event(at(STORED_DAYS + 3, 2, n), "returner", action_type="EXPORT") for n in range(30)]
     rows.append(event(at(STORED_DAYS + 4, 12), "first seen today"))
-    return [*rows, event(at(0), received_at=datetime(1970, 1, 1))]
+    return rows + [event(datetime(1970, 1, 1), "no clock", action_type="FAILED_LOGIN") for _ in range(3)]
 
 
 def _csv_lines(rng: random.Random) -> list[dict]:

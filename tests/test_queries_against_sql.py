@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from oddhours.plans.catalog import expected_sql, named_queries
@@ -12,15 +14,31 @@ UNSTATED = [name for name in named_queries() if name not in STATED]
 ROWS_WITHOUT_INPUT = {"approx_weekly_reach": 1, "learned_signal_weights": 7}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, run a few at a time, because each is too small to keep the cores busy."""
+
+    def run(name: str, data_dir: str):
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["inputs"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["inputs"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, inputs, name):
-    data_dir = request.getfixturevalue(inputs)
-    wanted = expected(data_dir, name)
+def test_query_matches_its_sql(results, request, inputs, name):
+    wanted = expected(request.getfixturevalue(inputs), name)
     assert wanted.num_rows > 0 or inputs == "empty_dir"
-    assert_same(named_queries()[name](spark, data_dir), wanted)
+    assert_same(results[inputs, name].result(), wanted)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    assert len(named_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("inputs", ["empty_dir"])
+def test_query_accepts_empty_tables(results, inputs, name):
+    assert results[inputs, name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
