@@ -61,6 +61,13 @@ def _show(options: argparse.Namespace) -> None:
     _deliver(Table.open(_session(), options.table).read(), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge a table's small files, and list the folders that it no longer needs."""
+    table = Table.open(_session(), options.table)
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
 def _analyse(options: argparse.Namespace) -> None:
     """Load CSV logs, score them, verify the scores and export them."""
     extract = run_analysis(read_csv_lines(_session(), options.csv), options.store)
@@ -148,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         "list": (_list, ""),
         "query": (_query, "name data --output --rows"),
         "show": (_show, "table --output --rows"),
+        "compact": (_compact, "table"),
         "analyse": (_analyse, "csv store"),
         "import": (_import, "csv store --output --rows"),
         "create": (_create, "data store"),

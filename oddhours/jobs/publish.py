@@ -32,12 +32,12 @@ def _store_all(datasets: dict[str, DataFrame], folder: str) -> dict[str, DataFra
 def export_scores(scores: DataFrame, folder: str) -> Table:
     """Replace the folder's CSV score extract. Its files, taken in name order, run from the top score down."""
     ordered = scores.selectExpr(*SCORE_EXTRACT.names).orderBy(best_first("threat_score", "user_id", "date"))
-    return store(ordered, f"{folder}/score_extract", format="csv")
+    return store(ordered, f"{folder}/score_extract", file_format="csv")
 
 
 def export_events(events: DataFrame, folder: str) -> Table:
     """Replace the folder's CSV extract of the raw log."""
-    return store(events.selectExpr(*EVENTS.names), f"{folder}/log_extract", format="csv")
+    return store(events.selectExpr(*EVENTS.names), f"{folder}/log_extract", file_format="csv")
 
 
 def verify(events: DataFrame, scores: DataFrame, folder: str) -> DataFrame:

@@ -72,57 +72,52 @@ def linked_groups(events: DataFrame, flagged: DataFrame, max_resource_users: int
     return join_totals(members, groups, ["component"]).drop("component", "is_flagged")
 
 
-def spread_risk(
-    events: DataFrame, flagged: DataFrame, restart: float = 0.3, tolerance: float = 0.001
-) -> DataFrame:
-    """Personalised PageRank from the `flagged` users, over the graph of who took which resource.
+def _flow(edges: DataFrame, risks: DataFrame, origin: str, target: str) -> DataFrame:
+    """The `risk` that every edge carries from its `origin` end to its `target` end."""
+    return join_totals(edges, risks, [origin]).selectExpr(target, f"risk * share_of_{origin} AS risk")
 
-    The graph has two sides, so the users' share of the risk is known beforehand and one step goes from
-    users to resources and back. The number of steps follows from `tolerance`, the total absolute error.
-    """
-    stay = 1 - restart
-    user_share = 1 / (1 + stay)
-    edges = materialize(
-        events.where(is_exfil()).selectExpr("user_id", "resource_accessed AS resource").dropna().distinct()
-    )
-    resources = materialize(edges.groupBy("resource").agg(F.count("*").alias("degree")))
-    users = materialize(
-        edges.groupBy("user_id")
-        .agg(F.count("*").alias("degree"))
-        .join(flagged.withColumn("is_source", F.lit(True)), "user_id", "left")
-    )
-    sources = users.where("is_source")
-    per_source = 1 / max(sources.count(), 1)
-
-    def at_sources(risk: float) -> DataFrame:
-        return sources.select("user_id", F.lit(risk * per_source).alias("risk"))
 
-    weighted = materialize(
-        edges.join(users.selectExpr("user_id", f"{stay}D / degree AS from_user_id"), "user_id").join(
-            resources.selectExpr("resource", f"{stay}D / degree AS from_resource"), "resource"
-        )
-    )
+def _resource_risk(edges: DataFrame, user_risk: DataFrame) -> DataFrame:
+    return _flow(edges, user_risk, "user_id", "resource").groupBy("resource").agg(F.sum("risk").alias("risk"))
 
-    def flow(risks: DataFrame, origin: str, target: str) -> DataFrame:
-        return join_totals(weighted, risks, [origin]).selectExpr(target, f"risk * from_{origin} AS risk")
 
-    def total(risks: DataFrame) -> DataFrame:
-        return risks.groupBy(risks.columns[0]).agg(F.sum("risk").alias("risk"))
-
-    # The first guess is off by at most 2 * stay^2 in all, and every step multiplies that by stay^2.
+def _user_risk(edges: DataFrame, sources: DataFrame, restart: float, tolerance: float) -> DataFrame:
+    """Power iteration on the users' side of the graph. One step goes to the resources and back."""
+    stay, source_count = 1 - restart, max(sources.count(), 1)
+    jumps = sources.select("user_id", F.lit(restart / source_count).alias("risk"))
+    # The walk alternates between the sides, so the users' total share is known from the start. The error
+    # over all nodes is then at most 2 * stay^2, and every step multiplies it by stay^2.
+    risk = sources.select("user_id", F.lit(1 / (1 + stay) / source_count).alias("risk"))
     steps = max(math.ceil(math.log(tolerance / 2, stay**2)) - 1, 1)
-    user_risk = at_sources(user_share)
     for step in range(1, steps + 1):
-        resource_risk = total(flow(user_risk, "user_id", "resource"))
-        user_risk = total(flow(resource_risk, "resource", "user_id").union(at_sources(restart)))
+        returning = _flow(edges, _resource_risk(edges, risk), "resource", "user_id")
+        risk = returning.union(jumps).groupBy("user_id").agg(F.sum("risk").alias("risk"))
         if step % _STEPS_PER_WRITE == 0 or step == steps:
-            user_risk = materialize(user_risk)
+            risk = materialize(risk)
+    return risk
+
+
+def spread_risk(events: DataFrame, flagged: DataFrame, restart: float = 0.3, tolerance: float = 0.001) -> DataFrame:
+    """Personalised PageRank from the `flagged` users, over the graph of who took which resource.
 
-    def report(kind: str, nodes: DataFrame, risks: DataFrame) -> DataFrame:
-        name = risks.columns[0]
-        return nodes.join(risks, name, "left").selectExpr(
-            f"'{kind}' AS node_type", f"{name} AS node", "degree", "coalesce(risk, 0) AS risk"
+    A walker jumps back to a flagged user with probability `restart`. The absolute errors of all nodes'
+    risks add up to at most `tolerance`.
+    """
+    edges = materialize(
+        events.where(is_exfil()).selectExpr("user_id", "resource_accessed AS resource").dropna().distinct()
+    )
+    users = edges.groupBy("user_id").agg(F.count("*").alias("degree"))
+    resources = edges.groupBy("resource").agg(F.count("*").alias("degree"))
+    sources = materialize(users.join(flagged, "user_id", "left_semi"))
+    for end, nodes in (("user_id", users), ("resource", resources)):
+        edges = join_totals(edges, nodes.selectExpr(end, f"{1 - restart}D / degree AS share_of_{end}"), [end])
+    edges = materialize(edges)
+    user_risk = _user_risk(edges, sources, restart, tolerance)
+
+    def report(kind: str, end: str, nodes: DataFrame, risks: DataFrame) -> DataFrame:
+        return nodes.join(risks, end, "left").selectExpr(
+            f"'{kind}' AS node_type", f"{end} AS node", "degree", "coalesce(risk, 0) AS risk"
         )
 
-    resource_risk = total(flow(user_risk, "user_id", "resource"))
-    return report("user", users, user_risk).union(report("resource", resources, resource_risk))
+    user_rows = report("user", "user_id", users, user_risk)
+    return user_rows.union(report("resource", "resource", resources, _resource_risk(edges, user_risk)))

@@ -1,4 +1,4 @@
-"""Patterns in time within one account: overlapping sessions, long nights, guessing and staging.
+"""Patterns in time within one account: overlapping sessions, long nights and password guessing.
 
 No window here runs over an account's raw events. Events are first counted per instant or per short
 slot, and what remains is either bounded by the calendar or split by the hour.
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from oddhours.functions.clock import minutes, time_slot
 from oddhours.functions.labels import is_action, is_exfil
-from oddhours.operators.access import on_sensitive_resources
 
 # Longer durations are collector faults, not sessions.
 MAX_SESSION_MINUTES = 1440
@@ -83,15 +82,9 @@ def overnight_stretches(events: DataFrame) -> DataFrame:
     return stretches(events).where("end_time > CAST(date_add(date(start_time), 1) AS TIMESTAMP_NTZ)")
 
 
-def login_bursts(events: DataFrame, gap_minutes: int = 10, min_failures: int = 3) -> DataFrame:
-    """Runs of failed logins at most `gap_minutes` apart, and whether a login followed just as quickly.
-
-    Time is cut into slots of that length. All failures in a slot are in one run, and a following login
-    lies in the run's last slot or the next, so the first and last times of each slot tell everything.
-    """
-    failed, gap = is_action("FAILED_LOGIN"), minutes(gap_minutes)
-    attempts = events.where(F.isnotnull("timestamp") & (failed | is_action("LOGIN")))
-    attempts = attempts.withColumn("slot", time_slot("timestamp", gap_minutes))
+def _failure_slots(attempts: DataFrame, gap: Column) -> DataFrame:
+    """One row per user and slot with failures, numbered by `run`, and whether a `login_follows` its last."""
+    failed = is_action("FAILED_LOGIN")
     failure_time, login_time = F.when(failed, F.col("timestamp")), F.when(~failed, F.col("timestamp"))
     slots = attempts.groupBy("user_id", "slot").agg(
         F.count_if(failed).alias("failures"),
@@ -100,86 +93,40 @@ def login_bursts(events: DataFrame, gap_minutes: int = 10, min_failures: int = 3
         F.min(login_time).alias("first_login"),
         F.max(login_time).alias("last_login"),
     )
-    by_slot = Window.partitionBy("user_id").orderBy("slot")
-    last_failure = F.col("last_failure")
-    login_follows = (F.col("last_login") > last_failure) | (
-        F.lead("first_login").over(by_slot) <= last_failure + gap
-    )
-    run = Window.partitionBy("user_id", "run")
-    burst_slots = (
-        slots.withColumn("login_follows", login_follows.eqNullSafe(True))
+    by_slot, last_failure = Window.partitionBy("user_id").orderBy("slot"), F.col("last_failure")
+    login_in_slot = F.col("last_login") > last_failure
+    login_in_next_slot = F.lead("first_login").over(by_slot) <= last_failure + gap
+    return (
+        slots.withColumn("login_follows", (login_in_slot | login_in_next_slot).eqNullSafe(True))
         .where("failures > 0")
         .withColumn("after_pause", F.col("first_failure") > F.lag(last_failure).over(by_slot) + gap)
         .withColumn("run", F.count_if("after_pause").over(by_slot))
-        .select(
-            "user_id",
-            "slot",
-            F.min("first_failure").over(run).alias("start_time"),
-            F.max(last_failure).over(run).alias("end_time"),
-            F.sum("failures").over(run).alias("failures"),
-            F.max_by("login_follows", "slot").over(run).alias("followed_by_login"),
-        )
-        .where(f"failures >= {min_failures}")
-    )
-    return (
-        attempts.where(failed)
-        .join(burst_slots, ["user_id", "slot"])
-        .groupBy("user_id", "start_time", "end_time", "failures")
-        .agg(
-            F.count_distinct("location").alias("locations"),
-            F.bool_or("followed_by_login").alias("followed_by_login"),
-        )
     )
 
 
-def exports_after_staging(events: DataFrame, catalog: DataFrame, within_hours: int = 24) -> DataFrame:
-    """Exports preceded by off-hours downloads of sensitive resources, with the downloads' number and span.
+def login_bursts(events: DataFrame, gap_minutes: int = 10, min_failures: int = 3) -> DataFrame:
+    """Runs of failed logins at most `gap_minutes` apart, and whether a login followed just as quickly.
 
-    The time before an export has three parts: the start of its own hour, whole hours, and the end of the
-    oldest hour. Whole hours come from hourly totals. For the oldest, every download is entered a second
-    time at the moment when it expires, which falls in the export's own hour.
+    Time is cut into slots of that length. All failures in a slot are in one run, and a following login
+    lies in the run's last slot or the next, so the first and last times of each slot tell everything.
     """
-    timed = events.where("timestamp IS NOT NULL")
-    exports = timed.where(is_action("EXPORT")).select("log_id", "user_id", "timestamp", "resource_accessed")
-    staging = on_sensitive_resources(timed.where(is_action("DOWNLOAD") & F.expr("is_off_hours = 1")), catalog)
-    lifetime = minutes(60 * within_hours)
-    entries = staging.select("user_id", "timestamp", F.explode(F.lit(["staged", "expiring"])).alias("kind")).union(
-        exports.select("user_id", "timestamp", F.lit("exports"))
-    )
-    moment = F.when(F.expr("kind = 'expiring'"), F.col("timestamp") + lifetime).otherwise(F.col("timestamp"))
-    instants = (
-        entries.groupBy("user_id", moment.alias("timestamp"))
-        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("staged", "expiring", "exports")))
-        .withColumn("hour", time_slot("timestamp", 60))
-    )
-    staged_at = F.when(F.col("staged") > 0, F.col("timestamp"))
-    expiring_from = F.when(F.col("expiring") > 0, F.col("timestamp") - lifetime)
-
-    def part(window, count: str, first: Column | str, last: Column | str) -> Column:
-        totals = {"count": F.sum(count), "first": F.min(first), "last": F.max(last)}
-        return F.struct(*(total.over(window).alias(name) for name, total in totals.items()))
-
-    hours = instants.groupBy("user_id", "hour").agg(
-        F.sum("staged").alias("staged"), F.min(staged_at).alias("first"), F.max(staged_at).alias("last")
+    attempts = events.where(F.isnotnull("timestamp") & (is_action("FAILED_LOGIN") | is_action("LOGIN")))
+    attempts = attempts.withColumn("slot", time_slot("timestamp", gap_minutes))
+    run = Window.partitionBy("user_id", "run")
+    runs = _failure_slots(attempts, minutes(gap_minutes)).select(
+        "user_id",
+        "slot",
+        F.min("first_failure").over(run).alias("start_time"),
+        F.max("last_failure").over(run).alias("end_time"),
+        F.sum("failures").over(run).alias("failures"),
+        F.max_by("login_follows", "slot").over(run).alias("followed_by_login"),
     )
-    # Counting in half hours lets the frame lie strictly between the two ends even when it is empty.
-    between = Window.partitionBy("user_id").orderBy(2 * F.col("hour")).rangeBetween(1 - 2 * within_hours, -1)
-    whole_hours = hours.select("user_id", "hour", part(between, "staged", "first", "last").alias("middle"))
-    in_hour = Window.partitionBy("user_id", "hour")
-    up_to_now = in_hour.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    from_now_on = in_hour.orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, 0)
-    found = (
-        instants.withColumn("newest", part(up_to_now, "staged", staged_at, staged_at))
-        .withColumn("oldest", part(from_now_on, "expiring", expiring_from, expiring_from))
-        .where("exports > 0")
-        .join(whole_hours, ["user_id", "hour"])
-        .selectExpr(
-            "user_id",
-            "timestamp",
-            "oldest.count + coalesce(middle.count, 0) + coalesce(newest.count, 0) AS staged_downloads",
-            "least(oldest.first, middle.first, newest.first) AS first_staged_at",
-            "greatest(oldest.last, middle.last, newest.last) AS last_staged_at",
+    return (
+        attempts.where(is_action("FAILED_LOGIN"))
+        .join(runs.where(f"failures >= {min_failures}"), ["user_id", "slot"])
+        .groupBy("user_id", "start_time", "end_time", "failures")
+        .agg(
+            F.count_distinct("location").alias("locations"),
+            F.bool_or("followed_by_login").alias("followed_by_login"),
         )
-        .where("staged_downloads > 0")
     )
-    return exports.join(found, ["user_id", "timestamp"]).select(*exports.columns, *found.columns[2:])

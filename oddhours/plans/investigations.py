@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.jobs.archive import archive_evidence
-from oddhours.operators import access, graph, movement, sessions
+from oddhours.operators import access, graph, movement, sessions, staging
 from oddhours.operators.peers import similar_peers
 from oddhours.operators.scoring import critical_users, report_scores
 from oddhours.plans.common import events_of
@@ -40,7 +40,7 @@ def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports within a day of off-hours sensitive downloads: data staged, then taken out."""
     catalog = read_input(spark, data_dir, "resource_catalog")
-    return sessions.exports_after_staging(events_of(spark, data_dir), catalog)
+    return staging.exports_after_staging(events_of(spark, data_dir), catalog)
 
 
 def sensitive_resource_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Small file operations on any storage that Spark can reach. Nothing here deletes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,13 +36,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
+    """Create a small text file that appears whole or not at all, unless someone else has created it."""
     storage, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not storage.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    if storage.exists(location) or not storage.rename(draft, location):
+        raise FileExistsError(path)

@@ -1,16 +1,18 @@
 """Stored tables whose changes are all-or-nothing.
 
 Spark's `overwrite` deletes the old files before the new ones are safe, and its `append` can stop half
-way. So every write here goes to a new folder, `<table>/version=N`, and takes effect only when a small
-manifest naming the live folders appears beside it. A job can therefore rewrite a table that it is
-reading, and a stopped job leaves the table as it was. Old files are never deleted: `superseded` lists
+way. So every write here is a plain Spark write to a new folder, `<table>/version=...`, and takes effect
+only when a small manifest naming the live folders appears. A job can therefore rewrite a table that it
+is reading, and a stopped job leaves the table as it was. Old files are never deleted: `superseded` lists
 them for a retention policy. A table has one writer at a time.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,27 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddhours.operators.joins import join_with_nulls
-from oddhours.sources import files
+from oddhours.sources import csv_dialect, files
 
 Day = date | None
 
-_MANIFEST = "_manifest.json"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-# RFC 4180 with nothing trimmed. A null is an empty field; empty text is a pair of quotes.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
-# A CSV file with line breaks inside fields cannot be split between tasks, so files are kept small.
-_ROWS_PER_CSV_FILE = 1_000_000
-
 
 def dates_in(rows: DataFrame, column: str = "date") -> list[Day]:
     """The distinct values of a date column. The calendar bounds their number."""
@@ -62,20 +49,19 @@ class Table:
     path: str
     schema: StructType
     dated_by: str | None = None
-    format: str = "parquet"
+    file_format: str = "parquet"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
-        """An existing table, with the layout that it was written in."""
+        """An existing table, with the layout that it was last written in."""
         manifest = cls(spark, path, StructType())._manifest()
-        if "schema" not in manifest:
+        if not manifest["number"]:
             raise FileNotFoundError(f"no table at {path}")
-        schema = StructType.fromJson(manifest["schema"])
-        return cls(spark, path, schema, manifest["dated_by"], manifest["format"])
+        return cls(spark, path, StructType.fromJson(manifest["schema"]), manifest["dated_by"], manifest["format"])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return "schema" in self._manifest()
+        return files.exists(self.spark, self._manifest_path(1))
 
     def mark(self, name: str, default=None):
         """The value last saved under a name."""
@@ -83,7 +69,7 @@ class Table:
 
     def dates(self) -> set[Day]:
         """The dates that have rows."""
-        return {_date_of(folder) for folder in self._manifest()["folders"]}
+        return set(map(_date_of, self.folders()))
 
     def folders(self, dates: Iterable[Day] | None = None) -> list[str]:
         """The folders that hold the current rows, or those of some dates."""
@@ -98,10 +84,11 @@ class Table:
         return hashlib.sha256("\n".join(sorted(self.folders(dates))).encode()).hexdigest()
 
     def superseded(self) -> list[str]:
-        """The folders of earlier writes that hold no current rows."""
+        """The folders of earlier or stopped writes that hold no current rows."""
         manifest = self._manifest()
-        earlier = (version for version in self._versions() if version < manifest["version"])
-        written = {folder for version in earlier for folder in self._folders_of(version)}
+        in_progress = f"version={manifest['number'] + 1:09d}"
+        versions = (name for name in files.names_in(self.spark, self.path, "version=") if name < in_progress)
+        written = {folder for version in versions for folder in self._folders_of(version)}
         return [f"{self.path}/{folder}" for folder in sorted(written - set(manifest["folders"]))]
 
     def read(self, dates: Iterable[Day] | None = None) -> DataFrame:
@@ -109,30 +96,29 @@ class Table:
         folders = self.folders(dates)
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.format).schema(self.schema)
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
         if self.dated_by:
             reader = reader.option("basePath", self.path)
-        if self.format == "csv":
-            # Spark reads any text equal to `nullValue` as null, and by default that is the empty text.
-            reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+        if self.file_format == "csv":
+            reader = reader.options(**csv_dialect.read_options())
         return reader.load(folders).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, **marks) -> None:
         """Add rows."""
-        self._write(rows, self._manifest()["folders"], marks)
+        self._write(rows, marks, keep=lambda _: True)
 
     def append_new(self, rows: DataFrame, keys: list[str]) -> None:
         """Add the rows whose keys are not stored yet."""
-        self.append(join_with_nulls(rows, self.read().select(keys), keys, "left_anti"))
+        self.append(join_with_nulls(rows, self.read().select(keys), keys, "left_anti") if self.exists() else rows)
 
     def replace(self, rows: DataFrame, **marks) -> None:
         """Make these rows the whole table."""
-        self._write(rows, [], marks)
+        self._write(rows, marks, keep=lambda _: False)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[Day], **marks) -> None:
         """Exchange everything stored for some dates for these rows. A date may end up without rows."""
         replaced = set(dates)
-        self._write(rows, [f for f in self._manifest()["folders"] if _date_of(f) not in replaced], marks)
+        self._write(rows, marks, keep=lambda folder: _date_of(folder) not in replaced)
 
     def merge(self, rows: DataFrame, replacing: DataFrame) -> None:
         """Drop the stored rows that match a row of `replacing` in all its columns, and add `rows`.
@@ -146,8 +132,13 @@ class Table:
             kept = join_with_nulls(self.read(dates), replacing, keys, "left_anti")
             self.replace_dates(kept.unionByName(rows.select(self.schema.names)), dates)
 
-    def _versions(self) -> list[str]:
-        return files.names_in(self.spark, self.path, "version=")
+    def compact(self) -> None:
+        """Rewrite the small files that many appends leave behind. The rows stay the same."""
+        if not self.dated_by:
+            self.replace(self.read())
+            return
+        scattered = [day for day, count in Counter(map(_date_of, self.folders())).items() if count > 1]
+        self.replace_dates(self.read(scattered), scattered)
 
     def _folders_of(self, version: str) -> list[str]:
         if not self.dated_by:
@@ -155,35 +146,46 @@ class Table:
         days = files.names_in(self.spark, f"{self.path}/{version}", f"{self.dated_by}=")
         return [f"{version}/{day}" for day in days]
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:09d}.json"
+
     def _manifest(self) -> dict:
-        for version in reversed(self._versions()):
-            path = f"{self.path}/{version}/{_MANIFEST}"
-            if files.exists(self.spark, path):
-                return json.loads(files.read_text(self.spark, path))
-        return {"version": "", "folders": [], "marks": {}}
-
-    def _write(self, rows: DataFrame, kept: list[str], marks: dict) -> None:
-        last = max((int(version.partition("=")[2]) for version in self._versions()), default=0)
-        version = f"version={last + 1:09d}"
+        """The latest manifest. It is found by bisection, because a stream leaves too many to list."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        limit = 1
+        while not missing(limit):
+            limit *= 4
+        latest = bisect_left(range(1, limit), True, key=missing)
+        if not latest:
+            return {"number": 0, "folders": [], "marks": {}}
+        return json.loads(files.read_text(self.spark, self._manifest_path(latest)))
+
+    def _write(self, rows: DataFrame, marks: dict, keep: Callable[[str], bool]) -> None:
+        before = self._manifest()
+        number = before["number"] + 1
+        version = f"version={number:09d}-{uuid.uuid4().hex[:8]}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         # Rebalancing gives a small date one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.dated_by).write if self.dated_by else rows.write
-        if self.format == "csv":
-            writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
-        writer.save(f"{self.path}/{version}", self.format, partitionBy=self.dated_by)
+        if self.file_format == "csv":
+            writer = writer.options(**csv_dialect.WRITE_OPTIONS)
+        writer.save(f"{self.path}/{version}", self.file_format, partitionBy=self.dated_by)
         manifest = {
-            "version": version,
+            "number": number,
             "schema": self.schema.jsonValue(),
             "dated_by": self.dated_by,
-            "format": self.format,
-            "folders": kept + self._folders_of(version),
-            "marks": self._manifest()["marks"] | marks,
+            "format": self.file_format,
+            "folders": [*filter(keep, before["folders"]), *self._folders_of(version)],
+            "marks": before["marks"] | marks,
         }
-        files.write_text(self.spark, f"{self.path}/{version}/{_MANIFEST}", json.dumps(manifest))
+        files.write_text(self.spark, self._manifest_path(number), json.dumps(manifest))
 
 
-def store(rows: DataFrame, path: str, dated_by: str | None = None, format: str = "parquet") -> Table:
+def store(rows: DataFrame, path: str, dated_by: str | None = None, file_format: str = "parquet") -> Table:
     """Make rows the content of the table at a path, whether or not it exists."""
-    table = Table(rows.sparkSession, path, rows.schema.toNullable(), dated_by, format)
+    table = Table(rows.sparkSession, path, rows.schema.toNullable(), dated_by, file_format)
     table.replace(rows)
     return table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from oddhours.functions.clock import as_wall_clock
+from oddhours.functions.clock import as_wall_clock, date_literal
 from oddhours.functions.labels import is_action
 from oddhours.functions.signals import failed_login_signal
 from oddhours.operators.access import watched_access
@@ -62,8 +62,10 @@ def detect_location_changes(feed: DataFrame, folder: str) -> DataStreamWriter:
         still_open = first_open_date(events.agg(F.max("timestamp")).first()[0])
         closed = [day for day in sightings.dates() if was_open <= day < still_open]
         if closed:
+            # The day before supplies the earlier half of a pair across midnight.
             changes = rapid_location_changes(sightings.read([min(closed) - timedelta(1), *closed]))
-            findings.append(changes.where(F.to_date("timestamp") >= min(closed)), open_from=still_open.isoformat())
+            new_changes = changes.where(F.col("timestamp").cast("date") >= date_literal(min(closed)))
+            findings.append(new_changes, open_from=still_open.isoformat())
 
     return batch_writer(open_day_events(feed).select(SIGHTINGS.names), detect, folder)
 

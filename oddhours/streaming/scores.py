@@ -88,7 +88,7 @@ def raise_alerts(
         scores, rolling = score_table(spark, folder), rolling_score_table(spark, folder)
         in_reach = scores.read(day for day in scores.dates() if min(dates) - day < timedelta(ALERT_DAYS))
         means = with_rolling_alerts(in_reach.select(_SCORE_COLUMNS).union(stored_scores.read()))
-        append_once(rolling, means.where(F.col("date") >= min(dates)), batch_id)
+        append_once(rolling, means.where(F.col("date") >= date_literal(min(dates))), batch_id)
         append_once(alert_table(spark, folder), rolling.read(dates).where("alert"), batch_id)
 
     return batch_writer(_after(closed_days(feed), start), alert, folder)

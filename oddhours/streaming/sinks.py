@@ -38,7 +38,7 @@ def batch_writer(
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int, **marks) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch's rows, unless the table has them from before a restart."""
     if table.mark("batch_id", -1) < batch_id:
-        table.append(rows, batch_id=batch_id, **marks)
+        table.append(rows, batch_id=batch_id)

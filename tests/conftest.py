@@ -67,7 +67,7 @@ def stop_before(monkeypatch):
     write_text, pending = files.write_text, []
 
     def write_or_stop(spark, path, text):
-        if pending and f"/{pending[0]}/version=" in path:
+        if pending and f"/{pending[0]}/_manifests/" in path:
             raise Stopped(pending.pop(0))
         write_text(spark, path, text)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from oddhours.operators import movement, sessions
+from oddhours.operators import movement, sessions, staging
 from oddhours.plans.common import events_of
 from oddhours.schemas import EVENTS, RESOURCE_CATALOG, SITE_LOCATIONS
 from tests.support import assert_same, at, event, frame
@@ -68,5 +68,5 @@ def test_staging_reaches_back_exactly_its_period(spark, hours):
     times = (at(1, 3 - hours, 30, -1), at(1, 3 - hours, 30), at(1, 2, 45), at(1, 3, 30, -1), at(1, 3, 30))
     events = [event(time, action_type="DOWNLOAD") for time in times] + [event(times[-1], action_type="EXPORT")]
     catalog = frame(spark, [{"resource_accessed": "wiki", "is_sensitive": True}] * 2, RESOURCE_CATALOG)
-    [export] = sessions.exports_after_staging(frame(spark, events, EVENTS), catalog, hours).collect()
+    [export] = staging.exports_after_staging(frame(spark, events, EVENTS), catalog, hours).collect()
     assert export[-3:] == (3, times[1], times[3])

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from oddhours.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, layout
+from oddhours.sources import files
 from oddhours.sources.csv_files import read_csv_lines
 from oddhours.sources.scratch import scratch_folder
 from oddhours.sources.table import Table, store
@@ -54,6 +55,29 @@ def test_a_stopped_write_leaves_no_trace(spark, table, stop_before):
     assert (ids(Table.open(spark, table.path)), table.mark("batch_id")) == ([1, 2, 3, 5, 6], 2)
 
 
+def test_compaction_keeps_rows_and_marks_and_leaves_tidy_dates_alone(spark, table):
+    for batch_id in range(4, 8):
+        table.append(rows(spark, (batch_id, FIRST)), batch_id=batch_id)
+    tidy = table.fingerprint([SECOND, None])
+    table.compact()
+    assert (ids(table), table.mark("batch_id")) == (list(range(1, 8)), 7)
+    assert len(table.folders([FIRST])) == 1 and table.fingerprint([SECOND, None]) == tidy
+
+
+def test_a_write_that_another_overtakes_fails(spark, table, monkeypatch):
+    write_text = files.write_text
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        table.append(rows(spark, (4, FIRST)))
+        write_text(*arguments)
+
+    monkeypatch.setattr(files, "write_text", overtaken)
+    with pytest.raises(FileExistsError):
+        table.append(rows(spark, (5, FIRST)))
+    assert ids(table) == [1, 2, 3, 4]
+
+
 def test_opening_a_missing_table_fails(spark, folder):
     with pytest.raises(FileNotFoundError):
         Table.open(spark, folder)
@@ -65,7 +89,7 @@ def test_every_short_text_of_troublesome_characters_survives_csv(spark, folder):
     values = [(text, n / 3, time, text) for n, text in enumerate([None, "\ufeff", *ODD_TEXT, *texts])]
     schema = layout(first=STRING, number=DOUBLE, time=TIMESTAMP, last=STRING)
     written = frame(spark, [dict(zip(schema.names, row)) for row in values], schema)
-    read = records(store(written, folder, format="csv").read())
+    read = records(store(written, folder, file_format="csv").read())
     assert Counter(tuple(row.values()) for row in read) == Counter(values)
 
 
