@@ -82,8 +82,13 @@ def _import(options: argparse.Namespace) -> None:
 
 def _create(options: argparse.Namespace) -> None:
     """Create a store's log from the input tables if it has none, and score all of it."""
-    log = event_log.create_event_log(read_input(_session(), options.data, "access_logs"), options.store)
-    rescore.store_scores(log.read(), options.store)
+    event_log.create_event_log(read_input(_session(), options.data, "access_logs"), options.store)
+    _score_all(options)
+
+
+def _score_all(options: argparse.Namespace) -> None:
+    """Recompute a store's daily rows and scores from its whole log."""
+    rescore.store_scores(event_log.event_table(_session(), options.store).read(), options.store)
 
 
 def _score_day(options: argparse.Namespace) -> None:
@@ -159,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         "analyse": (_analyse, "csv store"),
         "import": (_import, "csv store --output --rows"),
         "create": (_create, "data store"),
+        "score-all": (_score_all, "store"),
         "score-day": (_score_day, "date store --output --rows"),
         "merge-feed": (_merge_feed, "data store --output --rows"),
         "correct": (_correct, "data store --output --rows"),

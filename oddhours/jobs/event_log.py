@@ -66,6 +66,8 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
     rows that changed, with their `added_events` and whether they were `inserted` or `updated`.
     """
     log, daily = event_table(feed.sparkSession, folder), daily_table(feed.sparkSession, folder)
+    if not daily.exists():
+        raise ValueError(f"{folder} has no daily table to update; score its log first")
     quarantine(feed_events(feed.where("user_id IS NULL")), folder, "feed", ["log_id"])
     delivered = unlabelled(feed_events(feed.where("user_id IS NOT NULL")))
     added = materialize(delivered.join(possible_holders(log, feed), "log_id", "left_anti"))

@@ -7,8 +7,11 @@ that no timely event can fall behind one. That needs first deliveries in the ord
 repeated deliveries may come at any time.
 """
 
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,21 @@ _STATUS = f"""
     END AS status"""
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, positions = np.unique(batch["log_id"], return_index=True)
+        yield batch.take(positions)
+
+
+def _thinned(deliveries: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    Streaming deduplication shuffles every row to its key's task, so a collector that is stuck resending
+    one event would otherwise put its whole flood on that task.
+    """
+    return deliveries.mapInArrow(_first_copies, deliveries.schema)
+
+
 def with_status(feed: DataFrame) -> DataFrame:
     """Deliveries with their calendar columns and a `status`: incomplete, future, late or timely."""
     return with_calendar(feed, "received_at", _STATUS)
@@ -32,7 +50,7 @@ def with_status(feed: DataFrame) -> DataFrame:
 
 def timely_deliveries(feed: DataFrame) -> DataFrame:
     """The timely deliveries, repeats included, with an `event_time` that can carry a watermark."""
-    return with_status(feed).where("status = 'timely'").withColumn("event_time", as_instant("timestamp"))
+    return with_status(_thinned(feed)).where("status = 'timely'").withColumn("event_time", as_instant("timestamp"))
 
 
 def once_each(deliveries: DataFrame, memory: str = "1 hour") -> DataFrame:
@@ -40,7 +58,7 @@ def once_each(deliveries: DataFrame, memory: str = "1 hour") -> DataFrame:
 
     A repeat has its original's `received_at`. So it is either still remembered or behind the watermark.
     """
-    remembered = deliveries.withColumn("receipt", as_instant("received_at")).withWatermark("receipt", memory)
+    remembered = _thinned(deliveries).withColumn("receipt", as_instant("received_at")).withWatermark("receipt", memory)
     return remembered.dropDuplicates(["log_id", "receipt"]).drop("receipt")
 
 

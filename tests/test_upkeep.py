@@ -90,3 +90,11 @@ def test_the_daily_job_sees_late_events_that_were_merged_behind_its_snapshot(spa
     event_log.merge_feed(frame(spark, [event(at(2, 12))], FEED), folder)
     [day] = score_date(log.read(), at(4).date(), folder, config).read([at(4).date()]).collect()
     assert day.baseline_avg_events == 1.5
+
+
+def test_updates_refuse_a_store_without_daily_rows(spark, awkward_dir, folder):
+    log = event_log.create_event_log(frame(spark, [event(at())], EVENTS), folder)
+    with pytest.raises(ValueError, match="no daily table"):
+        event_log.merge_feed(read_input(spark, awkward_dir, "siem_feed"), folder)
+    with pytest.raises(ValueError, match="lacks daily rows"):
+        rescore.repair_scores(log.read(), read_input(spark, awkward_dir, "log_corrections"), folder)
