@@ -50,40 +50,43 @@ def with_measures(daily: DataFrame) -> DataFrame:
     return daily.withColumns({name: F.expr(value) for name, value in MEASURES.items()})
 
 
-def with_history(daily: DataFrame, *lookbacks: int, calendar_days: bool = False) -> DataFrame:
-    """Add the measures, and their exact statistics over the `lookback` rows or days before each row.
-
-    Every measure `x` gets `x_count` and `x_sum` of its non-null values. Volume and login hour also get
-    `x_spread`, which is the sample variance times n(n - 1). `earlier_rows` counts the whole past.
-    Several lookbacks share one sort and give one row each.
-    """
+def _running_totals(prefix: str, skipped: int, calendar_days: bool) -> list[str]:
+    """`_TOTALS` over a user's whole past, less its last `skipped` rows or days."""
     rows = ", ".join(f"{column} NULLS LAST" for column in HISTORY_ORDER)
     order = "unix_date(date) RANGE" if calendar_days else f"{rows} ROWS"
+    window = f"PARTITION BY user_id ORDER BY {order} BETWEEN UNBOUNDED PRECEDING AND {skipped + 1} PRECEDING"
+    return [f"{total} OVER ({window}) AS {prefix}_{name}" for name, total in _TOTALS.items()]
 
-    def running_totals(prefix: str, skipped: int) -> list[str]:
-        frame = f"ORDER BY {order} BETWEEN UNBOUNDED PRECEDING AND {skipped + 1} PRECEDING"
-        return [f"{total} OVER (PARTITION BY user_id {frame}) AS {prefix}_{name}" for name, total in _TOTALS.items()]
-
-    def recent(name: str) -> str:
-        # Spark adds up a sliding frame afresh for every row; two running totals cost one step each.
-        return f"(all_{name} - coalesce(old_{name}, 0))"
 
-    statistics = ["lookback", "all_volume_count AS earlier_rows"]
+def _statistics() -> list[str]:
+    """The statistics of the rows that are in the `all` totals but not in the `old` ones."""
+    recent = {name: f"(all_{name} - coalesce(old_{name}, 0))" for name in _TOTALS}
+    statistics = ["all_volume_count AS earlier_rows"]
     for x in MEASURES:
-        count, total = recent(f"{x}_count"), recent(f"{x}_sum")
+        count, total, squares = recent[f"{x}_count"], recent[f"{x}_sum"], recent.get(f"{x}_squares")
         statistics += [f"double({count}) AS {x}_count", f"double({total}) AS {x}_sum"]
-        if f"{x}_squares" in _TOTALS:
-            spread = f"{count} * {recent(f'{x}_squares')} - {wide(total)} * {total}"
-            statistics.append(f"double({spread}) AS {x}_spread")
+        if squares:
+            statistics.append(f"double({count} * {squares} - {wide(total)} * {total}) AS {x}_spread")
+    return statistics
 
-    expired = [[f"{lookback} AS lookback", *running_totals("old", lookback)] for lookback in lookbacks]
-    measured, everything = with_measures(daily), running_totals("all", 0)
+
+def with_history(daily: DataFrame, *lookbacks: int, calendar_days: bool = False) -> DataFrame:
+    """Add the measures, and their exact statistics over the `lookback` rows or days before each row.
+
+    Every measure `x` gets `x_count` and `x_sum` of its non-null values. Volume and login hour also get
+    `x_spread`, which is the sample variance times n(n - 1). `earlier_rows` counts the whole past.
+    Several lookbacks share one sort and give one row each.
+    """
+    # Spark adds up a sliding frame afresh for every row; two running totals cost one step each.
+    everything = _running_totals("all", 0, calendar_days)
+    expired = [[f"{n} AS lookback", *_running_totals("old", n, calendar_days)] for n in lookbacks]
+    measured = with_measures(daily)
     if len(lookbacks) == 1:
         totals = measured.selectExpr("*", *everything, *expired[0])
     else:
         choices = ", ".join(f"struct({', '.join(columns)})" for columns in expired)
         totals = measured.selectExpr("*", *everything, f"array({choices}) AS old").selectExpr("*", "inline(old)")
-    return totals.selectExpr(*measured.columns, *statistics)
+    return totals.selectExpr(*measured.columns, "lookback", *_statistics())
 
 
 def baseline_columns() -> list[str]:

@@ -9,7 +9,7 @@ further trials until that chance is small, so splitting costs time and not resul
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,84 +19,80 @@ from oddhours.sources.scratch import materialize
 
 _MAX_DEPTH = 8
 _FIRST_TRIALS = 7
+_MOST_TRIALS_PER_WAVE = 28
 _MATRIX_COLUMNS = 4096
-_MATCH_SCHEMA = "trial int, user_id string, peer_user_id string, sizes bigint, shared bigint"
+_MATCH_SCHEMA = "trial int, member bigint, peer bigint, sizes bigint, shared bigint"
 
 
-def _profiles(events: DataFrame) -> DataFrame:
-    """Each user's resources that someone else uses too, as numbers, with the `size` of the whole profile."""
-    uses = (
-        events.where("resource_accessed IS NOT NULL")
-        .groupBy("user_id", "resource_accessed")
-        .agg(F.min("log_id").alias("first_event"))
-    )
-    uses = materialize(uses)
-    # A resource's first event identifies it exactly, which a hash of its name would not.
-    shared = (
-        uses.groupBy("resource_accessed")
-        .agg(F.min("first_event").alias("resource"), F.count("*").alias("users"))
-        .where("users > 1")
-    )
-    sizes = uses.groupBy("user_id").agg(F.count("*").alias("size"))
-    numbered = join_totals(uses, shared, ["resource_accessed"])
-    return join_totals(numbered, sizes, ["user_id"]).select("user_id", "size", "resource")
+def _numbered(uses: DataFrame, name: str, number: str) -> DataFrame:
+    """Each user or resource with the `size` of its set, and its first event's id as an exact short number."""
+    return uses.groupBy(name).agg(F.min("first_event").alias(number), F.count("*").alias("size"))
+
+
+def _profiles(uses: DataFrame, users: DataFrame) -> DataFrame:
+    """The `resource`s of each `member` that someone else uses too, with the `size` of the whole profile."""
+    shared = _numbered(uses, "resource_accessed", "resource").where("size > 1").drop("size")
+    return join_totals(uses, shared, ["resource_accessed"]).join(users, "user_id").select("member", "size", "resource")
 
 
-def _buckets(profiles: DataFrame, users: DataFrame, trials: range, bucket_users: int) -> DataFrame:
-    """Each user's shallowest uncrowded bucket in each trial, with totals over the bucket's members."""
+def _signatures(profiles: DataFrame, trials: range) -> DataFrame:
+    """Each member's MinHash `signature` in each trial, and the number of profile `rows` behind it."""
     minima = ", ".join(f"min(xxhash64(trial, {depth}, resource))" for depth in range(_MAX_DEPTH))
-    signatures = (
+    return (
         profiles.selectExpr("*", f"explode(sequence({trials[0]}, {trials[-1]})) AS trial")
-        .groupBy("user_id", "trial")
+        .groupBy("member", "trial")
         .agg(F.expr(f"array({minima}) AS signature"), F.count("*").alias("rows"))
-        .join(users.select("user_id", "searching"), "user_id")
     )
-    choices = (
-        materialize(signatures)
-        .selectExpr("*", f"explode(sequence(1, {_MAX_DEPTH})) AS depth")
-        .withColumn("bucket", F.expr("xxhash64(slice(signature, 1, depth))"))
+
+
+def _buckets(signatures: DataFrame, bucket_users: int) -> DataFrame:
+    """Each member's shallowest uncrowded bucket in each trial, with totals over the bucket."""
+    choices = signatures.selectExpr("*", f"explode(sequence(1, {_MAX_DEPTH})) AS depth").selectExpr(
+        "* EXCEPT (signature)", "xxhash64(slice(signature, 1, depth)) AS bucket"
     )
     fitting = (
         choices.groupBy("trial", "depth", "bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.sum("rows").alias("bucket_rows"),
-            F.bool_or("searching").alias("needed"),
-        )
+        .agg(F.count("*").alias("members"), F.sum("rows").alias("bucket_rows"), F.bool_or("searching").alias("needed"))
         .where(f"members <= {bucket_users} OR depth = {_MAX_DEPTH}")
     )
-    possible = join_totals(choices.drop("signature"), fitting, ["trial", "depth", "bucket"])
-    chosen = top_per_group(possible, ["user_id", "trial"], [F.col("depth")], 1)
+    possible = join_totals(choices, fitting, ["trial", "depth", "bucket"])
     # Users who agree on every hash are near-copies. Any random part of them holds peers for its members.
-    return chosen.withColumn("parts", F.expr(f"ceil(members / {bucket_users})")).withColumn(
-        "part", F.expr("pmod(xxhash64(trial, user_id), parts)")
+    return (
+        top_per_group(possible, ["member", "trial"], [F.col("depth")], 1)
+        .withColumn("parts", F.expr(f"ceil(members / {bucket_users})"))
+        .withColumn("part", F.expr("pmod(xxhash64(trial, member), parts)"))
     )
 
 
-def _match_bucket(min_similarity: float, rows: pd.DataFrame) -> pd.DataFrame:
-    """Each member's best match in a bucket, or all partial overlaps if this is only one shard of it."""
-    user_index, users = pd.factorize(rows["user_id"], sort=True)
-    column_index, resources = pd.factorize(rows["resource"])
-    sizes = np.zeros(len(users), np.int64)
-    sizes[user_index] = rows["size"]
-    shared = np.zeros((len(users), len(users)), np.int64)
-    for start in range(0, len(resources), _MATRIX_COLUMNS):
+def _overlaps(row_index: np.ndarray, column_index: np.ndarray) -> np.ndarray:
+    """For a 0/1 matrix given by its ones, the columns that each two different rows share."""
+    height, width = row_index.max() + 1, column_index.max() + 1
+    shared = np.zeros((height, height), np.int64)
+    for start in range(0, width, _MATRIX_COLUMNS):
         chosen = (column_index >= start) & (column_index < start + _MATRIX_COLUMNS)
-        matrix = np.zeros((len(users), min(_MATRIX_COLUMNS, len(resources))), np.float32)
-        matrix[user_index[chosen], column_index[chosen] - start] = 1
+        matrix = np.zeros((height, min(_MATRIX_COLUMNS, width)), np.float32)
+        matrix[row_index[chosen], column_index[chosen] - start] = 1
         shared += (matrix @ matrix.T).astype(np.int64)
     np.fill_diagonal(shared, 0)
-    if rows["shards"].iat[0] > 1:
+    return shared
+
+
+def _match_bucket(min_similarity: float, rows: pa.Table) -> pa.Table:
+    """Each member's best match in a bucket, or all partial overlaps if this is only one shard of it."""
+    members, first_rows, member_index = np.unique(rows["member"], return_index=True, return_inverse=True)
+    sizes = rows["size"].to_numpy()[first_rows]
+    shared = _overlaps(member_index, np.unique(rows["resource"], return_inverse=True)[1])
+    if rows["shards"][0].as_py() > 1:
         left, right = shared.nonzero()
     else:
         similarity = shared / (sizes[:, None] + sizes - shared)
         left = np.flatnonzero(similarity.max(axis=1) >= min_similarity)
         right = similarity.argmax(axis=1)[left]
-    return pd.DataFrame(
+    return pa.table(
         {
-            "trial": np.full(len(left), rows["trial"].iat[0]),
-            "user_id": users[left],
-            "peer_user_id": users[right],
+            "trial": pa.repeat(rows["trial"][0], len(left)),
+            "member": members[left],
+            "peer": members[right],
             "sizes": sizes[left] + sizes[right],
             "shared": shared[left, right],
         }
@@ -104,23 +100,52 @@ def _match_bucket(min_similarity: float, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _matches(profiles: DataFrame, buckets: DataFrame, min_similarity: float, shard_rows: int) -> DataFrame:
-    """The best peer that each user meets in any bucket. Very large profiles are sharded by resource."""
+    """The best peer that each member has `found` in any bucket. Very large profiles are sharded by resource."""
     overlaps = (
         buckets.where("needed AND members > 1")
-        .selectExpr("user_id", "trial", "bucket", "part", f"ceil(bucket_rows / {shard_rows} / parts) AS shards")
-        .join(profiles, "user_id")
+        .selectExpr("member", "trial", "bucket", "part", f"ceil(bucket_rows / {shard_rows} / parts) AS shards")
+        .join(profiles, "member")
         .withColumn("shard", F.expr("pmod(xxhash64(resource), shards)"))
-        .groupBy("trial", "bucket", "part", "shard")
-        .applyInPandas(lambda rows: _match_bucket(min_similarity, rows), _MATCH_SCHEMA)
+        .groupBy("bucket", "trial", "part", "shard")
+        .applyInArrow(lambda rows: _match_bucket(min_similarity, rows), _MATCH_SCHEMA)
     )
     peers = (
-        overlaps.groupBy("trial", "user_id", "peer_user_id", "sizes")
+        overlaps.groupBy("trial", "member", "peer", "sizes")
         .agg(F.sum("shared").alias("shared_resources"))
         .withColumn("similarity", F.expr("shared_resources / (sizes - shared_resources)"))
         .where(F.col("similarity") >= min_similarity)
     )
-    best = top_per_group(peers, ["user_id"], best_first("similarity", "peer_user_id"), 1)
-    return best.selectExpr("user_id", "struct(peer_user_id, shared_resources, similarity) AS found")
+    best = top_per_group(peers, ["member"], best_first("similarity", "peer"), 1)
+    return best.selectExpr("member", "struct(peer, shared_resources, similarity) AS found")
+
+
+def _search(
+    profiles: DataFrame, min_similarity: float, miss_rate: float, bucket_users: int, shard_rows: int
+) -> DataFrame:
+    """Run waves of trials until hardly anyone who may still have a peer is without one."""
+    # Someone whose resources are mostly theirs alone can have no peer.
+    members = (
+        profiles.groupBy("member", "size")
+        .count()
+        .where(F.col("count") / F.col("size") >= min_similarity)
+        .selectExpr("member", "NULL AS best", "1D AS miss", "true AS searching")
+    )
+    trials = range(_FIRST_TRIALS)
+    while True:
+        signatures = materialize(_signatures(profiles, trials).join(members.select("member", "searching"), "member"))
+        buckets = materialize(_buckets(signatures, bucket_users))
+        meeting_chance = F.pow(min_similarity, "depth") / F.col("parts")
+        misses = buckets.groupBy("member").agg(F.product(1 - meeting_chance).alias("missed"))
+        members = materialize(
+            members.join(misses, "member")
+            .join(_matches(profiles, buckets, min_similarity, shard_rows), "member", "left")
+            .selectExpr("member", "coalesce(best, found) AS best", "miss * missed AS miss")
+            .withColumn("searching", F.isnull("best") & (F.col("miss") > miss_rate))
+        )
+        matched, searching = members.selectExpr("count(best)", "count_if(searching)").first()
+        if searching <= miss_rate * matched:
+            return members.where("best IS NOT NULL").select("member", "best.*")
+        trials = range(trials.stop, trials.stop + min(trials.stop, _MOST_TRIALS_PER_WAVE))
 
 
 def similar_peers(
@@ -132,28 +157,15 @@ def similar_peers(
 ) -> DataFrame:
     """One peer per user whose set of resources has at least this Jaccard similarity to the user's.
 
-    Reported overlaps are exact. About `miss_rate` of the users who have a peer may be left out.
+    Reported overlaps are exact. About `miss_rate` of the users who have a peer may be left out. A task
+    holds about `bucket_users` users and `shard_rows` of their resources at most.
     """
-    profiles = materialize(_profiles(events))
-    # Someone whose resources are mostly theirs alone can have no peer.
-    users = (
-        profiles.groupBy("user_id", "size")
-        .count()
-        .where(F.col("count") / F.col("size") >= min_similarity)
-        .selectExpr("user_id", "NULL AS peer", "1D AS miss", "true AS searching")
+    pair = ["user_id", "resource_accessed"]
+    uses = materialize(events.dropna(subset=pair).groupBy(pair).agg(F.min("log_id").alias("first_event")))
+    users = materialize(_numbered(uses, "user_id", "member"))
+    return (
+        _search(materialize(_profiles(uses, users)), min_similarity, miss_rate, bucket_users, shard_rows)
+        .join(users, "member")
+        .join(users.selectExpr("member AS peer", "user_id AS peer_user_id"), "peer")
+        .select("user_id", "peer_user_id", "shared_resources", "similarity")
     )
-    trials = range(_FIRST_TRIALS)
-    while True:
-        buckets = materialize(_buckets(profiles, users, trials, bucket_users))
-        meeting_chance = F.pow(min_similarity, "depth") / F.col("parts")
-        misses = buckets.groupBy("user_id").agg(F.product(1 - meeting_chance).alias("missed"))
-        users = materialize(
-            users.join(misses, "user_id")
-            .join(_matches(profiles, buckets, min_similarity, shard_rows), "user_id", "left")
-            .selectExpr("user_id", "coalesce(peer, found) AS peer", "miss * missed AS miss")
-            .withColumn("searching", F.isnull("peer") & (F.col("miss") > miss_rate))
-        )
-        matched, searching = users.selectExpr("count(peer)", "count_if(searching)").first()
-        if searching <= miss_rate * matched:
-            return users.where("peer IS NOT NULL").select("user_id", "peer.*")
-        trials = range(trials.stop, trials.stop + min(trials.stop, 4 * _FIRST_TRIALS))
