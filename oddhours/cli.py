@@ -38,6 +38,20 @@ def _session() -> SparkSession:
     return session_builder().getOrCreate()
 
 
+def _existing(table: Table) -> Table:
+    if not table.exists():
+        raise SystemExit(f"no table at {table.path}")
+    return table
+
+
+def _log(options: argparse.Namespace) -> Table:
+    return _existing(event_log.event_table(_session(), options.store))
+
+
+def _scores(options: argparse.Namespace) -> Table:
+    return _existing(event_log.score_table(_session(), options.store))
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -88,12 +102,12 @@ def _create(options: argparse.Namespace) -> None:
 
 def _score_all(options: argparse.Namespace) -> None:
     """Recompute a store's daily rows and scores from its whole log."""
-    rescore.store_scores(event_log.event_table(_session(), options.store).read(), options.store)
+    rescore.store_scores(_log(options).read(), options.store)
 
 
 def _score_day(options: argparse.Namespace) -> None:
     """Score one date of a store's log. If the store has no daily rows yet, earlier events make the history."""
-    log, history = event_log.event_table(_session(), options.store), daily_scoring.History(_session(), options.store)
+    log, history = _log(options), daily_scoring.History(_session(), options.store)
     if not history.daily.exists():
         history.start(daily_activity(log.read(day for day in log.dates() if day and day < options.date)))
     scored = daily_scoring.score_date(log.read([options.date]), options.date, options.store)
@@ -108,32 +122,40 @@ def _merge_feed(options: argparse.Namespace) -> None:
 def _correct(options: argparse.Namespace) -> None:
     """Apply the journal of corrections to a store's scores and log."""
     journal = read_input(_session(), options.data, "log_corrections")
-    changes = rescore.repair_scores(event_log.event_table(_session(), options.store).read(), journal, options.store)
+    changes = rescore.repair_scores(_log(options).read(), journal, options.store)
     event_log.merge_corrections(journal, options.store)
     _deliver(changes, options)
 
 
+def _backlog(options: argparse.Namespace) -> None:
+    """Add the feed's events for days that are scored already to a store's log and scores."""
+    _deliver(rescore.absorb_late_events(read_input(_session(), options.data, "siem_feed"), options.store), options)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Export a store's log and scores as CSV, and rebuild the dashboard datasets from them."""
-    log_extract = publish.export_events(event_log.event_table(_session(), options.store).read(), options.store)
-    extract = publish.export_scores(event_log.score_table(_session(), options.store).read(), options.store)
+    log_extract = publish.export_events(_log(options).read(), options.store)
+    extract = publish.export_scores(_scores(options).read(), options.store)
     _deliver(publish.refresh_dashboard(log_extract, extract, options.store), options)
 
 
 def _archive(options: argparse.Namespace) -> None:
     """Preserve the events of a store's CRITICAL users, or check an archive that exists."""
-    flagged = critical_users(event_log.score_table(_session(), options.store).read())
-    events = event_log.event_table(_session(), options.store).read()
+    flagged = critical_users(_scores(options).read())
+    events = _log(options).read()
     _deliver(archive_evidence(events, flagged, options.archive), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Run a streaming job on the feed files that land in a folder. Each job needs a store of its own."""
-    job, tables = STREAMS[options.job]
-    if tables and not options.data:
-        raise SystemExit(f"the {options.job} job needs --data, a folder with {' and '.join(tables)}")
-    static = [read_input(_session(), options.data, name) for name in tables]
-    writer = job(read_landing_folder(_session(), options.landing, schemas.FEED), *static, options.store)
+    """Run a streaming job on the files that land in a folder. A store can hold only one stream."""
+    if options.job == "csv":
+        writer = ingest.ingest_csv_files(_session(), options.landing, options.store)
+    else:
+        job, tables = STREAMS[options.job]
+        if tables and not options.data:
+            raise SystemExit(f"the {options.job} job needs --data, a folder with {' and '.join(tables)}")
+        static = [read_input(_session(), options.data, name) for name in tables]
+        writer = job(read_landing_folder(_session(), options.landing, schemas.FEED), *static, options.store)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -149,8 +171,8 @@ def _parser() -> argparse.ArgumentParser:
         "csv": {"help": "a CSV file, or a folder or glob of them"},
         "date": {"type": date.fromisoformat, "help": "as YYYY-MM-DD"},
         "archive": {"help": "folder of the archive"},
-        "job": {"choices": STREAMS},
-        "landing": {"help": "folder in which Parquet files of the feed arrive"},
+        "job": {"choices": [*STREAMS, "csv"]},
+        "landing": {"help": "folder in which Parquet files of the feed, or CSV logs, arrive"},
         "--data": {"help": "folder of input tables, for jobs that need one"},
         "--every": {"help": "keep running at this interval, such as '1 minute'; by default catch up and stop"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -168,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
         "score-day": (_score_day, "date store --output --rows"),
         "merge-feed": (_merge_feed, "data store --output --rows"),
         "correct": (_correct, "data store --output --rows"),
+        "backlog": (_backlog, "data store --output --rows"),
         "dashboard": (_dashboard, "store --output --rows"),
         "archive": (_archive, "store archive --output --rows"),
         "stream": (_stream, "job landing store --data --every"),

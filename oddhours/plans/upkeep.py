@@ -83,3 +83,12 @@ def correction_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     events, folder = events_of(spark, data_dir), scratch_folder(spark, "rescore")
     rescore.store_scores(events, folder)
     return rescore.repair_scores(events, read_input(spark, data_dir, "log_corrections"), folder)
+
+
+def late_event_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the feed's backlog into days that are scored already, and list each score that changed."""
+    events, folder = events_of(spark, data_dir), scratch_folder(spark, "backlog")
+    side_by_side(
+        spark, lambda: event_log.create_event_log(events, folder), lambda: rescore.store_scores(events, folder)
+    )
+    return rescore.absorb_late_events(read_input(spark, data_dir, "siem_feed"), folder)

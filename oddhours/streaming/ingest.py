@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddhours.jobs.csv_load import load_lines
 from oddhours.schemas import STRING, TIMESTAMP, UNLABELLED_EVENTS, layout
 from oddhours.session import side_by_side
+from oddhours.sources.csv_files import read_csv_lines
 from oddhours.sources.table import Table
 from oddhours.streaming.feed import once_each, with_status
 from oddhours.streaming.sinks import append_once, batch_writer
@@ -43,3 +44,14 @@ def ingest_csv_lines(lines: DataFrame, folder: str) -> DataStreamWriter:
     A key stays taken for good, so it is looked up in the log itself and not held in streaming state.
     """
     return batch_writer(lines, lambda batch, _: load_lines(batch, folder), folder)
+
+
+def ingest_csv_files(spark: SparkSession, landing: str, folder: str, files_per_batch: int = 1000) -> DataStreamWriter:
+    """Load the CSV files that land in one folder into the log of another. Files must appear whole."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = spark.readStream.load(landing, "binaryFile", listing, maxFilesPerTrigger=files_per_batch)
+
+    def load(files: DataFrame, _: int) -> None:
+        load_lines(read_csv_lines(files.sparkSession, [file.path for file in files.collect()]), folder)
+
+    return batch_writer(arrivals.select("path"), load, folder)

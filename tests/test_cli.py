@@ -2,10 +2,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddhours.cli import main
+from oddhours.jobs.csv_load import load_lines
 from oddhours.jobs.event_log import score_table
 from oddhours.operators.csv_rules import HEADER
 from oddhours.plans.catalog import named_queries
 from oddhours.schemas import FEED
+from oddhours.sources.csv_files import read_csv_lines
 from oddhours.sources.table import Table
 from tests.support import arrow_table, at, event, write_inputs
 
@@ -54,3 +56,23 @@ def test_a_stream_catches_up_on_a_landing_folder(spark, tmp_path, folder, capsys
     assert "2026-03-02" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="--data"):
         main(["stream", "scores", str(tmp_path / "landing"), folder])
+
+
+def test_csv_files_are_loaded_once_whatever_order_they_land_in(spark, tmp_path, folder):
+    def land(name: str, *log_ids: int) -> None:
+        (tmp_path / "landing" / name).write_text("\n".join(f"{log_id},{name}" + "," * 15 for log_id in log_ids))
+        main(["stream", "csv", str(tmp_path / "landing"), folder])
+
+    (tmp_path / "landing").mkdir()
+    land("b 1.csv", 1, 2)
+    land("a.csv", 2, 3)
+    load_lines(read_csv_lines(spark, str(tmp_path / "landing")), folder)
+    events = Table.open(spark, f"{folder}/events").read().select("log_id", "user_id")
+    assert sorted(events.collect()) == [(1, "b 1.csv"), (2, "b 1.csv"), (3, "a.csv")]
+    [rejected] = Table.open(spark, f"{folder}/quarantine/lines").read().collect()
+    assert (rejected.line_id, rejected.reason) == (1, "duplicate_key") and rejected.file_name.endswith("/a.csv")
+
+
+def test_a_mistyped_store_is_an_error(spark, folder):
+    with pytest.raises(SystemExit, match="no table"):
+        main(["dashboard", folder])

@@ -99,8 +99,9 @@ def test_csv_lines_are_numbered_through_blocks_and_files(spark, tmp_path: Path):
         (tmp_path / name).write_text("\r\n".join(lines))
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    read = sorted(read_csv_lines(small_blocks, str(tmp_path)).collect())
-    assert [(row.line_id, row.line) for row in read] == list(enumerate(content["a.csv"] + content["b.csv"], 1))
+    read = read_csv_lines(small_blocks, str(tmp_path)).orderBy("position").collect()
+    assert [(row.position, row.line) for row in read] == list(enumerate(content["a.csv"] + content["b.csv"], 1))
+    assert [row.line_id for row in read] == [1, 2, 3, *range(1, 301)]
 
 
 def test_a_cluster_must_name_its_shared_folder():
