@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oddhours.functions.clock import minutes, time_slot
 from oddhours.functions.labels import is_action, is_exfil
+from oddhours.sources.scratch import materialize
 
 # Longer durations are collector faults, not sessions.
 MAX_SESSION_MINUTES = 1440
@@ -20,19 +21,27 @@ def _session_end() -> Column:
     return F.when(opens_session, F.col("timestamp") + minutes("session_duration_min"))
 
 
-def sessions_open_elsewhere(events: DataFrame) -> DataFrame:
-    """Events made while the account had sessions open at other locations, with their number.
+def _near_another_location(spans: DataFrame) -> DataFrame:
+    """The spans from days on which their user is present at several locations, or from the eve of one."""
+    mixed_days = (
+        spans.selectExpr("user_id", "location", "explode(array(first_hour div 24, last_hour div 24)) AS day")
+        .where("day IS NOT NULL")
+        .groupBy("user_id", "day")
+        .agg(F.count_distinct("location").alias("locations"))
+        .where("locations > 1")
+    )
+    days = materialize(mixed_days.selectExpr("user_id", "explode(array(day - 1, day)) AS day"))
+    return spans.withColumn("day", F.expr("first_hour div 24")).join(days, ["user_id", "day"], "left_semi")
 
-    A sweep adds one where a session starts and takes one away where it ends, once for the account and
-    once per location. A session starts anew in every hour that it reaches into, so hours are independent.
+
+def _session_changes(spans: DataFrame) -> DataFrame:
+    """The net `change` in open sessions per user, location and instant, and whether it `has_event`.
+
+    A session starts anew in every `hour` that it reaches into, at a null time that sorts before all others.
     """
-    placed = events.dropna(subset=["timestamp", "location"])
-    spans = placed.select("user_id", "location", "timestamp", _session_end().alias("end_time")).withColumns(
-        {"first_hour": time_slot("timestamp", 60), "last_hour": time_slot("end_time", 60)}
-    )
     # One step per hour of the session, and a final one for its end.
     steps = spans.selectExpr("*", "explode(sequence(first_hour, coalesce(last_hour + 1, first_hour))) AS step")
-    instants = steps.groupBy(
+    return steps.groupBy(
         "user_id",
         "location",
         F.expr("least(step, last_hour) AS hour"),
@@ -41,14 +50,26 @@ def sessions_open_elsewhere(events: DataFrame) -> DataFrame:
         F.expr("sum(CASE WHEN step > last_hour THEN -1 WHEN step <= last_hour THEN 1 ELSE 0 END) AS change"),
         F.expr("bool_or(step = first_hour) AS has_event"),
     )
+
+
+def sessions_open_elsewhere(events: DataFrame) -> DataFrame:
+    """Events made while the account had sessions open at other locations, with their number.
+
+    A sweep through each hour adds one where a session starts and takes one away where it ends, once for
+    the account and once per location. Most days have a single location and are left out beforehand.
+    """
+    instant = ["user_id", "timestamp", "location"]
+    spans = events.dropna(subset=instant).select("log_id", *instant, _session_end().alias("end_time"))
+    spans = spans.withColumns({"first_hour": time_slot("timestamp", 60), "last_hour": time_slot("end_time", 60)})
+    spans = materialize(_near_another_location(spans))
     in_hour = Window.partitionBy("user_id", "hour").orderBy(F.asc_nulls_first("timestamp"))
     at_location = in_hour.partitionBy("user_id", "hour", "location")
     overlaps = (
-        instants.withColumn("open_elsewhere", F.sum("change").over(in_hour) - F.sum("change").over(at_location))
+        _session_changes(spans)
+        .withColumn("open_elsewhere", F.sum("change").over(in_hour) - F.sum("change").over(at_location))
         .where("has_event AND open_elsewhere > 0")
-        .select("user_id", "timestamp", "location", "open_elsewhere")
     )
-    return placed.join(overlaps, ["user_id", "timestamp", "location"]).select("log_id", *overlaps.columns)
+    return spans.join(overlaps, instant).select("log_id", *instant, "open_elsewhere")
 
 
 def stretches(events: DataFrame) -> DataFrame:

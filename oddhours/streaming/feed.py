@@ -2,9 +2,9 @@
 
 A day stays open until an hour after its midnight, and an event is timely if the collector received it
 while its day was open. Both facts follow from the event itself and not from a watermark, so no result
-depends on how the stream is cut into batches. Watermarks only free state, and every job sets them so
-that no timely event can fall behind one. That needs first deliveries in the order of `received_at`;
-repeated deliveries may come at any time.
+depends on how the stream is cut into batches. Watermarks close days and free state, and every job sets
+them so that no timely event can fall behind one. That needs first deliveries in the order of
+`received_at`; repeated deliveries may come at any time.
 """
 
 from collections.abc import Iterator
