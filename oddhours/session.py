@@ -1,7 +1,8 @@
-"""A Spark session for the command line, and a way to keep a session's cluster busy."""
+"""Making a Spark session, and working with one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,20 @@ def session_builder(name: str = "oddhours") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name)
+    if value == before:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run a few independent Spark actions at once. All of them end before a failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from oddhours.session import setting
 from oddhours.sources.scratch import scratch_folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landing_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
@@ -34,11 +37,21 @@ def land_in_order(rows: DataFrame, order: str, instalments: int) -> Iterator[Dat
         yield read_landing_folder(spark, landing, rows.schema)
 
 
+def _state_partitions(rows: DataFrame) -> int:
+    """No more partitions than the cores or the input can use. Spark cannot merge those that hold state."""
+    useful = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return min(int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS)), useful)
+
+
 def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = 2) -> None:
     """Feed stored rows to a streaming job in the order of a column, for a backfill or a rehearsal.
 
     The job is stopped after each instalment and resumes from its checkpoint, so it never sees a later
     row before an earlier one, whatever times the storage gives to the files.
     """
+    partitions = _state_partitions(rows)
     for stream in land_in_order(rows, order, instalments):
-        catch_up(job(stream))
+        writer = job(stream).trigger(availableNow=True)
+        with setting(rows.sparkSession, _SHUFFLE_PARTITIONS, str(partitions)):
+            query = writer.start()
+        query.awaitTermination()

@@ -5,11 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from oddhours.session import setting
 from oddhours.sources.scratch import cached
 from oddhours.sources.table import Table
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 def batch_writer(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, output_mode: str = "append"
@@ -21,18 +20,12 @@ def batch_writer(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        settings = batch.sparkSession.conf
         with cached(batch):
-            if batch.count() == 0:
-                return
-            # Spark turns adaptive execution off in a stateful stream's own session, but the batch work
-            # that follows relies on it to split hot keys and dates.
-            before = settings.get(_ADAPTIVE)
-            settings.set(_ADAPTIVE, "true")
-            try:
-                handle(batch, batch_id)
-            finally:
-                settings.set(_ADAPTIVE, before)
+            if batch.count():
+                # Spark turns adaptive execution off in a stateful stream's own session, but the batch work
+                # that follows relies on it to split hot keys and dates.
+                with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+                    handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")

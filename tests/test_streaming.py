@@ -1,5 +1,7 @@
 """Streaming results do not depend on batch boundaries, stops or repeated deliveries."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from oddhours.jobs.event_log import daily_table, event_table, score_table
 from oddhours.schemas import FEED
 from oddhours.sources.inputs import read_input
 from oddhours.streaming import activity, detections, ingest, scores
-from oddhours.streaming.replay import catch_up, land_in_order, read_landing_folder
+from oddhours.streaming.replay import catch_up, land_in_order, read_landing_folder, replay
 from tests.support import assert_same, at, event, expected, frame
 
 
@@ -122,3 +124,11 @@ def test_a_warning_appears_at_once_and_grows_with_stragglers(spark, folder, deli
     assert warnings() == [(at(0, 0, -5), 3, 1.5), (at(0), 3, 1.5)]
     deliver(detections.warn_of_failed_logins, *failures(2, at(1, 0, 59)))
     assert warnings() == [(at(0, 0, -5), 5, 2), (at(0), 5, 2)]
+
+
+def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    replay(frame(session, [event(at())], FEED), "received_at", lambda feed: ingest.ingest_feed(feed, folder), 1)
+    assert len(list(Path(folder).glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
