@@ -5,20 +5,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with a prefix; none if the folder is missing."""
-    storage, location = _locate(spark, folder)
+    storage, location = locate(spark, folder)
     if not storage.exists(location):
         return []
     names = (status.getPath().getName() for status in storage.listStatus(location))
@@ -27,7 +28,7 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -37,7 +38,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all, unless someone else has created it."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:

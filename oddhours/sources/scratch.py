@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddhours.session import setting
+from oddhours.sources.files import locate
+
+Save = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,14 +31,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/oddhours/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, write them to the shared folder and read them back without their lineage.
 
     Unlike a checkpoint, a written table has a known size, so later joins broadcast it only if it is small.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Save]:
+    """A `materialize` for the steps of one job, whose tables are removed when the block ends.
+
+    Shuffle files go as soon as each table is written. What must outlive the block needs `materialize`.
+    """
+    folder = scratch_folder(spark, "work")
+    storage, location = locate(spark, folder)
+    storage.mkdirs(location)
+    try:
+        with setting(spark, _RELEASE_SHUFFLES, "true"):
+            yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        storage.delete(location, True)
 
 
 @contextmanager
