@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,11 +27,10 @@ def _cut_documents(
     encoder = WordEncoder(definition)
     for batch in batches:
         done = 0
-        for texts in portions(batch["text"], _PORTION_BYTES):
-            ids, offsets = encoder.encode(texts)
+        for ids, offsets in chain.from_iterable(map(encoder.encode, portions(batch["text"], _PORTION_BYTES))):
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
-            rows, piece = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
+            rows, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
             ends = sizes[rows] - (counts[rows] - 1 - piece) * capacity
             lengths = np.minimum(ends, capacity)
             yield pa.record_batch(
@@ -42,7 +42,7 @@ def _cut_documents(
                     "ids": binaries(ids, offsets_of(lengths)),
                 }
             )
-            done += len(texts)
+            done += len(sizes)
 
 
 def token_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token ids of a byte-level BPE tokenizer for many texts, with each distinct word encoded only once."""
 
 import json
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -8,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from oddhours.llm.arrays import binaries, bytes_of, offsets_of
+from oddhours.llm.arrays import binaries, bytes_of, offsets_of, portions
 
 _WORDS_PER_CALL = 256
+_PORTION_BYTES = 1 << 20
 
 # Bytes that cannot begin white space. The four above ASCII lead the UTF-8 forms of all Unicode spaces.
 _BEGINS_WORD = np.arange(256) > 0x20
@@ -67,10 +69,17 @@ class WordEncoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.uint32)
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(words)[1]), ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between the texts."""
-        data, offsets = bytes_of(texts)
-        starts = _word_starts(data, offsets)
-        words = binaries(data, starts).dictionary_encode()
-        ids = self._encode_words(words.dictionary.cast(pa.string())).take(words.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(starts, offsets)].astype(np.int64)
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one portion of the texts after another, their ids end to end and the offsets between the texts."""
+        words, first_words = [], []
+        for portion in portions(texts, _PORTION_BYTES):
+            data, offsets = bytes_of(portion)
+            starts = _word_starts(data, offsets)
+            # Arrow would skip a portion without words, so each ends with an empty one.
+            words.append(binaries(data, np.append(starts, len(data))))
+            first_words.append(np.searchsorted(starts, offsets))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        encoded = self._encode_words(words[0].dictionary.cast(pa.string()))
+        for portion, firsts in zip(words, first_words, strict=True):
+            ids = encoded.take(portion.indices)
+            yield ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
