@@ -26,14 +26,20 @@ def spark():
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -67,7 +73,7 @@ def stop_before(monkeypatch):
     write_text, pending = files.write_text, []
 
     def write_or_stop(spark, path, text):
-        if pending and f"/{pending[0]}/_manifests/" in path:
+        if pending and (f"/{pending[0]}/_manifests/" in path or f"/_editions/{pending[0]}-" in path):
             raise Stopped(pending.pop(0))
         write_text(spark, path, text)
 
