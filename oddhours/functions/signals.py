@@ -48,21 +48,21 @@ def failed_login_signal(failures: str) -> str:
     return f"CASE {steps} ELSE 0 END"
 
 
-def signals(config: ScoringConfig) -> dict[str, str]:
-    """All six signals by name."""
+def signals(config: ScoringConfig, row: str = "") -> dict[str, str]:
+    """All six signals by name. `row` is a prefix such as `day.` if the inputs are fields of a struct."""
     return {
-        "access_spike_score": deviation_signal("volume", rises_only=True),
-        "off_hours_score": ratio_signal("off_hours", config.off_hours),
-        "exfil_score": ratio_signal("exfil", config.exfil),
-        "time_shift_score": deviation_signal("login_hour", rises_only=False),
-        "multi_location_score": f"IF(unique_locations > 1, {SIGNAL_MAXIMA['multi_location_score']}, 0)",
-        "failed_login_score": failed_login_signal("failed_logins"),
+        "access_spike_score": deviation_signal(f"{row}volume", rises_only=True),
+        "off_hours_score": ratio_signal(f"{row}off_hours", config.off_hours),
+        "exfil_score": ratio_signal(f"{row}exfil", config.exfil),
+        "time_shift_score": deviation_signal(f"{row}login_hour", rises_only=False),
+        "multi_location_score": f"IF({row}several_locations, {SIGNAL_MAXIMA['multi_location_score']}, 0)",
+        "failed_login_score": failed_login_signal(f"{row}failed_logins"),
     }
 
 
-def composite(config: ScoringConfig) -> str:
+def composite(config: ScoringConfig, row: str = "") -> str:
     """The capped weighted sum of the signal columns, which hold hundredths, to one decimal place."""
-    units = " + ".join(f"{worth} * {signal}" for signal, worth in config.signal_units.items())
+    units = " + ".join(f"{worth} * {row}{signal}" for signal, worth in config.signal_units.items())
     return f"least({nearest(f'({units}) / {UNITS_PER_POINT // 10}')}, {10 * MAX_SCORE}) / 10"
 
 

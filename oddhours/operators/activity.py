@@ -21,16 +21,26 @@ TOTALS = {
     "is_insider_threat": ("max", "is_insider_threat"),
 }
 
+# What the totals read of an event, besides its label.
+TOTALLED_COLUMNS = ("is_off_hours", "hour_of_day", "action_type", "session_duration_min")
+
 
 def event_totals() -> list[Column]:
     """The aggregates that compute `TOTALS` from events."""
     return [F.expr(f"{combine}({value}) AS {name}") for name, (combine, value) in TOTALS.items()]
 
 
+def daily_columns(rows: DataFrame) -> list[str]:
+    """The columns of the daily layout that some rows have."""
+    present = set(rows.columns)
+    return [name for name in DAILY.names if name in present]
+
+
 def as_daily_rows(totals: DataFrame, *extra: str) -> DataFrame:
-    """Give a day's totals and distinct counts the daily layout."""
+    """Give a day's totals, and its distinct counts if it has them, the daily layout."""
     mean_hour = F.expr(f"{nearest('try_divide(100D * hour_total, timed_events)')} / 100")
-    return totals.withColumn("avg_login_hour", mean_hour).selectExpr(*DAILY.names, *extra)
+    days = totals.withColumn("avg_login_hour", mean_hour)
+    return days.selectExpr(*daily_columns(days), *extra)
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
@@ -49,22 +59,17 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 
 def scoring_totals() -> list[Column]:
-    """`event_totals` with stand-ins for the distinct counts that need neither a shuffle nor a set.
+    """`event_totals`, and whether the day has `several_locations`, which is all that a score asks of them.
 
-    No signal reads `unique_resources`, which is left null. `unique_locations` stops counting at two: a day
-    has a second location if its locations have more than one 64-bit hash.
+    Unlike a distinct count this needs neither a shuffle nor a set: the locations have more than one 64-bit hash.
     """
     place = "IF(location IS NULL, NULL, xxhash64(octet_length(location), location))"
-    return [
-        *event_totals(),
-        F.expr("bigint(NULL) AS unique_resources"),
-        F.expr(f"coalesce(1L + int(min({place}) < max({place})), 0) AS unique_locations"),
-    ]
+    return [*event_totals(), F.expr(f"(min({place}) < max({place})) IS TRUE AS several_locations")]
 
 
 def scorable_days(events: DataFrame) -> DataFrame:
-    """Daily rows in a single shuffle, for results that show scores but not the two distinct counts."""
-    return as_daily_rows(events.groupBy(*DAY_KEYS).agg(*scoring_totals()))
+    """Daily rows in a single shuffle, with `several_locations` and without the two distinct counts."""
+    return as_daily_rows(events.groupBy(*DAY_KEYS).agg(*scoring_totals()), "several_locations")
 
 
 def with_calendar(feed: DataFrame, *extra: str) -> DataFrame:

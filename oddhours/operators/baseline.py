@@ -20,12 +20,13 @@ MEASURES = {
     "exfil": "downloads + exports",
     "login_hour": hundredths("avg_login_hour"),
 }
+SPREAD_MEASURES = ("volume", "login_hour")
 MEASURED_COLUMNS = ("daily_events", "off_hours_events", "avg_login_hour", "downloads", "exports")
 
 _TOTALS = {
     **{f"{x}_count": f"count({x})" for x in MEASURES},
     **{f"{x}_sum": f"sum({x})" for x in MEASURES},
-    **{f"{x}_squares": f"sum({wide(x)} * {x})" for x in ("volume", "login_hour")},
+    **{f"{x}_squares": f"sum({wide(x)} * {x})" for x in SPREAD_MEASURES},
 }
 
 
@@ -46,8 +47,9 @@ def latest_rows(daily: DataFrame, count: int) -> DataFrame:
 
 
 def with_measures(daily: DataFrame) -> DataFrame:
-    """Add the columns of `MEASURES`."""
-    return daily.withColumns({name: F.expr(value) for name, value in MEASURES.items()})
+    """Add the columns of `MEASURES`, and `several_locations` where the rows count their locations instead."""
+    values = MEASURES | ({"several_locations": "unique_locations > 1"} if "unique_locations" in daily.columns else {})
+    return daily.withColumns({name: F.expr(value) for name, value in values.items()})
 
 
 def _running_totals(prefix: str, skipped: int, calendar_days: bool) -> list[str]:
@@ -58,16 +60,19 @@ def _running_totals(prefix: str, skipped: int, calendar_days: bool) -> list[str]
     return [f"{total} OVER ({window}) AS {prefix}_{name}" for name, total in _TOTALS.items()]
 
 
-def _statistics() -> list[str]:
+def statistics(totals: dict[str, str]) -> dict[str, str]:
+    """What signals need to know of a history, from the counts, sums and sums of squares of its measures."""
+    values = {f"{x}_{total}": totals[f"{x}_{total}"] for x in MEASURES for total in ("count", "sum")}
+    for x in SPREAD_MEASURES:
+        count, total, squares = (totals[f"{x}_{name}"] for name in ("count", "sum", "squares"))
+        values[f"{x}_spread"] = f"{count} * {squares} - {wide(total)} * {total}"
+    return {name: f"double({value})" for name, value in values.items()}
+
+
+def _recent_statistics() -> list[str]:
     """The statistics of the rows that are in the `all` totals but not in the `old` ones."""
-    recent = {name: f"(all_{name} - coalesce(old_{name}, 0))" for name in _TOTALS}
-    statistics = ["all_volume_count AS earlier_rows"]
-    for x in MEASURES:
-        count, total, squares = recent[f"{x}_count"], recent[f"{x}_sum"], recent.get(f"{x}_squares")
-        statistics += [f"double({count}) AS {x}_count", f"double({total}) AS {x}_sum"]
-        if squares:
-            statistics.append(f"double({count} * {squares} - {wide(total)} * {total}) AS {x}_spread")
-    return statistics
+    recent = statistics({name: f"(all_{name} - coalesce(old_{name}, 0))" for name in _TOTALS})
+    return ["all_volume_count AS earlier_rows", *(f"{value} AS {name}" for name, value in recent.items())]
 
 
 def with_history(daily: DataFrame, *lookbacks: int, calendar_days: bool = False) -> DataFrame:
@@ -86,7 +91,7 @@ def with_history(daily: DataFrame, *lookbacks: int, calendar_days: bool = False)
     else:
         choices = ", ".join(f"struct({', '.join(columns)})" for columns in expired)
         totals = measured.selectExpr("*", *everything, f"array({choices}) AS old").selectExpr("*", "inline(old)")
-    return totals.selectExpr(*measured.columns, "lookback", *_statistics())
+    return totals.selectExpr(*measured.columns, "lookback", *_recent_statistics())
 
 
 def baseline_columns() -> list[str]:

@@ -7,9 +7,8 @@ from oddhours.config import CRITICAL, DEFAULT_CONFIG, SIGNALS, UNITS_PER_POINT,
 from oddhours.functions.exact import hundredths
 from oddhours.functions.labels import is_labelled
 from oddhours.functions.signals import composite, signals, tier
-from oddhours.operators.activity import daily_activity, scorable_days
+from oddhours.operators.activity import daily_activity, daily_columns, scorable_days
 from oddhours.operators.baseline import baseline_columns, with_history
-from oddhours.schemas import DAILY
 
 
 def with_composite(rows: DataFrame, config: ScoringConfig) -> DataFrame:
@@ -33,7 +32,7 @@ def score_days(daily: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, *extra:
     """
     history = with_history(daily, config.lookback).where(f"earlier_rows >= {config.min_history}")
     return with_scores(history, config).selectExpr(
-        *DAILY.names, *baseline_columns(), *SIGNALS, "threat_score", "threat_tier", *extra
+        *daily_columns(daily), *baseline_columns(), *SIGNALS, "threat_score", "threat_tier", *extra
     )
 
 
@@ -44,7 +43,7 @@ def score_events(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> D
 
 def report_scores(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, *extra: str) -> DataFrame:
     """`score_events` without the two distinct counts, which saves a shuffle. Most reports need no more."""
-    return score_days(scorable_days(events), config, *extra).drop("unique_resources", "unique_locations")
+    return score_days(scorable_days(events), config, *extra)
 
 
 def with_signal_points(scores: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,110 +1,56 @@
 """Scoring against trusted days only, so that a user's own anomalies never become their new normal.
 
 Whether a day enters the history depends on its score, which depends on the history. No window can say
-that, so Spark shuffles and sorts the daily rows and each task walks through its share once, holding
-only the current user's last trusted days.
+that, so each user's days, whose number the calendar bounds, are folded with Spark's `aggregate`. The fold
+uses the same signal expressions as the ordinary score.
 """
 
-import math
-from collections import deque
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddhours.config import (
-    DEFAULT_CONFIG,
-    FAILED_LOGIN_STEPS,
-    HIGH,
-    MAX_SCORE,
-    SIGNAL_CAP,
-    SIGNAL_MAXIMA,
-    SIGNALS,
-    UNITS_PER_POINT,
-    RatioRule,
-    ScoringConfig,
-)
-from oddhours.operators.baseline import MEASURES, history_order, with_measures
+from oddhours.config import DEFAULT_CONFIG, HIGH, SIGNALS, ScoringConfig
+from oddhours.functions.exact import wide
+from oddhours.functions.signals import composite, signals
+from oddhours.operators.baseline import MEASURES, SPREAD_MEASURES, statistics, user_history, with_measures
 from oddhours.operators.scoring import with_composite
-from oddhours.schemas import BIGINT, DAILY, DAY_KEYS, layout, only
-
-_INPUTS = ("unique_locations", "failed_logins", *MEASURES)
-_OUTPUTS = ("earlier_rows", "history_rows", *SIGNALS)
-
-
-class _Trail:
-    """The latest trusted values of one measure, with the arithmetic of `functions.signals`."""
-
-    def __init__(self, length: int) -> None:
-        self.length, self.values = length, deque()
-        self.count = self.total = self.squares = 0
-
-    def add(self, value: int | None) -> None:
-        self.values.append(value)
-        self._tally(value, 1)
-        if len(self.values) > self.length:
-            self._tally(self.values.popleft(), -1)
-
-    def _tally(self, value: int | None, sign: int) -> None:
-        if value is not None:
-            self.count += sign
-            self.total += sign * value
-            self.squares += sign * value * value
-
-    def deviation(self, value: int | None, rises_only: bool) -> int:
-        spread = self.count * self.squares - self.total**2
-        if spread == 0:
-            return 0
-        if value is None:
-            return SIGNAL_CAP
-        distance = self.count * value - self.total
-        if rises_only and distance < 0:
-            return 0
-        halves = math.isqrt((200 * distance) ** 2 * (self.count - 1) // (self.count * spread))
-        return min((halves + 1) // 2, SIGNAL_CAP)
-
-    def ratio(self, value: int | None, rule: RatioRule) -> int:
-        if value is None:
-            return SIGNAL_CAP
-        if 100 * self.total > rule.cutoff * self.count:
-            return min(_rounded_quotient(100 * value * self.count, self.total), SIGNAL_CAP)
-        return min(rule.per_event * value, SIGNAL_CAP)
-
-
-def _rounded_quotient(numerator: int, denominator: int) -> int:
-    size = (2 * abs(numerator) + denominator) // (2 * denominator)
-    return size if numerator >= 0 else -size
-
-
-def _walk(config: ScoringConfig, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    worths = list(config.signal_units.values())
-    current_user, earlier_rows, trails = object(), 0, []
-    for batch in batches:
-        results = []
-        columns = (batch.column(name).to_pylist() for name in ("user_id", *_INPUTS))
-        for user, locations, failures, *today in zip(*columns):
-            if user != current_user:
-                current_user, earlier_rows, trails = user, 0, [_Trail(config.lookback) for _ in MEASURES]
-            volume, off_hours, exfil, login_hour = today
-            signals = (
-                trails[0].deviation(volume, rises_only=True),
-                trails[1].ratio(off_hours, config.off_hours),
-                trails[2].ratio(exfil, config.exfil),
-                trails[3].deviation(login_hour, rises_only=False),
-                SIGNAL_MAXIMA["multi_location_score"] if locations > 1 else 0,
-                max((value for count, value in FAILED_LOGIN_STEPS if failures >= count), default=0),
-            )
-            results.append((earlier_rows, len(trails[0].values), *signals))
-            units = sum(worth * signal for worth, signal in zip(worths, signals))
-            score_tenths = min(_rounded_quotient(units, UNITS_PER_POINT // 10), 10 * MAX_SCORE)
-            if earlier_rows < config.min_history or score_tenths < 10 * limit:
-                for trail, value in zip(trails, today):
-                    trail.add(value)
-            earlier_rows += 1
-        if results:
-            outputs = [pa.array(values, pa.int64()) for values in zip(*results)]
-            yield pa.record_batch([*batch.select(DAY_KEYS).columns, *outputs], names=[*DAY_KEYS, *_OUTPUTS])
+from oddhours.schemas import DAY_KEYS
+
+_INPUTS = ("several_locations", "failed_logins", *MEASURES)
+
+# What one day adds to each of the history's totals.
+_SHARES = {
+    **{f"{x}_count": f"bigint({x} IS NOT NULL)" for x in MEASURES},
+    **{f"{x}_sum": f"coalesce({x}, 0)" for x in MEASURES},
+    **{f"{x}_squares": f"coalesce({wide(x)} * {x}, 0)" for x in SPREAD_MEASURES},
+}
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def _fold(config: ScoringConfig, trusted_below: int) -> str:
+    """For an array of `days` in order, the array of their `history_rows` and signals."""
+    totals = {name: f"state.totals.{name}" for name in _SHARES}
+    inputs = _struct({name: f"day.{name}" for name in _INPUTS} | statistics(totals))
+    outputs = {"history_rows": "size(state.trusted)", **signals(config, "known.")}
+    result = f"transform(array({inputs}), known -> {_struct({name: f'bigint({x})' for name, x in outputs.items()})})"
+
+    expired = f"get(state.trusted, {config.lookback - 1})"
+    with_today = {
+        "totals": _struct({x: f"{total} + day.shares.{x} - coalesce({expired}.{x}, 0)" for x, total in totals.items()}),
+        "trusted": f"slice(array(day.shares) || state.trusted, 1, {config.lookback})",
+    }
+    without_today = {name: f"state.{name}" for name in with_today}
+    results = {"results": "state.results || array(result)"}
+    is_trusted = f"size(state.results) < {config.min_history} OR {composite(config, 'result.')} < {trusted_below}"
+    step = f"IF({is_trusted}, {_struct(with_today | results)}, {_struct(without_today | results)})"
+    start = {
+        "totals": _struct({name: f"0 * days[0].shares.{name}" for name in _SHARES}),
+        "trusted": "slice(days.shares, 1, 0)",
+        "results": f"array_repeat({_struct(dict.fromkeys(outputs, '0L'))}, 0)",
+    }
+    return f"aggregate(days, {_struct(start)}, (state, day) -> transform({result}, result -> {step})[0]).results"
 
 
 def score_against_trusted_days(
@@ -114,13 +60,14 @@ def score_against_trusted_days(
 
     A day is trusted if it is too early to be scored, or if it scores below `trusted_below`.
     """
-    ordered = (
+    day = F.struct("place", *DAY_KEYS, *_INPUTS, F.expr(f"{_struct(_SHARES)} AS shares"))
+    folded = (
         with_measures(daily)
-        .select(*DAY_KEYS, *_INPUTS)
-        .repartition("user_id")
-        .sortWithinPartitions("user_id", *history_order())
+        .withColumn("place", F.row_number().over(user_history()))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .selectExpr(f"inline(arrays_zip(days, {_fold(config, trusted_below)})) AS (day, result)")
+        .where(f"day.place > {config.min_history}")
+        .select(*(f"day.{key}" for key in DAY_KEYS), *(f"result.{name}" for name in ("history_rows", *SIGNALS)))
     )
-    schema = layout(*only(DAILY, DAY_KEYS), **dict.fromkeys(_OUTPUTS, BIGINT))
-    walked = ordered.mapInArrow(partial(_walk, config, trusted_below), schema)
-    scored = with_composite(walked.where(f"earlier_rows >= {config.min_history}"), config)
-    return scored.selectExpr("* EXCEPT (earlier_rows)", f"threat_score < {trusted_below} AS trusted")
+    return with_composite(folded, config).withColumn("trusted", F.col("threat_score") < trusted_below)
