@@ -46,6 +46,16 @@ def minutes(count: int | str) -> Column:
     return F.expr(f"make_dt_interval(0, 0, {count})")
 
 
+def second_of(time: str) -> Column:
+    """The number of the second that a time lies in, counted through the whole calendar."""
+    return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT)")
+
+
+def microseconds(interval: Column) -> Column:
+    """The exact length of an interval between wall-clock times."""
+    return (interval.cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
 def time_slot(time: str, slot_minutes: int) -> Column:
     """The number of the slot that a time lies in, when the calendar is cut into slots of equal length."""
     return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT) div {60 * slot_minutes}")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from oddhours.functions.clock import minutes
 from oddhours.functions.geo import great_circle_km
+from oddhours.operators.timeline import EVENT_ORDER, PIECE_KEYS, ROWS_PER_PIECE, with_pieces
 from oddhours.sources.scratch import materialize
 
-ROWS_PER_PIECE = 200_000
-
 PAIR_COLUMNS = (
     "log_id",
     "user_id",
@@ -20,29 +19,26 @@ PAIR_COLUMNS = (
 )
 
 
+def _with_previous(events: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """Add the `previous` event with the same keys, and whether this one `is_first` or `is_last` of them."""
+    in_order = Window.partitionBy(keys).orderBy(*EVENT_ORDER)
+    previous, is_last = F.lag(F.struct(*columns)).over(in_order), F.lead("log_id").over(in_order).isNull()
+    return events.withColumns({"previous": previous, "is_last": is_last}).withColumn("is_first", F.isnull("previous"))
+
+
 def consecutive_events(events: DataFrame, wanted: Column, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """Events with the same user's `previous` event as a struct, where the pair is `wanted`.
 
-    A window over whole accounts would send a service account to one task. Instead the log is sorted and
-    cut into pieces of bounded size, even in the middle of equal timestamps. Pairs inside a piece are
-    settled there; only a user's first and last event of each piece go on to be linked across pieces.
+    A window over whole accounts would send a service account to one task. Instead events are shuffled once,
+    to pieces of bounded size. Pairs inside a piece are settled there; only the first and last event of each
+    piece go on to be linked across pieces.
     """
-    order = ("timestamp", "log_id")
-    event = F.struct(*(column for column in events.columns if column != "user_id"))
-    pieces = (
-        events.repartitionByRange("user_id", *order)
-        .sortWithinPartitions("user_id", *order)
-        .withColumn("piece", F.expr(f"monotonically_increasing_id() div {rows_per_piece}"))
-    )
-    in_piece = Window.partitionBy("user_id", "piece").orderBy(*order)
-    linked = pieces.withColumns(
-        {"previous": F.lag(event).over(in_piece), "is_last": F.lead("log_id").over(in_piece).isNull()}
-    ).withColumn("is_first", F.isnull("previous"))
+    columns = [column for column in events.columns if column != "user_id"]
     is_edge = F.col("is_first") | F.col("is_last")
-    # Written once, because a second evaluation could cut the pieces elsewhere.
-    kept = materialize(linked.where(is_edge | wanted).drop("piece"))
-    in_user = Window.partitionBy("user_id").orderBy(*order)
-    across = kept.where(is_edge).withColumn("previous", F.lag(event).over(in_user)).where("is_first")
+    linked = _with_previous(with_pieces(events, rows_per_piece), columns, PIECE_KEYS)
+    kept = materialize(linked.where(is_edge | wanted).drop(*PIECE_KEYS[1:]))
+    edges = kept.where(is_edge).withColumn("opens_piece", F.col("is_first"))
+    across = _with_previous(edges, columns, ["user_id"]).where("opens_piece").drop("opens_piece")
     return kept.where("NOT is_first").union(across).where(wanted).drop("is_first", "is_last")
 
 

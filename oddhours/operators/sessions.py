@@ -1,13 +1,13 @@
 """Patterns in time within one account: overlapping sessions, long nights and password guessing.
 
 No window here runs over an account's raw events. Events are first counted per instant or per short
-slot, and what remains is either bounded by the calendar or split by the hour.
+slot, and what remains is bounded by the calendar: the seconds of an hour, or the instants of a second.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddhours.functions.clock import minutes, time_slot
+from oddhours.functions.clock import minutes, second_of, time_slot
 from oddhours.functions.labels import is_action, is_exfil
 from oddhours.sources.scratch import materialize
 
@@ -52,22 +52,41 @@ def _session_changes(spans: DataFrame) -> DataFrame:
     )
 
 
+def _change_elsewhere(within: str, order: str) -> Column:
+    """The net change at the user's other locations, from the start of a period up to and including this row's time."""
+    anywhere = Window.partitionBy("user_id", within).orderBy(F.asc_nulls_first(order))
+    return F.sum("change").over(anywhere) - F.sum("change").over(anywhere.partitionBy("user_id", within, "location"))
+
+
+def _open_before_each_second(changes: DataFrame) -> DataFrame:
+    """Per user, second with an event and location, the sessions `carried` into that second at other locations."""
+    seconds = changes.groupBy("user_id", "hour", "second", "location").agg(
+        F.sum("change").alias("change"), F.bool_or("has_event").alias("has_event")
+    )
+    same_second = Window.partitionBy("user_id", "hour").orderBy(F.asc_nulls_first("second")).rangeBetween(0, 0)
+    carried = _change_elsewhere("hour", "second") - (F.sum("change").over(same_second) - F.col("change"))
+    return seconds.withColumn("carried", carried).where("has_event").select("user_id", "second", "location", "carried")
+
+
 def sessions_open_elsewhere(events: DataFrame) -> DataFrame:
     """Events made while the account had sessions open at other locations, with their number.
 
-    A sweep through each hour adds one where a session starts and takes one away where it ends, once for
-    the account and once per location. Most days have a single location and are left out beforehand.
+    A sweep adds one where a session starts and takes one away where it ends, once for the account and once
+    per location. It runs over the totals of an hour's seconds and then inside each second, so a busy hour is
+    spread over many tasks. Most days have a single location and are left out beforehand.
     """
     instant = ["user_id", "timestamp", "location"]
     spans = events.dropna(subset=instant).select("log_id", *instant, _session_end().alias("end_time"))
     spans = spans.withColumns({"first_hour": time_slot("timestamp", 60), "last_hour": time_slot("end_time", 60)})
     spans = materialize(_near_another_location(spans))
-    in_hour = Window.partitionBy("user_id", "hour").orderBy(F.asc_nulls_first("timestamp"))
-    at_location = in_hour.partitionBy("user_id", "hour", "location")
+    changes = materialize(_session_changes(spans).withColumn("second", second_of("timestamp")))
     overlaps = (
-        _session_changes(spans)
-        .withColumn("open_elsewhere", F.sum("change").over(in_hour) - F.sum("change").over(at_location))
-        .where("has_event AND open_elsewhere > 0")
+        changes.where("second IS NOT NULL")
+        .withColumn("in_second", _change_elsewhere("second", "timestamp"))
+        .where("has_event")
+        .join(_open_before_each_second(changes), ["user_id", "second", "location"])
+        .selectExpr(*instant, "carried + in_second AS open_elsewhere")
+        .where("open_elsewhere > 0")
     )
     return spans.join(overlaps, instant).select("log_id", *instant, "open_elsewhere")
 

@@ -3,64 +3,69 @@
 Joining each export to the downloads before it would be quadratic for a busy account. Instead the time
 before an export is taken in three parts: the start of its own hour, whole hours, and the end of the
 oldest hour. Whole hours come from hourly totals. For the oldest, every download is entered a second time
-at the moment when it expires, which falls in the export's own hour.
+at the moment when it expires, which falls in the export's own hour. That hour is taken in the same way, as
+whole seconds and the instants of the export's own second, so a busy hour is spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from oddhours.functions.clock import minutes, time_slot
+from oddhours.functions.clock import minutes, second_of
 from oddhours.functions.labels import is_action
 from oddhours.operators.access import on_sensitive_resources
 from oddhours.sources.scratch import materialize
 
+_KINDS = ("staged", "expiring")
+
 
 def _instants(downloads: DataFrame, exports: DataFrame, lifetime: Column) -> DataFrame:
-    """Per user and instant, how many downloads are `staged` or `expiring`, and how many `exports` are made."""
+    """Per user and instant, the number of `exports`, and of downloads that are `staged` or `expiring`.
+
+    Both kinds of download come with the times at which the first and the last of them were made.
+    """
     time = F.col("timestamp")
     entries = (
         exports.select("user_id", time, F.lit("exports").alias("kind"))
         .union(downloads.select("user_id", time, F.lit("staged")))
         .union(downloads.select("user_id", time + lifetime, F.lit("expiring")))
     )
-    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in ("staged", "expiring", "exports"))
-    return (
-        entries.groupBy("user_id", time)
-        .agg(*counts)
-        .withColumn("hour", time_slot("timestamp", 60))
-        .withColumn("staged_at", F.when(F.col("staged") > 0, time))
-        .withColumn("expiring_from", F.when(F.col("expiring") > 0, time - lifetime))
-    )
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in (*_KINDS, "exports"))
+    made = {"staged": time, "expiring": time - lifetime}
+    ends = {f"{end}_{kind}": F.when(F.col(kind) > 0, made[kind]) for kind in _KINDS for end in ("first", "last")}
+    return entries.groupBy("user_id", time).agg(*counts).withColumns({"second": second_of("timestamp"), **ends})
 
 
-def _downloads_in(window: WindowSpec, count: str, first: str, last: str) -> Column:
-    """The `count` of the downloads in a window, and the times of the `first` and `last`."""
-    totals = {"count": F.coalesce(F.sum(count).over(window), F.lit(0))}
-    totals |= {"first": F.min(first).over(window), "last": F.max(last).over(window)}
-    return F.struct(*(total.alias(name) for name, total in totals.items()))
+def _totals(kind: str) -> list[Column]:
+    return [F.sum(kind), F.min(f"first_{kind}"), F.max(f"last_{kind}")]
 
 
-def _whole_hours(instants: DataFrame, within_hours: int) -> DataFrame:
-    """For each user and hour, the downloads in the `middle`: after the oldest hour and before this one."""
-    hours = instants.groupBy("user_id", "hour").agg(
-        F.sum("staged").alias("staged"), F.min("staged_at").alias("first"), F.max("staged_at").alias("last")
+def _rolled_up(rows: DataFrame, period: str) -> DataFrame:
+    """The columns of `_instants` for each user and longer period."""
+    totals = [*_totals("staged"), *_totals("expiring"), F.sum("exports")]
+    names = (f"{prefix}{kind}" for kind in _KINDS for prefix in ("", "first_", "last_"))
+    return rows.groupBy("user_id", period).agg(*totals).toDF("user_id", period, *names, "exports")
+
+
+def _downloads_in(window: WindowSpec, kind: str) -> Column:
+    """The `count` of the downloads in a window, or null, and the times of the `first` and `last`."""
+    return F.struct(*(total.over(window).alias(name) for total, name in zip(_totals(kind), ("count", "first", "last"))))
+
+
+def _partial_period(rows: DataFrame, period: str, step: str) -> DataFrame:
+    """For each step with exports, as `in_<period>`: the period's downloads staged before it and expiring after it."""
+    earlier, later = (
+        Window.partitionBy("user_id", period).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc(step), F.desc(step))
     )
+    parts = F.array(_downloads_in(earlier, "staged"), _downloads_in(later, "expiring"))
+    return rows.withColumn(f"in_{period}", parts).where("exports > 0")
+
+
+def _whole_hours(seconds: DataFrame, within_hours: int) -> DataFrame:
+    """For each user and hour, the downloads in the `middle`: after the oldest hour and before this one."""
     # Counting in half hours lets the frame lie strictly between the two ends even when it is empty.
     between = Window.partitionBy("user_id").orderBy(2 * F.col("hour")).rangeBetween(1 - 2 * within_hours, -1)
-    return hours.select("user_id", "hour", _downloads_in(between, "staged", "first", "last").alias("middle"))
-
-
-def _with_partial_hours(instants: DataFrame) -> DataFrame:
-    """Add the downloads in the `newest` and the `oldest` hour of the time before each instant."""
-    in_hour = Window.partitionBy("user_id", "hour")
-    up_to_now = in_hour.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    from_now_on = in_hour.orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, 0)
-    return instants.withColumns(
-        {
-            "newest": _downloads_in(up_to_now, "staged", "staged_at", "staged_at"),
-            "oldest": _downloads_in(from_now_on, "expiring", "expiring_from", "expiring_from"),
-        }
-    )
+    return _rolled_up(seconds, "hour").select("user_id", "hour", _downloads_in(between, "staged").alias("middle"))
 
 
 def exports_after_staging(events: DataFrame, catalog: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -70,17 +75,24 @@ def exports_after_staging(events: DataFrame, catalog: DataFrame, within_hours: i
     relevant = events.where(F.isnotnull("timestamp") & (is_export | is_night_download))
     relevant = materialize(relevant.select(*columns, "action_type"))
     exports, downloads = relevant.where(is_export), on_sensitive_resources(relevant.where(~is_export), catalog)
-    instants = _instants(downloads, exports, minutes(60 * within_hours))
+    instants = materialize(_instants(downloads, exports, minutes(60 * within_hours)))
+    seconds = _rolled_up(instants, "second").withColumn("hour", F.expr("second div 3600"))
+    around_seconds = (
+        _partial_period(seconds, "hour", "second")
+        .join(_whole_hours(seconds, within_hours), ["user_id", "hour"])
+        .select("user_id", "second", "in_hour", "middle")
+    )
+    just_expiring = "struct(expiring AS count, first_expiring AS first, last_expiring AS last)"
     found = (
-        _with_partial_hours(instants)
-        .where("exports > 0")
-        .join(_whole_hours(instants, within_hours), ["user_id", "hour"])
+        _partial_period(instants, "second", "timestamp")
+        .join(around_seconds, ["user_id", "second"])
+        .withColumn("parts", F.expr(f"in_second || in_hour || array(middle, {just_expiring})"))
         .selectExpr(
             "user_id",
             "timestamp",
-            "oldest.count + middle.count + newest.count AS staged_downloads",
-            "least(oldest.first, middle.first, newest.first) AS first_staged_at",
-            "greatest(oldest.last, middle.last, newest.last) AS last_staged_at",
+            "aggregate(parts, 0L, (total, part) -> total + coalesce(part.count, 0)) AS staged_downloads",
+            "array_min(parts.first) AS first_staged_at",
+            "array_max(parts.last) AS last_staged_at",
         )
         .where("staged_downloads > 0")
     )
