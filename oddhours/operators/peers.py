@@ -2,12 +2,14 @@
 
 Each trial sorts users into buckets by MinHash. A crowded bucket is split by one more hash at a time
 (an LSH forest: Bawa, Condie and Ganesan, 2005), so a popular resource or a crowd of equal profiles
-cannot make a large one. Within a bucket, one matrix product finds each member's exact best match.
+cannot make a large one. Matrix products over blocks of a bucket find each seeker's exact best match.
 
 The depth of a user's bucket tells the chance that the trial missed a peer. Users without a match get
-further trials until that chance is small, so splitting costs time and not results.
+further trials until that chance is small for every one of them, so splitting costs time and not results.
 """
 
+import random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +23,8 @@ _MAX_DEPTH = 8
 _FIRST_TRIALS = 7
 _MOST_TRIALS_PER_WAVE = 28
 _MATRIX_COLUMNS = 4096
-_MATCH_SCHEMA = "trial int, member bigint, peer bigint, sizes bigint, shared bigint"
+_SIGNATURE_PARTS = 16
+_MATCH_SCHEMA = "member bigint, peer bigint, shared_resources bigint, similarity double"
 
 
 def _numbered(uses: DataFrame, name: str, number: str) -> DataFrame:
@@ -35,84 +38,83 @@ def _profiles(uses: DataFrame, users: DataFrame) -> DataFrame:
     return join_totals(uses, shared, ["resource_accessed"]).join(users, "user_id").select("member", "size", "resource")
 
 
-def _signatures(profiles: DataFrame, trials: range) -> DataFrame:
-    """Each member's MinHash `signature` in each trial, and the number of profile `rows` behind it."""
-    minima = ", ".join(f"min(xxhash64(trial, {depth}, resource))" for depth in range(_MAX_DEPTH))
+def _possible_members(profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Those who can have a peer: their resources are not mostly theirs alone, nor far more than anyone else's."""
+    members = profiles.groupBy("member", "size").agg(F.count("*").alias("rows"))
+    runner_up = members.orderBy(F.desc("rows")).limit(2).agg(F.min("rows")).scalar()
+    return members.where(F.least("rows", runner_up) / F.col("size") >= min_similarity).drop("size")
+
+
+def _signatures(profiles: DataFrame) -> DataFrame:
+    """Each member's MinHash `signature`, from which all trials draw their hashes."""
+    minima = ", ".join(f"min(xxhash64(part, {place}, resource))" for place in range(_MAX_DEPTH))
     return (
-        profiles.selectExpr("*", f"explode(sequence({trials[0]}, {trials[-1]})) AS trial")
-        .groupBy("member", "trial")
-        .agg(F.expr(f"array({minima}) AS signature"), F.count("*").alias("rows"))
+        profiles.selectExpr("*", f"explode(sequence(1, {_SIGNATURE_PARTS})) AS part")
+        .groupBy("member", "part")
+        .agg(F.expr(f"array({minima}) AS minima"))
+        .groupBy("member")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(part, minima))).minima) AS signature"))
     )
 
 
-def _buckets(signatures: DataFrame, bucket_users: int) -> DataFrame:
-    """Each member's shallowest uncrowded bucket in each trial, with totals over the bucket."""
-    choices = signatures.selectExpr("*", f"explode(sequence(1, {_MAX_DEPTH})) AS depth").selectExpr(
-        "* EXCEPT (signature)", "xxhash64(slice(signature, 1, depth)) AS bucket"
+def _buckets(members: DataFrame, trials: range, bucket_users: int, block_rows: int) -> DataFrame:
+    """Each member's shallowest uncrowded `bucket` in each trial, if anyone is searching there, and its `block` in it."""
+    draws = [random.Random(trial).sample(range(_SIGNATURE_PARTS * _MAX_DEPTH), _MAX_DEPTH) for trial in trials]
+    choices = (
+        members.selectExpr("*", f"posexplode(from_json('{draws}', 'array<array<int>>')) AS (trial, places)")
+        .selectExpr("member", "rows", "searching", "trial", "transform(places, place -> signature[place]) AS hashes")
+        .selectExpr("*", f"explode(sequence(1, {_MAX_DEPTH})) AS depth")
+        .selectExpr("* EXCEPT (hashes)", "xxhash64(trial, slice(hashes, 1, depth)) AS bucket")
     )
+    blocks = F.expr(f"least(ceil(greatest(count(*) / {bucket_users}, sum(rows) / {block_rows})), count(*)) AS blocks")
     fitting = (
-        choices.groupBy("trial", "depth", "bucket")
-        .agg(F.count("*").alias("members"), F.sum("rows").alias("bucket_rows"), F.bool_or("searching").alias("needed"))
+        choices.groupBy("depth", "bucket")
+        .agg(F.count("*").alias("members"), blocks, F.bool_or("searching").alias("needed"))
         .where(f"members <= {bucket_users} OR depth = {_MAX_DEPTH}")
     )
-    possible = join_totals(choices, fitting, ["trial", "depth", "bucket"])
-    # Users who agree on every hash are near-copies. Any random part of them holds peers for its members.
-    return (
-        top_per_group(possible, ["member", "trial"], [F.col("depth")], 1)
-        .withColumn("parts", F.expr(f"ceil(members / {bucket_users})"))
-        .withColumn("part", F.expr("pmod(xxhash64(trial, member), parts)"))
-    )
+    possible = join_totals(choices, fitting.where("needed"), ["depth", "bucket"])
+    shallowest = top_per_group(possible, ["member", "trial"], [F.col("depth")], 1)
+    return shallowest.withColumn("block", F.expr("pmod(xxhash64(bucket, member), blocks)"))
 
 
-def _overlaps(row_index: np.ndarray, column_index: np.ndarray) -> np.ndarray:
-    """For a 0/1 matrix given by its ones, the columns that each two different rows share."""
+def _overlaps(row_index: np.ndarray, column_index: np.ndarray, chosen_rows: np.ndarray) -> np.ndarray:
+    """For a 0/1 matrix given by its ones, the columns that each chosen row shares with every other row."""
     height, width = row_index.max() + 1, column_index.max() + 1
-    shared = np.zeros((height, height), np.int64)
+    shared = np.zeros((len(chosen_rows), height), np.int64)
     for start in range(0, width, _MATRIX_COLUMNS):
         chosen = (column_index >= start) & (column_index < start + _MATRIX_COLUMNS)
         matrix = np.zeros((height, min(_MATRIX_COLUMNS, width)), np.float32)
         matrix[row_index[chosen], column_index[chosen] - start] = 1
-        shared += (matrix @ matrix.T).astype(np.int64)
-    np.fill_diagonal(shared, 0)
+        shared += (matrix[chosen_rows] @ matrix.T).astype(np.int64)
+    shared[np.arange(len(chosen_rows)), chosen_rows] = 0
     return shared
 
 
-def _match_bucket(min_similarity: float, rows: pa.Table) -> pa.Table:
-    """Each member's best match in a bucket, or all partial overlaps if this is only one shard of it."""
+def _best_matches(rows: pa.Table) -> pa.Table:
+    """The best match of each searching member among the profiles of one or two blocks."""
     members, first_rows, member_index = np.unique(rows["member"], return_index=True, return_inverse=True)
-    sizes = rows["size"].to_numpy()[first_rows]
-    shared = _overlaps(member_index, np.unique(rows["resource"], return_inverse=True)[1])
-    if rows["shards"][0].as_py() > 1:
-        left, right = shared.nonzero()
-    else:
-        similarity = shared / (sizes[:, None] + sizes - shared)
-        left = np.flatnonzero(similarity.max(axis=1) >= min_similarity)
-        right = similarity.argmax(axis=1)[left]
+    sizes, seekers = rows["size"].to_numpy()[first_rows], np.flatnonzero(rows["searching"].to_numpy()[first_rows])
+    shared = _overlaps(member_index, np.unique(rows["resource"], return_inverse=True)[1], seekers)
+    similarity = shared / (sizes[seekers, None] + sizes - shared)
+    best = np.arange(len(seekers)), similarity.argmax(axis=1)
     return pa.table(
-        {
-            "trial": pa.repeat(rows["trial"][0], len(left)),
-            "member": members[left],
-            "peer": members[right],
-            "sizes": sizes[left] + sizes[right],
-            "shared": shared[left, right],
-        }
+        {"member": members[seekers], "peer": members[best[1]], "shared_resources": shared[best], "similarity": similarity[best]}
     )
 
 
-def _matches(profiles: DataFrame, buckets: DataFrame, min_similarity: float, shard_rows: int) -> DataFrame:
-    """The best peer that each member has `found` in any bucket. Very large profiles are sharded by resource."""
-    overlaps = (
-        buckets.where("needed AND members > 1")
-        .selectExpr("member", "trial", "bucket", "part", f"ceil(bucket_rows / {shard_rows} / parts) AS shards")
-        .join(profiles, "member")
-        .withColumn("shard", F.expr("pmod(xxhash64(resource), shards)"))
-        .groupBy("bucket", "trial", "part", "shard")
-        .applyInArrow(lambda rows: _match_bucket(min_similarity, rows), _MATCH_SCHEMA)
-    )
+def _matches(profiles: DataFrame, buckets: DataFrame, min_similarity: float, whole_buckets: bool) -> DataFrame:
+    """The best peer that each searching member has `found` in its own blocks, or in its whole buckets."""
+    meetings = buckets.where("members > 1").withColumn("other", F.col("block"))
+    if whole_buckets:
+        seekers = meetings.where("searching")
+        visitors = seekers.selectExpr("bucket", "block AS other").distinct()
+        hosts = meetings.where("NOT searching").drop("other").join(visitors, "bucket")
+        meetings = seekers.withColumn("other", F.expr("explode(sequence(0, blocks - 1))")).unionByName(hosts)
     peers = (
-        overlaps.groupBy("trial", "member", "peer", "sizes")
-        .agg(F.sum("shared").alias("shared_resources"))
-        .withColumn("similarity", F.expr("shared_resources / (sizes - shared_resources)"))
+        meetings.selectExpr("member", "searching", "bucket", "least(block, other) AS low", "greatest(block, other) AS high")
+        .join(profiles, "member")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(_best_matches, _MATCH_SCHEMA)
         .where(F.col("similarity") >= min_similarity)
     )
     best = top_per_group(peers, ["member"], best_first("similarity", "peer"), 1)
@@ -120,30 +122,27 @@ def _matches(profiles: DataFrame, buckets: DataFrame, min_similarity: float, sha
 
 
 def _search(
-    profiles: DataFrame, min_similarity: float, miss_rate: float, bucket_users: int, shard_rows: int
+    profiles: DataFrame, min_similarity: float, miss_rate: float, bucket_users: int, block_rows: int
 ) -> DataFrame:
-    """Run waves of trials until hardly anyone who may still have a peer is without one."""
-    # Someone whose resources are mostly theirs alone can have no peer.
-    members = (
-        profiles.groupBy("member", "size")
-        .count()
-        .where(F.col("count") / F.col("size") >= min_similarity)
-        .selectExpr("member", "NULL AS best", "1D AS miss", "true AS searching")
-    )
+    """Run waves of trials until everyone has a peer or is unlikely to have one.
+
+    A crowd of equal profiles finds its peers in any block. So the first wave stays within blocks, and only those
+    who are still searching after it go through all blocks of a bucket.
+    """
+    members = _possible_members(profiles, min_similarity).join(_signatures(profiles), "member")
+    members = materialize(members).selectExpr("*", "NULL AS best", "1D AS miss", "true AS searching")
     trials = range(_FIRST_TRIALS)
     while True:
-        signatures = materialize(_signatures(profiles, trials).join(members.select("member", "searching"), "member"))
-        buckets = materialize(_buckets(signatures, bucket_users))
-        meeting_chance = F.pow(min_similarity, "depth") / F.col("parts")
-        misses = buckets.groupBy("member").agg(F.product(1 - meeting_chance).alias("missed"))
+        buckets, whole_buckets = materialize(_buckets(members, trials, bucket_users, block_rows)), trials.start > 0
+        meeting_chance = F.pow(min_similarity, "depth") / (1 if whole_buckets else F.col("blocks"))
+        misses = buckets.where("searching").groupBy("member").agg(F.product(1 - meeting_chance).alias("missed"))
         members = materialize(
-            members.join(misses, "member")
-            .join(_matches(profiles, buckets, min_similarity, shard_rows), "member", "left")
-            .selectExpr("member", "coalesce(best, found) AS best", "miss * missed AS miss")
+            members.join(misses, "member", "left")
+            .join(_matches(profiles, buckets, min_similarity, whole_buckets), "member", "left")
+            .selectExpr("member", "rows", "signature", "coalesce(best, found) AS best", "miss * nvl(missed, 1) AS miss")
             .withColumn("searching", F.isnull("best") & (F.col("miss") > miss_rate))
         )
-        matched, searching = members.selectExpr("count(best)", "count_if(searching)").first()
-        if searching <= miss_rate * matched:
+        if members.where("searching").isEmpty():
             return members.where("best IS NOT NULL").select("member", "best.*")
         trials = range(trials.stop, trials.stop + min(trials.stop, _MOST_TRIALS_PER_WAVE))
 
@@ -153,18 +152,18 @@ def similar_peers(
     min_similarity: float = 0.5,
     miss_rate: float = 0.03,
     bucket_users: int = 1024,
-    shard_rows: int = 1_000_000,
+    block_rows: int = 1_000_000,
 ) -> DataFrame:
     """One peer per user whose set of resources has at least this Jaccard similarity to the user's.
 
     Reported overlaps are exact. About `miss_rate` of the users who have a peer may be left out. A task
-    holds about `bucket_users` users and `shard_rows` of their resources at most.
+    holds two blocks of whole profiles, each of about `bucket_users` users and `block_rows` resources at most.
     """
     pair = ["user_id", "resource_accessed"]
     uses = materialize(events.dropna(subset=pair).groupBy(pair).agg(F.min("log_id").alias("first_event")))
     users = materialize(_numbered(uses, "user_id", "member"))
     return (
-        _search(materialize(_profiles(uses, users)), min_similarity, miss_rate, bucket_users, shard_rows)
+        _search(materialize(_profiles(uses, users)), min_similarity, miss_rate, bucket_users, block_rows)
         .join(users, "member")
         .join(users.selectExpr("member AS peer", "user_id AS peer_user_id"), "peer")
         .select("user_id", "peer_user_id", "shared_resources", "similarity")

@@ -71,8 +71,8 @@ def test_peers_are_exact_and_few_are_missed(sample_events):
     check_peers(sample_events)
 
 
-def test_peers_are_exact_when_profiles_are_sharded(spark, awkward_dir):
-    check_peers(events_of(spark, awkward_dir), shard_rows=20)
+def test_peers_are_exact_when_buckets_are_cut_into_blocks(spark, awkward_dir):
+    check_peers(events_of(spark, awkward_dir), block_rows=20)
 
 
 def test_borderline_peers_are_found_in_crowded_buckets(spark):
