@@ -34,4 +34,4 @@ def cluster_users(events: DataFrame, count: int = 8) -> DataFrame:
         f"({x} - {scale.mean}D) / {scale.spread}D" if scale.spread else "0" for x, scale in zip(measures, scales)
     ]
     points = patterns.withColumn("features", feature_vector(standardised))
-    return with_clusters(points, count, max_steps=30).drop("features")
+    return with_clusters(points, count).drop("features")

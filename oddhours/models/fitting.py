@@ -1,4 +1,4 @@
-"""MLlib fits that also cope with too little data."""
+"""MLlib fits that run until they reach their tolerance, and that also cope with too little data."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,6 +9,8 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NO_STEP_LIMIT = 2**31 - 1
+
 
 def feature_vector(values: Sequence[str]) -> Column:
     """A `features` column made of SQL expressions, with 0 for a null."""
@@ -26,7 +28,7 @@ def fit_classifier(
     count, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, count):
         return lambda rows: rows.withColumn("probability", F.lit((positives + 1) / (count + 2)))
-    learner = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4, probabilityCol="chances")
+    learner = LogisticRegression(regParam=penalty, maxIter=_NO_STEP_LIMIT, tol=1e-4, probabilityCol="chances")
     if rising:
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0] * len(features)))
     model = learner.fit(examples.withColumn("features", feature_vector(features)))
@@ -39,10 +41,10 @@ def fit_classifier(
     return predict
 
 
-def with_clusters(points: DataFrame, count: int, max_steps: int, seed: int = 1) -> DataFrame:
+def with_clusters(points: DataFrame, count: int, seed: int = 1) -> DataFrame:
     """Add each row's k-means `cluster`, from 0 to `count` - 1, by its `features`."""
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
     # The block solver fails when there are fewer distinct points than clusters.
-    learner = KMeans(k=count, seed=seed, maxIter=max_steps, tol=0.01, solver="row", predictionCol="cluster")
+    learner = KMeans(k=count, seed=seed, maxIter=_NO_STEP_LIMIT, tol=0.01, solver="row", predictionCol="cluster")
     return learner.fit(points).transform(points)

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from oddhours.functions.labels import is_action
@@ -41,30 +41,51 @@ def user_needs(events: DataFrame, catalog: DataFrame, min_weeks: int) -> DataFra
     return usage.selectExpr("user_id", f"{regular}.category AS needs")
 
 
-def choose_roles(needs: DataFrame, max_roles: int, candidates: int = 200) -> list[list[str]]:
-    """Greedily pick the bundles of categories that save most single grants.
+def _demand(patterns: DataFrame, bundle: list[str]) -> list[Row]:
+    """Among those who need a whole bundle: how many `users` need each `category`, and for how many it is `unmet`."""
+    holders = patterns.where(F.size(_held([bundle])) > 0).withColumn("category", F.explode("needs"))
+    unmet = F.expr("sum(IF(array_contains(unmet, category), users, 0)) AS unmet")
+    return sorted(holders.groupBy("category").agg(F.sum("users").alias("users"), unmet).collect())
 
-    Candidates are the commonest sets of needs, and what is left of them after the roles chosen so far.
-    Each is weighed against all users.
+
+def _grow(patterns: DataFrame, seed: str) -> list[str] | None:
+    """The bundle that saves most grants on the way from one category to ever larger ones, if any saves some.
+
+    A role replaces its members' single grants, and costs one assignment per member and one grant per category.
+    Categories that all its members need join at once; otherwise the one that promises most is tried next.
+    """
+    best, best_saving, bundle = None, 0, [seed]
+    while True:
+        demand = _demand(patterns, bundle)
+        members = max(row.users for row in demand)
+        shared = [row for row in demand if row.users == members and (row.unmet or row.category in bundle)]
+        others = [row for row in demand if row.users < members and row.unmet]
+        bundle, replaced = [row.category for row in shared], sum(row.unmet for row in shared)
+        if replaced - members - len(bundle) > best_saving:
+            best, best_saving = bundle, replaced - members - len(bundle)
+        most_members = max((row.users for row in others), default=0)
+        if sum(min(row.unmet, most_members) for row in demand) - len(bundle) <= best_saving:
+            return best
+        bundle = [*bundle, max(others, key=lambda row: row.users * (replaced / members - 1) + row.unmet).category]
+
+
+def choose_roles(needs: DataFrame, max_roles: int) -> list[list[str]]:
+    """Greedily grow the bundles of categories that save most single grants, each from the most unmet category.
+
+    Every step is an aggregate over all users' needs, and returns one row per category of the catalog.
     """
     patterns = materialize(needs.groupBy("needs").agg(F.count("*").alias("users")))
-    commonest = [set(row.needs) for row in patterns.orderBy(F.desc("users"), "needs").take(candidates)]
-    roles: list[list[str]] = []
+    roles, barren = [], set()
     while len(roles) < max_roles:
-        leftovers = (wanted.difference(*(role for role in roles if wanted.issuperset(role))) for wanted in commonest)
-        bundles = sorted({tuple(sorted(bundle)) for bundle in (*commonest, *leftovers) if len(bundle) > 1})
-        best = (
-            patterns.withColumn("unmet", _unmet(roles))
-            .withColumn("grants", F.explode(_held(bundles)))
-            .groupBy("grants")
-            .agg(F.expr("sum(users * (size(array_intersect(grants, unmet)) - 1)) - size(grants) AS saving"))
-            .where("saving > 0")
-            .orderBy(F.desc("saving"), "grants")
-            .first()
-        )
-        if best is None:
+        open_patterns = patterns.withColumn("unmet", _unmet(roles))
+        seeds = sorted(_demand(open_patterns, []), key=lambda row: -row.unmet)
+        for seed in (row.category for row in seeds if row.unmet and row.category not in barren):
+            if role := _grow(open_patterns, seed):
+                roles.append(role)
+                break
+            barren.add(seed)
+        else:
             break
-        roles.append(best.grants)
     return roles
 
 

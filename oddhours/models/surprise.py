@@ -28,7 +28,7 @@ def peer_groups(uses: DataFrame, count: int) -> DataFrame:
     points = Normalizer(inputCol="profile", outputCol="features").transform(
         profiles.withColumn("profile", array_to_vector("profile"))
     )
-    return with_clusters(points, count, max_steps=10).selectExpr("user_id", "cluster AS peer_group")
+    return with_clusters(points, count).selectExpr("user_id", "cluster AS peer_group")
 
 
 def rank_first_accesses(
