@@ -1,10 +1,12 @@
-"""Top-k selections."""
+"""Top-k selections, and numbering rows in order."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddhours.sources.scratch import materialize
+
 
 def best_first(score: str, *tie_breakers: str) -> list[Column]:
     """Descending score, then each tie-breaker ascending; nulls last throughout."""
@@ -24,3 +26,16 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def with_positions(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows, numbered from 1 in a leading `position` column.
+
+    Tasks number their own ranges of the sorted rows, so only one row per range is ever put in a single order.
+    """
+    ranged = materialize(
+        rows.orderBy(*order).selectExpr("struct(*) AS row", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+    )
+    parts = ranged.groupBy("part").agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
+    shifts = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("last_serial")).alias("shift"))
+    return ranged.join(shifts, "part").selectExpr("serial + shift AS position", "row.*")

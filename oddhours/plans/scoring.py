@@ -7,6 +7,7 @@ from oddhours.operators import views
 from oddhours.operators.activity import feed_events, scorable_days
 from oddhours.operators.alerts import OBSERVATION_DAYS
 from oddhours.operators.baseline import active_day_baseline, calendar_baseline
+from oddhours.operators.circular_hours import circular_shifts
 from oddhours.operators.scoring import report_scores, score_events, with_signal_points
 from oddhours.operators.trusted_baseline import score_against_trusted_days
 from oddhours.plans.common import daily_of, events_of, scores_of
@@ -100,3 +101,8 @@ def composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def threat_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score with only its tier: the narrow feed for a case-management tool."""
     return scores_of(spark, data_dir).select(*DAY_KEYS, "threat_score", "threat_tier")
+
+
+def circular_time_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shift in working hours on a 24-hour circle, which is fair to those who work across midnight."""
+    return circular_shifts(events_of(spark, data_dir))
