@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddhours.config import DEFAULT_CONFIG, ScoringConfig
-from oddhours.jobs.csv_load import ORIGIN, load_lines, traced_event_table
+from oddhours.jobs.csv_load import ledger, load_lines
 from oddhours.jobs.event_log import event_table, score_table
 from oddhours.jobs.publish import export_scores, verify
-from oddhours.operators.csv_rules import is_skipped
+from oddhours.operators.csv_rules import LINE_KEYS, is_skipped, with_digest
 from oddhours.operators.scoring import score_events
-from oddhours.sources.table import Table
 
 
 class IncompleteLoad(RuntimeError):
@@ -17,16 +16,16 @@ class IncompleteLoad(RuntimeError):
 
 
 def check_load(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> None:
-    """Raise `IncompleteLoad` unless every line was skipped, loaded or rejected, and only one of these."""
-    due = lines.where(~is_skipped()).select(*ORIGIN, F.lit(1).alias("due"), F.lit(0).alias("found"))
-    found = loaded.select(ORIGIN).union(rejected.select(ORIGIN)).select("*", F.lit(0), F.lit(1))
-    balance = due.union(found).groupBy(ORIGIN).agg(F.sum("due").alias("due"), F.sum("found").alias("found"))
+    """Raise `IncompleteLoad` unless every line was skipped, `loaded` by the ledger or rejected, and only one of these."""
+    due = with_digest(lines.where(~is_skipped())).select(*LINE_KEYS, F.lit(1).alias("due"), F.lit(0).alias("found"))
+    found = loaded.select(LINE_KEYS).union(with_digest(rejected).select(LINE_KEYS)).select("*", F.lit(0), F.lit(1))
+    balance = due.union(found).groupBy(LINE_KEYS).agg(F.sum("due").alias("due"), F.sum("found").alias("found"))
     faults = balance.where("due > 0 AND found != due").count()
     if faults:
         raise IncompleteLoad(f"{faults} input lines are missing from the load or are in it twice")
 
 
-def run_analysis(lines: DataFrame, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> Table:
+def run_analysis(lines: DataFrame, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Load, check, score, verify and export into a folder, and return the extract.
 
     Every stage takes effect whole or not at all, and can be repeated. After a stop, run it again: lines
@@ -34,7 +33,7 @@ def run_analysis(lines: DataFrame, folder: str, config: ScoringConfig = DEFAULT_
     """
     spark = lines.sparkSession
     rejected = load_lines(lines, folder)
-    check_load(lines, traced_event_table(spark, folder).read(), rejected.read())
+    check_load(lines, ledger(spark, folder).where("outcome = 'accepted'"), rejected.read())
 
     log, scores = event_table(spark, folder), score_table(spark, folder)
     events, source = log.read(), [log.fingerprint(), repr(config)]

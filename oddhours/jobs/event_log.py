@@ -11,6 +11,8 @@ from oddhours.schemas import DAILY, DAY_KEYS, EVENTS, SCORES
 from oddhours.sources.scratch import materialize
 from oddhours.sources.table import Table, dates_in
 
+_ID_RANGES = 16
+
 
 class KeyViolation(ValueError):
     """Events break the log's key rules."""
@@ -21,6 +23,14 @@ def event_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/events", EVENTS, "date")
 
 
+def stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a folder's log. A folder without one is an error, since a mistyped path would look like a quiet log."""
+    log = event_table(spark, folder)
+    if not log.exists():
+        raise FileNotFoundError(f"no table at {log.path}")
+    return log.read()
+
+
 def daily_table(spark: SparkSession, folder: str) -> Table:
     """The daily rows kept in a folder."""
     return Table(spark, f"{folder}/daily", DAILY, "date")
@@ -39,10 +49,18 @@ def quarantine(rows: DataFrame, folder: str, name: str, keys: list[str]) -> Tabl
 
 
 def possible_holders(log: Table, incoming: DataFrame) -> DataFrame:
-    """The stored rows within the incoming range of `log_id`. Ids follow arrival, so most files are skipped."""
+    """The stored rows within a few ranges that cover the incoming `log_id`s, a stray id having its own.
+
+    Ids follow arrival, so most files are skipped.
+    """
     if not log.exists():
         return log.read()
-    return log.read().where(F.col("log_id").between(*incoming.selectExpr("min(log_id)", "max(log_id)").first()))
+    least, greatest = incoming.selectExpr("min(log_id)", "max(log_id)").first()
+    if least is None:
+        return log.read().limit(0)
+    stretch = F.expr(f"log_id div {(greatest - least) // _ID_RANGES + 1}")
+    ranges = incoming.groupBy(stretch).agg(F.min("log_id"), F.max("log_id")).dropna().collect()
+    return log.read().where(" OR ".join(f"log_id >= {low} AND log_id <= {high}" for _, low, high in ranges))
 
 
 def create_event_log(events: DataFrame, folder: str) -> Table:
@@ -59,6 +77,13 @@ def create_event_log(events: DataFrame, folder: str) -> Table:
     return log
 
 
+def unstored_events(feed: DataFrame, folder: str) -> DataFrame:
+    """The delivered events that the folder's log lacks. Those without a user are quarantined instead."""
+    quarantine(feed_events(feed.where("user_id IS NULL")), folder, "feed", ["log_id"])
+    delivered = unlabelled(feed_events(feed.where("user_id IS NOT NULL")))
+    return delivered.join(possible_holders(event_table(feed.sparkSession, folder), feed), "log_id", "left_anti")
+
+
 def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
     """Add a batch of deliveries to the folder's log, and bring its daily table up to date.
 
@@ -68,9 +93,7 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
     log, daily = event_table(feed.sparkSession, folder), daily_table(feed.sparkSession, folder)
     if not daily.exists():
         raise ValueError(f"{folder} has no daily table to update; score its log first")
-    quarantine(feed_events(feed.where("user_id IS NULL")), folder, "feed", ["log_id"])
-    delivered = unlabelled(feed_events(feed.where("user_id IS NOT NULL")))
-    added = materialize(delivered.join(possible_holders(log, feed), "log_id", "left_anti"))
+    added = materialize(unstored_events(feed, folder))
     days = added.groupBy(*DAY_KEYS).agg(F.count("*").alias("added_events"))
     # Distinct counts cannot be added to, so a day that gains events is rolled up again in full.
     same_days = join_with_nulls(log.read(dates_in(added)), days, DAY_KEYS, "left_semi")
@@ -86,5 +109,5 @@ def merge_corrections(journal: DataFrame, folder: str) -> Table:
     log = event_table(journal.sparkSession, folder)
     quarantine(invalid_changes(journal), folder, "corrections", ["change_id"])
     changes = materialize(final_changes(journal))
-    log.merge(upserted_events(changes), replacing=changes.select("log_id"))
+    log.merge(upserted_events(changes), replacing=changes.select("log_id"), among=possible_holders(log, changes))
     return log

@@ -1,16 +1,17 @@
-"""What leaves the system: CSV extracts, verification reports and dashboard datasets."""
+"""What leaves the system: CSV extracts, reports, dashboard datasets and incidents, each at a fixed path."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.operators import dashboard, verification
+from oddhours.operators import dashboard, incidents, verification
 from oddhours.operators.ranking import best_first
+from oddhours.operators.scoring import report_scores
 from oddhours.schemas import EVENTS, SCORE_EXTRACT
 from oddhours.session import side_by_side
+from oddhours.sources.published import publish
 from oddhours.sources.scratch import materialize
-from oddhours.sources.table import Table, store
 
 # The column that each dashboard chart plots.
 DASHBOARD_MEASURES = {
@@ -23,21 +24,25 @@ DASHBOARD_MEASURES = {
 }
 
 
-def _store_all(datasets: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def publish_all(datasets: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace `<folder>/<name>` for each named dataset, and read them back."""
     spark = next(iter(datasets.values())).sparkSession
-    tables = side_by_side(spark, *(partial(store, rows, f"{folder}/{name}") for name, rows in datasets.items()))
-    return {name: table.read() for name, table in zip(datasets, tables)}
+    written = side_by_side(spark, *(partial(publish, rows, f"{folder}/{name}") for name, rows in datasets.items()))
+    return dict(zip(datasets, written))
 
 
-def export_scores(scores: DataFrame, folder: str) -> Table:
-    """Replace the folder's CSV score extract. Its files, taken in name order, run from the top score down."""
+def export_scores(scores: DataFrame, folder: str) -> DataFrame:
+    """Replace `<folder>/score_extract`. Its CSV files, taken in name order, run from the top score down.
+
+    A sort reads its input twice, so the scores should come from a table.
+    """
     ordered = scores.selectExpr(*SCORE_EXTRACT.names).orderBy(best_first("threat_score", "user_id", "date"))
-    return store(ordered, f"{folder}/score_extract", file_format="csv")
+    return publish(ordered, f"{folder}/score_extract", "csv")
 
 
-def export_events(events: DataFrame, folder: str) -> Table:
-    """Replace the folder's CSV extract of the raw log."""
-    return store(events.selectExpr(*EVENTS.names), f"{folder}/log_extract", file_format="csv")
+def export_events(events: DataFrame, folder: str) -> DataFrame:
+    """Replace `<folder>/log_extract`, the raw log as CSV files."""
+    return publish(events.selectExpr(*EVENTS.names), f"{folder}/log_extract", "csv")
 
 
 def verify(events: DataFrame, scores: DataFrame, folder: str) -> DataFrame:
@@ -53,18 +58,18 @@ def verify(events: DataFrame, scores: DataFrame, folder: str) -> DataFrame:
         "population_separation": verification.group_separation(scores),
         "weekly_escalation": verification.weekly_means(scores),
     }
-    written = _store_all(reports, f"{folder}/reports")
-    return store(verification.verdicts(*written.values()), f"{folder}/reports/verdicts").read()
+    written = publish_all(reports, f"{folder}/reports")
+    return publish(verification.verdicts(*written.values()), f"{folder}/reports/verdicts")
 
 
-def refresh_dashboard(log_extract: Table, score_extract: Table, folder: str) -> DataFrame:
+def refresh_dashboard(log_extract: DataFrame, score_extract: DataFrame, folder: str) -> DataFrame:
     """Replace the six datasets under `<folder>/dashboard`, and return each one's size and control total."""
     # Five datasets read the scores, and CSV is slow to parse.
     needed = ("user_id", "employee_name", "date", "is_insider_threat", "threat_score")
-    scores = materialize(score_extract.read().select(*needed, "off_hours_events", "downloads", "exports"))
+    scores = materialize(score_extract.select(*needed, "off_hours_events", "downloads", "exports"))
     datasets = {
         "score_timeline": dashboard.timeline(scores),
-        "access_heatmap": dashboard.heatmap(log_extract.read()),
+        "access_heatmap": dashboard.heatmap(log_extract),
         "off_hours_totals": dashboard.off_hours_by_person(scores),
         "exfil_totals": dashboard.exfil_by_person(scores),
         "tier_distribution": dashboard.workforce_by_tier(scores),
@@ -76,6 +81,13 @@ def refresh_dashboard(log_extract: Table, score_extract: Table, folder: str) ->
             F.count("*").alias("row_count"),
             F.expr(f"round(coalesce(sum({DASHBOARD_MEASURES[name]}), 0D), 6) AS measure_total"),
         )
-        for name, rows in _store_all(datasets, f"{folder}/dashboard").items()
+        for name, rows in publish_all(datasets, f"{folder}/dashboard").items()
     )
     return reduce(lambda summary, more: summary.union(more), totals)
+
+
+def publish_incidents(events: DataFrame, catalog: DataFrame, sites: DataFrame, folder: str) -> DataFrame:
+    """Replace `<folder>/incident_findings` and `<folder>/incidents`, and return the incidents."""
+    findings = incidents.with_incidents(materialize(incidents.all_findings(events, catalog, sites)))
+    findings = publish(findings, f"{folder}/incident_findings")
+    return publish(incidents.summarise_incidents(findings, report_scores(events)), f"{folder}/incidents")

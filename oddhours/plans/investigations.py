@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.jobs.archive import archive_evidence
+from oddhours.jobs.publish import publish_incidents
 from oddhours.operators import access, graph, movement, sessions, staging
 from oddhours.operators.peers import similar_peers
+from oddhours.operators.role_periods import role_periods
 from oddhours.operators.scoring import critical_users, report_scores
 from oddhours.plans.common import events_of
 from oddhours.sources.inputs import read_input
@@ -85,3 +87,15 @@ def evidence_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preserve all events of CRITICAL users, and return the manifest that shows any later change."""
     events = events_of(spark, data_dir)
     return archive_evidence(events, critical_users(report_scores(events)), scratch_folder(spark, "evidence"))
+
+
+def incident_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of five event-level detections, merged into one incident per user and episode."""
+    catalog, sites = (read_input(spark, data_dir, name) for name in ("resource_catalog", "site_locations"))
+    return publish_incidents(events_of(spark, data_dir), catalog, sites, scratch_folder(spark, "incidents"))
+
+
+def role_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user held which role, and how often they still used the access of the role before."""
+    catalog, grants = (read_input(spark, data_dir, name) for name in ("resource_catalog", "role_grants"))
+    return role_periods(events_of(spark, data_dir), catalog, grants)

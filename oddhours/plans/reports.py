@@ -6,8 +6,9 @@ from oddhours.jobs import publish
 from oddhours.operators import dashboard, estimates, verification
 from oddhours.operators.scoring import report_scores, score_events
 from oddhours.plans.common import events_of, scores_of
+from oddhours.schemas import SCORE_EXTRACT
 from oddhours.session import side_by_side
-from oddhours.sources.scratch import scratch_folder
+from oddhours.sources.scratch import materialize, scratch_folder
 from oddhours.sources.table import store
 
 
@@ -42,10 +43,13 @@ def verification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.verify(events, report_scores(events), scratch_folder(spark, "verification"))
 
 
+def _extract_rows(events: DataFrame) -> DataFrame:
+    return materialize(score_events(events).select(SCORE_EXTRACT.names))
+
+
 def score_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted CSV score extract for the dashboard, and read it back with its types."""
-    scores = score_events(events_of(spark, data_dir))
-    return publish.export_scores(scores, scratch_folder(spark, "export")).read()
+    return publish.export_scores(_extract_rows(events_of(spark, data_dir)), scratch_folder(spark, "export"))
 
 
 def score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     log_extract, score_extract = side_by_side(
         spark,
         lambda: publish.export_events(events, folder),
-        lambda: publish.export_scores(score_events(events), folder),
+        lambda: publish.export_scores(_extract_rows(events), folder),
     )
     return publish.refresh_dashboard(log_extract, score_extract, folder)
 

@@ -36,14 +36,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (storage, location), (_, target) = locate(spark, path), locate(spark, new_path)
+    if storage.exists(target) or not storage.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all, unless someone else has created it."""
-    storage, location = locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = storage.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    storage, location = locate(spark, draft)
+    stream = storage.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if storage.exists(location) or not storage.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)

@@ -1,5 +1,7 @@
 """The input tables, read from a folder that holds one `<name>.parquet` file or directory for each."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours import schemas
@@ -17,7 +19,21 @@ INPUT_SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class StoredInputs:
+    """Stands in for a folder of input tables: a store's events as `access_logs`, and the others from `data_dir`."""
+
+    events: DataFrame
+    data_dir: str | None = None
+
+
+def read_input(spark: SparkSession, data_dir: str | StoredInputs, name: str) -> DataFrame:
     """One input table with its declared schema, so that no job is spent on inferring it."""
+    if isinstance(data_dir, StoredInputs):
+        if name == "access_logs":
+            return data_dir.events
+        if not data_dir.data_dir:
+            raise ValueError(f"this query also needs a folder with the table {name}")
+        data_dir = data_dir.data_dir
     schema = INPUT_SCHEMAS[name]
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").selectExpr(*schema.names)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddhours.operators.joins import join_with_nulls
-from oddhours.sources import csv_dialect, files
+from oddhours.sources import files
 
 Day = date | None
 
@@ -39,7 +39,7 @@ def _date_of(folder: str) -> Day:
 
 @dataclass(frozen=True)
 class Table:
-    """Parquet or CSV files under `path`, with one folder per value of the date column `dated_by`, if any.
+    """Parquet files under `path`, with one folder per value of the date column `dated_by`, if any.
 
     Every write takes keyword `marks`: small facts, such as the last batch written, that are saved in the
     same step as the rows and kept until they are set again.
@@ -49,7 +49,6 @@ class Table:
     path: str
     schema: StructType
     dated_by: str | None = None
-    file_format: str = "parquet"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -57,7 +56,7 @@ class Table:
         manifest = cls(spark, path, StructType())._manifest()
         if not manifest["number"]:
             raise FileNotFoundError(f"no table at {path}")
-        return cls(spark, path, StructType.fromJson(manifest["schema"]), manifest["dated_by"], manifest["format"])
+        return cls(spark, path, StructType.fromJson(manifest["schema"]), manifest["dated_by"])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -96,12 +95,10 @@ class Table:
         folders = self.folders(dates)
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        reader = self.spark.read.schema(self.schema)
         if self.dated_by:
             reader = reader.option("basePath", self.path)
-        if self.file_format == "csv":
-            reader = reader.options(**csv_dialect.read_options())
-        return reader.load(folders).selectExpr(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, **marks) -> None:
         """Add rows."""
@@ -120,13 +117,15 @@ class Table:
         replaced = set(dates)
         self._write(rows, marks, keep=lambda folder: _date_of(folder) not in replaced)
 
-    def merge(self, rows: DataFrame, replacing: DataFrame) -> None:
+    def merge(self, rows: DataFrame, replacing: DataFrame, among: DataFrame | None = None) -> None:
         """Drop the stored rows that match a row of `replacing` in all its columns, and add `rows`.
 
-        Only the dates concerned are rewritten. Both arguments are evaluated more than once.
+        Only the dates concerned are rewritten. `among` may name the stored rows that can match, to save a
+        scan of the others. The arguments are evaluated more than once.
         """
         keys, day = replacing.columns, self.dated_by
-        dropped = replacing if day in keys else join_with_nulls(self.read(), replacing, keys, "left_semi")
+        among = self.read() if among is None and day not in keys else among
+        dropped = replacing if day in keys else join_with_nulls(among, replacing, keys, "left_semi")
         dates = dates_in(dropped.select(day).union(rows.select(day)), day)
         if dates:
             kept = join_with_nulls(self.read(dates), replacing, keys, "left_anti")
@@ -170,22 +169,19 @@ class Table:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         # Rebalancing gives a small date one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.dated_by).write if self.dated_by else rows.write
-        if self.file_format == "csv":
-            writer = writer.options(**csv_dialect.WRITE_OPTIONS)
-        writer.save(f"{self.path}/{version}", self.file_format, partitionBy=self.dated_by)
+        writer.parquet(f"{self.path}/{version}", partitionBy=self.dated_by)
         manifest = {
             "number": number,
             "schema": self.schema.jsonValue(),
             "dated_by": self.dated_by,
-            "format": self.file_format,
             "folders": [*filter(keep, before["folders"]), *self._folders_of(version)],
             "marks": before["marks"] | marks,
         }
         files.write_text(self.spark, self._manifest_path(number), json.dumps(manifest))
 
 
-def store(rows: DataFrame, path: str, dated_by: str | None = None, file_format: str = "parquet") -> Table:
+def store(rows: DataFrame, path: str, dated_by: str | None = None) -> Table:
     """Make rows the content of the table at a path, whether or not it exists."""
-    table = Table(rows.sparkSession, path, rows.schema.toNullable(), dated_by, file_format)
+    table = Table(rows.sparkSession, path, rows.schema.toNullable(), dated_by)
     table.replace(rows)
     return table

@@ -1,13 +1,21 @@
 """Boundary cases of the event-level operators, worked by hand."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oddhours.operators import movement, sessions, staging
+from oddhours.operators.circular_hours import circular_shifts
+from oddhours.operators.role_periods import role_periods
+from oddhours.operators.timeline import PIECE_KEYS, with_pieces
+from oddhours.plans.catalog import named_queries
 from oddhours.plans.common import events_of
 from oddhours.schemas import EVENTS, RESOURCE_CATALOG, SITE_LOCATIONS
-from tests.support import assert_same, at, event, frame
+from oddhours.sources.inputs import read_input
+from tests.support import assert_same, at, event, expected, frame, write_inputs
 
 
 @pytest.mark.parametrize("rows_per_piece", [1, 2, 50])
@@ -70,3 +78,40 @@ def test_staging_reaches_back_exactly_its_period(spark, hours):
     catalog = frame(spark, [{"resource_accessed": "wiki", "is_sensitive": True}] * 2, RESOURCE_CATALOG)
     [export] = staging.exports_after_staging(frame(spark, events, EVENTS), catalog, hours).collect()
     assert export[-3:] == (3, times[1], times[3])
+
+
+@pytest.fixture(scope="module")
+def hot_hour_dir(tmp_path_factory) -> str:
+    """Of 6,000 events, a third fall into twenty seconds of one account's hour."""
+    draw = random.Random(0)
+    times = [("robot", at(1, 3, draw.randrange(0, 60, 3), draw.randrange(10**6))) for _ in range(2000)]
+    times += [(draw.choice(["robot", *"abcdefg"]), at(0, 0, draw.randrange(3000), draw.randrange(3))) for _ in range(4000)]
+    choices = {"location": "NS", "action_type": ["DOWNLOAD", "EXPORT"], "session_duration_min": [1, 3, 90], "role": "xxy"}
+    events = [event(time, user, **{name: draw.choice(values) for name, values in choices.items()}) for user, time in times]
+    return write_inputs(
+        tmp_path_factory.mktemp("hot-hour"),
+        access_logs=events,
+        resource_catalog=[{"resource_accessed": "wiki", "category": "notes", "is_sensitive": True}],
+        role_grants=[{"role": "x", "category": "notes"}],
+    )
+
+
+@pytest.mark.parametrize("name", ["concurrent_sessions", "staged_exports"])
+def test_a_hot_hour_is_swept_second_by_second(spark, hot_hour_dir, name):
+    found = named_queries()[name](spark, hot_hour_dir)
+    assert_same(found, expected(hot_hour_dir, name))
+    windows = re.findall(r"windowspecdefinition\(([^)]*timestamp#)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert windows and all("second#" in window for window in windows)
+
+
+def test_a_hot_account_is_cut_into_bounded_pieces_that_role_periods_run_across(spark, hot_hour_dir):
+    events, *tables = (read_input(spark, hot_hour_dir, name) for name in ("access_logs", "resource_catalog", "role_grants"))
+    assert with_pieces(events, 60).groupBy(PIECE_KEYS).count().agg(F.max("count")).first()[0] <= 60
+    assert_same(role_periods(events, *tables, rows_per_piece=60), expected(hot_hour_dir, "role_history"))
+
+
+def test_hours_around_midnight_average_to_midnight_and_opposite_ones_to_nothing(spark):
+    hours = [(23, 1), (22, 22), (1, 1), (6, 18)]
+    events = frame(spark, [event(at(day, hour)) for day, pair in enumerate(hours) for hour in pair], EVENTS)
+    shifts = circular_shifts(events).orderBy("date").select("circular_hour", "shift_hours", "circular_shift_score")
+    assert shifts.collect() == [(22, 2, 0), (1, 2, 1.41), (None, None, 5)]

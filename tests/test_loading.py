@@ -4,9 +4,9 @@ import pytest
 
 from oddhours.jobs import csv_load
 from oddhours.jobs.analysis import IncompleteLoad, check_load, run_analysis
-from oddhours.jobs.event_log import KeyViolation, create_event_log, event_table
-from oddhours.operators.csv_rules import HEADER, REJECTIONS, parse_lines
-from oddhours.schemas import CSV_LINES, EVENTS
+from oddhours.jobs.event_log import KeyViolation, create_event_log, event_table, merge_corrections, possible_holders
+from oddhours.operators.csv_rules import HEADER, REJECTIONS, parse_lines, with_digest
+from oddhours.schemas import CORRECTIONS, CSV_LINES, EVENTS
 from oddhours.sources.inputs import read_input
 from oddhours.sources.table import Table
 from tests.support import Stopped, assert_same, at, event, expected, frame, records
@@ -93,7 +93,7 @@ def test_creating_an_existing_log_leaves_it_untouched(spark, folder):
 
 def test_the_load_check_notices_lost_and_doubled_lines(spark):
     lines = file_of(spark, HEADER, line(), "broken")
-    loaded, rejected = lines.where("line_id = 2"), lines.where("line_id = 3")
+    loaded, rejected = with_digest(lines.where("line_id = 2")), lines.where("line_id = 3")
     check_load(lines, loaded, rejected)
     for wrong in (rejected.limit(0), lines.where("line_id > 1")):
         with pytest.raises(IncompleteLoad):
@@ -106,10 +106,54 @@ def test_the_analysis_resumes_after_a_stop_at_every_stage(spark, awkward_dir, fo
         stop_before(stage)
         with pytest.raises(Stopped):
             run_analysis(lines, folder)
-    assert_same(run_analysis(lines, folder).read(), expected(awkward_dir, "csv_to_score_export"))
+    assert_same(run_analysis(lines, folder), expected(awkward_dir, "csv_to_score_export"))
     assert_same(event_table(spark, folder).read(), expected(awkward_dir, "csv_ingest"))
     judged = records(expected(awkward_dir, "judged_lines"))
     quarantined = Table.open(spark, f"{folder}/quarantine/lines").read().select("line_id", "reason").collect()
     assert sorted(quarantined) == sorted((r["line_id"], r["outcome"]) for r in judged if r["outcome"] in REJECTIONS)
-    profile = Table.open(spark, f"{folder}/reports/log_profile").read().first()
+    profile = spark.read.parquet(f"{folder}/reports/log_profile").first()
     assert profile.total_logs == sum(row["outcome"] == "accepted" for row in judged)
+
+
+def test_loading_again_after_a_correction_changes_neither_log_nor_quarantine(spark, folder):
+    lines = file_of(spark, line(), line(role="twin"), line(log_id="2"), line(log_id="3"), "broken")
+    rejected = csv_load.load_lines(lines, folder).read().toArrow()
+    changes = [{"change_type": "DELETE", "log_id": 1}, {"change_type": "UPSERT", "log_id": 2, "user_id": "bo"}]
+    journal = frame(spark, [{"change_id": n, "changed_at": at()} | change for n, change in enumerate(changes)], CORRECTIONS)
+    log = merge_corrections(journal, folder)
+    assert_same(csv_load.load_lines(lines, folder).read(), rejected)
+    assert sorted(log.read().select("log_id", "user_id").collect()) == [(2, "bo"), (3, "ada")]
+
+
+def test_every_line_of_a_reused_file_name_is_accounted_for(spark, folder):
+    csv_load.load_lines(file_of(spark, line(), "broken"), folder)
+    rejected = csv_load.load_lines(file_of(spark, line(role="other"), "also broken", line(log_id="2")), folder)
+    assert sorted(row.line for row in rejected.read().collect()) == [line(role="other"), "also broken", "broken"]
+    assert event_table(spark, folder).read().count() == 2
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_an_ordinary_export_keeps_its_values_and_sets_bad_records_aside(spark, tmp_path, folder, ending):
+    name = ' "A",\r\nB\n\\'
+    good = line(employee_name='" ""A"",\r\nB\n\\"', role='""', timestamp="2026-03-08 02:30:00.25", is_insider_threat='"1"')
+    bad = {
+        "1,short": "malformed",
+        line(log_id="3") + ",extra": "malformed",
+        line(log_id="4", timestamp="2026-03-08 02:30:00.1234567"): "bad_value",
+        line(log_id="5", user_id=""): "missing_key",
+        line(role='"a,b"'): "duplicate_key",
+    }
+    path = tmp_path / "export.csv"
+    path.write_bytes(ending.join([HEADER, good, "", line(log_id="2", user_id='""'), *bad, ""]).encode())
+    for _ in range(2):
+        rejected = csv_load.import_export(spark, str(path), folder)
+    assert sorted(rejected.read().select("line", "reason").collect()) == sorted(bad.items())
+    first, second = sorted(event_table(spark, folder).read().collect())
+    assert (first.employee_name, first.department, first.role, first.is_insider_threat) == (name, None, "", 1)
+    assert (first.timestamp, second.user_id) == (at(6, 2, 30, 250_000), "")
+
+
+def test_a_stray_id_does_not_widen_the_lookup_to_the_whole_log(spark, folder):
+    log = create_event_log(frame(spark, [event(at(), log_id=n) for n in range(1000)], EVENTS), folder)
+    incoming = spark.createDataFrame([(3,), (998,), (999,), (None,)], "log_id long")
+    assert sorted(row.log_id for row in possible_holders(log, incoming).collect()) == [3, 998, 999]

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from oddhours.plans.common import events_of
 from oddhours.plans.investigations import evidence_archive
 from oddhours.plans.scoring import threat_scores
 from oddhours.schemas import EVENTS, SCORE_EXTRACT
+from oddhours.sources.inputs import read_input
 from oddhours.sources.table import Table
 from tests.support import Stopped, assert_same, at, event, expected, frame, run_sql
 
@@ -25,8 +27,8 @@ def test_extract_files_are_ordered_have_headers_and_replace_earlier_ones(spark,
     several_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     scores = threat_scores(several_files, awkward_dir)
     publish.export_scores(scores.limit(3), folder)
-    [extract] = publish.export_scores(scores, folder).folders()
-    paths, order = sorted(Path(extract).glob("*.csv")), []
+    publish.export_scores(scores, folder)
+    paths, order = sorted(Path(folder, "score_extract").rglob("*.csv")), []
     for path in paths:
         with path.open(newline="", encoding="utf-8") as file:
             reader = csv.DictReader(file)
@@ -38,18 +40,18 @@ def test_extract_files_are_ordered_have_headers_and_replace_earlier_ones(spark,
 def test_dashboard_datasets_hold_the_same_rows_after_a_trip_through_csv(spark, awkward_dir, folder):
     log_extract = publish.export_events(events_of(spark, awkward_dir), folder)
     score_extract = publish.export_scores(threat_scores(spark, awkward_dir), folder)
-    assert_same(log_extract.read(), events_of(spark, awkward_dir))
-    for _ in range(2):
-        publish.refresh_dashboard(log_extract, score_extract, folder)
+    assert_same(log_extract, events_of(spark, awkward_dir))
+    publish.refresh_dashboard(log_extract.limit(9), score_extract.limit(9), folder)
+    publish.refresh_dashboard(log_extract, score_extract, folder)
     for name in publish.DASHBOARD_MEASURES:
-        assert_same(Table.open(spark, f"{folder}/dashboard/{name}").read(), expected(awkward_dir, name))
+        assert_same(pq.read_table(f"{folder}/dashboard/{name}"), expected(awkward_dir, name))
 
 
 def test_all_reports_are_written_even_when_checks_fail(spark, awkward_dir, folder):
     verdicts = publish.verify(events_of(spark, awkward_dir), threat_scores(spark, awkward_dir), folder)
     assert {row.passed for row in verdicts.collect()} == {True, False}
     for name in ("log_profile", "top_peak_users", "population_separation", "weekly_escalation"):
-        assert_same(Table.open(spark, f"{folder}/reports/{name}").read(), expected(awkward_dir, name))
+        assert_same(pq.read_table(f"{folder}/reports/{name}"), expected(awkward_dir, name))
 
 
 def test_weeks_are_presented_in_order_with_null_last(spark, awkward_dir):
@@ -101,3 +103,17 @@ def test_a_sealed_archive_is_never_rewritten_and_tampering_shows(spark, folder,
     archive.replace(archive.read().withColumn("location", F.lit("elsewhere")))
     with pytest.raises(ArchiveAltered):
         check_archive(spark, folder)
+
+
+def test_a_folder_with_other_files_is_never_replaced(sample_events, tmp_path):
+    (tmp_path / "log_extract").mkdir()
+    with pytest.raises(FileExistsError):
+        publish.export_events(sample_events, str(tmp_path))
+
+
+def test_every_finding_is_published_once_with_its_incident(spark, awkward_dir, folder):
+    tables = [read_input(spark, awkward_dir, name) for name in ("access_logs", "resource_catalog", "site_locations")]
+    for _ in range(2):
+        incidents = publish.publish_incidents(*tables, folder)
+    findings = spark.read.parquet(f"{folder}/incident_findings").groupBy("user_id", "incident_start").count()
+    assert sorted(findings.collect()) == sorted((*row[:2], sum(row[3:8])) for row in incidents.collect())

@@ -9,6 +9,7 @@ import pytest
 from oddhours.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, layout
 from oddhours.sources import files
 from oddhours.sources.csv_files import read_csv_lines
+from oddhours.sources.published import publish
 from oddhours.sources.scratch import scratch_folder
 from oddhours.sources.table import Table, store
 from tests.awkward_inputs import ODD_TEXT
@@ -89,7 +90,7 @@ def test_every_short_text_of_troublesome_characters_survives_csv(spark, folder):
     values = [(text, n / 3, time, text) for n, text in enumerate([None, "\ufeff", *ODD_TEXT, *texts])]
     schema = layout(first=STRING, number=DOUBLE, time=TIMESTAMP, last=STRING)
     written = frame(spark, [dict(zip(schema.names, row)) for row in values], schema)
-    read = records(store(written, folder, file_format="csv").read())
+    read = records(publish(written, folder, "csv"))
     assert Counter(tuple(row.values()) for row in read) == Counter(values)
 
 
