@@ -11,7 +11,7 @@ from oddhours.jobs.event_log import daily_table, event_table, score_table
 from oddhours.schemas import DAY_KEYS
 from oddhours.sources.inputs import read_input
 from oddhours.sources.scratch import scratch_folder
-from oddhours.streaming import activity, detections, ingest, scores
+from oddhours.streaming import activity, detections, ingest, scores, status
 from oddhours.streaming.replay import replay
 
 
@@ -64,8 +64,8 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active user's latest score, provisional while its day is open."""
-    folder = _replay_feed(spark, data_dir, scores.track_user_status, "access_logs")
-    return scores.status_table(spark, folder).read()
+    folder = _replay_feed(spark, data_dir, status.track_user_status, "access_logs")
+    return status.user_status(spark, folder)
 
 
 def stream_location_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddhours.jobs.event_log import daily_table
-from oddhours.operators.activity import TOTALS, as_daily_rows, event_totals, scoring_totals, unlabelled
+from oddhours.operators.activity import TOTALLED_COLUMNS, TOTALS, as_daily_rows, event_totals, scoring_totals, unlabelled
 from oddhours.schemas import DAY_KEYS
 from oddhours.streaming.feed import open_day_events
 from oddhours.streaming.sinks import append_once, batch_writer
@@ -19,7 +19,7 @@ def closed_days(feed: DataFrame) -> DataFrame:
     """
     facets = "stack(2, true, resource_accessed, false, location) AS (is_resource, value)"
     tallies = (
-        unlabelled(open_day_events(feed))
+        unlabelled(open_day_events(feed, *DAY_KEYS, *TOTALLED_COLUMNS, "location", "resource_accessed"))
         .selectExpr("*", facets)
         .groupBy("day", *DAY_KEYS, "is_resource", "value")
         .agg(*event_totals())
@@ -34,8 +34,9 @@ def closed_days(feed: DataFrame) -> DataFrame:
 
 def running_days(feed: DataFrame) -> DataFrame:
     """An update stream of scorable days as they stand, with their `last_event`. State is one row per day."""
-    days = unlabelled(open_day_events(feed)).groupBy("day", *DAY_KEYS)
-    return as_daily_rows(days.agg(*scoring_totals(), F.max("timestamp").alias("last_event")), "last_event")
+    days = unlabelled(open_day_events(feed, *DAY_KEYS, *TOTALLED_COLUMNS, "location")).groupBy("day", *DAY_KEYS)
+    totals = days.agg(*scoring_totals(), F.max("timestamp").alias("last_event"))
+    return as_daily_rows(totals, "several_locations", "last_event")
 
 
 def record_closed_days(feed: DataFrame, folder: str) -> DataStreamWriter:

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddhours.functions.clock import as_wall_clock, date_literal
 from oddhours.functions.labels import is_action
 from oddhours.functions.signals import failed_login_signal
+from oddhours.jobs.event_log import possible_holders
 from oddhours.operators.access import watched_access
 from oddhours.operators.movement import rapid_location_changes
 from oddhours.schemas import BIGINT, DATE, DOUBLE, EVENTS, STRING, TIMESTAMP, layout, only
 from oddhours.sources.table import Table
-from oddhours.streaming.feed import GRACE_HOURS, first_open_date, once_each, open_day_events, timely_deliveries
+from oddhours.streaming.feed import GRACE_HOURS, first_open_date, open_day_events, timely_deliveries
 from oddhours.streaming.sinks import append_once, batch_writer
 
 SIGHTINGS = only(EVENTS, ["log_id", "user_id", "timestamp", "location", "date"])
@@ -67,7 +68,7 @@ def detect_location_changes(feed: DataFrame, folder: str) -> DataStreamWriter:
             new_changes = changes.where(F.col("timestamp").cast("date") >= date_literal(min(closed)))
             findings.append(new_changes, open_from=still_open.isoformat())
 
-    return batch_writer(open_day_events(feed).select(SIGHTINGS.names), detect, folder)
+    return batch_writer(open_day_events(feed, *SIGHTINGS.names).select(SIGHTINGS.names), detect, folder)
 
 
 def warn_of_failed_logins(
@@ -75,7 +76,7 @@ def warn_of_failed_logins(
 ) -> DataStreamWriter:
     """Upsert a warning as soon as a user has enough failed logins in one of the overlapping periods."""
     warnings = (
-        timely_deliveries(feed.where(is_action("FAILED_LOGIN")))
+        timely_deliveries(feed.where(is_action("FAILED_LOGIN")), "user_id")
         # An event from the first moment of a day is timely until the day closes.
         .withWatermark("event_time", f"{24 + GRACE_HOURS} hours")
         .dropDuplicates(["log_id", "event_time"])
@@ -100,10 +101,11 @@ def warn_of_failed_logins(
 
 
 def report_watched_access(feed: DataFrame, cases: DataFrame, catalog: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each sensitive access by a watched user in the batch that delivers it, however late it is."""
+    """Append each sensitive access by a watched user in the first batch that delivers it, in whatever order."""
 
-    def report(events: DataFrame, batch_id: int) -> None:
+    def report(events: DataFrame, _: int) -> None:
+        reported = watched_access_table(events.sparkSession, folder)
         findings = watched_access(events, cases, catalog)
-        append_once(watched_access_table(events.sparkSession, folder), findings, batch_id)
+        reported.append(findings.join(possible_holders(reported, events), "log_id", "left_anti"))
 
-    return batch_writer(once_each(feed.dropna(subset=["user_id", "timestamp", "resource_accessed"])), report, folder)
+    return batch_writer(feed.select(WATCHED_ACCESS.names[:-1]), report, folder)

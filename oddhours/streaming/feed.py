@@ -4,7 +4,7 @@ A day stays open until an hour after its midnight, and an event is timely if the
 while its day was open. Both facts follow from the event itself and not from a watermark, so no result
 depends on how the stream is cut into batches. Watermarks close days and free state, and every job sets
 them so that no timely event can fall behind one. That needs first deliveries in the order of
-`received_at`; repeated deliveries may come at any time.
+`received_at`; repeated deliveries may come at any time. `replay.follow` reports what came too late even so.
 """
 
 from collections.abc import Iterator
@@ -48,24 +48,16 @@ def with_status(feed: DataFrame) -> DataFrame:
     return with_calendar(feed, "received_at", _STATUS)
 
 
-def timely_deliveries(feed: DataFrame) -> DataFrame:
-    """The timely deliveries, repeats included, with an `event_time` that can carry a watermark."""
-    return with_status(_thinned(feed)).where("status = 'timely'").withColumn("event_time", as_instant("timestamp"))
+def timely_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the timely deliveries, repeats included, with an `event_time` that can carry a watermark."""
+    timely = with_status(feed).where("status = 'timely'").select(*dict.fromkeys(("log_id", "timestamp", *columns)))
+    return _thinned(timely).withColumn("event_time", as_instant("timestamp"))
 
 
-def once_each(deliveries: DataFrame, memory: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries, keeping only recent ids in state.
-
-    A repeat has its original's `received_at`. So it is either still remembered or behind the watermark.
-    """
-    remembered = _thinned(deliveries).withColumn("receipt", as_instant("received_at")).withWatermark("receipt", memory)
-    return remembered.dropDuplicates(["log_id", "receipt"]).drop("receipt")
-
-
-def open_day_events(feed: DataFrame) -> DataFrame:
+def open_day_events(feed: DataFrame, *columns: str) -> DataFrame:
     """Each timely event once, with a `day` window that the watermark passes exactly when the day closes."""
     return (
-        timely_deliveries(feed)
+        timely_deliveries(feed, *columns)
         .withWatermark("event_time", f"{GRACE_HOURS} hours")
         .withColumn("day", F.window("event_time", "1 day"))
         .drop("event_time")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddhours.jobs.csv_load import load_lines
+from oddhours.jobs.event_log import possible_holders
 from oddhours.schemas import STRING, TIMESTAMP, UNLABELLED_EVENTS, layout
 from oddhours.session import side_by_side
 from oddhours.sources.csv_files import read_csv_lines
-from oddhours.sources.table import Table
-from oddhours.streaming.feed import once_each, with_status
-from oddhours.streaming.sinks import append_once, batch_writer
+from oddhours.sources.table import Table, dates_in
+from oddhours.streaming.feed import with_status
+from oddhours.streaming.sinks import batch_writer
 
 RECEIVED_EVENTS = layout(*UNLABELLED_EVENTS, received_at=TIMESTAMP, status=STRING)
 
@@ -25,17 +26,23 @@ def untimely_event_table(spark: SparkSession, folder: str) -> Table:
 
 
 def ingest_feed(feed: DataFrame, folder: str) -> DataStreamWriter:
-    """Store each delivered event once: timely ones in the event table, all others in quarantine."""
+    """Store each delivered event once: timely ones in the event table, all others in quarantine.
 
-    def route(events: DataFrame, batch_id: int) -> None:
-        spark, timely = events.sparkSession, events.status == "timely"
+    A repeat has its original's date and status, so it is looked up where that would be stored. There is no
+    watermark to fall behind, and deliveries may come in any order.
+    """
+
+    def route(deliveries: DataFrame, _: int) -> None:
+        spark, is_timely = deliveries.sparkSession, deliveries.status == "timely"
+        log, set_aside = live_event_table(spark, folder), untimely_event_table(spark, folder)
+        timely, others = deliveries.where(is_timely), deliveries.where(~is_timely)
         side_by_side(
             spark,
-            lambda: append_once(live_event_table(spark, folder), events.where(timely), batch_id),
-            lambda: append_once(untimely_event_table(spark, folder), events.where(~timely), batch_id),
+            lambda: log.append(timely.distinct().join(log.read(dates_in(timely)), "log_id", "left_anti")),
+            lambda: set_aside.append(others.distinct().join(possible_holders(set_aside, others), "log_id", "left_anti")),
         )
 
-    return batch_writer(with_status(once_each(feed)), route, folder)
+    return batch_writer(with_status(feed), route, folder)
 
 
 def ingest_csv_lines(lines: DataFrame, folder: str) -> DataStreamWriter:

@@ -1,16 +1,20 @@
 """Streams from a landing folder, and replays of stored rows through a streaming job."""
 
+import logging
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from oddhours.session import setting
 from oddhours.sources.scratch import scratch_folder
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_REPORT_SECONDS = 10
+
+_log = logging.getLogger(__name__)
 
 
 def read_landing_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -18,9 +22,21 @@ def read_landing_folder(spark: SparkSession, path: str, schema: StructType) -> D
     return spark.readStream.schema(schema).parquet(path)
 
 
+def follow(query: StreamingQuery) -> None:
+    """Wait until a streaming job ends, and warn of every batch with deliveries for a day that had closed."""
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_REPORT_SECONDS)
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                reported = progress.batchId
+                _log.warning("batch %d left out %d repeated or out-of-order deliveries for closed days", reported, dropped)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Run a streaming job on everything that has arrived, then stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    follow(writer.trigger(availableNow=True).start())
 
 
 def land_in_order(rows: DataFrame, order: str, instalments: int) -> Iterator[DataFrame]:
@@ -54,4 +70,4 @@ def replay(rows: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWri
         writer = job(stream).trigger(availableNow=True)
         with setting(rows.sparkSession, _SHUFFLE_PARTITIONS, str(partitions)):
             query = writer.start()
-        query.awaitTermination()
+        follow(query)

@@ -1,4 +1,4 @@
-"""Live scores, alerts and statuses.
+"""Live scores and alerts.
 
 Baselines live in the same stored history as the daily batch job's, so both share all scoring code.
 Each job starts that history from the stored log and ignores feed days that the log already covers.
@@ -17,22 +17,16 @@ from oddhours.jobs.daily_scoring import History
 from oddhours.jobs.event_log import score_table
 from oddhours.operators.activity import dated, scorable_days
 from oddhours.operators.alerts import ALERT_DAYS, with_rolling_alerts
-from oddhours.operators.baseline import latest_rows
-from oddhours.operators.joins import join_with_nulls
 from oddhours.operators.scoring import score_days
-from oddhours.schemas import BOOLEAN, DAILY, DAY_KEYS, DOUBLE, SCORES, layout, only
+from oddhours.schemas import BOOLEAN, DAY_KEYS, DOUBLE, SCORES, layout, only
 from oddhours.sources.scratch import cached
 from oddhours.sources.table import Table, dates_in
-from oddhours.streaming.activity import closed_days, running_days
-from oddhours.streaming.feed import first_open_date
+from oddhours.streaming.activity import closed_days
 from oddhours.streaming.sinks import append_once, batch_writer
 
 _SCORE_COLUMNS = [*DAY_KEYS, "threat_score"]
 
 ROLLING_SCORES = layout(*only(SCORES, _SCORE_COLUMNS), rolling_score=DOUBLE, alert=BOOLEAN)
-USER_STATUS = layout(
-    *only(SCORES, ["user_id", "date", "daily_events", "threat_score", "threat_tier"]), provisional=BOOLEAN
-)
 
 
 def rolling_score_table(spark: SparkSession, folder: str) -> Table:
@@ -45,11 +39,6 @@ def alert_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/alerts", ROLLING_SCORES)
 
 
-def status_table(spark: SparkSession, folder: str) -> Table:
-    """The latest score of every user on the feed."""
-    return Table(spark, f"{folder}/user_status", USER_STATUS)
-
-
 def _after(rows: DataFrame, day: date, days: int = 0) -> DataFrame:
     return rows.where(F.datediff("date", date_literal(day)) > days)
 
@@ -92,27 +81,3 @@ def raise_alerts(
         append_once(alert_table(spark, folder), rolling.read(dates).where("alert"), batch_id)
 
     return batch_writer(_after(closed_days(feed), start), alert, folder)
-
-
-def track_user_status(
-    feed: DataFrame, stored_events: DataFrame, folder: str, config: ScoringConfig = DEFAULT_CONFIG
-) -> DataStreamWriter:
-    """Keep one row per user with their latest day's score so far, `provisional` while that day is open."""
-
-    def update(changed: DataFrame, _: int) -> None:
-        history, status = History(changed.sparkSession, folder, config), status_table(changed.sparkSession, folder)
-        dates, last_event = changed.agg(F.collect_set("date"), F.max("last_event")).first()
-        unchanged = join_with_nulls(history.daily.read(dates), changed, DAY_KEYS, "left_anti")
-        history.record(unchanged.union(changed.select(DAILY.names)), dates)
-
-        # A late event for yesterday also moves the baseline of today.
-        since = [day for day in history.daily.dates() if day >= min(dates)]
-        scores = history.scores(min(since), max(since)).select(*DAY_KEYS, "threat_score", "threat_tier")
-        current = join_with_nulls(latest_rows(history.daily.read(since), 1), scores, DAY_KEYS, "left")
-        earlier = status.read().drop("provisional").join(history.daily.read(since), "user_id", "left_anti")
-        open_from = max(first_open_date(last_event).isoformat(), status.mark("open_from", ""))
-        everyone = earlier.union(current.select(earlier.columns))
-        status.replace(everyone.selectExpr("*", f"date >= DATE '{open_from}' AS provisional"), open_from=open_from)
-
-    start = History(feed.sparkSession, folder, config).start(scorable_days(stored_events))
-    return batch_writer(_after(running_days(feed), start), update, folder, output_mode="update")

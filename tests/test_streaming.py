@@ -1,14 +1,15 @@
 """Streaming results do not depend on batch boundaries, stops or repeated deliveries."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from oddhours.jobs.event_log import daily_table, event_table, score_table
-from oddhours.schemas import FEED
+from oddhours.schemas import EVENTS, FEED, RESOURCE_CATALOG, WATCH_CASES
 from oddhours.sources.inputs import read_input
-from oddhours.streaming import activity, detections, ingest, scores
+from oddhours.streaming import activity, detections, ingest, scores, status
 from oddhours.streaming.replay import catch_up, land_in_order, read_landing_folder, replay
 from tests.support import assert_same, at, event, expected, frame
 
@@ -70,8 +71,8 @@ def test_scores_and_alerts(spark, awkward_dir, folder, run_with_stops):
 
 
 def test_user_status(spark, awkward_dir, folder, run_with_stops):
-    run_with_stops(scores.track_user_status, "access_logs", stops=["user_status"])
-    assert_same(scores.status_table(spark, folder).read(), expected(awkward_dir, "stream_user_status"))
+    run_with_stops(status.track_user_status, "access_logs", stops=["user_status"])
+    assert_same(status.user_status(spark, folder), expected(awkward_dir, "stream_user_status"))
 
 
 def test_location_changes(spark, awkward_dir, folder, run_with_stops):
@@ -92,7 +93,7 @@ def test_watched_access(spark, awkward_dir, folder, run_with_stops):
     assert_same(findings, expected(awkward_dir, "stream_watched_access"))
 
 
-def test_a_day_closes_at_one_in_the_morning_and_stays_closed(spark, folder, deliver):
+def test_a_day_closes_at_one_in_the_morning_and_stays_closed(spark, folder, deliver, caplog):
     def daily_events() -> list[int]:
         return [row.daily_events for row in daily_table(spark, folder).read().collect()]
 
@@ -102,10 +103,10 @@ def test_a_day_closes_at_one_in_the_morning_and_stays_closed(spark, folder, deli
     deliver(activity.record_closed_days, morning, event(at(0), received_at=at(1, 1, 0, -1)), event(at(1, 1), "owl"))
     assert daily_events() == [2]
     deliver(activity.record_closed_days, morning, event(at(0, 10), received_at=at(1, 1)))
-    assert daily_events() == [2]
+    assert daily_events() == [2] and "left out 1 repeated or out-of-order" in caplog.text
 
 
-def test_a_repeat_is_dropped_long_after_its_original_left_the_state(spark, folder, deliver):
+def test_a_repeat_is_dropped_long_after_its_original(spark, folder, deliver):
     first = event(at(0, 9))
     for rows in ([first], [first, event(at(9))], [first]):
         deliver(ingest.ingest_feed, *rows)
@@ -129,6 +130,39 @@ def test_a_warning_appears_at_once_and_grows_with_stragglers(spark, folder, deli
 def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "200")
-    replay(frame(session, [event(at())], FEED), "received_at", lambda feed: ingest.ingest_feed(feed, folder), 1)
+    replay(frame(session, [event(at())], FEED), "received_at", partial(activity.record_closed_days, folder=folder), 1)
     assert len(list(Path(folder).glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
+@pytest.mark.parametrize("job", ["ingest", "watch"])
+def test_reversed_files_and_a_receipt_in_the_far_future_lose_no_event(spark, folder, deliver, job):
+    cases = frame(spark, [{"case_id": 1, "user_id": "ada", "opened_at": at(-9)}], WATCH_CASES)
+    catalog = frame(spark, [{"resource_accessed": "wiki", "is_sensitive": True}], RESOURCE_CATALOG)
+    run, tables = {
+        "ingest": (ingest.ingest_feed, [ingest.live_event_table, ingest.untimely_event_table]),
+        "watch": (lambda feed, to: detections.report_watched_access(feed, cases, catalog, to), [detections.watched_access_table]),
+    }[job]
+    far, new, old = event(at(1), received_at=at(9000)), event(at(5)), event(at(0))
+    for rows in ([far, far, new], [old, old], [old, new, far]):
+        deliver(run, *rows)
+    stored = [row.log_id for table in tables for row in table(spark, folder).read().collect()]
+    assert sorted(stored) == [far["log_id"], new["log_id"], old["log_id"]]
+
+
+def test_a_batch_scores_and_writes_only_its_own_users(spark, folder, deliver):
+    stored = frame(spark, [event(at(day), user) for user in ("ada", "bo", "cy") for day in range(-20, 0)], EVENTS)
+
+    def job(feed, folder):
+        return status.track_user_status(feed, stored, folder, batches_per_clearing=2)
+
+    def statuses() -> list[tuple]:
+        return sorted(status.user_status(spark, folder).select("user_id", "threat_score", "provisional").collect())
+
+    table = status.status_table(spark, folder)
+    deliver(job, event(at(0, 9)), event(at(0, 9), "bo"), event(at(0, 9), "new"))
+    deliver(job, event(at(1, 9), action_type="EXPORT"))
+    assert [row.user_id for row in spark.read.parquet(table.folders()[-1]).collect()] == ["ada"]
+    assert statuses() == [("ada", 3.6, True), ("bo", 0, False), ("new", None, False)]
+    deliver(job, event(at(1, 10), location="South"))
+    assert statuses()[0] == ("ada", 8.6, True) and table.read().count() == 3
