@@ -1,8 +1,9 @@
-"""Forecasting who will reach CRITICAL soon."""
+"""Forecasting who will reach CRITICAL soon, and replaying that forecast against what happened."""
 
-from functools import partial
+from collections.abc import Collection
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddhours.config import CRITICAL, MEDIUM
@@ -15,13 +16,17 @@ from oddhours.sources.scratch import materialize
 # A forecast sets the last week against the three weeks before it.
 _RECENT_DAYS, _OBSERVED_DAYS = 7, 28
 
+# With fewer known escalations to learn from, no forecast is given.
+MIN_CASES = 20
 
-def _drift_features() -> dict[str, str]:
+
+def _drift_features(horizon_days: int) -> dict[str, str]:
     """Aggregates over the days up to a cut-off. `age` is 0 on the cut-off and negative after it."""
     recent = f"FILTER (WHERE age >= 0 AND age < {_RECENT_DAYS})"
     earlier = f"FILTER (WHERE age >= {_RECENT_DAYS})"
     features = {
-        "recent_peak_score": f"max(threat_score) {recent}",
+        "recent_peak": f"max(threat_score) FILTER (WHERE age >= 0 AND age < {horizon_days})",
+        "last_week_peak": f"max(threat_score) {recent}",
         "recent_mean_score": f"avg(threat_score) {recent}",
         "recent_elevated_share": f"avg(int(threat_score >= {MEDIUM})) {recent}",
         "recent_days": f"count(*) {recent}",
@@ -34,12 +39,10 @@ def _drift_features() -> dict[str, str]:
 
 
 def _weekly_examples(scores: DataFrame, horizon_days: int) -> DataFrame:
-    """One row per observed user and weekly cut-off, which lies `weeks_ago` before the latest date."""
-    days = materialize(
-        dated(scores).selectExpr(
-            "user_id", "date", "threat_score", *(f"{level} AS {name}" for name, level in DAY_LEVELS.items())
-        )
-    )
+    """One row per recently scored user and weekly cut-off, which lies `weeks_ago` before the latest date."""
+    first_critical = f"min(IF(threat_score >= {CRITICAL}, date, NULL)) OVER (PARTITION BY user_id) AS first_critical"
+    levels = (f"{level} AS {name}" for name, level in DAY_LEVELS.items())
+    days = materialize(dated(scores).selectExpr("user_id", "date", "threat_score", first_critical, *levels))
     # Each day is observed by a few later cut-offs and is an outcome for a few earlier ones.
     nearest = f"greatest(0, ceil((days_ago - {_OBSERVED_DAYS - 1}) / 7))"
     furthest = f"floor((days_ago + {horizon_days}) / 7)"
@@ -47,37 +50,80 @@ def _weekly_examples(scores: DataFrame, horizon_days: int) -> DataFrame:
         days.withColumn("days_ago", F.datediff(days.agg(F.max("date")).scalar(), "date"))
         .selectExpr("*", f"explode(sequence({nearest}, {furthest})) AS weeks_ago")
         .withColumn("age", F.expr("int(days_ago - 7 * weeks_ago)"))
-        .groupBy("user_id", "weeks_ago", F.date_add("date", F.col("age")).alias("as_of"))
+        .withColumn("cutoff", F.date_add("date", F.col("age")))
+        .groupBy("cutoff", "user_id", "weeks_ago")
         .agg(
-            F.expr("bool_or(age >= 0) AS observed"),
+            F.expr("bool_or((first_critical <= cutoff) IS TRUE) AS already_critical"),
             F.expr(f"int(bool_or(age < 0 AND threat_score >= {CRITICAL})) AS label"),
-            *(F.expr(value).alias(name) for name, value in _drift_features().items()),
+            *(F.expr(value).alias(name) for name, value in _drift_features(horizon_days).items()),
         )
-        .where("observed")
+        .where("recent_peak IS NOT NULL")
     )
 
 
-def forecast_escalation(scores: DataFrame, horizon_weeks: int = 2, penalty: float = 0.01) -> DataFrame:
-    """Each recently active user's probability of a CRITICAL day within the horizon after `as_of`.
+def weekly_forecasts(
+    scores: DataFrame, weeks_ago: Collection[int] | None = None, horizon_weeks: int = 2, penalty: float = 0.01
+) -> DataFrame:
+    """Each recently scored user's `probability` of a first CRITICAL day within the horizon after a `cutoff`.
 
-    There are two cut-offs. The latest date gives the forecast itself. The date one horizon earlier gives
-    a backtest, with `reached_critical` as it turned out. Each model is trained only on examples whose
-    outcome was known on its cut-off. Escalations are rare, so the model is told that drift never lowers
-    the risk; even so it needs dozens of them, and the backtest shows whether it had enough.
+    Cut-offs lie `weeks_ago` before the latest date; by default they are all whose outcome, `escalated`, is
+    known. Each has its own model, trained only on outcomes that were known by then. Escalations are rare, so
+    the model is told that drift never lowers the risk. There is no probability for a user who is
+    `already_critical`, nor for anyone while there are fewer than `MIN_CASES` `earlier_cases`.
     """
     examples = materialize(_weekly_examples(scores, 7 * horizon_weeks))
+    cases = dict(examples.groupBy("weeks_ago").agg(F.expr("count_if(label = 1 AND NOT already_critical)")).collect())
+    features = list(_drift_features(7 * horizon_weeks))
 
-    def forecast(weeks_ago: int) -> DataFrame:
-        settled = examples.where(f"weeks_ago >= {weeks_ago + horizon_weeks}")
-        predict = fit_classifier(settled, list(_drift_features()), penalty, rising=True)
-        return predict(examples.where(f"weeks_ago = {weeks_ago}")).selectExpr(
+    def forecast(week: int) -> DataFrame:
+        earlier_cases = sum(count for earlier, count in cases.items() if earlier >= week + horizon_weeks)
+        rows = examples.where(F.col("weeks_ago") == week)
+        if earlier_cases >= MIN_CASES:
+            settled = examples.where(f"weeks_ago >= {week + horizon_weeks} AND NOT already_critical")
+            rows = fit_classifier(settled, features, penalty, rising=True)(rows)
+        else:
+            rows = rows.withColumn("probability", F.lit(None).cast("double"))
+        return rows.selectExpr(
+            "cutoff",
             "user_id",
-            "as_of",
-            "recent_mean_score",
-            "recent_peak_score",
-            "probability",
-            f"IF(weeks_ago >= {horizon_weeks}, label = 1, NULL) AS reached_critical",
+            "recent_peak",
+            "already_critical",
+            f"IF(weeks_ago >= {horizon_weeks}, label = 1, NULL) AS escalated",
+            f"{earlier_cases}L AS earlier_cases",
+            "IF(already_critical, NULL, probability) AS probability",
         )
 
-    current, backtest = side_by_side(scores.sparkSession, partial(forecast, 0), partial(forecast, horizon_weeks))
-    return current.union(backtest)
+    weeks = weeks_ago or {horizon_weeks, *(week for week in cases if week > horizon_weeks)}
+    forecasts = side_by_side(scores.sparkSession, *(partial(forecast, week) for week in weeks))
+    return reduce(lambda rows, more: rows.union(more), forecasts)
+
+
+def forecast_escalation(scores: DataFrame) -> DataFrame:
+    """The forecast as of the latest date, with a `status` that says why a probability is missing."""
+    status = f"IF(already_critical, 'already_critical', IF(earlier_cases < {MIN_CASES}, 'too_few_cases', 'forecast'))"
+    return weekly_forecasts(scores, [0]).selectExpr("* EXCEPT (escalated)", f"{status} AS status")
+
+
+def _roc_areas(rows: DataFrame, predictor: str) -> DataFrame:
+    """Per cut-off, the share of pairs of a case and a non-case that a predictor puts in order, ties counting half.
+
+    Values are tallied to six places first, which bounds the window.
+    """
+    tallies = rows.groupBy("cutoff", F.round(predictor, 6).alias("value")).agg(
+        F.expr("count_if(escalated) AS cases"), F.expr("count_if(NOT escalated) AS others")
+    )
+    beaten = F.sum("others").over(Window.partitionBy("cutoff").orderBy("value")) - F.col("others") / 2
+    area = F.expr(f"try_divide(sum(cases * beaten), double(sum(cases)) * sum(others)) AS {predictor}_roc_area")
+    return tallies.dropna().withColumn("beaten", beaten).groupBy("cutoff").agg(area)
+
+
+def backtest_summary(backtest: DataFrame) -> DataFrame:
+    """Per cut-off: expected against observed cases, and how well the forecast and the recent peak alone rank users."""
+    totals = backtest.groupBy("cutoff", "earlier_cases").agg(
+        F.expr(f"earlier_cases < {MIN_CASES} AS too_few_cases"),
+        F.sum("probability").alias("expected_cases"),
+        F.expr("count_if(escalated AND NOT already_critical) AS observed_cases"),
+    )
+    for predictor in ("probability", "recent_peak"):
+        totals = totals.join(_roc_areas(backtest.where("NOT already_critical"), predictor), "cutoff", "left")
+    return totals

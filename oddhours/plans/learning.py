@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.models.classifier import rate_users
 from oddhours.models.clusters import cluster_users
-from oddhours.models.forecast import forecast_escalation
+from oddhours.models.forecast import backtest_summary, forecast_escalation, weekly_forecasts
 from oddhours.models.outliers import unusual_days
 from oddhours.models.roles import mine_roles
 from oddhours.models.surprise import rank_first_accesses
 from oddhours.models.weights import learn_weights
 from oddhours.plans.common import daily_of, events_of, scores_of
 from oddhours.sources.inputs import read_input
+from oddhours.sources.published import publish
+from oddhours.sources.scratch import scratch_folder
 
 
 def learned_signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +26,18 @@ def insider_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def escalation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is likely to reach CRITICAL in the next 14 days, with a backtest on the last 14."""
+    """Who is likely to reach CRITICAL for the first time in the next 14 days."""
     return forecast_escalation(scores_of(spark, data_dir))
 
 
+def escalation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast replayed week by week beside what happened, with a stored summary of each week."""
+    folder = scratch_folder(spark, "backtest")
+    backtest = publish(weekly_forecasts(scores_of(spark, data_dir)), f"{folder}/forecasts")
+    publish(backtest_summary(backtest), f"{folder}/summary")
+    return backtest
+
+
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users clustered by working pattern, to tell night workers and service accounts from outliers."""
     return cluster_users(events_of(spark, data_dir))

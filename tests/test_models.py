@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from oddhours.config import SIGNAL_MAXIMA, SIGNALS
 from oddhours.models.classifier import rate_users
 from oddhours.models.clusters import cluster_users
-from oddhours.models.forecast import forecast_escalation
-from oddhours.models.roles import mine_roles, user_needs
+from oddhours.models.forecast import backtest_summary, forecast_escalation, weekly_forecasts
+from oddhours.models.roles import choose_roles, mine_roles, user_needs
 from oddhours.models.surprise import rank_first_accesses
 from oddhours.models.weights import learn_weights
 from oddhours.plans import learning
-from oddhours.plans.common import events_of
+from oddhours.plans.common import events_of, scores_of
 from oddhours.schemas import DAY_KEYS, EVENTS, FEED, RESOURCE_CATALOG, ROLE_GRANTS
 from oddhours.sources.inputs import read_input
+from oddhours.sources.scratch import materialize
 from tests.support import area_under_curve, assert_same, at, event, expected, frame, records, run_sql
 
 
@@ -57,29 +59,71 @@ def test_the_classifier_beats_the_peak_score_and_never_sees_a_users_own_label(sa
     assert {row.user_id: row.probability for row in again} == fold
 
 
-def test_models_give_everyone_a_probability_on_awkward_rows(spark, awkward_dir):
+def test_the_classifier_gives_everyone_a_probability_on_awkward_rows(spark, awkward_dir):
     ratings = learning.insider_classifier(spark, awkward_dir)
     users = ratings.selectExpr("user_id", "peak_threat_score AS peak", "label = 1 AS labelled")
     assert_same(users, expected(awkward_dir, "user_peaks"))
-    for rows in (ratings.collect(), learning.escalation_forecast(spark, awkward_dir).collect()):
-        assert rows and all(0 <= row.probability <= 1 for row in rows)
+    assert all(0 <= row.probability <= 1 for row in ratings.collect())
 
 
-def test_the_forecast_is_accurate_on_held_out_weeks(spark, large_sample_dir):
-    # The smaller samples have too few escalations to measure accuracy on.
-    forecast = learning.escalation_forecast(spark, large_sample_dir)
-    backtest = records(forecast.where("reached_critical IS NOT NULL").fillna(0))
-    area = area_under_curve(backtest, "probability", "reached_critical")
-    assert area > 0.75 and area > area_under_curve(backtest, "recent_peak_score", "reached_critical")
+def test_the_forecast_says_when_it_had_too_few_cases(spark, awkward_dir):
+    rows = learning.escalation_forecast(spark, awkward_dir).collect()
+    assert {(row.status, row.probability) for row in rows} == {("too_few_cases", None), ("already_critical", None)}
 
 
-def test_the_backtest_is_blind_to_the_weeks_that_it_predicts(sample_scores):
-    backtest = records(forecast_escalation(sample_scores).where("reached_critical IS NOT NULL"))
-    [as_of] = {row["as_of"] for row in backtest}
-    known_then = forecast_escalation(sample_scores.where(F.col("date") <= as_of)).where(F.col("as_of") == as_of)
-    assert {row.user_id: row.probability for row in known_then.collect()} == pytest.approx(
-        {row["user_id"]: row["probability"] for row in backtest}, abs=1e-6
+def test_the_backtest_reports_what_really_happened(spark, data_dir):
+    backtest = learning.escalation_backtest(spark, data_dir)
+    assert_same(backtest.drop("probability"), expected(data_dir, "escalation_outcomes"))
+
+
+@pytest.fixture(scope="module")
+def large_scores(spark, large_sample_dir):
+    """The smaller samples have too few escalations to forecast from."""
+    return materialize(scores_of(spark, large_sample_dir))
+
+
+@pytest.fixture(scope="module")
+def backtest(large_scores):
+    return materialize(weekly_forecasts(large_scores))
+
+
+def test_the_forecast_is_accurate_on_held_out_weeks(backtest):
+    assert backtest.where("isnull(probability) != (already_critical OR earlier_cases < 20)").isEmpty()
+    weeks = backtest_summary(backtest).where("NOT too_few_cases").orderBy("cutoff").collect()
+    for week in weeks:
+        rows = records(backtest.where((F.col("cutoff") == week.cutoff) & ~F.col("already_critical")))
+        for predictor in ("probability", "recent_peak"):
+            assert week[f"{predictor}_roc_area"] == pytest.approx(area_under_curve(rows, predictor, "escalated"), abs=1e-3)
+    assert weeks[-1].probability_roc_area > max(0.75, weeks[-1].recent_peak_roc_area)
+    assert sum(week.probability_roc_area - week.recent_peak_roc_area for week in weeks) > 0
+
+
+def test_the_backtest_is_blind_to_the_weeks_that_it_predicts(large_scores, backtest):
+    cutoff = backtest.agg(F.max("cutoff")).first()[0]
+    replayed = dict(backtest.where(F.col("cutoff") == cutoff).select("user_id", "probability").dropna().collect())
+    known_then = forecast_escalation(large_scores.where(F.col("date") <= cutoff)).select("user_id", "probability")
+    assert replayed and dict(known_then.dropna().collect()) == pytest.approx(replayed, abs=1e-6)
+
+
+def test_the_forecast_is_calibrated_where_the_rate_of_escalation_is_steady(spark):
+    # Made-up scores: a user drifts for three weeks before a CRITICAL day, or for no reason.
+    days_left = "pmod(xxhash64(user_id), 400) - day"
+    scores = (
+        spark.range(1500 * 70)
+        .selectExpr("string(id div 70) AS user_id", "int(id % 70) AS day", "pmod(xxhash64(id), 30) AS noise")
+        .selectExpr(
+            "user_id",
+            "date_add(DATE '2026-01-01', day) AS date",
+            f"double(IF({days_left} = 0 AND user_id % 3 > 0, 80, noise)) AS threat_score",
+            "10L AS daily_events",
+            f"noise % 3 + IF({days_left} BETWEEN 0 AND 21, 3, 0) AS off_hours_events",
+            "noise % 2 AS downloads",
+            "0L AS exports",
+        )
     )
+    weeks = backtest_summary(materialize(weekly_forecasts(scores, [2, 3, 4]))).collect()
+    assert all(week.probability_roc_area > 0.9 > week.recent_peak_roc_area for week in weeks)
+    assert sum(week.expected_cases for week in weeks) == pytest.approx(sum(week.observed_cases for week in weeks), rel=0.25)
 
 
 def test_clusters_are_compact_and_settled(spark, data_dir):
@@ -170,3 +214,9 @@ def test_mined_roles_grant_exactly_the_needs_with_far_fewer_assignments(spark, d
         granted[row.user_id].update(row.grants.split(","))
     assert granted == {row.user_id: set(row.needs) for row in needs}
     assert len(members) <= sum(len(row.needs) for row in needs) / 2
+
+
+def test_the_best_role_is_found_although_it_shows_only_in_the_rarest_needs(spark):
+    pairs = [list(pair) for pair in combinations((f"c{n:02}" for n in range(25)), 2)]
+    needs = [(pair,) for pair in pairs * 2] + [([*pair, "x", "y", "z"],) for pair in pairs]
+    assert choose_roles(spark.createDataFrame(needs, "needs array<string>"), 1) == [["x", "y", "z"]]
