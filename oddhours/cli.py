@@ -8,18 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours import schemas
-from oddhours.jobs import csv_load, daily_scoring, event_log, publish, rescore
+from oddhours.jobs import csv_load, daily_scoring, event_log, nightly, publish, rescore, retention
 from oddhours.jobs.analysis import run_analysis
 from oddhours.jobs.archive import archive_evidence
+from oddhours.jobs.sql import run_statement
 from oddhours.operators.activity import daily_activity
+from oddhours.operators.baseline import history_order
 from oddhours.operators.scoring import critical_users
-from oddhours.plans.catalog import named_queries
+from oddhours.plans.catalog import named_queries, run_on_store
 from oddhours.session import session_builder
 from oddhours.sources.csv_files import read_csv_lines
 from oddhours.sources.inputs import read_input
+from oddhours.sources.published import is_published, read_published
 from oddhours.sources.table import Table
-from oddhours.streaming import activity, detections, ingest, scores
-from oddhours.streaming.replay import catch_up, read_landing_folder
+from oddhours.streaming import activity, detections, ingest, scores, status
+from oddhours.streaming.replay import catch_up, follow, read_landing_folder
 
 # Each streaming job on the feed, and the input tables that it needs besides.
 STREAMS = {
@@ -27,7 +30,7 @@ STREAMS = {
     "activity": (activity.record_closed_days, ()),
     "scores": (scores.score_closed_days, ("access_logs",)),
     "alerts": (scores.raise_alerts, ("access_logs",)),
-    "status": (scores.track_user_status, ("access_logs",)),
+    "status": (status.track_user_status, ("access_logs",)),
     "locations": (detections.detect_location_changes, ()),
     "logins": (detections.warn_of_failed_logins, ()),
     "watch": (detections.report_watched_access, ("watch_cases", "resource_catalog")),
@@ -53,6 +56,8 @@ def _scores(options: argparse.Namespace) -> Table:
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if rows.columns == schemas.SCORES.names and "statement" not in options:
+        rows = rows.orderBy("user_id", *history_order())
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -70,9 +75,26 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(named_queries()[options.name](_session(), options.data), options)
 
 
+def _report(options: argparse.Namespace) -> None:
+    """Run a named query on a store's log."""
+    _deliver(run_on_store(_log(options).spark, options.store, options.name, options.data), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Answer a SQL query over a store's access_logs, user_daily_activity and threat_scores."""
+    _deliver(run_statement(_log(options).spark, options.store, options.statement), options)
+
+
 def _show(options: argparse.Namespace) -> None:
-    """Read a table that a job has stored."""
-    _deliver(Table.open(_session(), options.table).read(), options)
+    """Read a table that a job has stored or published."""
+    spark, path = _session(), options.table
+    _deliver(read_published(spark, path) if is_published(spark, path) else Table.open(spark, path).read(), options)
+
+
+def _status(options: argparse.Namespace) -> None:
+    """Show every user's latest score from the store of the status stream."""
+    _existing(status.status_table(_session(), options.store))
+    _deliver(status.user_status(_session(), options.store), options)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -84,9 +106,14 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _analyse(options: argparse.Namespace) -> None:
     """Load CSV logs, score them, verify the scores and export them."""
-    extract = run_analysis(read_csv_lines(_session(), options.csv), options.store)
-    Table.open(_session(), f"{options.store}/reports/verdicts").read().show()
-    print("Score extract:", *extract.folders())
+    run_analysis(read_csv_lines(_session(), options.csv), options.store)
+    read_published(_session(), f"{options.store}/reports/verdicts").show()
+    print(f"Score extract: {options.store}/score_extract")
+
+
+def _import_export(options: argparse.Namespace) -> None:
+    """Import an ordinary CSV export, with quoted line breaks and fractional seconds; show the quarantine."""
+    _deliver(csv_load.import_export(_session(), options.csv, options.store).read(), options)
 
 
 def _import(options: argparse.Namespace) -> None:
@@ -132,6 +159,25 @@ def _backlog(options: argparse.Namespace) -> None:
     _deliver(rescore.absorb_late_events(read_input(_session(), options.data, "siem_feed"), options.store), options)
 
 
+def _nightly(options: argparse.Namespace) -> None:
+    """Bring a store's log, scores, alerts and extract up to date from the feed and the corrections."""
+    feed, journal = (read_input(_session(), options.data, name) for name in ("siem_feed", "log_corrections"))
+    _deliver(nightly.refresh(options.store, feed, journal).read(), options)
+
+
+def _retain(options: argparse.Namespace) -> None:
+    """Copy a store's log to a new store, with daily summaries in place of expired events."""
+    cases = read_input(_session(), options.data, "watch_cases")
+    retention.purge_expired(options.store, options.target, cases, options.days)
+    _deliver(retention.retention_report(_session(), options.target), options)
+
+
+def _incidents(options: argparse.Namespace) -> None:
+    """Publish the incidents in a store's log, with the findings behind them."""
+    catalog, sites = (read_input(_session(), options.data, name) for name in ("resource_catalog", "site_locations"))
+    _deliver(publish.publish_incidents(_log(options).read(), catalog, sites, options.store), options)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Export a store's log and scores as CSV, and rebuild the dashboard datasets from them."""
     log_extract = publish.export_events(_log(options).read(), options.store)
@@ -157,7 +203,7 @@ def _stream(options: argparse.Namespace) -> None:
         static = [read_input(_session(), options.data, name) for name in tables]
         writer = job(read_landing_folder(_session(), options.landing, schemas.FEED), *static, options.store)
     if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+        follow(writer.trigger(processingTime=options.every).start())
     else:
         catch_up(writer)
 
@@ -170,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
         "table": {"help": "a table's folder, such as STORE/scores"},
         "csv": {"help": "a CSV file, or a folder or glob of them"},
         "date": {"type": date.fromisoformat, "help": "as YYYY-MM-DD"},
+        "statement": {"help": "the text of a SQL query"},
+        "target": {"help": "folder of the new store"},
+        "--days": {"type": int, "default": 30, "help": "days for which raw events are kept"},
         "archive": {"help": "folder of the archive"},
         "job": {"choices": [*STREAMS, "csv"]},
         "landing": {"help": "folder in which Parquet files of the feed, or CSV logs, arrive"},
@@ -181,16 +230,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         "list": (_list, ""),
         "query": (_query, "name data --output --rows"),
+        "report": (_report, "name store --data --output --rows"),
+        "sql": (_sql, "statement store --output --rows"),
         "show": (_show, "table --output --rows"),
         "compact": (_compact, "table"),
         "analyse": (_analyse, "csv store"),
         "import": (_import, "csv store --output --rows"),
+        "import-export": (_import_export, "csv store --output --rows"),
         "create": (_create, "data store"),
         "score-all": (_score_all, "store"),
         "score-day": (_score_day, "date store --output --rows"),
         "merge-feed": (_merge_feed, "data store --output --rows"),
         "correct": (_correct, "data store --output --rows"),
         "backlog": (_backlog, "data store --output --rows"),
+        "nightly": (_nightly, "data store --output --rows"),
+        "retain": (_retain, "data store target --days --output --rows"),
+        "incidents": (_incidents, "data store --output --rows"),
+        "status": (_status, "store --output --rows"),
         "dashboard": (_dashboard, "store --output --rows"),
         "archive": (_archive, "store archive --output --rows"),
         "stream": (_stream, "job landing store --data --every"),

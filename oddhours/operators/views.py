@@ -6,9 +6,22 @@ from oddhours.config import DEFAULT_CONFIG, ScoringConfig
 from oddhours.operators.activity import daily_activity
 from oddhours.operators.scoring import score_days
 
+# From each HIGH or CRITICAL day down to what the user did on it.
+FLAGGED_DAY_ACTIONS = """
+    WITH first_days AS (SELECT user_id, min(date) AS active_since FROM user_daily_activity GROUP BY user_id)
+    SELECT day.user_id, day.employee_name, day.department, day.date, day.week_number, action_type, threat_score,
+           count(*) AS events, count(DISTINCT resource_accessed) AS resources, min(log_id) AS first_log_id, active_since
+    FROM (SELECT * FROM threat_scores JOIN first_days USING (user_id) WHERE threat_score >= 40) AS day
+    JOIN access_logs AS event
+        ON event.user_id = day.user_id AND event.employee_name <=> day.employee_name
+        AND event.department <=> day.department AND event.date <=> day.date AND event.week_number <=> day.week_number
+    GROUP BY ALL
+"""
+
 
 def publish_views(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> None:
-    """Create or replace the session's views `user_daily_activity` and, on top of it, `threat_scores`."""
+    """Create or replace the session's views `access_logs`, `user_daily_activity` and `threat_scores`."""
+    events.createOrReplaceTempView("access_logs")
     daily_activity(events).createOrReplaceTempView("user_daily_activity")
     score_days(events.sparkSession.table("user_daily_activity"), config).createOrReplaceTempView("threat_scores")
 

@@ -6,15 +6,13 @@ scale. The tests hold the Spark code to these statements.
 
 import inspect
 import re
-from collections.abc import Callable
 from functools import cache
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.plans import findings, investigations, learning, live, reports, scoring, triage, upkeep
-
-Query = Callable[[SparkSession, str], DataFrame]
+from oddhours.plans.common import Query, on_store
 
 QUERY_MODULES = (scoring, reports, findings, triage, investigations, learning, upkeep, live)
 
@@ -32,6 +30,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def run_on_store(spark: SparkSession, folder: str, name: str, data_dir: str | None = None) -> DataFrame:
+    """Run a named query with a store's log as `access_logs`. Any other tables come from `data_dir`."""
+    return on_store(spark, folder, named_queries()[name], data_dir)
+
+
 @cache
 def _statements() -> dict[str, str]:
     folder = resources.files(__package__) / "sql"

@@ -1,10 +1,15 @@
 """The three relations that most queries start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from oddhours.jobs.event_log import stored_events
 from oddhours.operators.activity import daily_activity
 from oddhours.operators.scoring import report_scores
-from oddhours.sources.inputs import read_input
+from oddhours.sources.inputs import StoredInputs, read_input
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +25,8 @@ def daily_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log's scored days, without their distinct counts."""
     return report_scores(events_of(spark, data_dir))
+
+
+def on_store(spark: SparkSession, folder: str, query: Query, data_dir: str | None = None) -> DataFrame:
+    """Run a query with these relations taken from a store's log."""
+    return query(spark, StoredInputs(stored_events(spark, folder), data_dir))

@@ -6,14 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddhours.functions.clock import date_literal
-from oddhours.jobs import csv_load, daily_scoring, event_log, rescore
+from oddhours.jobs import csv_load, daily_scoring, event_log, nightly, rescore, retention
 from oddhours.jobs.analysis import run_analysis
+from oddhours.jobs.publish import export_events
+from oddhours.jobs.sql import run_statement
 from oddhours.operators.activity import daily_activity
+from oddhours.operators.baseline import history_order
 from oddhours.operators.quality import audit
-from oddhours.plans.common import events_of
+from oddhours.operators.ranking import with_positions
+from oddhours.operators.views import FLAGGED_DAY_ACTIONS
+from oddhours.plans import scoring
+from oddhours.plans.common import events_of, on_store
+from oddhours.schemas import DAY_KEYS
 from oddhours.session import side_by_side
 from oddhours.sources.inputs import read_input
-from oddhours.sources.scratch import scratch_folder
+from oddhours.sources.scratch import materialize, scratch_folder
+from oddhours.streaming.health import source_health
+
+
+def _scored_store(spark: SparkSession, data_dir: str) -> str:
+    events, folder = events_of(spark, data_dir), scratch_folder(spark, "store")
+    side_by_side(
+        spark, lambda: event_log.create_event_log(events, folder), lambda: rescore.store_scores(events, folder)
+    )
+    return folder
 
 
 def access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +60,7 @@ def csv_import_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: load CSV lines, check, score, verify, export, and read the extract back."""
     lines = read_input(spark, data_dir, "log_csv_lines")
-    return run_analysis(lines, scratch_folder(spark, "analysis")).read()
+    return run_analysis(lines, scratch_folder(spark, "analysis"))
 
 
 def incremental_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +103,47 @@ def correction_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed's backlog into days that are scored already, and list each score that changed."""
-    events, folder = events_of(spark, data_dir), scratch_folder(spark, "backlog")
-    side_by_side(
-        spark, lambda: event_log.create_event_log(events, folder), lambda: rescore.store_scores(events, folder)
-    )
-    return rescore.absorb_late_events(read_input(spark, data_dir, "siem_feed"), folder)
+    return rescore.absorb_late_events(read_input(spark, data_dir, "siem_feed"), _scored_store(spark, data_dir))
+
+
+def csv_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log as an ordinary CSV export, import that into a new event table, and scan it."""
+    exported, folder = scratch_folder(spark, "log-export"), scratch_folder(spark, "log-import")
+    export_events(events_of(spark, data_dir), exported)
+    csv_load.import_export(spark, f"{exported}/log_extract", folder)
+    return event_log.stored_events(spark, folder)
+
+
+def loaded_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add CSV lines to a stored log, and present that store's scores by user and date."""
+    folder = scratch_folder(spark, "loaded-log")
+    event_log.create_event_log(events_of(spark, data_dir), folder)
+    csv_load.load_lines(read_input(spark, data_dir, "log_csv_lines"), folder)
+    scores = on_store(spark, folder, scoring.threat_scores).select(*DAY_KEYS, "daily_events", "threat_score", "threat_tier")
+    return with_positions(materialize(scores), [F.col("user_id"), *history_order()]).orderBy("position")
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, and ask it in SQL what users did on their HIGH and CRITICAL days."""
+    folder = scratch_folder(spark, "sql")
+    event_log.create_event_log(events_of(spark, data_dir), folder)
+    return run_statement(spark, folder, FLAGGED_DAY_ACTIONS)
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the feed and the corrections into a scored store, and list the alerts raised, kept and withdrawn."""
+    feed, journal = (read_input(spark, data_dir, name) for name in ("siem_feed", "log_corrections"))
+    return nightly.refresh(_scored_store(spark, data_dir), feed, journal).read()
+
+
+def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a stored log's expired events by daily summaries, and account for each user's events."""
+    source, target = scratch_folder(spark, "full-log"), scratch_folder(spark, "retained-log")
+    event_log.create_event_log(events_of(spark, data_dir), source)
+    retention.purge_expired(source, target, read_input(spark, data_dir, "watch_cases"))
+    return retention.retention_report(spark, target)
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats, unusable events, delays and silences of the feed, per location and day."""
+    return source_health(read_input(spark, data_dir, "siem_feed"))

@@ -4,12 +4,14 @@ import pytest
 from oddhours.cli import main
 from oddhours.jobs.csv_load import load_lines
 from oddhours.jobs.event_log import score_table
+from oddhours.jobs.publish import export_events
 from oddhours.operators.csv_rules import HEADER
 from oddhours.plans.catalog import named_queries
+from oddhours.plans.common import events_of
 from oddhours.schemas import FEED
 from oddhours.sources.csv_files import read_csv_lines
 from oddhours.sources.table import Table
-from tests.support import arrow_table, at, event, write_inputs
+from tests.support import arrow_table, at, event, expected, write_inputs
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -26,11 +28,13 @@ def test_a_query_is_written_to_a_new_folder(spark, sample_dir, folder):
 
 def test_csv_files_are_analysed_and_published(spark, tmp_path, folder, capsys):
     lines = [f"{day},ada,,,,,2026-03-0{day},3,,10,wiki,EXPORT,North,5,1,0,1" for day in (2, 3, 4)]
-    (tmp_path / "log.csv").write_text("\n".join([HEADER, *lines]))
-    main(["analyse", str(tmp_path / "log.csv"), folder])
-    assert "score_extract/version=" in capsys.readouterr().out
+    for count in (2, 3):
+        (tmp_path / "log.csv").write_text("\n".join([HEADER, *lines[:count]]))
+        main(["analyse", str(tmp_path / "log.csv"), folder])
+    assert f"{folder}/score_extract" in capsys.readouterr().out
+    assert spark.read.csv(f"{folder}/score_extract", header=True).count() == 2
     main(["dashboard", folder])
-    assert Table.open(spark, f"{folder}/dashboard/exfil_totals").read().collect() == [("ada", None, 2)]
+    assert spark.read.parquet(f"{folder}/dashboard/exfil_totals").collect() == [("ada", None, 2)]
 
 
 def test_a_store_is_created_extended_and_corrected(spark, tmp_path, folder):
@@ -76,3 +80,19 @@ def test_csv_files_are_loaded_once_whatever_order_they_land_in(spark, tmp_path,
 def test_a_mistyped_store_is_an_error(spark, folder):
     with pytest.raises(SystemExit, match="no table"):
         main(["dashboard", folder])
+
+
+def test_an_imported_extract_answers_reports_in_order_and_sql(spark, awkward_dir, tmp_path, folder, capsys):
+    events = export_events(events_of(spark, awkward_dir), str(tmp_path)).count()
+    main(["import-export", str(tmp_path / "log_extract"), folder])
+    main(["report", "threat_scores", folder, "--output", str(tmp_path / "scores")])
+    scores, wanted = pq.read_table(tmp_path / "scores"), expected(awkward_dir, "threat_scores")
+    order = [("user_id", "ascending"), ("date", "ascending")]
+    assert scores.select(["user_id", "date"]).to_pylist() == wanted.select(["user_id", "date"]).sort_by(order).to_pylist()
+
+    main(["sql", "SELECT 'n=' || count(*) FROM access_logs", folder])
+    assert f"n={events}|" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="not a query"):
+        main(["sql", "DROP VIEW access_logs", folder])
+    with pytest.raises(ValueError, match="resource_catalog"):
+        main(["report", "staged_exports", folder])
