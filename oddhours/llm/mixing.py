@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oddhours.llm.columns import WORD, shuffle_partitions, unwrap, words, wrap
 from oddhours.operators.joins import join_with_nulls
+from oddhours.operators.ranking import with_positions
 from oddhours.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 8
@@ -33,14 +34,8 @@ class Recipe:
 
 def weights_in_turn(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Hand out a cycle of weights to the sources in code point order, null last."""
-    ordered = materialize(
-        sources.repartitionByRange(F.asc_nulls_last("source")).withColumn("part", F.spark_partition_id())
-    )
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ordered.groupBy("part").count().select("part", F.sum("count").over(earlier).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source")))
-    turn = (F.coalesce("offset", F.lit(0)) + within - 1) % len(cycle)
-    return ordered.join(offsets, "part").select("source", F.lit(list(cycle))[turn.cast("int")].alias("weight"))
+    turn = ((F.col("position") - 1) % len(cycle)).cast("int")
+    return with_positions(sources, [F.asc_nulls_last("source")]).select("source", F.lit(list(cycle))[turn].alias("weight"))
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
