@@ -19,18 +19,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.llm.arrays import bytes_of, offsets_of, portions, scramble, whole_groups
+from oddhours.llm.arrays import bytes_of, group_starts, offsets_of, portions, scramble, whole_groups
 from oddhours.llm.columns import let, unwrap, wrap
 from oddhours.llm.suffix_sort import suffix_array
 from oddhours.sources.scratch import Save, materialize, workspace
 
 # A text is known by its id and a hash, which tells apart rows that share an id or have none.
 _TEXT = ["doc", "variant"]
-# A piece is known by its anchor's hash and the two halves of a 128-bit digest of its bytes.
-_PIECE = ["anchor", "high", "low"]
+# A piece is known by the two halves of a 128-bit digest of its bytes.
+_PIECE = ["high", "low"]
 
-_PIECES = "doc long, variant int, start int, length int, lead int, anchor long, high long, low long"
-_RUNS = "anchor long, high long, low long, first int, end int"
+_PIECES = "doc long, variant long, copies long, start int, length int, lead int, anchor long, high long, low long"
+_RUNS = "high long, low long, first int, end int"
 
 _BLOCK_BYTES = 64
 _PORTION_BYTES = 1 << 18
@@ -80,12 +80,12 @@ def _cut_into_pieces(batches: Iterator[pa.RecordBatch], window: int, choices: in
             keys = b"".join(xxhash.xxh3_64_digest(view[at : at + anchor_bytes]) for at in anchors[starts].tolist())
             digests = b"".join(xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
             halves = np.frombuffer(digests, np.int64)
-            origin = batch.select([*_TEXT, "start"]).take(rows + done)
+            origin = batch.select([*_TEXT, "copies"]).take(rows + done)
             done += len(texts)
             yield pa.record_batch(
                 {
-                    **{name: origin[name] for name in _TEXT},
-                    "start": (origin["start"].to_numpy() + starts - offsets[rows]).astype(np.int32),
+                    **{name: origin[name] for name in origin.column_names},
+                    "start": (starts - offsets[rows]).astype(np.int32),
                     "length": (ends - starts).astype(np.int32),
                     "lead": (anchors[starts] - starts).astype(np.int32),
                     "anchor": np.frombuffer(keys, np.int64),
@@ -131,6 +131,8 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
     """The byte ranges of each piece that repeated windows cover. Pieces are laid out with their anchors on blocks."""
     block = min(_BLOCK_BYTES, window)
     for pieces in whole_groups(batches, ["anchor"]):
+        # A repeated row supplies its pieces once for each of its repeats, which `copies` has counted already.
+        pieces = pieces.take(np.append(0, group_starts(pieces, _PIECE)))
         data, offsets = bytes_of(pieces["data"])
         lengths, padding = np.diff(offsets), -pieces["lead"].to_numpy() % block
         slots = (offsets_of(-(-(padding + lengths) // block)) + 1) * block
@@ -156,30 +158,32 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted.hint("shuffle_hash"), _TEXT).select(F.inline(filled))
 
 
-def _covered_ranges(texts: DataFrame, window: int, bucket_pieces: int, save: Save) -> Iterator[DataFrame]:
-    """Byte ranges (`start`, `end`) of the texts that repeated windows cover; one table for each anchor length."""
-    choices, unsettled = max(window * 2 // 3, 1), texts.withColumn("start", F.lit(0))
-    while True:
-        pieces = save(unsettled.mapInArrow(partial(_cut_into_pieces, window=window, choices=choices), _PIECES))
-        shared_anchors = save(pieces.groupBy("anchor").count().where("count > 1").select("anchor"))
-        pieces = save(pieces.join(shared_anchors, "anchor", "left_semi"))
-        # Any one of a set of identical pieces can stand for them all.
-        example = [F.first(name).alias(name) for name in (*_TEXT, "start", "length", "lead")]
-        kinds = save(pieces.groupBy(*_PIECE).agg(F.count("*").alias("copies"), *example))
-        crowded = save(kinds.groupBy("anchor").count().where((F.col("count") > bucket_pieces) & F.lit(choices > 1)))
-
-        runs = save(
-            _with_bytes(kinds.join(crowded, "anchor", "left_anti"), texts)
-            .repartition("anchor")
-            .dropDuplicates(_PIECE)
-            .sortWithinPartitions("anchor")
-            .mapInArrow(partial(_search_buckets, window=window), _RUNS)
-        )
-        yield pieces.join(runs, _PIECE).selectExpr(*_TEXT, "start + first AS start", "start + end AS end")
-        if crowded.isEmpty():
-            return
-        places = pieces.join(crowded, "anchor", "left_semi").select(*_TEXT, "start", "length").distinct()
-        choices, unsettled = max(choices // _NARROWING, 1), _with_bytes(places, texts)
+def _covered_ranges(texts: DataFrame, window: int, choices: int, bucket_pieces: int, save: Save) -> DataFrame:
+    """The byte ranges (`start`, `end`) that repeated windows cover, in texts that each stand for some `copies`.
+
+    A window has `choices` places for its anchor. Every occurrence of a window lies in the same bucket, so the
+    pieces of the crowded buckets make a corpus of their own, which is searched with fewer choices.
+    """
+    pieces = save(texts.mapInArrow(partial(_cut_into_pieces, window=window, choices=choices), _PIECES))
+    shared_anchors = save(pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
+    pieces = save(pieces.join(shared_anchors, "anchor", "left_semi"))
+    # Any one of a set of identical pieces can stand for them all.
+    example = [F.first(name).alias(name) for name in (*_TEXT, "start", "length", "lead", "anchor")]
+    kinds = save(_with_bytes(pieces.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), *example), texts))
+    crowded = save(kinds.groupBy("anchor").count().where((F.col("count") > bucket_pieces) & F.lit(choices > 1)))
+
+    runs = (
+        kinds.join(crowded, "anchor", "left_anti")
+        .select("anchor", *_PIECE, "copies", "lead", "data")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", *_PIECE)
+        .mapInArrow(partial(_search_buckets, window=window), _RUNS)
+    )
+    if not crowded.isEmpty():
+        rest = kinds.join(crowded, "anchor", "left_semi").select(*_PIECE, "copies", "data").distinct()
+        rest = save(rest.toDF(*_TEXT, "copies", "data"))
+        runs = runs.union(_covered_ranges(rest, window, max(choices // _NARROWING, 1), bucket_pieces, save))
+    return pieces.join(runs, _PIECE).selectExpr(*_TEXT, "start + first AS start", "start + end AS end")
 
 
 def _merged(spans: Column) -> Column:
@@ -199,12 +203,11 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 100
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    keyed = wrap(docs, doc=F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), variant=F.hash("text"))
-    texts = keyed.select(*_TEXT, F.col("row.text").cast("binary").alias("data"))
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    keyed = wrap(docs, doc=doc, variant=F.hash("text").cast("long"))
+    texts = keyed.selectExpr(*_TEXT, "1L AS copies", "binary(row.text) AS data")
     with workspace(docs.sparkSession) as save:
-        covered, *deeper = _covered_ranges(texts, min_bytes, bucket_pieces, save)
-        for more in deeper:
-            covered = covered.union(more)
+        covered = _covered_ranges(texts, min_bytes, min_bytes * 2 // 3, bucket_pieces, save)
         spans = F.sort_array(F.collect_list(F.struct("start", "end")))
         repeats = materialize(covered.groupBy(*_TEXT).agg(let(spans, _merged).alias("repeats")))
     found = keyed.join(repeats.hint("shuffle_hash"), _TEXT, "left")
