@@ -28,8 +28,12 @@ from oddhours.sources.scratch import Save, materialize, workspace
 _TEXT = ["doc", "variant"]
 # A piece is known by the two halves of a 128-bit digest of its bytes.
 _PIECE = ["high", "low"]
+# How many occurrences a text or piece stands for, and the document that holds them all if that excuses them.
+_TALLY = ["copies", "owner"]
 
-_PIECES = "doc long, variant long, copies long, start int, length int, lead int, anchor long, high long, low long"
+_PIECES = (
+    "doc long, variant long, copies long, owner long, start int, length int, lead int, anchor long, high long, low long"
+)
 _RUNS = "high long, low long, first int, end int"
 
 _BLOCK_BYTES = 64
@@ -80,7 +84,7 @@ def _cut_into_pieces(batches: Iterator[pa.RecordBatch], window: int, choices: in
             keys = b"".join(xxhash.xxh3_64_digest(view[at : at + anchor_bytes]) for at in anchors[starts].tolist())
             digests = b"".join(xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
             halves = np.frombuffer(digests, np.int64)
-            origin = batch.select([*_TEXT, "copies"]).take(rows + done)
+            origin = batch.select([*_TEXT, *_TALLY]).take(rows + done)
             done += len(texts)
             yield pa.record_batch(
                 {
@@ -95,22 +99,20 @@ def _cut_into_pieces(batches: Iterator[pa.RecordBatch], window: int, choices: in
             )
 
 
-def _repeated_windows(text: np.ndarray, copies: np.ndarray, window: int, block: int) -> np.ndarray:
-    """Which positions start a window that occurs twice, given how many `copies` each position stands for.
+def _equal_windows(text: np.ndarray, is_start: np.ndarray, window: int, block: int) -> Iterator[tuple]:
+    """For each offset in a block, the windows that start there with equal ones side by side, and where each set begins.
 
     Equal windows must start at equal offsets within a block. The suffix array is built over whole blocks.
-    A window that starts `back` bytes before a block is then put in order by one stable sort per byte, which
-    leaves equal windows side by side.
+    A window that starts `back` bytes before a block is then put in order by one stable sort per byte.
     """
     symbols = np.unique(text.view(f"S{block}"), return_inverse=True)[1]
     starts = np.array(suffix_array(symbols.tolist())) * block
     starts = starts[starts > 0]
-    starts = starts[sliding_window_view(copies, block)[starts - block + 1].any(axis=1)]
+    starts = starts[sliding_window_view(is_start, block)[starts - block + 1].any(axis=1)]
     heads = sliding_window_view(text, window)[starts]
     differs = heads[1:] != heads[:-1]
     common = np.concatenate(([0], np.where(differs.any(axis=1), differs.argmax(axis=1), window)))
 
-    repeated = copies > 1
     order, context = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for back in range(block):
         if back:
@@ -120,11 +122,9 @@ def _repeated_windows(text: np.ndarray, copies: np.ndarray, window: int, block:
             context = offsets_of((context[1:] != context[:-1]) | (byte[1:] != byte[:-1]))
         rest = np.cumsum(common < window - back)[order]
         positions = starts[order] - back
-        is_window = copies[positions] > 0
-        positions, identity = positions[is_window], (context * (len(starts) + 1) + rest)[is_window]
-        twins = np.flatnonzero(identity[1:] == identity[:-1])
-        repeated[positions[twins]] = repeated[positions[twins + 1]] = True
-    return repeated
+        is_window = is_start[positions]
+        identity = (context * (len(starts) + 1) + rest)[is_window]
+        yield positions[is_window], np.flatnonzero(np.diff(identity, prepend=-1))
 
 
 def _search_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -138,12 +138,20 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         slots = (offsets_of(-(-(padding + lengths) // block)) + 1) * block
         origins = slots[:-1] + padding
         text = np.zeros(slots[-1] + (window // block + 1) * block, np.uint8)
-        copies = np.zeros_like(text)
-        for origin, first, length, count in zip(origins, offsets, lengths, pieces["copies"].to_pylist()):
+        is_start, is_repeated = np.zeros((2, len(text)), bool)
+        for origin, first, length in zip(origins.tolist(), offsets.tolist(), lengths.tolist()):
             text[origin : origin + length] = data[first : first + length]
-            copies[origin : origin + length - window + 1] = min(count, 2)
+            is_start[origin : origin + length - window + 1] = True
 
-        edges = np.flatnonzero(np.diff(_repeated_windows(text, copies, window, block))) + 1
+        owners = pieces["owner"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        owners, copies = (np.repeat(values, np.diff(slots) // block) for values in (owners, pieces["copies"].to_numpy()))
+        for positions, sets in _equal_windows(text, is_start, window, block):
+            blocks, sizes = positions // block - 1, np.diff(sets, append=len(positions))
+            least, greatest = (bound.reduceat(owners[blocks], sets) for bound in (np.minimum, np.maximum))
+            is_excused = (least >= 0) & (least == greatest)
+            is_repeated[positions] = np.repeat(((sizes > 1) | (copies[blocks[sets]] > 1)) & ~is_excused, sizes)
+
+        edges = np.flatnonzero(np.diff(is_repeated)) + 1
         rows = np.searchsorted(origins, edges[::2], "right") - 1
         first, end = (pa.array(edge - origins[rows], pa.int32()) for edge in (edges[::2], edges[1::2] + window - 1))
         yield pieces.select(_PIECE).take(rows).append_column("first", first).append_column("end", end)
@@ -159,7 +167,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _covered_ranges(texts: DataFrame, window: int, choices: int, bucket_pieces: int, save: Save) -> DataFrame:
-    """The byte ranges (`start`, `end`) that repeated windows cover, in texts that each stand for some `copies`.
+    """The byte ranges (`start`, `end`) that repeated windows cover, in texts that each come with a tally.
 
     A window has `choices` places for its anchor. Every occurrence of a window lies in the same bucket, so the
     pieces of the crowded buckets make a corpus of their own, which is searched with fewer choices.
@@ -169,19 +177,20 @@ def _covered_ranges(texts: DataFrame, window: int, choices: int, bucket_pieces:
     pieces = save(pieces.join(shared_anchors, "anchor", "left_semi"))
     # Any one of a set of identical pieces can stand for them all.
     example = [F.first(name).alias(name) for name in (*_TEXT, "start", "length", "lead", "anchor")]
-    kinds = save(_with_bytes(pieces.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), *example), texts))
+    owner = F.expr("IF(count(owner) = count(*) AND min(owner) = max(owner), min(owner), NULL) AS owner")
+    kinds = save(_with_bytes(pieces.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), owner, *example), texts))
     crowded = save(kinds.groupBy("anchor").count().where((F.col("count") > bucket_pieces) & F.lit(choices > 1)))
 
     runs = (
         kinds.join(crowded, "anchor", "left_anti")
-        .select("anchor", *_PIECE, "copies", "lead", "data")
+        .select("anchor", *_PIECE, *_TALLY, "lead", "data")
         .repartition("anchor")
         .sortWithinPartitions("anchor", *_PIECE)
         .mapInArrow(partial(_search_buckets, window=window), _RUNS)
     )
     if not crowded.isEmpty():
-        rest = kinds.join(crowded, "anchor", "left_semi").select(*_PIECE, "copies", "data").distinct()
-        rest = save(rest.toDF(*_TEXT, "copies", "data"))
+        rest = kinds.join(crowded, "anchor", "left_semi").select(*_PIECE, *_TALLY, "data").distinct()
+        rest = save(rest.toDF(*_TEXT, *_TALLY, "data"))
         runs = runs.union(_covered_ranges(rest, window, max(choices // _NARROWING, 1), bucket_pieces, save))
     return pieces.join(runs, _PIECE).selectExpr(*_TEXT, "start + first AS start", "start + end AS end")
 
@@ -193,19 +202,22 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 1000) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, within_documents: bool = True, bucket_pieces: int = 1000
+) -> DataFrame:
     """Add `repeats`: the longest byte ranges (`start`, `end`) of each text that repeated strings cover.
 
-    A string of `min_bytes` UTF-8 bytes is repeated if it also starts anywhere else, in the same document or
-    another, overlaps included. Null, empty and short texts have no repeats. Every row is a document, so a
-    repeated row repeats itself; ids may be null or shared. `bucket_pieces` bounds what one suffix array must
+    A string of `min_bytes` UTF-8 bytes is repeated if it also starts in another document or, with
+    `within_documents`, anywhere else under the same id, overlaps and repeated rows included. Null, empty and
+    short texts have no repeats. Ids may be null or shared. `bucket_pieces` bounds what one suffix array must
     hold together and has no effect on the result.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     keyed = wrap(docs, doc=doc, variant=F.hash("text").cast("long"))
-    texts = keyed.selectExpr(*_TEXT, "1L AS copies", "binary(row.text) AS data")
+    owner = "bigint(NULL) AS owner" if within_documents else "doc AS owner"
+    texts = keyed.selectExpr(*_TEXT, "1L AS copies", owner, "binary(row.text) AS data")
     with workspace(docs.sparkSession) as save:
         covered = _covered_ranges(texts, min_bytes, min_bytes * 2 // 3, bucket_pieces, save)
         spans = F.sort_array(F.collect_list(F.struct("start", "end")))
@@ -231,7 +243,7 @@ def _whole_characters(fragment: Column) -> Column:
     return F.when(F.is_valid_utf8(fragment), fragment).otherwise(F.encode(trimmed, "ISO-8859-1").cast("string"))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, within_documents: bool = True) -> DataFrame:
     """Cut what `find_repeats` finds out of every `text`, and add whether it `was_cut`.
 
     All occurrences go, the first included, and so does any character that a cut runs through. A document
@@ -240,7 +252,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     kept = F.concat_ws("", F.transform(kept_fragments(F.col("text"), F.col("repeats")), _whole_characters))
     was_cut = F.size("repeats") > 0
     return (
-        find_repeats(docs, min_bytes)
+        find_repeats(docs, min_bytes, within_documents)
         .where("NOT exists(repeats, span -> span.end - span.start = octet_length(text))")
         .withColumns({"text": F.when(was_cut, kept).otherwise(F.col("text")), "was_cut": was_cut})
     )
