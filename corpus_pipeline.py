@@ -19,6 +19,9 @@ from oddhours.sources.scratch import materialize, workspace
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Even fifty short words take up this much.
+PASSAGE_BYTES = 200
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """The document columns, with `n_chars` brought up to date where the text `was_cut`."""
@@ -37,8 +40,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop the documents of which that leaves nothing."""
-    return _recounted(remove_repeats(docs.select(DOCUMENT_COLUMNS)))
+    """Cut out every passage that two documents share, and drop the documents of which that leaves nothing."""
+    return _recounted(remove_repeats(docs.select(DOCUMENT_COLUMNS), PASSAGE_BYTES, within_documents=False))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
