@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BROADCAST_BYTES = 8 << 20
+
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like a join on column names, except that null matches null.
@@ -27,3 +29,9 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     at the price of one more shuffle of the smaller side.
     """
     return join_with_nulls(rows, totals, keys, how)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Have a written table of ids and counts broadcast if its files are small. A larger one is shuffled as usual."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if int(str(size)) <= _BROADCAST_BYTES else table
