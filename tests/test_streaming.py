@@ -151,7 +151,7 @@ def test_reversed_files_and_a_receipt_in_the_far_future_lose_no_event(spark, fol
 
 
 def test_a_batch_scores_and_writes_only_its_own_users(spark, folder, deliver):
-    stored = frame(spark, [event(at(day), user) for user in ("ada", "bo", "cy") for day in range(-20, 0)], EVENTS)
+    stored = frame(spark, [event(at(day, 9), user) for user in ("ada", "bo", "cy") for day in range(-20, 0)], EVENTS)
 
     def job(feed, folder):
         return status.track_user_status(feed, stored, folder, batches_per_clearing=2)
