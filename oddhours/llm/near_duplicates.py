@@ -2,33 +2,50 @@
 
 1. Documents with equal sets are represented by one of them.
 2. Representatives that agree on a whole band of registers share a bucket.
-3. Every member of a bucket is compared with its first member. That joins up even the largest group of near
-   copies with about one comparison per document.
-4. Buckets that still hold several groups are searched completely, in tiles of bounded size, for the links
-   that step 3 could not see. Tasks return only enough links to connect the groups, never all pairs.
+3. A document's *home* is the least id in any of its buckets. Documents with one home are dealt into blocks of
+   bounded size, and a task groups each block: it estimates by likelihood, then verifies. A few guests visit
+   all blocks of a home, so even the largest group of near copies joins up in linear time.
+4. Buckets that still span several groups and blocks are searched completely, in tiles of bounded size.
+
+Tasks return only enough to connect the groups, never all pairs.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.llm.arrays import binaries, bytes_of, distinct, each_group, portions, ranges, run_sums, scramble
+from oddhours.llm.arrays import (
+    binaries,
+    bytes_of,
+    distinct,
+    each_group,
+    offsets_of,
+    portions,
+    ranges,
+    run_sums,
+    scramble,
+    whole_groups,
+)
 from oddhours.llm.columns import unwrap, wrap
+from oddhours.llm.components import merged_groups, regrouped
 from oddhours.llm.set_sketch import SetSketch
 from oddhours.llm.shingles import shingle_sets
-from oddhours.operators.graph import connected_components
-from oddhours.operators.joins import join_totals
+from oddhours.operators.joins import broadcast_if_small
+from oddhours.operators.ranking import top_per_group
 from oddhours.sources.scratch import Save, materialize, workspace
 
 _PORTION_BYTES = 1 << 18
-_PAIRS_AT_ONCE = 4096
+_GUESTS = 8
+_BUCKET_TILE = ["bucket", "row", "column"]
 
 
 @dataclass(frozen=True)
@@ -53,16 +70,10 @@ class Similarity:
         """The sketch that has registers for all bands."""
         return SetSketch(self.bands * self.band_registers)
 
-    def is_reached(self, shared, left_size, right_size):
-        """Whether two sets are similar enough, in whole numbers. Works on columns and on arrays."""
+    def is_reached(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets are similar enough, in whole numbers, from their overlap and the sum of their sizes."""
         numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
-        return shared * (numerator + denominator) >= (left_size + right_size) * numerator
-
-    def is_plausible(self, left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray):
-        """Which pairs of sketches, row by row, may belong to sets that are similar enough."""
-        greater, less = (left > right).sum(axis=1), (left < right).sum(axis=1)
-        likely = self.sketcher.may_reach(self.threshold, greater, less, left_sizes / (left_sizes + right_sizes), self.risk)
-        return likely & self.is_reached(np.minimum(left_sizes, right_sizes), left_sizes, right_sizes)
+        return shared * (numerator + denominator) >= sizes * numerator
 
     @property
     def least_agreement(self) -> float:
@@ -71,8 +82,77 @@ class Similarity:
         return self.threshold * registers - math.sqrt(-math.log(self.risk) * registers / 2)
 
 
-def _registers(sketches: pa.Array) -> np.ndarray:
-    return bytes_of(sketches)[0].view(np.uint16).reshape(len(sketches), -1)
+class _Tile:
+    """The documents that a task compares at once, known by their row numbers."""
+
+    def __init__(self, rows: pa.RecordBatch, similarity: Similarity) -> None:
+        self._rows, self._similarity, self._sizes = rows, similarity, rows["n_shingles"].to_numpy()
+        self._registers = bytes_of(rows["sketch"])[0].view(np.uint16).reshape(len(rows), -1)
+
+    def plausible(self, document: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others whose sizes and sketches leave room for a link with a document."""
+        similarity, registers, sizes = self._similarity, self._registers, self._sizes
+        could_fit = similarity.is_reached(np.minimum(sizes[others], sizes[document]), sizes[others] + sizes[document])
+        agreement = (registers[others] == registers[document]).sum(axis=1)
+        others = others[could_fit & (agreement >= similarity.least_agreement)]
+        if not len(others):
+            return others
+        greater, less = (
+            compare(registers[others], registers[document]).sum(axis=1) for compare in (np.greater, np.less)
+        )
+        share = sizes[others] / (sizes[others] + sizes[document])
+        return others[similarity.sketcher.may_reach(similarity.threshold, greater, less, share, similarity.risk)]
+
+    def linked(self, groups: np.ndarray) -> np.ndarray:
+        """The documents' groups once all that hold similar sets are merged. No pair within a group is compared."""
+        vocabulary, shingles = distinct(self._rows["shingles"].flatten().to_numpy())
+        groups, sizes, offsets = groups.copy(), self._sizes, offsets_of(self._sizes)
+        for document in range(len(groups) - 1):
+            others = self.plausible(document, document + np.flatnonzero(groups[document:] != groups[document]))
+            if len(others):
+                is_held = np.zeros(len(vocabulary), np.int32)
+                is_held[shingles[offsets[document] : offsets[document + 1]]] = 1
+                shared = run_sums(is_held[shingles[ranges(offsets[others], sizes[others])]], offsets_of(sizes[others]))
+                partners = others[self._similarity.is_reached(shared.astype(np.int64), sizes[others] + sizes[document])]
+                merging = groups[np.append(partners, document)]
+                groups[np.isin(groups, merging)] = merging.min()
+        return groups
+
+
+def _group_blocks(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Every document of a block with the least id that it is connected to there."""
+    for blocks in whole_groups(batches, ["block"]):
+        groups = [_Tile(rows, similarity).linked(rows["doc_id"].to_numpy()) for rows in each_group([blocks], ["block"])]
+        yield blocks.select(["doc_id", "block", "is_guest"]).append_column("group", pa.array(np.concatenate(groups)))
+
+
+def _meetings(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Documents of a tile, each with another block that holds a plausible partner from another group."""
+    ids, groups, blocks, parts = (rows[name].to_numpy() for name in ("doc_id", "group", "block", "part"))
+    fewer, more = sorted((np.flatnonzero(parts == rows[side][0].as_py()) for side in ("row", "column")), key=len)
+    tile = _Tile(rows, similarity)
+    for own in fewer:
+        others = tile.plausible(own, more[(groups[more] != groups[own]) & (blocks[more] != blocks[own])])
+        yield from zip(repeat(int(ids[own])), set(blocks[others].tolist()))
+        yield from zip(ids[others].tolist(), repeat(int(blocks[own])))
+
+
+def _screen_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The blocks that each document must meet. Many bands ask for the same ones, so they are combined here."""
+    for tiles in whole_groups(batches, _BUCKET_TILE):
+        partners = defaultdict(set)
+        for rows in each_group([tiles], _BUCKET_TILE):
+            for document, block in _meetings(rows, similarity):
+                partners[document].add(block)
+        if partners:
+            yield pa.record_batch({"doc_id": list(partners), "partners": list(map(list, partners.values()))})
+
+
+def _confirm_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """A link (`a`, `b`) from each group of a tile to the one that it merges into."""
+    for rows in each_group(batches, ["row", "column"]):
+        groups, firsts = np.unique(rows["group"], return_index=True)
+        yield pa.record_batch({"a": groups, "b": _Tile(rows, similarity).linked(rows["group"].to_numpy())[firsts]})
 
 
 def _sketch_column(text: Column, similarity: Similarity) -> Column:
@@ -83,7 +163,9 @@ def _sketch_column(text: Column, similarity: Similarity) -> Column:
         registers = similarity.sketcher.sketch(shingles, offsets)
         digest = [run_sums(values, offsets).view(np.int64) for values in (scramble(shingles), scramble(~shingles))]
         sketches = binaries(registers, np.arange(len(texts) + 1) * registers.shape[1])
-        return pa.StructArray.from_arrays([np.diff(offsets), *digest, sketches], ["n_shingles", "high", "low", "sketch"])
+        return pa.StructArray.from_arrays(
+            [np.diff(offsets), *digest, sketches], ["n_shingles", "high", "low", "sketch"]
+        )
 
     @F.arrow_udf("n_shingles long, high long, low long, sketch binary")
     def sketch_texts(texts: pa.Array) -> pa.Array:
@@ -92,174 +174,128 @@ def _sketch_column(text: Column, similarity: Similarity) -> Column:
     return sketch_texts(text)
 
 
-def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `shingles` of the documents whose `doc_id` and `variant` are wanted."""
+def _set_column(text: Column, similarity: Similarity) -> Column:
+    """A text's full set of shingles."""
 
     @F.arrow_udf("array<long>")
     def shingle_texts(texts: pa.Array) -> pa.Array:
         sets = (shingle_sets(portion, similarity.shingle_words) for portion in portions(texts, _PORTION_BYTES))
         return pa.concat_arrays([pa.ListArray.from_arrays(offsets, values.view(np.int64)) for values, offsets in sets])
 
-    chosen = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "variant"], "left_semi")
-    return chosen.select("doc_id", shingle_texts("text").alias("shingles"))
+    return shingle_texts(text)
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """Every `doc_id` of each `bucket` that has two or more, with the least of them as `pivot`."""
+    """Every `doc_id` of each `bucket` that has two or more, with the `least` of them."""
     width = 2 * similarity.band_registers
     keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
     banded = sketches.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-    return save(banded.join(save(buckets.where("members > 1")), "bucket"))
-
-
-def _pivot_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity, save: Save):
-    """The links (`a`, `b`) between members of buckets and their pivots."""
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.count("*").alias("members"))
+    return save(banded.join(broadcast_if_small(save(buckets.where("members > 1").drop("members"))), "bucket"))
 
-    @F.arrow_udf("boolean")
-    def is_plausible(left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array) -> pa.Array:
-        sizes = left_sizes.to_numpy(), right_sizes.to_numpy()
-        return pa.array(similarity.is_plausible(_registers(left), _registers(right), *sizes))
 
-    def at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-        for end in "ab":
-            pairs = pairs.join(values.toDF(end, *(f"{name}_{end}" for name in values.columns[1:])), end)
-        return pairs
-
-    pairs = members.where("doc_id != pivot").selectExpr("doc_id AS a", "pivot AS b").distinct()
-    pairs = at_both_ends(pairs, sketches.select("doc_id", "variant", "n_shingles", "sketch"))
-    pairs = save(
-        pairs.where(is_plausible("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b")).drop("sketch_a", "sketch_b")
-    )
-    ends = pairs.select("a", "variant_a").union(pairs.select("b", "variant_b")).toDF("doc_id", "variant").distinct()
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
+def _candidates(members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share any bucket, each with its `home`, sketch and `shingles`."""
+    wanted = members.groupBy("doc_id").agg(F.min("least").alias("home")).join(sketches, "doc_id")
     return (
-        at_both_ends(pairs, save(_full_sets(texts, ends, similarity)))
-        .where(similarity.is_reached(shared, F.col("n_shingles_a"), F.col("n_shingles_b")))
-        .select("a", "b")
+        texts.withColumnRenamed("variant", "own_variant")
+        .join(wanted.hint("shuffle_hash"), "doc_id")
+        .where("variant = own_variant")
+        .dropDuplicates(["doc_id"])
+        .select("doc_id", "home", "n_shingles", "sketch", _set_column(F.col("text"), similarity).alias("shingles"))
     )
 
 
-def _groups(links: DataFrame, save: Save) -> DataFrame:
-    """Each linked `doc_id` with the least one that it can reach, as its `group`."""
-    labels = save(connected_components(links))
-    names = labels.groupBy("component").agg(F.min("node").alias("group"))
-    return save(join_totals(labels, names, ["component"]).selectExpr("node AS doc_id", "group"))
+def _together(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def _screen_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """For each document of a tile, the blocks that hold a plausible partner from another group."""
-    for tile in each_group(batches, ["bucket", "row", "column"]):
-        ids, groups, blocks, sizes, parts = (tile[name].to_numpy() for name in ("doc_id", "group", "block", "n_shingles", "part"))
-        registers = _registers(tile["sketch"])
-        rows, columns = (np.flatnonzero(parts == tile[side][0].as_py()) for side in ("row", "column"))
-        agreement = (registers[rows, None] == registers[columns]).sum(axis=2, dtype=np.int32)
-        is_close = (agreement >= similarity.least_agreement) & (groups[rows, None] != groups[columns])
-        left, right = np.nonzero(np.triu(is_close) if np.array_equal(rows, columns) else is_close)
-        found = []
-        for first in range(0, len(left), _PAIRS_AT_ONCE):
-            a, b = rows[left[first : first + _PAIRS_AT_ONCE]], columns[right[first : first + _PAIRS_AT_ONCE]]
-            plausible = similarity.is_plausible(registers[a], registers[b], sizes[a], sizes[b])
-            found += [pa.table({"doc_id": ids[x[plausible]], "partner": blocks[y[plausible]]}) for x, y in ((a, b), (b, a))]
-        if found:
-            yield from pa.concat_tables(found).group_by(["doc_id", "partner"], use_threads=False).aggregate([]).to_batches()
+def _block_groups(candidates: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """Each candidate's `block`, and the `group` that the links inside blocks put it in."""
+    load = F.greatest(F.count("*") / similarity.tile_documents, F.sum("n_shingles") / similarity.tile_shingles)
+    guests = F.array_distinct(F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(_GUESTS))))
+    homes = candidates.groupBy("home").agg(F.ceil(load).alias("blocks"), guests.alias("guests"))
+    split_homes = save(homes.where("blocks > 1"))
+    visits = split_homes.selectExpr("explode(guests) AS doc_id", "home", "blocks")
 
+    residents = candidates.join(broadcast_if_small(split_homes.drop("guests")), "home", "left").selectExpr(
+        "*", "pmod(xxhash64(doc_id), coalesce(blocks, 1)) AS number", "false AS is_guest"
+    )
+    visitors = candidates.drop("home").join(broadcast_if_small(visits), "doc_id")
+    visitors = visitors.selectExpr("*", "explode(sequence(0, blocks - 1)) AS number", "true AS is_guest")
+    blocks = _together(residents.unionByName(visitors).withColumn("block", F.xxhash64("home", "number")), "block")
+    schema = "doc_id long, block long, is_guest boolean, group long"
+    grouped = save(blocks.mapInArrow(partial(_group_blocks, similarity=similarity), schema))
+    through_guests = grouped.join(
+        broadcast_if_small(visits), "doc_id", "left_semi"
+    ).selectExpr("doc_id AS a", "group AS b")
+    return save(regrouped(grouped.where("NOT is_guest").drop("is_guest"), merged_groups(through_guests, save)))
 
-def _confirm_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Enough links (`a`, `b`) between the groups of each tile to connect all that hold similar sets."""
-    for tile in each_group(batches, ["row", "column"]):
-        groups, offsets = tile["group"].to_numpy().copy(), tile["shingles"].offsets.to_numpy().astype(np.int64)
-        vocabulary, shingles = distinct(tile["shingles"].flatten().to_numpy())
-        offsets, sizes = offsets - offsets[0], np.diff(offsets)
-        is_held, is_waiting = np.zeros(len(vocabulary), bool), np.ones(len(groups), bool)
-        links = []
-        for document in range(len(groups)):
-            is_waiting[document] = False
-            could_fit = similarity.is_reached(np.minimum(sizes, sizes[document]), sizes, sizes[document])
-            others = np.flatnonzero(is_waiting & could_fit & (groups != groups[document]))
-            if not len(others):
-                continue
-            own = shingles[offsets[document] : offsets[document + 1]]
-            is_held[own] = True
-            held = is_held[shingles[ranges(offsets[others], sizes[others])]]
-            is_held[own] = False
-            shared = np.add.reduceat(held, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            for group in np.unique(groups[others[similarity.is_reached(shared, sizes[others], sizes[document])]]):
-                links.append({"a": int(group), "b": int(groups[document])})
-                groups[groups == group] = groups[document]
-        if links:
-            yield pa.RecordBatch.from_pylist(links)
-
-
-def _remaining_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity, save: Save):
-    """Links (`a`, `b`) between the `group`s that share a bucket.
-
-    The largest group of a bucket is its `lead`, whose members need no comparing with each other. Documents
-    with the same lead are put in blocks, and full sets travel once per block of partners, not once per pair.
-    """
 
-    def in_parts(count: Column) -> Column:
-        return F.ceil(count / similarity.tile_documents)
+def _in_tiles(rows: DataFrame, own: str, *within: str) -> DataFrame:
+    """Bring together the rows that name the same two parts, in either order, as their own and their `partner`."""
+    tiled = rows.withColumns({"row": F.least(own, "partner"), "column": F.greatest(own, "partner")})
+    return _together(tiled, *within, "row", "column")
 
-    sizes = members.groupBy("bucket", "group").count()
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "group")).group.alias("lead"),
-        in_parts(F.sum("count") - F.max("count")).alias("other_parts"),
-        in_parts(F.max("count")).alias("lead_parts"),
-    )
-    members = save(members.join(save(mixed.where("other_parts > 0")), "bucket"))
 
-    homes = members.groupBy("doc_id", "group").agg(F.min("lead").alias("home"))
-    homes = save(homes.join(sketches.select("doc_id", "variant", "n_shingles", "sketch"), "doc_id"))
-    blocks = F.greatest(in_parts(F.count("*")), F.ceil(F.sum("n_shingles") / similarity.tile_shingles))
-    documents = join_totals(homes, homes.groupBy("home").agg(blocks.alias("blocks")), ["home"])
-    documents = save(documents.withColumn("block", F.expr("xxhash64(home, pmod(xxhash64(doc_id), blocks))")))
+def _links_across_blocks(
+    members: DataFrame, candidates: DataFrame, groups: DataFrame, similarity: Similarity, save: Save
+) -> DataFrame:
+    """Links (`a`, `b`) between the groups that share a bucket.
 
+    The largest group of a bucket is its `lead`, whose members need no comparing with each other. Sketches show
+    which blocks a document must meet, so its full set travels once per block and not once per partner.
+    """
+    members = members.join(broadcast_if_small(groups), "doc_id")
+    mixed = save(
+        members.groupBy("bucket", "group")
+        .agg(F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("group", "size").alias("lead"),
+            F.ceil((F.sum("size") - F.max("size")) / similarity.tile_documents).alias("other_parts"),
+            F.ceil(F.max("size") / similarity.tile_documents).alias("lead_parts"),
+            (F.min("low") < F.max("high")).alias("spans_blocks"),
+        )
+        .where("other_parts > 0 AND spans_blocks")
+    )
     part = "IF(group = lead, other_parts + pmod(xxhash64(doc_id), lead_parts), pmod(xxhash64(doc_id), other_parts))"
     partners = "explode(sequence(0, other_parts + IF(group = lead, 0, lead_parts) - 1))"
-    requests = save(
-        members.join(documents.select("doc_id", "block", "n_shingles", "sketch"), "doc_id")
-        .selectExpr("bucket", "doc_id", "group", "block", "n_shingles", "sketch", f"{part} AS part", f"{partners} AS partner")
+    return (
+        members.join(broadcast_if_small(mixed), "bucket")
+        .join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .selectExpr("*", f"{part} AS part", f"{partners} AS partner")
         .transform(_in_tiles, "part", "bucket")
-        .mapInArrow(partial(_screen_tiles, similarity=similarity), "doc_id long, partner long")
-        .distinct()
-        .join(documents.select("doc_id", "variant", "group", "block"), "doc_id")
+        .mapInArrow(partial(_screen_tiles, similarity=similarity), "doc_id long, partners array<long>")
+        .groupBy("doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
+        .join(candidates, "doc_id")
+        .join(broadcast_if_small(groups), "doc_id")
+        .selectExpr("* EXCEPT (partners)", "explode(partners) AS partner")
+        .transform(_in_tiles, "block")
+        .mapInArrow(partial(_confirm_tiles, similarity=similarity), "a long, b long")
     )
-    sets = _full_sets(texts, requests.select("doc_id", "variant").distinct(), similarity)
-    tiles = _in_tiles(requests.join(sets, "doc_id"), "block")
-    return tiles.mapInArrow(partial(_confirm_tiles, similarity=similarity), "a long, b long")
-
-
-def _in_tiles(rows: DataFrame, own: str, *within: str) -> DataFrame:
-    """Bring together the rows that name the same two parts, in either order, as their own and their `partner`."""
-    tiled = rows.withColumns({"row": F.least(own, "partner"), "column": F.greatest(own, "partner")})
-    return tiled.repartition(*within, "row", "column").sortWithinPartitions(*within, "row", "column")
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each `doc_id` the `variant` of its text that counts, its `n_shingles` and its `component_id`."""
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS variant", "text")
     with workspace(docs.sparkSession) as save:
-        described = texts.select("doc_id", "variant", _sketch_column(F.col("text"), similarity).alias("set"))
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("set.n_shingles"), "variant"))
-        everyone = save(described.withColumn("place", place).where("place = 1").select("doc_id", "variant", "set.*"))
-        filled = everyone.where("n_shingles > 0")
-        firsts = save(filled.groupBy("high", "low").agg(F.min("doc_id").alias("first")))
-        sketches = save(filled.join(firsts.selectExpr("first AS doc_id"), "doc_id", "left_semi"))
-
+        described = texts.withColumn(
+            "set", _sketch_column(F.col("text"), similarity)
+        ).select("doc_id", "variant", "set.*")
+        everyone = top_per_group(save(described), ["doc_id"], [F.desc("n_shingles"), F.col("variant")], 1)
+        sketches = save(top_per_group(everyone.where("n_shingles > 0"), ["high", "low"], [F.col("doc_id")], 1))
         members = _shared_buckets(sketches, similarity, save)
-        groups = _groups(_pivot_links(members, sketches, texts, similarity, save), save)
-        untried = members.where("members > 2 AND doc_id != pivot").join(groups, "doc_id", "left")
-        untried = save(untried.selectExpr("bucket", "doc_id", "coalesce(group, doc_id) AS group"))
-        merges = _groups(_remaining_links(untried, sketches, texts, similarity, save), save)
-        return materialize(
-            everyone.join(firsts, ["high", "low"], "left")
-            .withColumn("first", F.coalesce("first", "doc_id"))
-            .join(groups.toDF("first", "group"), "first", "left")
-            .withColumn("group", F.coalesce("group", "first"))
-            .join(merges.toDF("group", "merged"), "group", "left")
-            .selectExpr("doc_id", "variant", "n_shingles", "coalesce(merged, group) AS component_id")
+        candidates = save(_candidates(members, sketches, texts, similarity))
+        groups = _block_groups(candidates, similarity, save)
+        merges = merged_groups(_links_across_blocks(members, candidates, groups, similarity, save), save)
+        grouped = (
+            everyone.join(sketches.selectExpr("high", "low", "doc_id AS first"), ["high", "low"], "left")
+            .join(broadcast_if_small(groups.selectExpr("doc_id AS first", "group")), "first", "left")
+            .selectExpr("doc_id", "variant", "n_shingles", "coalesce(group, first, doc_id) AS group")
         )
+        return materialize(regrouped(grouped, merges).withColumnRenamed("group", "component_id"))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -268,7 +304,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     `component_id` is the least id that links lead to. A null or blank text has no shingles and no links.
     Rows that share an id are one document, with the text that has most shingles. Rows without an id are left out.
     """
-    return _components(docs, similarity).selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    return _components(docs, similarity).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
