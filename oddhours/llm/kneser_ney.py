@@ -136,4 +136,6 @@ def build_models(counts: DataFrame, max_grams: int, save: Save) -> dict[int, Cha
     )
     kept = grams.join(save(cutoffs), "label").where("count >= cutoff").select("label", "gram", "share").toArrow()
     labels, codes, shares = (column.to_numpy() for column in kept.sort_by("gram").columns)
-    return {int(label): CharacterModel.of(codes[labels == label], shares[labels == label]) for label in np.unique(labels)}
+    return {
+        int(label): CharacterModel.of(codes[labels == label], shares[labels == label]) for label in np.unique(labels)
+    }

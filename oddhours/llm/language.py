@@ -81,7 +81,9 @@ def _calibrate(unseen: DataFrame, models: dict[int, CharacterModel]) -> dict[int
     moments = (
         unseen.select("label", own_fit("label", "text").alias("fit"))
         .groupBy("label")
-        .agg(mean.alias("mean"), F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2))).alias("spread"), texts.alias("n"))
+        .agg(
+            mean.alias("mean"), F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2))).alias("spread"), texts.alias("n")
+        )
         .where(F.col("n") >= _LEAST_CALIBRATION_TEXTS)
     )
     return {row.label: (row.mean, row.spread) for row in moments.collect()}

@@ -35,7 +35,9 @@ class Recipe:
 def weights_in_turn(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Hand out a cycle of weights to the sources in code point order, null last."""
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
-    return with_positions(sources, [F.asc_nulls_last("source")]).select("source", F.lit(list(cycle))[turn].alias("weight"))
+    return with_positions(sources, [F.asc_nulls_last("source")]).select(
+        "source", F.lit(list(cycle))[turn].alias("weight")
+    )
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -58,7 +60,9 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         left = F.sum("source_size") * float(recipe.share) - F.sum(F.when(full, F.col("most")).otherwise(0))
         raised = sources.select(F.try_divide(left, F.sum(F.when(~full, F.col("weight"))))).first()[0]
         if raised is None or raised <= per_weight:
-            return sources.select("source", "source_size", F.least(F.col("weight") * per_weight, "most").alias("target"))
+            return sources.select(
+                "source", "source_size", F.least(F.col("weight") * per_weight, "most").alias("target")
+            )
         per_weight = raised
 
 
@@ -94,7 +98,10 @@ def allot(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
     so_far = Window.partitionBy("group", "slice").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.join(plan, ["group", "slice"]).withColumns(
-        {"before": F.col("offset") + F.sum("size").over(so_far) - F.col("size"), "budget": F.round("target").cast("long")}
+        {
+            "before": F.col("offset") + F.sum("size").over(so_far) - F.col("size"),
+            "budget": F.round("target").cast("long"),
+        }
     )
     whole_epochs = F.expr("budget div greatest(source_size, 1) * size")
     last_epoch = F.expr("least(greatest(budget % greatest(source_size, 1) - before, 0), size)")

@@ -198,10 +198,8 @@ def _candidates(members: DataFrame, sketches: DataFrame, texts: DataFrame, simil
     """The documents that share any bucket, each with its `home`, sketch and `shingles`."""
     wanted = members.groupBy("doc_id").agg(F.min("least").alias("home")).join(sketches, "doc_id")
     return (
-        texts.withColumnRenamed("variant", "own_variant")
-        .join(wanted.hint("shuffle_hash"), "doc_id")
-        .where("variant = own_variant")
-        .dropDuplicates(["doc_id"])
+        texts.join(wanted.hint("shuffle_hash"), ["doc_id", "variant"])
+        .dropDuplicates(["doc_id", "variant"])
         .select("doc_id", "home", "n_shingles", "sketch", _set_column(F.col("text"), similarity).alias("shingles"))
     )
 

@@ -69,7 +69,9 @@ def _pack_shards(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[p
         chosen = np.empty(len(slots), np.int64)
         chosen[np.argsort(lengths, kind="stable")] = np.argsort(slots, kind="stable")
         first_sequence = shard["shard"][0].as_py() << 32
-        yield pa.record_batch({"row": shard["row"], "sequence_id": first_sequence + sequences[chosen], "offset": offsets[chosen]})
+        yield pa.record_batch(
+            {"row": shard["row"], "sequence_id": first_sequence + sequences[chosen], "offset": offsets[chosen]}
+        )
 
 
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFrame:

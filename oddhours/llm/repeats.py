@@ -144,7 +144,9 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             is_start[origin : origin + length - window + 1] = True
 
         owners = pieces["owner"].dictionary_encode().indices.fill_null(-1).to_numpy()
-        owners, copies = (np.repeat(values, np.diff(slots) // block) for values in (owners, pieces["copies"].to_numpy()))
+        owners, copies = (
+            np.repeat(values, np.diff(slots) // block) for values in (owners, pieces["copies"].to_numpy())
+        )
         for positions, sets in _equal_windows(text, is_start, window, block):
             blocks, sizes = positions // block - 1, np.diff(sets, append=len(positions))
             least, greatest = (bound.reduceat(owners[blocks], sets) for bound in (np.minimum, np.maximum))

@@ -30,7 +30,10 @@ def read_tokenizer(path: Path | str) -> str:
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,") for token in settings["added_tokens"])
+        or any(
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,")
+            for token in settings["added_tokens"]
+        )
     ):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return definition
@@ -63,7 +66,9 @@ class WordEncoder:
         """Ids are told apart by word from the bytes that they stand for."""
         calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
         encodings = (
-            self._tokenizer.encode_batch_fast([call.to_numpy(False).tolist()], is_pretokenized=True, add_special_tokens=False)
+            self._tokenizer.encode_batch_fast(
+                [call.to_numpy(False).tolist()], is_pretokenized=True, add_special_tokens=False
+            )
             for call in calls
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.uint32)

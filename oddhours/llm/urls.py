@@ -123,10 +123,14 @@ def host_reputation(
     lineage = ["crawl"]
     posterior = materialize(hosts.groupBy(*lineage).agg(F.expr("(sum(bad) + 1) / (sum(pages) + 2) AS mean")))
     for level in _LEVELS:
-        groups = materialize(hosts.groupBy(*lineage, level).agg(*totals).join(posterior.select(*lineage, "mean"), lineage))
+        groups = materialize(
+            hosts.groupBy(*lineage, level).agg(*totals).join(posterior.select(*lineage, "mean"), lineage)
+        )
         weight = _prior_weight(groups)
         evidence = F.col("pages") + weight
-        posterior = groups.withColumns({"mean": (F.col("bad") + F.col("mean") * weight) / evidence, "evidence": evidence})
+        posterior = groups.withColumns(
+            {"mean": (F.col("bad") + F.col("mean") * weight) / evidence, "evidence": evidence}
+        )
         lineage.append(level)
 
     # The beta posterior is close to normal after an arcsine transform, with a variance of 1 / (4 * evidence).
