@@ -16,7 +16,7 @@ class IncompleteLoad(RuntimeError):
 
 
 def check_load(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> None:
-    """Raise `IncompleteLoad` unless every line was skipped, `loaded` by the ledger or rejected, and only one of these."""
+    """Raise `IncompleteLoad` unless every line is skipped, in the ledger as `loaded` or rejected, but not two."""
     due = with_digest(lines.where(~is_skipped())).select(*LINE_KEYS, F.lit(1).alias("due"), F.lit(0).alias("found"))
     found = loaded.select(LINE_KEYS).union(with_digest(rejected).select(LINE_KEYS)).select("*", F.lit(0), F.lit(1))
     balance = due.union(found).groupBy(LINE_KEYS).agg(F.sum("due").alias("due"), F.sum("found").alias("found"))

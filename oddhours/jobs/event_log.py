@@ -24,7 +24,7 @@ def event_table(spark: SparkSession, folder: str) -> Table:
 
 
 def stored_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a folder's log. A folder without one is an error, since a mistyped path would look like a quiet log."""
+    """The rows of a folder's log. A folder without one is an error, lest a mistyped path look like a quiet log."""
     log = event_table(spark, folder)
     if not log.exists():
         raise FileNotFoundError(f"no table at {log.path}")

@@ -8,7 +8,9 @@ from oddhours.jobs.event_log import stored_events
 from oddhours.operators.views import publish_views
 
 
-def run_statement(spark: SparkSession, folder: str, statement: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+def run_statement(
+    spark: SparkSession, folder: str, statement: str, config: ScoringConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Answer a query over `access_logs`, `user_daily_activity` and `threat_scores`, as the folder's log now stands.
 
     Any other kind of statement, such as INSERT or DROP, is refused before it runs.

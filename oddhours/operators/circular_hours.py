@@ -34,6 +34,7 @@ def circular_shifts(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -
     angle = "pmod(hour_of_day, 24) * pi() / 12"
     days = events.groupBy(*DAY_KEYS).agg(F.expr(f"avg(sin({angle})) AS sine"), F.expr(f"avg(cos({angle})) AS cosine"))
     history, mean_angle = user_history().rowsBetween(-config.lookback, -1), F.expr(f"hour * 2 * pi() / {_DAY}")
+    squares = f"aggregate(past, 0L, (total, earlier) -> total + bigint(pow({_distance('earlier')}, 2)))"
     squared_halves = f"{wide('shift')} * shift * {200**2} * (size(past) - 1) div squares"
     signal = f"(floor(sqrt(least({squared_halves}, {(2 * SIGNAL_CAP) ** 2}))) + 1) div 2"
     return (
@@ -50,7 +51,7 @@ def circular_shifts(events: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -
         .selectExpr(
             "*",
             f"{_distance('hour')} AS shift",
-            f"IF(size(past) > 1, aggregate(past, 0L, (total, h) -> total + bigint(pow({_distance('h')}, 2))), NULL) AS squares",
+            f"IF(size(past) > 1, {squares}, NULL) AS squares",
         )
         .selectExpr(
             *DAY_KEYS,

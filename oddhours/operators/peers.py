@@ -58,7 +58,7 @@ def _signatures(profiles: DataFrame) -> DataFrame:
 
 
 def _buckets(members: DataFrame, trials: range, bucket_users: int, block_rows: int) -> DataFrame:
-    """Each member's shallowest uncrowded `bucket` in each trial, if anyone is searching there, and its `block` in it."""
+    """Each member's shallowest uncrowded `bucket` and its `block` in each trial, if anyone is searching there."""
     draws = [random.Random(trial).sample(range(_SIGNATURE_PARTS * _MAX_DEPTH), _MAX_DEPTH) for trial in trials]
     choices = (
         members.selectExpr("*", f"posexplode(from_json('{draws}', 'array<array<int>>')) AS (trial, places)")
@@ -98,7 +98,12 @@ def _best_matches(rows: pa.Table) -> pa.Table:
     similarity = shared / (sizes[seekers, None] + sizes - shared)
     best = np.arange(len(seekers)), similarity.argmax(axis=1)
     return pa.table(
-        {"member": members[seekers], "peer": members[best[1]], "shared_resources": shared[best], "similarity": similarity[best]}
+        {
+            "member": members[seekers],
+            "peer": members[best[1]],
+            "shared_resources": shared[best],
+            "similarity": similarity[best],
+        }
     )
 
 
@@ -111,7 +116,9 @@ def _matches(profiles: DataFrame, buckets: DataFrame, min_similarity: float, who
         hosts = meetings.where("NOT searching").drop("other").join(visitors, "bucket")
         meetings = seekers.withColumn("other", F.expr("explode(sequence(0, blocks - 1))")).unionByName(hosts)
     peers = (
-        meetings.selectExpr("member", "searching", "bucket", "least(block, other) AS low", "greatest(block, other) AS high")
+        meetings.selectExpr(
+            "member", "searching", "bucket", "least(block, other) AS low", "greatest(block, other) AS high"
+        )
         .join(profiles, "member")
         .groupBy("bucket", "low", "high")
         .applyInArrow(_best_matches, _MATCH_SCHEMA)

@@ -34,7 +34,9 @@ def with_positions(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     Tasks number their own ranges of the sorted rows, so only one row per range is ever put in a single order.
     """
     ranged = materialize(
-        rows.orderBy(*order).selectExpr("struct(*) AS row", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+        rows.orderBy(*order).selectExpr(
+            "struct(*) AS row", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"
+        )
     )
     parts = ranged.groupBy("part").agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
     shifts = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("last_serial")).alias("shift"))

@@ -28,9 +28,15 @@ def _uses_by_period(events: DataFrame, rows_per_piece: int) -> DataFrame:
     by_piece = Window.partitionBy("user_id").orderBy(PIECE_KEYS[1:])
     shifts = (
         uses.groupBy(PIECE_KEYS)
-        .agg(F.max("moves").alias("inside"), F.min_by("role", "moves").alias("opens"), F.max_by("role", "moves").alias("ends"))
+        .agg(
+            F.max("moves").alias("inside"),
+            F.min_by("role", "moves").alias("opens"),
+            F.max_by("role", "moves").alias("ends"),
+        )
         .withColumn("on_entry", (~F.lag("ends").over(by_piece).eqNullSafe(F.col("opens"))).cast("long"))
-        .select(*PIECE_KEYS, (F.sum(F.col("on_entry") + F.col("inside")).over(by_piece) - F.col("inside")).alias("shift"))
+        .select(
+            *PIECE_KEYS, (F.sum(F.col("on_entry") + F.col("inside")).over(by_piece) - F.col("inside")).alias("shift")
+        )
     )
     return materialize(uses.join(shifts, PIECE_KEYS).withColumn("period", F.col("shift") + F.col("moves")))
 
@@ -43,7 +49,9 @@ def role_periods(
     `leftover_events` reach a category that the previous role was granted and this one is not.
     """
     uses = _uses_by_period(events, rows_per_piece)
-    runs = materialize(uses.groupBy(*_PERIOD, "role").agg(F.min("first").alias("valid_from"), F.sum("events").alias("events")))
+    runs = materialize(
+        uses.groupBy(*_PERIOD, "role").agg(F.min("first").alias("valid_from"), F.sum("events").alias("events"))
+    )
     before = runs.selectExpr("user_id", "period + 1 AS period", "role AS previous_role")
     after = runs.selectExpr("user_id", "period - 1 AS period", "valid_from AS valid_to")
 
@@ -63,5 +71,7 @@ def role_periods(
         .join(after, _PERIOD, "left")
         .join(leftovers, _PERIOD, "left")
         .fillna(0, ["leftover_events"])
-        .select(*_PERIOD, "role", "previous_role", "valid_from", "valid_to", "events", "leftover_events", "last_leftover_at")
+        .select(
+            *_PERIOD, "role", "previous_role", "valid_from", "valid_to", "events", "leftover_events", "last_leftover_at"
+        )
     )

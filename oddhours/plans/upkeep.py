@@ -119,7 +119,9 @@ def loaded_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "loaded-log")
     event_log.create_event_log(events_of(spark, data_dir), folder)
     csv_load.load_lines(read_input(spark, data_dir, "log_csv_lines"), folder)
-    scores = on_store(spark, folder, scoring.threat_scores).select(*DAY_KEYS, "daily_events", "threat_score", "threat_tier")
+    scores = on_store(spark, folder, scoring.threat_scores).select(
+        *DAY_KEYS, "daily_events", "threat_score", "threat_tier"
+    )
     return with_positions(materialize(scores), [F.col("user_id"), *history_order()]).orderBy("position")
 
 

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddhours.jobs.event_log import daily_table
-from oddhours.operators.activity import TOTALLED_COLUMNS, TOTALS, as_daily_rows, event_totals, scoring_totals, unlabelled
+from oddhours.operators.activity import (
+    TOTALLED_COLUMNS,
+    TOTALS,
+    as_daily_rows,
+    event_totals,
+    scoring_totals,
+    unlabelled,
+)
 from oddhours.schemas import DAY_KEYS
 from oddhours.streaming.feed import open_day_events
 from oddhours.streaming.sinks import append_once, batch_writer

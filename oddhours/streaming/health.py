@@ -23,7 +23,9 @@ def _delay_percentiles(events: DataFrame) -> DataFrame:
     bands = (
         delays.groupBy(keys)
         .count()
-        .withColumns({"total": F.sum("count").over(day), "below": F.sum("count").over(day.orderBy("band")) - F.col("count")})
+        .withColumns(
+            {"total": F.sum("count").over(day), "below": F.sum("count").over(day.orderBy("band")) - F.col("count")}
+        )
         .withColumn("percent", F.explode(F.lit(list(_PERCENTILES))))
         .withColumn("wanted", F.expr("(percent * total + 99) div 100 - below"))
         .where("wanted BETWEEN 1 AND count")
@@ -43,7 +45,7 @@ def _delay_percentiles(events: DataFrame) -> DataFrame:
 def _longest_silences(events: DataFrame) -> DataFrame:
     """The longest gap before a receipt: between the instants of a second, the seconds of a day, and days."""
     spans = events.groupBy(*_SOURCE_DAY, second_of("received_at").alias("second"), "received_at").agg(
-        F.col("received_at").alias("first"), F.col("received_at").alias("last"), F.lit(None).cast("long").alias("silence")
+        *map(F.expr, ("received_at AS first", "received_at AS last", "bigint(NULL) AS silence"))
     )
 
     def with_gaps(spans: DataFrame, *within: str) -> DataFrame:
@@ -60,7 +62,13 @@ def source_health(feed: DataFrame) -> DataFrame:
     """Per location and day of receipt in a batch of deliveries: repeats, events by status, delays and silences."""
     events = materialize(
         with_status(feed)
-        .groupBy("log_id", "location", "received_at", "status", microseconds(F.expr("received_at - timestamp")).alias("delay"))
+        .groupBy(
+            "log_id",
+            "location",
+            "received_at",
+            "status",
+            microseconds(F.expr("received_at - timestamp")).alias("delay"),
+        )
         .agg(F.count("*").alias("deliveries"))
         .withColumn("received_date", F.col("received_at").cast("date"))
     )

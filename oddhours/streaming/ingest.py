@@ -39,7 +39,9 @@ def ingest_feed(feed: DataFrame, folder: str) -> DataStreamWriter:
         side_by_side(
             spark,
             lambda: log.append(timely.distinct().join(log.read(dates_in(timely)), "log_id", "left_anti")),
-            lambda: set_aside.append(others.distinct().join(possible_holders(set_aside, others), "log_id", "left_anti")),
+            lambda: set_aside.append(
+                others.distinct().join(possible_holders(set_aside, others), "log_id", "left_anti")
+            ),
         )
 
     return batch_writer(with_status(feed), route, folder)

@@ -31,7 +31,9 @@ def follow(query: StreamingQuery) -> None:
             dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
             if dropped and progress.batchId > reported:
                 reported = progress.batchId
-                _log.warning("batch %d left out %d repeated or out-of-order deliveries for closed days", reported, dropped)
+                _log.warning(
+                    "batch %d left out %d repeated or out-of-order deliveries for closed days", reported, dropped
+                )
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -87,8 +87,8 @@ def test_an_imported_extract_answers_reports_in_order_and_sql(spark, awkward_dir
     main(["import-export", str(tmp_path / "log_extract"), folder])
     main(["report", "threat_scores", folder, "--output", str(tmp_path / "scores")])
     scores, wanted = pq.read_table(tmp_path / "scores"), expected(awkward_dir, "threat_scores")
-    order = [("user_id", "ascending"), ("date", "ascending")]
-    assert scores.select(["user_id", "date"]).to_pylist() == wanted.select(["user_id", "date"]).sort_by(order).to_pylist()
+    keys = ["user_id", "date"]
+    assert scores.select(keys).to_pylist() == wanted.select(keys).sort_by([(k, "ascending") for k in keys]).to_pylist()
 
     main(["sql", "SELECT 'n=' || count(*) FROM access_logs", folder])
     assert f"n={events}|" in capsys.readouterr().out

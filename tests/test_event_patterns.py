@@ -85,9 +85,15 @@ def hot_hour_dir(tmp_path_factory) -> str:
     """Of 6,000 events, a third fall into twenty seconds of one account's hour."""
     draw = random.Random(0)
     times = [("robot", at(1, 3, draw.randrange(0, 60, 3), draw.randrange(10**6))) for _ in range(2000)]
-    times += [(draw.choice(["robot", *"abcdefg"]), at(0, 0, draw.randrange(3000), draw.randrange(3))) for _ in range(4000)]
-    choices = {"location": "NS", "action_type": ["DOWNLOAD", "EXPORT"], "session_duration_min": [1, 3, 90], "role": "xxy"}
-    events = [event(time, user, **{name: draw.choice(values) for name, values in choices.items()}) for user, time in times]
+    times += [
+        (draw.choice(["robot", *"abcdefg"]), at(0, 0, draw.randrange(3000), draw.randrange(3))) for _ in range(4000)
+    ]
+    choices = {
+        "location": "NS", "action_type": ["DOWNLOAD", "EXPORT"], "session_duration_min": [1, 3, 90], "role": "xxy"
+    }
+    events = [
+        event(time, user, **{name: draw.choice(values) for name, values in choices.items()}) for user, time in times
+    ]
     return write_inputs(
         tmp_path_factory.mktemp("hot-hour"),
         access_logs=events,
@@ -100,12 +106,16 @@ def hot_hour_dir(tmp_path_factory) -> str:
 def test_a_hot_hour_is_swept_second_by_second(spark, hot_hour_dir, name):
     found = named_queries()[name](spark, hot_hour_dir)
     assert_same(found, expected(hot_hour_dir, name))
-    windows = re.findall(r"windowspecdefinition\(([^)]*timestamp#)", found._jdf.queryExecution().optimizedPlan().toString())
+    windows = re.findall(
+        r"windowspecdefinition\(([^)]*timestamp#)", found._jdf.queryExecution().optimizedPlan().toString()
+    )
     assert windows and all("second#" in window for window in windows)
 
 
 def test_a_hot_account_is_cut_into_bounded_pieces_that_role_periods_run_across(spark, hot_hour_dir):
-    events, *tables = (read_input(spark, hot_hour_dir, name) for name in ("access_logs", "resource_catalog", "role_grants"))
+    events, *tables = (
+        read_input(spark, hot_hour_dir, name) for name in ("access_logs", "resource_catalog", "role_grants")
+    )
     assert with_pieces(events, 60).groupBy(PIECE_KEYS).count().agg(F.max("count")).first()[0] <= 60
     assert_same(role_periods(events, *tables, rows_per_piece=60), expected(hot_hour_dir, "role_history"))
 

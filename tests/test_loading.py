@@ -119,7 +119,9 @@ def test_loading_again_after_a_correction_changes_neither_log_nor_quarantine(spa
     lines = file_of(spark, line(), line(role="twin"), line(log_id="2"), line(log_id="3"), "broken")
     rejected = csv_load.load_lines(lines, folder).read().toArrow()
     changes = [{"change_type": "DELETE", "log_id": 1}, {"change_type": "UPSERT", "log_id": 2, "user_id": "bo"}]
-    journal = frame(spark, [{"change_id": n, "changed_at": at()} | change for n, change in enumerate(changes)], CORRECTIONS)
+    journal = frame(
+        spark, [{"change_id": n, "changed_at": at()} | change for n, change in enumerate(changes)], CORRECTIONS
+    )
     log = merge_corrections(journal, folder)
     assert_same(csv_load.load_lines(lines, folder).read(), rejected)
     assert sorted(log.read().select("log_id", "user_id").collect()) == [(2, "bo"), (3, "ada")]
@@ -135,7 +137,9 @@ def test_every_line_of_a_reused_file_name_is_accounted_for(spark, folder):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_an_ordinary_export_keeps_its_values_and_sets_bad_records_aside(spark, tmp_path, folder, ending):
     name = ' "A",\r\nB\n\\'
-    good = line(employee_name='" ""A"",\r\nB\n\\"', role='""', timestamp="2026-03-08 02:30:00.25", is_insider_threat='"1"')
+    good = line(
+        employee_name='" ""A"",\r\nB\n\\"', role='""', timestamp="2026-03-08 02:30:00.25", is_insider_threat='"1"'
+    )
     bad = {
         "1,short": "malformed",
         line(log_id="3") + ",extra": "malformed",

@@ -93,7 +93,9 @@ def test_the_forecast_is_accurate_on_held_out_weeks(backtest):
     for week in weeks:
         rows = records(backtest.where((F.col("cutoff") == week.cutoff) & ~F.col("already_critical")))
         for predictor in ("probability", "recent_peak"):
-            assert week[f"{predictor}_roc_area"] == pytest.approx(area_under_curve(rows, predictor, "escalated"), abs=1e-3)
+            assert week[f"{predictor}_roc_area"] == pytest.approx(
+                area_under_curve(rows, predictor, "escalated"), abs=1e-3
+            )
     assert weeks[-1].probability_roc_area > max(0.75, weeks[-1].recent_peak_roc_area)
     assert sum(week.probability_roc_area - week.recent_peak_roc_area for week in weeks) > 0
 
@@ -123,7 +125,9 @@ def test_the_forecast_is_calibrated_where_the_rate_of_escalation_is_steady(spark
     )
     weeks = backtest_summary(materialize(weekly_forecasts(scores, [2, 3, 4]))).collect()
     assert all(week.probability_roc_area > 0.9 > week.recent_peak_roc_area for week in weeks)
-    assert sum(week.expected_cases for week in weeks) == pytest.approx(sum(week.observed_cases for week in weeks), rel=0.25)
+    assert sum(week.expected_cases for week in weeks) == pytest.approx(
+        sum(week.observed_cases for week in weeks), rel=0.25
+    )
 
 
 def test_clusters_are_compact_and_settled(spark, data_dir):

@@ -14,7 +14,9 @@ from tests.support import Stopped, assert_same, expected
 
 
 def test_a_stopped_and_a_repeated_refresh_end_like_a_full_computation(spark, awkward_dir, folder, stop_before):
-    events, feed, journal = (read_input(spark, awkward_dir, name) for name in ("access_logs", "siem_feed", "log_corrections"))
+    events, feed, journal = (
+        read_input(spark, awkward_dir, name) for name in ("access_logs", "siem_feed", "log_corrections")
+    )
     store_scores(create_event_log(events, folder).read(), folder)
     for table in ("scores", "events"):
         stop_before(table)

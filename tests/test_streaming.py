@@ -141,7 +141,11 @@ def test_reversed_files_and_a_receipt_in_the_far_future_lose_no_event(spark, fol
     catalog = frame(spark, [{"resource_accessed": "wiki", "is_sensitive": True}], RESOURCE_CATALOG)
     run, tables = {
         "ingest": (ingest.ingest_feed, [ingest.live_event_table, ingest.untimely_event_table]),
-        "watch": (lambda feed, to: detections.report_watched_access(feed, cases, catalog, to), [detections.watched_access_table]),
+        "watch": (
+            lambda feed,
+            to: detections.report_watched_access(feed, cases, catalog, to),
+            [detections.watched_access_table],
+        ),
     }[job]
     far, new, old = event(at(1), received_at=at(9000)), event(at(5)), event(at(0))
     for rows in ([far, far, new], [old, old], [old, new, far]):
