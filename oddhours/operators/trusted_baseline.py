@@ -16,6 +16,7 @@ from oddhours.operators.scoring import with_composite
 from oddhours.schemas import DAY_KEYS
 
 _INPUTS = ("several_locations", "failed_logins", *MEASURES)
+_RESULTS_PER_APPEND = 16
 
 # What one day adds to each of the history's totals.
 _SHARES = {
@@ -42,15 +43,24 @@ def _fold(config: ScoringConfig, trusted_below: int) -> str:
         "trusted": f"slice(array(day.shares) || state.trusted, 1, {config.lookback})",
     }
     without_today = {name: f"state.{name}" for name in with_today}
-    results = {"results": "state.results || array(result)"}
-    is_trusted = f"size(state.results) < {config.min_history} OR {composite(config, 'result.')} < {trusted_below}"
+    # Appending copies an array, so results gather in a short one first.
+    is_full = f"size(state.latest) = {_RESULTS_PER_APPEND}"
+    results = {
+        "earlier": f"IF({is_full}, state.earlier || array(state.latest), state.earlier)",
+        "latest": f"IF({is_full}, array(result), state.latest || array(result))",
+    }
+    is_trusted = f"day.place <= {config.min_history} OR {composite(config, 'result.')} < {trusted_below}"
     step = f"IF({is_trusted}, {_struct(with_today | results)}, {_struct(without_today | results)})"
+    no_results = f"array_repeat({_struct(dict.fromkeys(outputs, '0L'))}, 0)"
     start = {
         "totals": _struct({name: f"0 * days[0].shares.{name}" for name in _SHARES}),
         "trusted": "slice(days.shares, 1, 0)",
-        "results": f"array_repeat({_struct(dict.fromkeys(outputs, '0L'))}, 0)",
+        "earlier": f"array({no_results})",
+        "latest": no_results,
     }
-    return f"aggregate(days, {_struct(start)}, (state, day) -> transform({result}, result -> {step})[0]).results"
+    # The inner fold only gives the result a name. `transform` would do, but copies the whole state every day.
+    one_day = f"(state, day) -> aggregate({result}, state, (same, result) -> {step})"
+    return f"aggregate(days, {_struct(start)}, {one_day}, state -> flatten(state.earlier) || state.latest)"
 
 
 def score_against_trusted_days(
