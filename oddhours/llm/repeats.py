@@ -177,8 +177,10 @@ def _covered_ranges(texts: DataFrame, window: int, choices: int, bucket_pieces:
     pieces = save(texts.mapInArrow(partial(_cut_into_pieces, window=window, choices=choices), _PIECES))
     shared_anchors = save(pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
     pieces = save(pieces.join(shared_anchors, "anchor", "left_semi"))
-    # Any one of a set of identical pieces can stand for them all.
-    example = [F.first(name).alias(name) for name in (*_TEXT, "start", "length", "lead", "anchor")]
+    # Any one of a set of identical pieces can stand for them all, but a retried task must choose the same one.
+    lot = F.xxhash64(*_TEXT, "start")
+    example = [F.min_by(name, lot).alias(name) for name in (*_TEXT, "start")]
+    example += [F.min(name).alias(name) for name in ("length", "lead", "anchor")]
     owner = F.expr("IF(count(owner) = count(*) AND min(owner) = max(owner), min(owner), NULL) AS owner")
     kinds = save(_with_bytes(pieces.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), owner, *example), texts))
     crowded = save(kinds.groupBy("anchor").count().where((F.col("count") > bucket_pieces) & F.lit(choices > 1)))
