@@ -147,8 +147,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 200_00
     shuffled. The lexicon gets at most `max_terms` terms and as many exceptions. Null labels are ignored, and
     an id with both labels is toxic. Without examples of both classes, the lexicon is empty.
     """
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     sample = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+        labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1))) < max_examples)
         .groupBy("doc_id")
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"))
