@@ -212,7 +212,7 @@ def _block_groups(candidates: DataFrame, similarity: Similarity, save: Save) ->
     """Each candidate's `block`, and the `group` that the links inside blocks put it in."""
     load = F.greatest(F.count("*") / similarity.tile_documents, F.sum("n_shingles") / similarity.tile_shingles)
     guests = F.array_distinct(F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(_GUESTS))))
-    homes = candidates.groupBy("home").agg(F.ceil(load).alias("blocks"), guests.alias("guests"))
+    homes = candidates.groupBy("home").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"), guests.alias("guests"))
     split_homes = save(homes.where("blocks > 1"))
     visits = split_homes.selectExpr("explode(guests) AS doc_id", "home", "blocks")
 
