@@ -11,7 +11,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.llm.columns import unwrap, wrap
+from oddhours.llm.columns import let, unwrap, wrap
 from oddhours.llm.quality import assess
 from oddhours.sources.scratch import materialize
 
@@ -85,11 +85,11 @@ def content_outcomes(pages: DataFrame) -> DataFrame:
 
     A page without `html` has no outcome.
     """
-    hidden = r"(?is)<(script|style|nav|footer|head)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    hidden = r"<(?is:(script|style|nav|footer|head)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
     body = F.regexp_replace("html", hidden, " ")
     lines = F.regexp_replace(body, r"(?i)</?(?:p|br|div|li|tr|h\d)\b[^<>]*>", "\n")
     text = F.regexp_replace(lines, r"<[^<>]*>|&#?\w+;", " ")
-    return pages.where("html IS NOT NULL").select("url", (~assess(text).kept).alias("bad"))
+    return pages.where("html IS NOT NULL").select("url", (~let(text, lambda once: assess(once).kept)).alias("bad"))
 
 
 def _prior_weight(groups: DataFrame) -> float:
