@@ -133,8 +133,8 @@ def host_reputation(
         )
         lineage.append(level)
 
-    # The beta posterior is close to normal after an arcsine transform, with a variance of 1 / (4 * evidence).
-    margin = NormalDist().inv_cdf(confidence) / (2 * F.sqrt("evidence"))
+    # The beta posterior is close to normal after an arcsine transform, with a variance of 1 / (4 * (evidence + 1)).
+    margin = NormalDist().inv_cdf(confidence) / (2 * F.sqrt(F.col("evidence") + 1))
     bound = F.pow(F.sin(F.greatest(F.asin(F.sqrt("mean")) - margin, F.lit(0.0))), 2)
     return posterior.select(
         "host", F.col("pages").alias("labelled_pages"), F.col("mean").alias("bad_share"), bound.alias("bad_share_bound")
