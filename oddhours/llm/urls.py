@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from oddhours.llm.columns import let, unwrap, wrap
 from oddhours.llm.quality import assess
+from oddhours.operators.joins import join_totals
 from oddhours.sources.scratch import materialize
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
@@ -75,11 +76,39 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
+        for rule in sorted(rules, key=lambda rule: (len(rule.name), rule.verdict, rule.name), reverse=True)
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _longest_listed_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """`_longest_rule` for a table of any size: the `rule` of each distinct `host` and `path` that has one.
+
+    An address never meets all rules of its host. It is looked up under each of its parent hosts, and there
+    under each beginning of its path that is as long as the path of some rule.
+    """
+    keys = ["rule_host", "rule_path"]
+    complete = rules.selectExpr("host AS rule_host", "coalesce(path, '/') AS rule_path", "verdict").dropna()
+    rules = materialize(complete.groupBy(keys).agg(F.max("verdict").alias("verdict")))
+    most_labels = rules.select(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
+    parents = F.expr(f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n)))")
+    name = F.concat(*keys)
+    return (
+        addresses.select("host", "path", F.explode(parents).alias("rule_host"))
+        .join(rules.select("rule_host", F.length("rule_path").alias("length")).distinct(), "rule_host")
+        .withColumn("rule_path", F.left("path", "length"))
+        .join(rules, keys)
+        .groupBy("host", "path")
+        .agg(F.max(F.struct(F.length(name), "verdict", name.alias("name"))).alias("rule"))
+    )
+
+
+def _with_rule(addresses: DataFrame, rules: Sequence[UrlRule] | DataFrame) -> DataFrame:
+    if isinstance(rules, DataFrame):
+        return join_totals(addresses, _longest_listed_rules(addresses, rules), ["host", "path"], "left")
+    return addresses.withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
+
+
 def content_outcomes(pages: DataFrame) -> DataFrame:
     """Weak labels for a crawl that nobody has reviewed: a page is `bad` if its text fails the quality rules.
 
@@ -144,7 +173,7 @@ def host_reputation(
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_bad_share: float = 0.5,
     confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
@@ -154,18 +183,20 @@ def judge_urls(
     The longest rule that fits decides. Without one, a page is blocked if its host's share of bad pages is
     above `max_bad_share` with the given confidence. Null and malformed URLs share the empty host, and
     without any outcomes all hosts are allowed. Repeated rows get equal verdicts.
+
+    A list of rules is compiled into one expression, which suits a few hundred. Pass a blocklist as a table of
+    `verdict`, `host` and `path` instead. There a null path is `/`, and a row without host or verdict is no rule.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
     reputation = host_reputation(outcomes.select("url", "bad").union(unlabelled), confidence, long_suffixes)
     located = wrap(pages, host=host_of(F.col("url")), path=path_of(F.col("url"))).join(reputation, "host", "left")
-    rule = _longest_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, "block").otherwise("allow")
     return unwrap(
-        located,
+        _with_rule(located, rules),
         host=F.col("host"),
         path=F.col("path"),
-        rule=rule["name"],
-        verdict=F.coalesce(rule["verdict"], by_reputation),
+        rule=F.col("rule.name"),
+        verdict=F.coalesce("rule.verdict", by_reputation),
         bad_share=F.col("bad_share"),
         bad_share_bound=F.col("bad_share_bound"),
     )

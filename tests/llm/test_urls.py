@@ -1,3 +1,6 @@
+from dataclasses import astuple
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -40,18 +43,37 @@ def test_the_sample_matches_the_statement_without_python(spark, sample_dir):
 
 def test_without_outcomes_only_rules_block_odd_urls(spark):
     pages, nothing = pages_at(spark, ODD_URLS), outcomes_of(spark, {})
-    verdicts, wanted = judge_urls(
-        with_clashes(pages, "host", "rule"), nothing, URL_RULES
-    ), run_statement("url_rules", pages=pages)
+    verdicts = judge_urls(with_clashes(pages, "host", "rule"), nothing, URL_RULES)
+    wanted = run_statement("url_rules", pages=pages)
     assert_same(verdicts.select(wanted.column_names), wanted)
     assert [row["page_id"] for row in by_id(verdicts, "page_id") if row["verdict"] == "block"] == [7, 9, 12]
     assert judge_urls(pages.limit(0), nothing).count() == 0
 
 
+def test_a_table_of_rules_decides_as_the_same_list_does(spark):
+    hosts, paths = ["test", "a.test", "b.a.test", "ba.test"], ["", "/", "/x", "/x/", "/x/y"]
+    rules = [UrlRule(("allow", "block")[n % 4 > 1], *at) for n, at in enumerate(product(hosts, paths)) if n % 3]
+    rules += [*URL_RULES, UrlRule("allow", "com", "/de/"), UrlRule("block", "telecom")]
+    rows = [*map(astuple, rules[:-1] * 2), ("block", "telecom", None), ("block", None, "/"), (None, "org", "/es/1")]
+    listed = table(spark, "verdict string, host string, path string", rows)
+    urls = [*ODD_URLS, *(f"http://{host}{path}" for host, path in product(hosts, paths))]
+    pages, nothing = with_clashes(pages_at(spark, urls * 2), "rule_host", "length"), outcomes_of(spark, {})
+    assert_same(judge_urls(pages, nothing, listed), judge_urls(pages, nothing, rules))
+    assert judge_urls(pages, nothing, listed.limit(0)).where("rule IS NULL").count() == 2 * len(urls)
+
+
+def test_a_large_blocklist_is_joined_without_python(spark):
+    address = "IF(id % 3 = 0, 'hot.test', concat('h', id, '.test')) AS host", "concat('/', id, '/') AS path"
+    listed = spark.range(0, 200_000, 2).selectExpr("'block' AS verdict", *address)
+    pages = spark.range(3000).selectExpr("id", *address).selectExpr("id", "concat('x://www.', host, path, 'a') AS url")
+    verdicts = judge_urls(pages, outcomes_of(spark, {}), listed)
+    assert [row["verdict"] for row in by_id(verdicts, "id")] == ["block", "allow"] * 1500
+    assert is_native(verdicts)
+
+
 def test_hosts_with_little_evidence_follow_their_domain(spark):
-    tallies = {
-        f"{name}.spam.co.uk": (29, 30) for name in "abcdef"
-    } | {f"{name}.fine.co.uk": (1, 30) for name in "abcdef"}
+    tallies = {f"{name}.spam.co.uk": (29, 30) for name in "abcdef"}
+    tallies |= {f"{name}.fine.co.uk": (1, 30) for name in "abcdef"}
     tallies |= {"once.fine.co.uk": (1, 1), "rogue.fine.co.uk": (400, 400), "once.spam.co.uk": (0, 1)}
     cases = {
         "http://me@new.spam.co.uk:8080/": "block",
