@@ -224,9 +224,8 @@ def _block_groups(candidates: DataFrame, similarity: Similarity, save: Save) ->
     blocks = _together(residents.unionByName(visitors).withColumn("block", F.xxhash64("home", "number")), "block")
     schema = "doc_id long, block long, is_guest boolean, group long"
     grouped = save(blocks.mapInArrow(partial(_group_blocks, similarity=similarity), schema))
-    through_guests = grouped.join(
-        broadcast_if_small(visits), "doc_id", "left_semi"
-    ).selectExpr("doc_id AS a", "group AS b")
+    guest_groups = grouped.join(broadcast_if_small(visits), "doc_id", "left_semi")
+    through_guests = guest_groups.selectExpr("doc_id AS a", "group AS b")
     return save(regrouped(grouped.where("NOT is_guest").drop("is_guest"), merged_groups(through_guests, save)))
 
 
@@ -279,9 +278,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each `doc_id` the `variant` of its text that counts, its `n_shingles` and its `component_id`."""
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS variant", "text")
     with workspace(docs.sparkSession) as save:
-        described = texts.withColumn(
-            "set", _sketch_column(F.col("text"), similarity)
-        ).select("doc_id", "variant", "set.*")
+        sketched = texts.withColumn("set", _sketch_column(F.col("text"), similarity))
+        described = sketched.select("doc_id", "variant", "set.*")
         everyone = top_per_group(save(described), ["doc_id"], [F.desc("n_shingles"), F.col("variant")], 1)
         sketches = save(top_per_group(everyone.where("n_shingles > 0"), ["high", "low"], [F.col("doc_id")], 1))
         members = _shared_buckets(sketches, similarity, save)
