@@ -3,12 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from oddhours.operators.joins import join_totals
 from oddhours.operators.ranking import top_per_group
-from oddhours.plans import investigations, reports, scoring, triage
+from oddhours.plans import investigations, reports, scoring, triage, upkeep
 from oddhours.sources.table import store
 
 
@@ -24,6 +24,19 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test, which shows the inner steps of a job."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query, shuffles",
     [
@@ -53,6 +66,26 @@ def test_reports_read_only_the_columns_that_they_need(session, sample_dir):
     assert not re.search("resource_accessed|timestamp", plan_of(reports.top_peak_users(session, sample_dir)))
 
 
+def test_the_score_export_scores_once_and_sorts_what_it_saved(session, sample_dir, written_plans):
+    reports.score_export(session, sample_dir)
+    (from_log,) = (plan for plan in written_plans if "access_logs" in plan)
+    (ordering,) = (plan for plan in written_plans if "rangepartitioning" in plan)
+    assert "Window" in from_log and "Window" not in ordering
+
+
+def test_location_changes_shuffle_the_events_once(session, sample_dir, written_plans):
+    changes = investigations.rapid_location_change(session, sample_dir)
+    counting, pairing = (plan for plan in [*written_plans, plan_of(changes)] if "access_logs" in plan)
+    assert re.search(r"Exchange[^\n]*\n[^\n]*partial_count", counting)
+    assert pairing.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in pairing
+
+
+def test_a_csv_load_checks_its_keys_once_for_all_its_tables(session, sample_dir, written_plans):
+    upkeep.csv_ingest(session, sample_dir)
+    (from_lines,) = (plan for plan in written_plans if "log_csv_lines" in plan)
+    assert [plan for plan in written_plans if "first_claim" in plan] == [from_lines]
+
+
 def test_a_top_k_is_cut_before_its_shuffle(sample_events):
     plan = plan_of(top_per_group(sample_events, ["user_id"], [F.col("log_id")], 10))
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan)
