@@ -142,8 +142,7 @@ def test_reversed_files_and_a_receipt_in_the_far_future_lose_no_event(spark, fol
     run, tables = {
         "ingest": (ingest.ingest_feed, [ingest.live_event_table, ingest.untimely_event_table]),
         "watch": (
-            lambda feed,
-            to: detections.report_watched_access(feed, cases, catalog, to),
+            lambda feed, to: detections.report_watched_access(feed, cases, catalog, to),
             [detections.watched_access_table],
         ),
     }[job]
