@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from oddhours.llm.arrays import binaries, bytes_of, offsets_of, portions
@@ -50,9 +51,14 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, without added special tokens."""
+    """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    def __init__(self, definition: str) -> None:
+    About `memory_bytes` of words and their ids are kept from call to call, the most recently used first.
+    """
+
+    def __init__(self, definition: str, memory_bytes: int = 32 << 20) -> None:
+        self._memory_bytes = memory_bytes
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -74,6 +80,23 @@ class WordEncoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.uint32)
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(words)[1]), ids)
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only those that are not remembered go to the tokenizer."""
+        places = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
+        recalled, unused = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        entries = np.full(len(words), -1)
+        entries[places[recalled]] = recalled
+        new_words = words.filter(entries < 0)
+        entries[entries < 0] = added = len(places) + np.arange(len(new_words))
+        all_words = pa.concat_arrays([self._known_words, new_words])
+        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+
+        by_use = np.concatenate([recalled, added, unused])
+        sizes = pc.binary_length(all_words).to_numpy() + 4 * (all_ids.value_lengths().to_numpy() + 2)
+        kept = by_use[np.cumsum(sizes[by_use]) <= self._memory_bytes]
+        self._known_words, self._known_ids = all_words.take(kept), all_ids.take(kept)
+        return all_ids.take(entries)
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one portion of the texts after another, their ids end to end and the offsets between the texts."""
         words, first_words = [], []
@@ -84,7 +107,7 @@ class WordEncoder:
             words.append(binaries(data, np.append(starts, len(data))))
             first_words.append(np.searchsorted(starts, offsets))
         words = pa.chunked_array(words).dictionary_encode().chunks
-        encoded = self._encode_words(words[0].dictionary.cast(pa.string()))
+        encoded = self._recall_or_encode(words[0].dictionary.cast(pa.string()))
         for portion, firsts in zip(words, first_words, strict=True):
             ids = encoded.take(portion.indices)
             yield ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)

@@ -100,3 +100,16 @@ def test_no_documents_make_no_sequences(spark, path):
 def test_a_tokenizer_that_cannot_work_word_by_word_is_refused():
     with pytest.raises(ValueError):
         read_tokenizer(vocabulary_path("word_bpe_49k.json"))
+
+
+@pytest.mark.parametrize("memory_bytes, encoded_again", [(10_000, [" five"]), (0, ["one", " three", " five", ""])])
+def test_words_are_remembered_between_calls_as_far_as_memory_allows(
+    path, plain_ids, monkeypatch, memory_bytes, encoded_again
+):
+    encoder, asked = WordEncoder(read_tokenizer(path), memory_bytes), []
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: asked.append(words.to_pylist()) or encode_words(words))
+    for text in ("one two three", "one three five", "one three five", "", "one five two"):
+        [(ids, _)] = encoder.encode(pa.array([text]))
+        assert ids.tolist() == plain_ids(text)
+    assert asked[1] == encoded_again
