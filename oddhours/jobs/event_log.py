@@ -73,7 +73,7 @@ def create_event_log(events: DataFrame, folder: str) -> Table:
         broken = {rule: count for rule, count in key_violations(events).first().asDict().items() if count}
         if broken:
             raise KeyViolation(f"refused to load events: {broken}")
-        log.replace(events)
+        log.replace(events, from_files=True)
     return log
 
 
@@ -104,10 +104,14 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
     return changed.selectExpr("*", "IF(daily_events > added_events, 'updated', 'inserted') AS outcome")
 
 
+def apply_changes(log: Table, changes: DataFrame) -> None:
+    """Put a written table of final upserts and deletes into a log, in one step."""
+    log.merge(upserted_events(changes), changes.select("log_id"), possible_holders(log, changes), from_files=True)
+
+
 def merge_corrections(journal: DataFrame, folder: str) -> Table:
     """Apply a journal's upserts and deletes to the folder's log in one step, and quarantine invalid ones."""
     log = event_table(journal.sparkSession, folder)
     quarantine(invalid_changes(journal), folder, "corrections", ["change_id"])
-    changes = materialize(final_changes(journal))
-    log.merge(upserted_events(changes), replacing=changes.select("log_id"), among=possible_holders(log, changes))
+    apply_changes(log, materialize(final_changes(journal)))
     return log

@@ -73,3 +73,17 @@ def test_sifted_lines_keep_the_key_rules_when_loaded_twice(session, awkward_dir,
     for _ in range(2):
         csv_load.load_lines(read_input(session, awkward_dir, "log_csv_lines"), folder)
     assert_same(event_log.stored_events(session, folder), expected(awkward_dir, "csv_ingest"))
+
+
+def test_a_log_is_stored_and_corrected_without_shuffling_untouched_events(session, awkward_dir, plans):
+    assert_same(upkeep.log_correction_merge(session, awkward_dir), expected(awkward_dir, "log_correction_merge"))
+    assert shuffles_after(plans[0], "access_logs") == [0]
+    assert 0 in shuffles_after(plans[-1], "/events/")
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_rows_scattered_over_many_dates_are_still_gathered_by_date(session, folder):
+    rows = session.range(520, numPartitions=4).selectExpr("id", "date_add(DATE '2026-03-01', int(id % 130)) AS date")
+    stored = table.Table(session, folder, rows.schema.toNullable(), "date")
+    stored.replace(rows, from_files=True)
+    assert len(stored.read().inputFiles()) == 130
