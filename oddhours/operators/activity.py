@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oddhours.functions.clock import calendar_columns
 from oddhours.functions.exact import nearest
+from oddhours.operators.joins import join_with_nulls
 from oddhours.schemas import DAILY, DAY_KEYS, UNLABELLED_EVENTS
 
 # Totals that can be built up in stages: the function that combines them, and what one event contributes.
@@ -43,16 +44,33 @@ def as_daily_rows(totals: DataFrame, *extra: str) -> DataFrame:
     return days.selectExpr(*daily_columns(days), *extra)
 
 
-def daily_activity(events: DataFrame) -> DataFrame:
-    """Each user's volume, off-hours, exfiltration and access measures per day.
+def _dealt_by_user(events: DataFrame, share_events: int) -> DataFrame:
+    """Events partitioned by user and `share`. A user's uses of one resource on one date have the same share."""
+    shares = F.ceil(F.count("*") / share_events).alias("shares")
+    busy = events.groupBy("user_id").agg(shares).where("shares > 1")
+    share = F.expr("pmod(xxhash64(date, resource_accessed), coalesce(shares, 1))")
+    marked = join_with_nulls(events, F.broadcast(busy), ["user_id"], "left")
+    return marked.withColumn("share", share).repartition("user_id", "share")
 
-    Stored calendar columns count as they are. Events are combined before the shuffle, and distinct
-    values are spread over tasks instead of being gathered in sets, so a service account with a large
-    share of the log overloads no task. A distinct count that the caller does not select is not computed.
+
+def daily_activity(events: DataFrame, share_events: int = 100_000) -> DataFrame:
+    """Each user's volume, off-hours, exfiltration and access measures per day, partitioned by user.
+
+    Stored calendar columns count as they are. Events are shuffled once, after a count per user. A service
+    account is spread over tasks by date and resource, in shares of about `share_events`, and only its totals
+    per date, share and location meet in one task. Distinct values are never gathered in sets.
     """
-    totals = events.groupBy(*DAY_KEYS).agg(
-        *event_totals(),
-        F.count_distinct("resource_accessed").alias("unique_resources"),
+    needed = events.select(*DAY_KEYS, *TOTALLED_COLUMNS, "is_insider_threat", "resource_accessed", "location")
+    # An event is totalled under its location, and names its resource under none, so that no resource counts twice.
+    sides = _dealt_by_user(needed, share_events).withColumn("totalled", F.expr("explode(array(true, false))"))
+    parts = sides.groupBy(*DAY_KEYS, "share", F.expr("IF(totalled, location, NULL) AS location")).agg(
+        *(F.expr(f"{combine}(IF(totalled, {value}, NULL)) AS {name}") for name, (combine, value) in TOTALS.items()),
+        F.expr("count(DISTINCT IF(totalled, NULL, resource_accessed)) AS resources"),
+    )
+    days = parts.repartition("user_id").groupBy(*DAY_KEYS)
+    totals = days.agg(
+        *(F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in TOTALS.items()),
+        F.expr("coalesce(sum(resources), 0) AS unique_resources"),
         F.count_distinct("location").alias("unique_locations"),
     )
     return as_daily_rows(totals)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from oddhours.jobs import csv_load, event_log
 from oddhours.operators import joins
+from oddhours.operators.activity import daily_activity
 from oddhours.plans import upkeep
 from oddhours.plans.common import events_of
 from oddhours.sources import table
@@ -87,3 +88,10 @@ def test_rows_scattered_over_many_dates_are_still_gathered_by_date(session, fold
     stored = table.Table(session, folder, rows.schema.toNullable(), "date")
     stored.replace(rows, from_files=True)
     assert len(stored.read().inputFiles()) == 130
+
+
+@pytest.mark.parametrize("settings", [{}, {"share_events": 3}])
+def test_the_rollup_does_not_multiply_events_before_it_shuffles_them(session, awkward_dir, settings):
+    daily = daily_activity(events_of(session, awkward_dir), **settings)
+    assert "Expand" not in plan_of(daily)
+    assert_same(daily, expected(awkward_dir, "user_daily_activity"))
