@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddhours.operators.activity import daily_activity, feed_events, unlabelled
 from oddhours.operators.corrections import final_changes, invalid_changes, upserted_events
-from oddhours.operators.joins import join_with_nulls
+from oddhours.operators.joins import join_with_nulls, sift
 from oddhours.operators.quality import key_violations
 from oddhours.schemas import DAILY, DAY_KEYS, EVENTS, SCORES
 from oddhours.sources.scratch import materialize
@@ -80,7 +80,8 @@ def create_event_log(events: DataFrame, folder: str) -> Table:
 def unstored_events(feed: DataFrame, folder: str) -> DataFrame:
     """The delivered events that the folder's log lacks. Those without a user are quarantined instead."""
     quarantine(feed_events(feed.where("user_id IS NULL")), folder, "feed", ["log_id"])
-    delivered = unlabelled(feed_events(feed.where("user_id IS NOT NULL")))
+    # One shuffle by id serves both to drop repeats and to look them up in the log.
+    delivered = unlabelled(feed_events(feed.where("user_id IS NOT NULL").repartition("log_id")))
     return delivered.join(possible_holders(event_table(feed.sparkSession, folder), feed), "log_id", "left_anti")
 
 
@@ -94,13 +95,13 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
     if not daily.exists():
         raise ValueError(f"{folder} has no daily table to update; score its log first")
     added = materialize(unstored_events(feed, folder))
-    days = added.groupBy(*DAY_KEYS).agg(F.count("*").alias("added_events"))
+    days = materialize(added.groupBy(*DAY_KEYS).agg(F.count("*").alias("added_events")))
     # Distinct counts cannot be added to, so a day that gains events is rolled up again in full.
-    same_days = join_with_nulls(log.read(dates_in(added)), days, DAY_KEYS, "left_semi")
-    changed = materialize(join_with_nulls(daily_activity(same_days.unionByName(added)), days, DAY_KEYS))
+    possible_days, _ = sift(log.read(dates_in(days)), days.select(*DAY_KEYS))
+    changed = materialize(join_with_nulls(daily_activity(possible_days.unionByName(added)), days, DAY_KEYS))
     # The log goes last: until it holds the events, a rerun finds them new and repeats the same upsert.
-    daily.merge(changed, replacing=changed.select(*DAY_KEYS))
-    log.append(added)
+    daily.merge(changed, replacing=changed.select(*DAY_KEYS), from_files=True)
+    log.append(added, from_files=True)
     return changed.selectExpr("*", "IF(daily_events > added_events, 'updated', 'inserted') AS outcome")
 
 

@@ -95,3 +95,9 @@ def test_the_rollup_does_not_multiply_events_before_it_shuffles_them(session, aw
     daily = daily_activity(events_of(session, awkward_dir), **settings)
     assert "Expand" not in plan_of(daily)
     assert_same(daily, expected(awkward_dir, "user_daily_activity"))
+
+
+def test_a_feed_and_the_days_that_it_touches_are_shuffled_no_more_than_needed(session, awkward_dir, plans):
+    assert_same(upkeep.feed_daily_upsert(session, awkward_dir), expected(awkward_dir, "feed_daily_upsert"))
+    assert {count for plan in plans for count in shuffles_after(plan, "siem_feed")} == {1}
+    assert not any("LeftSemi" in plan for plan in plans)
