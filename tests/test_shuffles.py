@@ -101,3 +101,9 @@ def test_a_feed_and_the_days_that_it_touches_are_shuffled_no_more_than_needed(se
     assert_same(upkeep.feed_daily_upsert(session, awkward_dir), expected(awkward_dir, "feed_daily_upsert"))
     assert {count for plan in plans for count in shuffles_after(plan, "siem_feed")} == {1}
     assert not any("LeftSemi" in plan for plan in plans)
+
+
+def test_rescoring_shuffles_the_stored_scores_once(session, awkward_dir, plans):
+    assert_same(upkeep.late_event_rescore(session, awkward_dir), expected(awkward_dir, "late_event_rescore"))
+    (comparing,) = (plan for plan in plans if "FullOuter" in plan)
+    assert shuffles_after(comparing, "/scores/") == [1]
