@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from oddhours.jobs import csv_load, event_log
+from oddhours.jobs import csv_load, event_log, rescore
 from oddhours.operators import joins
 from oddhours.operators.activity import daily_activity
 from oddhours.plans import upkeep
@@ -107,3 +107,11 @@ def test_rescoring_shuffles_the_stored_scores_once(session, awkward_dir, plans):
     assert_same(upkeep.late_event_rescore(session, awkward_dir), expected(awkward_dir, "late_event_rescore"))
     (comparing,) = (plan for plan in plans if "FullOuter" in plan)
     assert shuffles_after(comparing, "/scores/") == [1]
+
+
+def test_a_repair_finds_its_days_without_joining_the_whole_log(session, awkward_dir, folder, plans):
+    events, journal = events_of(session, awkward_dir), read_input(session, awkward_dir, "log_corrections")
+    rescore.store_scores(events, folder)
+    assert_same(rescore.repair_scores(events, journal, folder), expected(awkward_dir, "correction_rescore"))
+    _, repairing = (plan for plan in plans if shuffles_after(plan, "resource_accessed.*access_logs"))
+    assert "LeftSemi" not in repairing
