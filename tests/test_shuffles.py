@@ -115,3 +115,10 @@ def test_a_repair_finds_its_days_without_joining_the_whole_log(session, awkward_
     assert_same(rescore.repair_scores(events, journal, folder), expected(awkward_dir, "correction_rescore"))
     _, repairing = (plan for plan in plans if shuffles_after(plan, "resource_accessed.*access_logs"))
     assert "LeftSemi" not in repairing
+
+
+def test_the_nightly_job_shuffles_neither_to_pick_its_users_nor_to_add_its_events(session, awkward_dir, plans):
+    assert_same(upkeep.nightly_refresh(session, awkward_dir), expected(awkward_dir, "nightly_refresh"))
+    assert not any(re.search(r"SortMergeJoin \[user_id.*LeftSemi", plan) for plan in plans)
+    *_, rewriting = (plan for plan in plans if shuffles_after(plan, "role.*/events/"))
+    assert shuffles_after(rewriting, "change_type") == [0]
