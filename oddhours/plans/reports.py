@@ -87,7 +87,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     events, folder = events_of(spark, data_dir), scratch_folder(spark, "dashboard")
     log_extract, score_extract = side_by_side(
         spark,
-        lambda: publish.export_events(events, folder),
+        lambda: publish.export_events(events, folder, compression="gzip"),
         lambda: publish.export_scores(_extract_rows(events), folder),
     )
     return publish.refresh_dashboard(log_extract, score_extract, folder)

@@ -1,5 +1,6 @@
 """Jobs over a large log move little of it between tasks, and give the same rows as over a small one."""
 
+import gzip
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from oddhours.jobs import csv_load, event_log, rescore
 from oddhours.operators import joins
 from oddhours.operators.activity import daily_activity
-from oddhours.plans import upkeep
+from oddhours.plans import reports, upkeep
 from oddhours.plans.common import events_of
 from oddhours.sources import table
 from oddhours.sources.inputs import read_input
@@ -122,3 +123,12 @@ def test_the_nightly_job_shuffles_neither_to_pick_its_users_nor_to_add_its_event
     assert not any(re.search(r"SortMergeJoin \[user_id.*LeftSemi", plan) for plan in plans)
     *_, rewriting = (plan for plan in plans if shuffles_after(plan, "role.*/events/"))
     assert shuffles_after(rewriting, "change_type") == [0]
+
+
+def test_the_dashboard_log_extract_is_compressed_and_can_be_imported(spark, awkward_dir, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(reports, "scratch_folder", lambda *_: str(tmp_path))
+    assert_same(reports.dashboard_refresh(spark, awkward_dir), expected(awkward_dir, "dashboard_refresh"))
+    extract = tmp_path / "log_extract"
+    assert {gzip.decompress(part.read_bytes())[:14] for part in extract.glob("part-*")} == {b"log_id,user_id"}
+    csv_load.import_export(spark, str(extract), folder)
+    assert_same(event_log.stored_events(spark, folder), events_of(spark, awkward_dir))
