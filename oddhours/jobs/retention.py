@@ -13,8 +13,10 @@ from oddhours.config import DEFAULT_CONFIG, ScoringConfig
 from oddhours.functions.clock import date_literal
 from oddhours.jobs.event_log import event_table, stored_events
 from oddhours.operators.activity import daily_activity
+from oddhours.operators.joins import broadcast_if_small
 from oddhours.operators.scoring import critical_users, score_days
 from oddhours.schemas import DAILY, STRING, layout
+from oddhours.sources.scratch import workspace
 from oddhours.sources.table import Table
 
 
@@ -55,13 +57,17 @@ def purge_expired(
     spark = cases.sparkSession
     events, holds = stored_events(spark, source), hold_table(spark, target)
     watched = cases.where("closed_at IS NULL").select("user_id")
-    holds.replace(critical_users(score_days(whole_history(spark, source), config)).union(watched).distinct())
-
     last_date = max(filter(None, event_table(spark, source).dates()), default=date.min)
     is_expired = (F.datediff(date_literal(last_date), "date") >= days).eqNullSafe(True)
-    purged, spared = (events.where(is_expired).join(holds.read(), "user_id", how) for how in ("left_anti", "left_semi"))
-    summary_table(spark, target).replace(summary_table(spark, source).read().union(daily_activity(purged)))
-    event_table(spark, target).replace(events.where(~is_expired).unionByName(spared))
+    with workspace(spark) as save:
+        # Events expire by user and date, so one rollup gives both the scores and the summaries.
+        earlier, daily = summary_table(spark, source).read(), save(daily_activity(events))
+        holds.replace(critical_users(score_days(earlier.union(daily), config)).union(watched).distinct())
+        held = broadcast_if_small(holds.read())
+        purged = daily.where(is_expired).join(held, "user_id", "left_anti")
+        summary_table(spark, target).replace(earlier.unionByName(purged), from_files=True)
+    spared = events.where(is_expired).join(held, "user_id", "left_semi")
+    event_table(spark, target).replace(events.where(~is_expired).unionByName(spared), from_files=True)
 
     before, after = (_events_accounted_for(spark, folder) for folder in (source, target))
     if before != after:

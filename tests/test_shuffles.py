@@ -132,3 +132,9 @@ def test_the_dashboard_log_extract_is_compressed_and_can_be_imported(spark, awkw
     assert {gzip.decompress(part.read_bytes())[:14] for part in extract.glob("part-*")} == {b"log_id,user_id"}
     csv_load.import_export(spark, str(extract), folder)
     assert_same(event_log.stored_events(spark, folder), events_of(spark, awkward_dir))
+
+
+def test_a_purge_rolls_the_log_up_once_and_shuffles_no_kept_event(session, awkward_dir, plans):
+    assert_same(upkeep.log_retention(session, awkward_dir), expected(awkward_dir, "log_retention"))
+    _, copying = (plan for plan in plans if shuffles_after(plan, "/full-log-"))
+    assert set(shuffles_after(copying, "/full-log-")) == {0}
