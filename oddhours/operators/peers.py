@@ -12,10 +12,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.operators.joins import join_totals
+from oddhours.operators.joins import broadcast_if_small, join_totals
 from oddhours.operators.ranking import best_first, top_per_group
 from oddhours.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ _FIRST_TRIALS = 7
 _MOST_TRIALS_PER_WAVE = 28
 _MATRIX_COLUMNS = 4096
 _SIGNATURE_PARTS = 16
+_BUNDLE_RESOURCES = 4096
 _MATCH_SCHEMA = "member bigint, peer bigint, shared_resources bigint, similarity double"
 
 
@@ -45,11 +47,22 @@ def _possible_members(profiles: DataFrame, min_similarity: float) -> DataFrame:
     return members.where(F.least("rows", runner_up) / F.col("size") >= min_similarity).drop("size")
 
 
-def _signatures(profiles: DataFrame) -> DataFrame:
+def _bundled(profiles: DataFrame) -> DataFrame:
+    """Profiles as lists of `resources`, which every trial shuffles far more cheaply than a row for each.
+
+    A large profile is cut into several lists.
+    """
+    bundle = F.expr(f"pmod(xxhash64(resource), ceil(size / {_BUNDLE_RESOURCES})) AS bundle")
+    resources = F.sort_array(F.collect_list("resource")).alias("resources")
+    return profiles.groupBy("member", "size", bundle).agg(resources).drop("bundle")
+
+
+def _signatures(bundles: DataFrame) -> DataFrame:
     """Each member's MinHash `signature`, from which all trials draw their hashes."""
     minima = ", ".join(f"min(xxhash64(part, {place}, resource))" for place in range(_MAX_DEPTH))
     return (
-        profiles.selectExpr("*", f"explode(sequence(1, {_SIGNATURE_PARTS})) AS part")
+        bundles.selectExpr("*", f"explode(sequence(1, {_SIGNATURE_PARTS})) AS part")
+        .selectExpr("member", "part", "explode(resources) AS resource")
         .groupBy("member", "part")
         .agg(F.expr(f"array({minima}) AS minima"))
         .groupBy("member")
@@ -64,16 +77,23 @@ def _buckets(members: DataFrame, trials: range, bucket_users: int, block_rows: i
         members.selectExpr("*", f"posexplode(from_json('{draws}', 'array<array<int>>')) AS (trial, places)")
         .selectExpr("member", "rows", "searching", "trial", "transform(places, place -> signature[place]) AS hashes")
         .selectExpr("*", f"explode(sequence(1, {_MAX_DEPTH})) AS depth")
+        .withColumn("parent", F.expr("xxhash64(trial, slice(hashes, 1, depth - 1))"))
         .selectExpr("* EXCEPT (hashes)", "xxhash64(trial, slice(hashes, 1, depth)) AS bucket")
     )
+    # Crowded buckets are few, and they alone decide a member's depth, so its other choices need no shuffle.
+    counts = choices.where(f"depth < {_MAX_DEPTH}").groupBy("bucket").count()
+    crowded = broadcast_if_small(materialize(counts.where(f"count > {bucket_users}").select("bucket")))
+    chosen = (
+        choices.join(crowded, "bucket", "left_anti")
+        .join(crowded.selectExpr("bucket AS parent", "true AS was_split"), "parent", "left")
+        .where("depth = 1 OR was_split")
+        .drop("parent", "was_split")
+    )
     blocks = F.expr(f"least(ceil(greatest(count(*) / {bucket_users}, sum(rows) / {block_rows})), count(*)) AS blocks")
-    fitting = (
-        choices.groupBy("depth", "bucket")
-        .agg(F.count("*").alias("members"), blocks, F.bool_or("searching").alias("needed"))
-        .where(f"members <= {bucket_users} OR depth = {_MAX_DEPTH}")
+    totals = chosen.groupBy("depth", "bucket").agg(
+        F.count("*").alias("members"), blocks, F.bool_or("searching").alias("needed")
     )
-    possible = join_totals(choices, fitting.where("needed"), ["depth", "bucket"])
-    shallowest = top_per_group(possible, ["member", "trial"], [F.col("depth")], 1)
+    shallowest = join_totals(chosen, totals.where("needed"), ["depth", "bucket"])
     return shallowest.withColumn("block", F.expr("pmod(xxhash64(bucket, member), blocks)"))
 
 
@@ -94,7 +114,8 @@ def _best_matches(rows: pa.Table) -> pa.Table:
     """The best match of each searching member among the profiles of one or two blocks."""
     members, first_rows, member_index = np.unique(rows["member"], return_index=True, return_inverse=True)
     sizes, seekers = rows["size"].to_numpy()[first_rows], np.flatnonzero(rows["searching"].to_numpy()[first_rows])
-    shared = _overlaps(member_index, np.unique(rows["resource"], return_inverse=True)[1], seekers)
+    holders = np.repeat(member_index, pc.list_value_length(rows["resources"]).to_numpy())
+    shared = _overlaps(holders, np.unique(pc.list_flatten(rows["resources"]), return_inverse=True)[1], seekers)
     similarity = shared / (sizes[seekers, None] + sizes - shared)
     best = np.arange(len(seekers)), similarity.argmax(axis=1)
     return pa.table(
@@ -107,7 +128,7 @@ def _best_matches(rows: pa.Table) -> pa.Table:
     )
 
 
-def _matches(profiles: DataFrame, buckets: DataFrame, min_similarity: float, whole_buckets: bool) -> DataFrame:
+def _matches(bundles: DataFrame, buckets: DataFrame, min_similarity: float, whole_buckets: bool) -> DataFrame:
     """The best peer that each searching member has `found` in its own blocks, or in its whole buckets."""
     meetings = buckets.where("members > 1").withColumn("other", F.col("block"))
     if whole_buckets:
@@ -119,7 +140,7 @@ def _matches(profiles: DataFrame, buckets: DataFrame, min_similarity: float, who
         meetings.selectExpr(
             "member", "searching", "bucket", "least(block, other) AS low", "greatest(block, other) AS high"
         )
-        .join(profiles, "member")
+        .join(bundles, "member")
         .groupBy("bucket", "low", "high")
         .applyInArrow(_best_matches, _MATCH_SCHEMA)
         .where(F.col("similarity") >= min_similarity)
@@ -136,7 +157,8 @@ def _search(
     A crowd of equal profiles finds its peers in any block. So the first wave stays within blocks, and only those
     who are still searching after it go through all blocks of a bucket.
     """
-    members = _possible_members(profiles, min_similarity).join(_signatures(profiles), "member")
+    bundles = materialize(_bundled(profiles))
+    members = _possible_members(profiles, min_similarity).join(_signatures(bundles), "member")
     members = materialize(members).selectExpr("*", "NULL AS best", "1D AS miss", "true AS searching")
     trials = range(_FIRST_TRIALS)
     while True:
@@ -145,7 +167,7 @@ def _search(
         misses = buckets.where("searching").groupBy("member").agg(F.product(1 - meeting_chance).alias("missed"))
         members = materialize(
             members.join(misses, "member", "left")
-            .join(_matches(profiles, buckets, min_similarity, whole_buckets), "member", "left")
+            .join(_matches(bundles, buckets, min_similarity, whole_buckets), "member", "left")
             .selectExpr("member", "rows", "signature", "coalesce(best, found) AS best", "miss * nvl(missed, 1) AS miss")
             .withColumn("searching", F.isnull("best") & (F.col("miss") > miss_rate))
         )

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from oddhours.jobs import csv_load, event_log, rescore
-from oddhours.operators import joins
+from oddhours.operators import joins, peers
 from oddhours.operators.activity import daily_activity
 from oddhours.plans import reports, upkeep
 from oddhours.plans.common import events_of
+from oddhours.schemas import EVENTS
 from oddhours.sources import table
 from oddhours.sources.inputs import read_input
-from tests.support import assert_same, expected
+from tests.support import assert_same, at, event, expected, frame
 
 
 @pytest.fixture
@@ -138,3 +139,12 @@ def test_a_purge_rolls_the_log_up_once_and_shuffles_no_kept_event(session, awkwa
     assert_same(upkeep.log_retention(session, awkward_dir), expected(awkward_dir, "log_retention"))
     _, copying = (plan for plan in plans if shuffles_after(plan, "/full-log-"))
     assert set(shuffles_after(copying, "/full-log-")) == {0}
+
+
+def test_profiles_travel_as_lists_and_a_cut_one_is_compared_whole(session, plans, monkeypatch):
+    monkeypatch.setattr(peers, "_BUNDLE_RESOURCES", 4, raising=False)
+    profiles = {"ada": range(18), "bo": range(2, 20)}
+    events = [event(at(), user, resource_accessed=str(n)) for user, numbers in profiles.items() for n in numbers]
+    found = peers.similar_peers(frame(session, events, EVENTS)).collect()
+    assert sorted(found) == [("ada", "bo", 16, 0.8), ("bo", "ada", 16, 0.8)]
+    assert re.search(r"_best_matches\([^)]* resources#", "".join(plans))
