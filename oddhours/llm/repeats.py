@@ -247,16 +247,20 @@ def _whole_characters(fragment: Column) -> Column:
     return F.when(F.is_valid_utf8(fragment), fragment).otherwise(F.encode(trimmed, "ISO-8859-1").cast("string"))
 
 
+def kept_text(text: Column, repeats: Column) -> Column:
+    """A text without its repeats and without any character that a cut runs through. A null text stays null."""
+    kept = F.concat_ws("", F.transform(kept_fragments(text, repeats), _whole_characters))
+    return F.when(F.size(repeats) > 0, kept).otherwise(text)
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, within_documents: bool = True) -> DataFrame:
     """Cut what `find_repeats` finds out of every `text`, and add whether it `was_cut`.
 
     All occurrences go, the first included, and so does any character that a cut runs through. A document
     that is all repeats is dropped. Null and empty texts stay as they are.
     """
-    kept = F.concat_ws("", F.transform(kept_fragments(F.col("text"), F.col("repeats")), _whole_characters))
-    was_cut = F.size("repeats") > 0
     return (
         find_repeats(docs, min_bytes, within_documents)
         .where("NOT exists(repeats, span -> span.end - span.start = octet_length(text))")
-        .withColumns({"text": F.when(was_cut, kept).otherwise(F.col("text")), "was_cut": was_cut})
+        .withColumns({"text": kept_text(F.col("text"), F.col("repeats")), "was_cut": F.size("repeats") > 0})
     )

@@ -63,6 +63,28 @@ def test_the_sample_matches_a_count_of_all_windows(spark, sample_dir):
         assert (row["n_spans"], row["kept_sha256"]) == (len(spans), hashlib.sha256(kept).hexdigest())
 
 
+def test_the_query_returns_what_is_left_of_every_text(spark, tmp_path):
+    passage, short, refrain = prose(1, 90, "abcdef")[:400], prose(2, 90, "abcdef")[:399], prose(3, 90)
+    clean = prose(4, 500)
+    cases = [
+        (f"before {passage} after", "before  after"),
+        # The neighbours of the passage share a byte, so the cut runs through them.
+        (f"one é{passage}ä end", "one  end"),
+        (f"two ©{passage}ö", "two "),
+        (passage, ""),
+        (f"<{refrain}|{refrain}>", "<|>"),
+        *((text, text) for text in (f"<{short}>", f"[{short}]", clean, "", None)),
+    ]
+    texts = [text for text, _ in cases]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_passages(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "was_cut"]
+    rows = by_id(result)
+    assert [(row["text"], row["was_cut"]) for row in rows] == [(left, left != text) for text, left in cases]
+    assert [row["n_removed"] for row in rows] == [400, 402, 402, 400, 2 * len(refrain.encode()), 0, 0, 0, 0, 0]
+    assert rows[1]["kept_sha256"] == hashlib.sha256(b"one \xc3\xa4 end").hexdigest()
+
+
 def test_removal_copes_with_odd_rows(spark):
     passage, short = prose(1, 90, "abcdef")[:400], prose(2, 90, "abcdef")[:399]
     twice, long = prose(3, 90), prose(4, 100_000)
