@@ -11,7 +11,7 @@ from oddhours.llm.mixing import Recipe, allot, weights_in_turn, word_count
 from oddhours.llm.near_duplicates import Similarity, find_near_duplicates
 from oddhours.llm.packing import pack_pieces, shards_needed, token_pieces
 from oddhours.llm.quality import BASE_RULES, apply_rules
-from oddhours.llm.repeats import find_repeats, kept_fragments, kept_text
+from oddhours.llm.repeats import find_repeats, kept_fragments, kept_text, united
 from oddhours.llm.tables import read_table
 from oddhours.llm.token_counts import UnigramVocabulary, count_tokens
 from oddhours.llm.toxicity import Lexicon, score_toxicity
@@ -44,20 +44,22 @@ def toxicity_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's `text` without the passages of 400 bytes that occur again, and how much of it was cut.
+    """Each document's `text` without any 400 bytes that occur again, or over 50 words that another document has.
 
-    The counts and the digest of the rest are exact to the byte; `text` also loses any character that a cut
-    runs through. A document that is all repeats keeps its row, with an empty text.
+    `n_removed`, `n_spans` and `kept_sha256` describe the first rule alone, exact to the byte. `n_shared` counts
+    the bytes under the second, whether or not the first covers them too. `text` also loses any character that a
+    cut runs through. A document that is all repeats keeps its row, with an empty text.
     """
     kept = F.concat_ws("", kept_fragments(F.col("text"), F.col("repeats"))).cast("binary")
-    return find_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    return find_repeats(read_table(spark, data_dir, "documents"), min_bytes=400, shared_words=51).select(
         "doc_id",
         F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
         F.expr("aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
         F.expr("bigint(size(repeats)) AS n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
-        kept_text(F.col("text"), F.col("repeats")).alias("text"),
-        F.expr("size(repeats) > 0 AS was_cut"),
+        kept_text(F.col("text"), united(F.col("repeats"), F.col("shared"))).alias("text"),
+        F.expr("size(repeats) + size(shared) > 0 AS was_cut"),
+        F.expr("aggregate(shared, 0L, (total, span) -> total + span.end - span.start) AS n_shared"),
     )
 
 

@@ -7,6 +7,8 @@ windows it holds twice. No bucket needs another, so nothing is ever sorted in on
 
 Identical pieces enter the suffix array once, with their number. A bucket that still has too many pieces is
 cut again with longer anchors, until the anchor is the whole window.
+
+Passages that are measured in words are found by the same search, over codes of one length for the words.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from oddhours.llm.arrays import bytes_of, group_starts, offsets_of, portions, scramble, whole_groups
 from oddhours.llm.columns import let, unwrap, wrap
 from oddhours.llm.suffix_sort import suffix_array
+from oddhours.llm.word_codes import CODE_BYTES, encode_words, spans_in_text, word_codes
 from oddhours.sources.scratch import Save, materialize, workspace
 
 # A text is known by its id and a hash, which tells apart rows that share an id or have none.
@@ -68,12 +71,14 @@ def _anchor_positions(data: np.ndarray, window: int, choices: int) -> np.ndarray
     return np.concatenate(found)
 
 
-def _cut_into_pieces(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[pa.RecordBatch]:
+def _cut_into_pieces(
+    batches: Iterator[pa.RecordBatch], window: int, choices: int, by_words: bool
+) -> Iterator[pa.RecordBatch]:
     """Where the pieces of each text lie and what they hash to. `lead` counts the bytes before the anchor."""
     for batch in batches:
         done = 0
         for texts in portions(batch["data"], 8 * _PORTION_BYTES):
-            data, offsets = bytes_of(texts)
+            data, offsets = bytes_of(encode_words(texts) if by_words else texts)
             anchors = _anchor_positions(data, window, choices)
             starts = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, offsets[offsets < len(anchors)])
             rows = np.searchsorted(offsets, starts, "right") - 1
@@ -159,22 +164,31 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         yield pieces.select(_PIECE).take(rows).append_column("first", first).append_column("end", end)
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(pieces: DataFrame, texts: DataFrame, by_words: bool) -> DataFrame:
     """Give pieces their `data`. They are gathered by text first, so that no text is copied for each piece."""
     wanted = pieces.groupBy(*_TEXT).agg(F.collect_list(F.struct(*pieces.columns)).alias("pieces"))
     filled = F.transform(
         "pieces", lambda piece: piece.withField("data", F.substring("data", piece.start + 1, piece["length"]))
     )
-    return texts.join(wanted.hint("shuffle_hash"), _TEXT).select(F.inline(filled))
+    holders = texts.join(wanted.hint("shuffle_hash"), _TEXT)
+    if by_words:
+        holders = holders.withColumn("data", word_codes(F.col("data")))
+    return holders.select(F.inline(filled))
 
 
-def _covered_ranges(texts: DataFrame, window: int, choices: int, bucket_pieces: int, save: Save) -> DataFrame:
+def _covered_ranges(
+    texts: DataFrame, window: int, choices: int, bucket_pieces: int, save: Save, by_words: bool = False
+) -> DataFrame:
     """The byte ranges (`start`, `end`) that repeated windows cover, in texts that each come with a tally.
 
     A window has `choices` places for its anchor. Every occurrence of a window lies in the same bucket, so the
     pieces of the crowded buckets make a corpus of their own, which is searched with fewer choices.
+
+    With `by_words`, the bytes are those of the words' codes. These take more room than the text, so they are
+    made where they are used.
     """
-    pieces = save(texts.mapInArrow(partial(_cut_into_pieces, window=window, choices=choices), _PIECES))
+    cut = partial(_cut_into_pieces, window=window, choices=choices, by_words=by_words)
+    pieces = save(texts.mapInArrow(cut, _PIECES))
     shared_anchors = save(pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
     pieces = save(pieces.join(shared_anchors, "anchor", "left_semi"))
     # Any one of a set of identical pieces can stand for them all, but a retried task must choose the same one.
@@ -182,7 +196,8 @@ def _covered_ranges(texts: DataFrame, window: int, choices: int, bucket_pieces:
     example = [F.min_by(name, lot).alias(name) for name in (*_TEXT, "start")]
     example += [F.min(name).alias(name) for name in ("length", "lead", "anchor")]
     owner = F.expr("IF(count(owner) = count(*) AND min(owner) = max(owner), min(owner), NULL) AS owner")
-    kinds = save(_with_bytes(pieces.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), owner, *example), texts))
+    kinds = pieces.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), owner, *example)
+    kinds = save(_with_bytes(kinds, texts, by_words))
     crowded = save(kinds.groupBy("anchor").count().where((F.col("count") > bucket_pieces) & F.lit(choices > 1)))
 
     runs = (
@@ -206,8 +221,24 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
 
 
+def _search(
+    keyed: DataFrame, window: int, bucket_pieces: int, within_documents: bool, by_words: bool = False
+) -> DataFrame:
+    """For each text that has any, the longest `spans` that repeated windows cover in it or in its words' codes."""
+    owner = "bigint(NULL) AS owner" if within_documents else "doc AS owner"
+    texts = keyed.selectExpr(*_TEXT, "1L AS copies", owner, "binary(row.text) AS data")
+    with workspace(keyed.sparkSession) as save:
+        covered = _covered_ranges(texts, window, window * 2 // 3, bucket_pieces, save, by_words)
+        spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+        return materialize(covered.groupBy(*_TEXT).agg(let(spans, _merged).alias("spans")))
+
+
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 400, within_documents: bool = True, bucket_pieces: int = 1000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    within_documents: bool = True,
+    bucket_pieces: int = 1000,
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Add `repeats`: the longest byte ranges (`start`, `end`) of each text that repeated strings cover.
 
@@ -215,19 +246,32 @@ def find_repeats(
     `within_documents`, anywhere else under the same id, overlaps and repeated rows included. Null, empty and
     short texts have no repeats. Ids may be null or shared. `bucket_pieces` bounds what one suffix array must
     hold together and has no effect on the result.
+
+    With `shared_words`, a second search adds `shared`: the byte ranges covered by runs of that many words that
+    another document holds too. Words are compared by 64-bit hashes, whatever white space lies between them.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("shared_words must be at least 1")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     keyed = wrap(docs, doc=doc, variant=F.hash("text").cast("long"))
-    owner = "bigint(NULL) AS owner" if within_documents else "doc AS owner"
-    texts = keyed.selectExpr(*_TEXT, "1L AS copies", owner, "binary(row.text) AS data")
-    with workspace(docs.sparkSession) as save:
-        covered = _covered_ranges(texts, min_bytes, min_bytes * 2 // 3, bucket_pieces, save)
-        spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-        repeats = materialize(covered.groupBy(*_TEXT).agg(let(spans, _merged).alias("repeats")))
-    found = keyed.join(repeats.hint("shuffle_hash"), _TEXT, "left")
-    return unwrap(found, repeats=F.coalesce("repeats", F.array()))
+    repeats = _search(keyed, min_bytes, bucket_pieces, within_documents)
+    found = keyed.join(repeats.withColumnRenamed("spans", "repeats").hint("shuffle_hash"), _TEXT, "left")
+    added = {"repeats": F.coalesce("repeats", F.array())}
+    if shared_words is not None:
+        shared = _search(keyed, shared_words * CODE_BYTES, bucket_pieces, within_documents=False, by_words=True)
+        found = found.join(shared.hint("shuffle_hash"), _TEXT, "left")
+        added["shared"] = spans_in_text(F.col("row.text"), F.coalesce("spans", F.array()))
+    return unwrap(found, **added)
+
+
+def united(spans: Column, others: Column) -> Column:
+    """The longest byte ranges that two arrays of ranges cover between them."""
+    both = F.concat(spans, others)
+    # Sorting starts and ends apart covers the same bytes, and leaves no range inside another.
+    starts, ends = F.sort_array(both.start), F.sort_array(both.end)
+    return let(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"))), _merged)
 
 
 def kept_fragments(text: Column, repeats: Column) -> Column:

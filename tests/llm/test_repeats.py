@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -29,6 +30,20 @@ def brute_force(texts, window, within_documents=True):
         yield spans
 
 
+def shared_by_brute_force(texts, width):
+    """The byte ranges of each text that runs of words from other texts cover, from a count of all runs."""
+    found = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    runs = [[tuple(word[0] for word in words[i : i + width]) for i in range(len(words) - width + 1)] for words in found]
+    counts = Counter(run for own in runs for run in set(own))
+    for words, own in zip(found, runs):
+        spans = []
+        for i, run in enumerate(own):
+            if counts[run] > 1:
+                first = spans.pop()[0] if spans and spans[-1][1] >= i else i
+                spans.append((first, i + width))
+        yield [{"start": words[first].start(), "end": words[end - 1].end()} for first, end in spans]
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.integers(0, 3), max_size=30), st.integers(1, 4))
 def test_suffixes_come_in_sorted_order(symbols, repeats):
@@ -66,6 +81,7 @@ def test_the_sample_matches_a_count_of_all_windows(spark, sample_dir):
 def test_the_query_returns_what_is_left_of_every_text(spark, tmp_path):
     passage, short, refrain = prose(1, 90, "abcdef")[:400], prose(2, 90, "abcdef")[:399], prose(3, 90)
     clean = prose(4, 500)
+    first, *_, last = short.split(" ")
     cases = [
         (f"before {passage} after", "before  after"),
         # The neighbours of the passage share a byte, so the cut runs through them.
@@ -73,18 +89,65 @@ def test_the_query_returns_what_is_left_of_every_text(spark, tmp_path):
         (f"two ©{passage}ö", "two "),
         (passage, ""),
         (f"<{refrain}|{refrain}>", "<|>"),
-        *((text, text) for text in (f"<{short}>", f"[{short}]", clean, "", None)),
+        # Under 400 bytes, but over 50 words. The brackets make the first and last words differ.
+        *((f"{a}{short}{b}", f"{a}{first}  {last}{b}") for a, b in ("<>", "[]")),
+        *((text, text) for text in (clean, "", None)),
     ]
     texts = [text for text, _ in cases]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     result = repeated_passages(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "was_cut"]
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "was_cut", "n_shared"]
     rows = by_id(result)
     assert [(row["text"], row["was_cut"]) for row in rows] == [(left, left != text) for text, left in cases]
     assert [row["n_removed"] for row in rows] == [400, 402, 402, 400, 2 * len(refrain.encode()), 0, 0, 0, 0, 0]
     assert rows[1]["kept_sha256"] == hashlib.sha256(b"one \xc3\xa4 end").hexdigest()
 
 
+def test_the_query_cuts_over_fifty_shared_words_however_short_they_are(spark, tmp_path):
+    passage, fifty, refrain, long = prose(1, 51), prose(2, 50), prose(3, 51), prose(4, 90)
+    letters = " ".join(random.Random(5).choices("abcdef", k=51))
+    assert max(len(text.encode()) for text in (passage, fifty, refrain)) < 390
+    cases = [
+        (f"one {passage} two", "one  two", passage),
+        ("trois\t" + passage.replace(" ", "\n") + " été", "trois\t été", passage),
+        (letters, "", letters),
+        (f"x {letters} y", "x  y", letters),
+        # The repeated bytes lie inside the shared words here, and around them in the next two.
+        (f"so\t{long}\tit ends 1", " 1", f"so {long} it ends"),
+        (f"so\n{long}\nit ends 2", " 2", f"so {long} it ends"),
+        (f"3x {long} x3", "33", long),
+        (f"4x {long} x4", "44", long),
+        *((text, text, "") for text in (f"a {fifty} b", f"c {fifty} d", f"{refrain} and {refrain}")),
+    ]
+    texts = [text for text, _, _ in cases]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(repeated_passages(spark, str(tmp_path)))
+    assert [(row["text"], row["was_cut"]) for row in rows] == [(left, left != text) for text, left, _ in cases]
+    assert [row["n_shared"] for row in rows] == [len(shared.encode()) for _, _, shared in cases]
+    for row, text in zip(rows[:4], texts):
+        assert (row["n_removed"], row["n_spans"]) == (0, 0)
+        assert row["kept_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("width, bucket_pieces", [(1, 1000), (12, 2), (51, 1000)])
+def test_shared_words_are_found_whatever_space_lies_between_them(spark, width, bucket_pieces):
+    draw = random.Random(width)
+    source = draw.choices(["a", "ab", "é", "漢\xa0字"], k=3000)
+    cuts = [
+        [word for start in draw.sample(range(2900), 3) for word in source[start : start + width + draw.randint(-1, 20)]]
+        for _ in range(40)
+    ]
+    texts = ["".join(draw.choice([" ", "\r\n", "\t\x0b\x0c"]) + word for word in words) for words in cuts]
+    texts += [*ODD_TEXTS, "z " * width, "z " * 300, "y " * (width - 1), "y " * 300]
+    found = find_repeats(documents(spark, texts), bucket_pieces=bucket_pieces, shared_words=width)
+    assert [row["shared"] for row in by_id(found)] == list(shared_by_brute_force(texts, width))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"]])
+def test_a_corpus_without_words_shares_none(spark, texts):
+    assert [row["shared"] for row in by_id(find_repeats(documents(spark, texts), shared_words=1))] == [[]] * len(texts)
+
+
 def test_removal_copes_with_odd_rows(spark):
     passage, short = prose(1, 90, "abcdef")[:400], prose(2, 90, "abcdef")[:399]
     twice, long = prose(3, 90), prose(4, 100_000)
